@@ -1,0 +1,19 @@
+"""Cutting a stored log into consecutive deliveries, to backfill an incremental job from it."""
+
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DELIVERIES = 3
+
+
+def split_deliveries(log: DataFrame, sequence: str, count: int = DELIVERIES) -> list[DataFrame]:
+    """All rows, unchanged, in ``count`` equally wide ranges of the whole number ``sequence``."""
+    if count < 1:
+        raise ValueError(f"there must be at least one delivery: {count}")
+    first, last = log.agg(F.min(sequence), F.max(sequence)).first()
+    if first is None:
+        return [log] * count
+    cuts = [first + (last - first + 1) * step // count for step in range(count + 1)]
+    return [log.where(F.col(sequence).between(start, end - 1)) for start, end in pairwise(cuts)]
