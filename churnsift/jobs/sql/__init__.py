@@ -1,7 +1,7 @@
 """Plain DuckDB SQL that states what each job returns, over views named after the input tables.
 
 The statements are written to be obviously right rather than fast, and the tests compare the jobs
-with them. A first line ``-- uses: a, b`` names other statements, here or in ``steps/``, that a
+with them. Leading lines ``-- uses: a, b`` name other statements, here or in ``steps/``, that a
 statement reads as tables.
 """
 
@@ -26,7 +26,7 @@ def _steps(name: str) -> dict[str, str]:
     path = FOLDER / f"{name}.sql"
     text = (path if path.exists() else FOLDER / "steps" / path.name).read_text(encoding="utf-8")
     steps: dict[str, str] = {}
-    if text.startswith(USES):
+    while text.startswith(USES):
         header, text = text.split("\n", 1)
         for used in header.removeprefix(USES).split(","):
             steps |= _steps(used.strip())

@@ -20,8 +20,8 @@ from churnsift.settings import DEFAULTS
 from churnsift.sources.scratch import materialize
 from churnsift.sources.tables import literal_table
 
-# Spark adds half of this weight times the squared coefficients to the mean log loss.
-ODDS_PENALTY = 0.001
+# Ridge penalties, which keep coefficients finite when a term separates the flags perfectly.
+ODDS_PENALTY = 0.0005
 RISK_PENALTY = 0.01
 # The risk of every customer when there is nobody to learn from.
 UNINFORMED_RISK = 0.5
@@ -42,12 +42,11 @@ def churn_odds_ratios(customers: DataFrame, transactions: DataFrame) -> DataFram
     names = ["intercept", *terms]
     ratios = [None] * len(names)
     if customers.select("is_churned").distinct().count() > 1:
-        examples = with_totals(customers, transactions).select("is_churned", feature_vector(terms))
-        model = LogisticRegression(
-            labelCol="is_churned", regParam=ODDS_PENALTY, standardization=False, tol=1e-10, maxIter=500
-        ).fit(materialize(examples))
-        ratios = [math.exp(weight) for weight in (model.intercept, *model.coefficients.toArray())]
-    return literal_table(customers.sparkSession, zip(names, ratios), "term string, odds_ratio double")
+        columns = [term.cast("double").alias(name) for name, term in terms.items()]
+        examples = materialize(with_totals(customers, transactions).select("is_churned", *columns))
+        ratios = map(math.exp, fit_logistic(examples, "is_churned", list(terms), ODDS_PENALTY))
+    schema = "term string, odds_ratio double"
+    return literal_table(customers.sparkSession, zip(names, ratios), schema)
 
 
 def risk_examples(

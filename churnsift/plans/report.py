@@ -91,16 +91,21 @@ def publish_report(
 ) -> dict[str, DataFrame]:
     """Replace the report in ``folder`` with `report_tables`, and return these as read back."""
     spark = tables[SECTIONS[0].name].sparkSession
-    manifest = Manifest(spark, folder, MANIFEST_SCHEMA)
+    manifest = report_manifest(spark, folder)
     manifest.withdraw()
     published = write_tables(tables, folder)
     manifest.publish((no, s.title, s.name, generated_at) for no, s in enumerate(SECTIONS, 1))
     return published
 
 
+def report_manifest(spark: SparkSession, folder: str) -> Manifest:
+    """The manifest of the report in ``folder``: its sections in order, and its time."""
+    return Manifest(spark, folder, MANIFEST_SCHEMA)
+
+
 def open_report(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The tables of a completely published report, by section name."""
-    entries = Manifest(spark, folder, MANIFEST_SCHEMA).read().collect()
+    entries = report_manifest(spark, folder).read().collect()
     return {entry.name: scan_table(spark, child(folder, entry.name)) for entry in sorted(entries)}
 
 
