@@ -15,6 +15,7 @@ from churnsift.models.features import (
     plan_features,
     with_buying_history,
 )
+from churnsift.models.logistic import fit_logistic
 from churnsift.plans.activity import with_totals
 from churnsift.settings import DEFAULTS
 from churnsift.sources.scratch import materialize
