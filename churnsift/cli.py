@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from churnsift.jobs import catalog
 from churnsift.jobs.inputs import input_path
@@ -16,7 +16,7 @@ from churnsift.plans.recommendations import retention_recommendations
 from churnsift.plans.report import SECTIONS, open_report, report_manifest
 from churnsift.plans.run import REPORT_FOLDER, open_run
 from churnsift.plans.stand_ins import stand_in_tables
-from churnsift.session import build_session
+from churnsift.session import build_session, size_shuffles
 from churnsift.settings import DEFAULTS, Settings
 from churnsift.sources.files import child, exists
 from churnsift.sources.manifest import IncompleteOutputError
@@ -73,12 +73,12 @@ def run_job(args: argparse.Namespace) -> None:
         options["settings"] = settings
     if unknown := options.keys() - inspect.signature(job).parameters.keys():
         raise UsageError(f"{args.job} takes no {', '.join(sorted(unknown))}")
-    _deliver(job(build_session(args.master), args.data, **options), args)
+    _deliver(job(_session_for(args.data, args), args.data, **options), args)
 
 
 def show_report(args: argparse.Namespace) -> None:
     """Print the report of a completed full run, followed by recommendations."""
-    spark = build_session(args.master)
+    spark = _session_for(args.target, args)
     clean = open_run(spark, args.target)
     folder = child(args.target, REPORT_FOLDER)
     generated_at = report_manifest(spark, folder).read().first().generated_at
@@ -94,10 +94,18 @@ def show_report(args: argparse.Namespace) -> None:
 
 def query(args: argparse.Namespace) -> None:
     """Run SQL over the customers and transactions of a completed full run."""
-    spark = build_session(args.master)
+    spark = _session_for(args.target, args)
     _deliver(run_sql(spark, open_run(spark, args.target), args.statement, dict(args.arg)), args)
 
 
+def _session_for(folder: str, args: argparse.Namespace) -> SparkSession:
+    spark = build_session(args.master)
+    if not exists(spark, folder):
+        raise UsageError(f"{folder} does not exist")
+    size_shuffles(spark, folder)
+    return spark
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -146,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--output", help="new Parquet folder for the whole result")
     as_of = argparse.ArgumentParser(add_help=False)
     as_of.add_argument("--as-of", type=date.fromisoformat, default=DEFAULTS.as_of, metavar="DAY")
-    named_values = {"type": _named_value, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    pairs = {"type": _named_value, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     age_range = {"type": int, "nargs": 2, "metavar": ("LOW", "HIGH")}
 
     parser = argparse.ArgumentParser(prog="churnsift", description=__doc__)
@@ -172,11 +180,11 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--kept-ages", default=DEFAULTS.kept_ages, **age_range)
     running.add_argument("--plausible-ages", default=DEFAULTS.plausible_ages, **age_range)
     running.add_argument("--trend-months", type=int, default=DEFAULTS.trend_months)
-    running.add_argument("--option", help="a parameter of the job, such as k=25", **named_values)
+    running.add_argument("--option", help="a parameter of the job, such as k=25", **pairs)
 
     add("report", show_report, session, run, rows, as_of)
 
     querying = add("sql", query, session, run, output)
     querying.add_argument("statement")
-    querying.add_argument("--arg", help="the value of a marker such as :large", **named_values)
+    querying.add_argument("--arg", help="the value of a marker such as :large", **pairs)
     return parser

@@ -1,4 +1,4 @@
-"""Strict splitting of CSV lines. ``from_csv`` would repair stray quotes instead of refusing them."""
+"""Strict splitting of CSV lines. ``from_csv`` would repair stray quotes, not refuse them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -58,13 +58,17 @@ def merge_transaction_feed(
 def restate_monthly_trend(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish the monthly figures of the history, refresh them with the feed, show what moved."""
+    """Publish the monthly figures of the history, refresh them with the feed, show what moved.
+
+    The refresh is applied twice, as after a retry, and the second leaves the table as it is.
+    """
     raw = inputs.read(spark, data_dir, "raw_transactions")
     feed = inputs.read(spark, data_dir, "transaction_feed")
     before, after = totals_before_and_after(raw, feed, settings)
     trend = PublishedTrend(spark, child(inputs.output_folder(spark, target), "monthly_trend"))
     trend.publish(before)
-    trend.refresh(after)
+    for _ in range(2):
+        trend.refresh(after)
     return trend.read()
 
 

@@ -1,11 +1,16 @@
-"""The tables of a data folder, raw or cleaned, and the default place for a job's output."""
+"""The tables of a data folder, raw or cleaned, and the default place for a job's output.
+
+The target of a completed full run is a data folder too. It has no raw tables, but jobs that need
+only the clean ones read them from there instead of cleaning again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from churnsift.execution import concurrently
 from churnsift.plans.cleaning import clean_customers, clean_transactions, kept_customers
+from churnsift.plans.run import is_run_folder, open_run
 from churnsift.settings import Settings
-from churnsift.sources.files import child
+from churnsift.sources.files import child, exists
 from churnsift.sources.schemas import CLEAN_TRANSACTIONS, INPUT_SCHEMAS
 from churnsift.sources.scratch import scratch_path
 from churnsift.sources.tables import scan_table
@@ -32,14 +37,20 @@ def raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def customers(spark: SparkSession, data_dir: str, settings: Settings, ages: bool) -> DataFrame:
     """The clean customers. A job that needs no ``ages`` saves the scan for their median."""
+    if _is_cleaned_already(spark, data_dir):
+        return open_run(spark, data_dir)["customers"]
     clean = clean_customers if ages else kept_customers
     return clean(read(spark, data_dir, "raw_customers"), settings)
 
 
-def transactions(spark: SparkSession, data_dir: str, settings: Settings, *columns: str) -> DataFrame:
+def transactions(
+    spark: SparkSession, data_dir: str, settings: Settings, *columns: str
+) -> DataFrame:
     """The clean transactions, with the given columns or all."""
-    raw = read(spark, data_dir, "raw_transactions")
-    return clean_transactions(raw, settings, columns or CLEAN_TRANSACTIONS.names)
+    columns = columns or CLEAN_TRANSACTIONS.names
+    if _is_cleaned_already(spark, data_dir):
+        return open_run(spark, data_dir)["transactions"].select(*columns)
+    return clean_transactions(read(spark, data_dir, "raw_transactions"), settings, columns)
 
 
 def clean_tables(
@@ -56,3 +67,9 @@ def clean_tables(
 def output_folder(spark: SparkSession, target: str | None) -> str:
     """The caller's target, or else a fresh folder in scratch space."""
     return target or scratch_path(spark, "output")
+
+
+def _is_cleaned_already(spark: SparkSession, data_dir: str) -> bool:
+    """Raw tables win if a folder holds both, as they may be newer than the run."""
+    raw = input_path(data_dir, "raw_transactions")
+    return is_run_folder(spark, data_dir) and not exists(spark, raw)

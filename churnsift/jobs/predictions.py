@@ -1,5 +1,6 @@
 """Training and applying the models."""
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +22,21 @@ def churn_odds_ratios(
 
 
 def churn_risk_scores(
-    spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    saved_model: str | None = None,
 ) -> DataFrame:
-    """Score every customer's probability of churn, and save the model for later scoring."""
+    """Score every customer's probability of churn, and save the model for later scoring.
+
+    Given ``saved_model``, the ``risk_model`` folder of an earlier run, nothing is trained.
+    """
     tables = inputs.clean_tables(spark, data_dir, settings, *inputs.DATED_SPEND, ages=True)
-    examples = materialize(churn.risk_examples(*tables, settings.as_of))
+    examples = churn.risk_examples(*tables, settings.as_of)
+    if saved_model:
+        return churn.score_risk(examples, LogisticRegressionModel.load(saved_model))
+    examples = materialize(examples)
     model = churn.train_risk_model(examples)
     if model is not None:
         model.write().overwrite().save(child(inputs.output_folder(spark, target), "risk_model"))

@@ -14,7 +14,8 @@ SELECT 'nulls' AS check_name, *
 FROM (SELECT count(*) - count(COLUMNS(*)) AS "\0" FROM lines)
      UNPIVOT (n_rows FOR column_name IN (COLUMNS(*)))
 UNION ALL
-SELECT 'duplicates', 'l_orderkey,l_linenumber', count(*) - count(DISTINCT (l_orderkey, l_linenumber))
+SELECT 'duplicates', 'l_orderkey,l_linenumber',
+       count(*) - count(DISTINCT (l_orderkey, l_linenumber))
 FROM lines
 UNION ALL
 SELECT 'outliers', 'l_extendedprice', count(*)

@@ -10,6 +10,7 @@ SELECT tenth::INT AS decile,
        sum(is_churned)::BIGINT AS churned,
        (2000 * churned + customers) // (2 * customers) / 10 AS churn_rate_pct,
        sum(spend)::DOUBLE AS revenue,
-       sum(sum(spend)) OVER (ORDER BY tenth) / nullif(sum(sum(spend)) OVER (), 0) AS cumulative_share
+       sum(sum(spend)) OVER (ORDER BY tenth) / nullif(sum(sum(spend)) OVER (), 0)
+           AS cumulative_share
 FROM ranked
 GROUP BY tenth

@@ -5,7 +5,8 @@ WITH daily AS (
            count(*) FILTER (amount IS NULL) AS n_missing,
            count(*) FILTER (amount < 0) AS n_negative,
            count(*) FILTER (ingest_seq > first_seq) AS n_duplicates
-    FROM (SELECT *, min(ingest_seq) OVER (PARTITION BY transaction_id) AS first_seq FROM raw_amounts)
+    FROM (SELECT *, min(ingest_seq) OVER (PARTITION BY transaction_id) AS first_seq
+          FROM raw_amounts)
     GROUP BY ALL
 )
 SELECT *,

@@ -14,7 +14,9 @@ WITH numbers (series, value) AS (
     FROM numbers
     GROUP BY series
 ), fences AS (
-    SELECT *, (q1 - k * (q3 - q1))::DOUBLE AS lower_fence, (q3 + k * (q3 - q1))::DOUBLE AS upper_fence
+    SELECT *,
+           (q1 - k * (q3 - q1))::DOUBLE AS lower_fence,
+           (q3 + k * (q3 - q1))::DOUBLE AS upper_fence
     FROM quartiles
 )
 SELECT series, k::DOUBLE AS k, count(value) AS n_values,

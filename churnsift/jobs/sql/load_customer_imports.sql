@@ -13,7 +13,8 @@ WITH converted AS (
            CASE WHEN customer_id IS NULL THEN 'missing_id'
                 WHEN signup_date IS NULL THEN 'bad_date'
                 WHEN is_churned IS NULL THEN 'bad_flag'
-                WHEN customer_id IN (SELECT customer_id FROM raw_customers) THEN 'known' END AS early
+                WHEN customer_id IN (SELECT customer_id FROM raw_customers) THEN 'known'
+           END AS early
     FROM converted
 )
 SELECT * EXCLUDE early,

@@ -3,12 +3,15 @@
 WITH sections (section_no, title, row_no, row_label, measures, figures) AS (
     SELECT 1, 'DATA QUALITY SUMMARY',
            row_number() OVER (ORDER BY check_order, table_name, list_position(
-               ['ingest_seq', 'transaction_id', 'customer_id', 'age', 'gender', 'city', 'signup_date',
-                'plan', 'is_churned', 'txn_date', 'amount', 'product_type', 'channel'], column_name)),
+               ['ingest_seq', 'transaction_id', 'customer_id', 'age', 'gender', 'city',
+                'signup_date', 'plan', 'is_churned', 'txn_date', 'amount', 'product_type',
+                'channel'],
+               column_name)),
            message, ['n_rows'], [n_rows::DOUBLE]
     FROM quality_report
     UNION ALL
-    SELECT 2, 'Churn Rate by Plan Type', row_number() OVER (ORDER BY churn_rate_pct DESC, plan), plan,
+    SELECT 2, 'Churn Rate by Plan Type',
+           row_number() OVER (ORDER BY churn_rate_pct DESC, plan), plan,
            ['total_customers', 'churned', 'churn_rate_pct'],
            [total_customers, churned, churn_rate_pct]
     FROM churn_by_plan

@@ -9,7 +9,8 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT now.*,
-       now.revenue / nullif(sum(now.revenue) OVER (PARTITION BY now.txn_quarter), 0) AS channel_share,
+       now.revenue / nullif(sum(now.revenue) OVER (PARTITION BY now.txn_quarter), 0)
+           AS channel_share,
        now.revenue / nullif(earlier.revenue, 0) - 1 AS yearly_growth
 FROM totals now
 LEFT JOIN totals earlier

@@ -4,5 +4,7 @@ WITH totals AS (
     WHERE NOT isnan(amount)
     GROUP BY customer_id
 )
-SELECT customer_id, cents / 100 AS total, sign(cents) * ((2 * abs(cents) + n) // (2 * n)) / 100 AS mean
+SELECT customer_id,
+       cents / 100 AS total,
+       sign(cents) * ((2 * abs(cents) + n) // (2 * n)) / 100 AS mean
 FROM totals

@@ -8,5 +8,7 @@ WITH quartiles AS (
     SELECT (q3 + 3 * (q3 - q1))::DOUBLE AS fence FROM quartiles
 )
 SELECT fence,
-       (SELECT round(median(amount), 3) FROM dedup_keep_first WHERE amount BETWEEN 0 AND fence) AS fill
+       (SELECT round(median(amount), 3)
+        FROM dedup_keep_first
+        WHERE amount BETWEEN 0 AND fence) AS fill
 FROM upper

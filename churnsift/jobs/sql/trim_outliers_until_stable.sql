@@ -1,6 +1,7 @@
 -- uses: dedup_keep_first
 WITH RECURSIVE passes (k, round_no, n_values, q1, q3, upper_fence, remaining) AS (
-    SELECT unnest([1.5, 3.0]), 0, NULL::BIGINT, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, list(amount)
+    SELECT unnest([1.5, 3.0]), 0, NULL::BIGINT, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE,
+           list(amount)
     FROM dedup_keep_first
     WHERE amount IS NOT NULL
     UNION ALL

@@ -1,19 +1,21 @@
 """Amounts that pass the table-wide fences but are unusual for their customer, product and channel.
 
-The logarithm of an amount is modelled as the level of its product type and channel plus the
-customer's own offset. Levels, offsets and spreads that rest on few rows lean on the wider group: a
-segment on the whole table, a customer on their plan. A transaction is left out of its own
-customer's figures, so that it can't vouch for itself.
+The logarithm of an amount is modelled as the level of its segment (plan, product type and channel)
+plus the customer's own offset. Figures that rest on few rows lean on the wider group: a segment on
+the whole table, a customer on the segment. A transaction is left out of its own customer's
+figures, so that it can't vouch for itself. Amounts of zero are scored but teach nothing.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnsift.functions.money import round_money, zero_if_null
 from churnsift.operators.ordering import with_position
 from churnsift.operators.skew import lookup_join
+from churnsift.plans.customer_versions import NO_RECORD
 from churnsift.sources.scratch import materialize
 
-SEGMENT = ("product_type", "channel")
+SEGMENT = ("plan", "product_type", "channel")
 # The wider group weighs as much as this many rows of a segment or customer.
 PRIOR_ROWS = 10
 # Even where all amounts are equal, a deviation counts in steps of at least 1%.
@@ -25,19 +27,26 @@ def score_transactions(customers: DataFrame, transactions: DataFrame) -> DataFra
 
     The amounts must be observed ones, not filled in, and at least 0.
     """
-    sized = transactions.withColumn("size", F.log1p("amount"))
-    residuals = lookup_join(sized, _segment_levels(sized), SEGMENT).withColumn(
-        "residual", F.col("size") - F.col("level")
-    )
-    residual, others = F.col("residual"), F.col("n") - 1
-    others_sum, others_squares = F.col("sum") - residual, F.col("squares") - residual**2
-    offset = _lean(others_sum, others, F.col("plan_offset"))
-    scatter = F.greatest(others_squares - 2 * offset * others_sum + others * offset**2, F.lit(0))
-    spread = F.sqrt(_lean(scatter, others, F.col("variance")))
-    return lookup_join(residuals, _customer_habits(customers, residuals), ["customer_id"]).select(
+    plans = customers.select("customer_id", "plan")
+    planned = lookup_join(transactions, plans, ["customer_id"], "left").fillna({"plan": NO_RECORD})
+    sized = materialize(planned).withColumn("size", F.log1p("amount"))
+    levelled = lookup_join(sized, _segment_levels(sized.where("amount > 0")), SEGMENT)
+    residuals = levelled.withColumn("residual", F.col("size") - F.col("level"))
+    habits = _customer_habits(residuals.where("amount > 0"))
+
+    residual, own = F.col("residual"), (F.col("amount") > 0).cast("int")
+    others = zero_if_null("n") - own
+    others_sum = zero_if_null("sum") - own * residual
+    others_squares = zero_if_null("squares") - own * residual * residual
+    offset = _lean(others_sum, others, 0.0)
+    scatter = others_squares - 2 * offset * others_sum + others * offset * offset
+    variance = F.greatest(_lean(scatter, others, F.col("variance")), F.lit(MIN_SPREAD**2))
+    expected = F.expm1(F.greatest(F.col("level") + offset, F.lit(0)))
+    return lookup_join(residuals, habits, ["customer_id"], "left").select(
         *transactions.columns,
-        F.round(F.expm1(F.greatest(F.col("level") + offset, F.lit(0))), 2).alias("expected_amount"),
-        F.round((residual - offset) / F.greatest(spread, F.lit(MIN_SPREAD)), 4).alias("score"),
+        round_money(expected).alias("expected_amount"),
+        # Later digits depend on the order in which tasks add up the sums.
+        (F.rint((residual - offset) / F.sqrt(variance) * 10**4) / 10**4).alias("score"),
     )
 
 
@@ -66,16 +75,11 @@ def _segment_levels(sized: DataFrame) -> DataFrame:
     )
 
 
-def _customer_habits(customers: DataFrame, residuals: DataFrame) -> DataFrame:
-    habits = materialize(
-        residuals.groupBy("customer_id")
-        .agg(
+def _customer_habits(residuals: DataFrame) -> DataFrame:
+    return materialize(
+        residuals.groupBy("customer_id").agg(
             F.count("*").alias("n"),
             F.sum("residual").alias("sum"),
-            F.sum(F.col("residual") ** 2).alias("squares"),
+            F.sum(F.col("residual") * F.col("residual")).alias("squares"),
         )
-        .join(customers.select("customer_id", "plan"), "customer_id", "left")
     )
-    # Customers weigh alike, so that one busy account doesn't set the offset of its plan.
-    plans = habits.groupBy("plan").agg(F.avg(F.col("sum") / F.col("n")).alias("plan_offset"))
-    return materialize(lookup_join(habits, plans, ["plan"], "left").fillna({"plan_offset": 0.0}))

@@ -15,7 +15,7 @@ LOOKBACK_DAYS = (30, 90, 180, 365)
 
 
 def is_held_out() -> Column:
-    """Whether a customer is kept out of training, to judge a model by: about one in five."""
+    """Whether a customer is kept out of training, to evaluate a model on: about one in five."""
     return F.right("customer_id", F.lit(1)).isin("0", "5")
 
 

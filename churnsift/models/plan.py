@@ -1,7 +1,9 @@
 """Predicting a customer's plan from what, where and for how much they buy."""
 
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnsift.execution import concurrently
@@ -11,8 +13,10 @@ from churnsift.models.features import feature_vector, is_held_out
 from churnsift.operators.relational import top_k
 from churnsift.sources.scratch import materialize
 
-# The model's size: how many of the commonest plans, products and channels it tells apart.
-VOCABULARY_SIZE = 12
+# The model's size: how many of the commonest plans it tells apart, and how many of the commonest
+# values of each transaction column it watches. The commonest amounts are the list prices.
+PLAN_CLASSES = 12
+WATCHED_VALUES = {"product_type": 6, "channel": 4, "amount": 30}
 # A customer's shares are damped as if they had made this many more purchases of no kind.
 PRIOR_PURCHASES = 8
 
@@ -24,43 +28,32 @@ def predict_missing_plan(customers: DataFrame, transactions: DataFrame) -> DataF
     """
     role = first_label({"missing": F.isnull("given_plan"), "held_out": is_held_out()}, "train")
     customers = customers.withColumn("role", role)
-    plans, products, channels = concurrently(
-        customers.sparkSession,
-        [
-            lambda: _commonest(customers.where("role = 'train'"), "given_plan"),
-            lambda: _commonest(transactions, "product_type"),
-            lambda: _commonest(transactions, "channel"),
-        ],
-    )
+    searches = [partial(_commonest, customers.where("role = 'train'"), "given_plan", PLAN_CLASSES)]
+    searches += [partial(_commonest, transactions, *watched) for watched in WATCHED_VALUES.items()]
+    plans, *watched = concurrently(customers.sparkSession, searches)
     identity = ["customer_id", "given_plan", "role"]
     if len(plans) < 2:
         only_plan = F.lit(plans[0] if plans else None).cast("string")
         return customers.select(*identity, only_plan.alias("predicted_plan"))
 
     label = F.array_position(F.lit(plans), F.col("given_plan")) - 1
-    examples = materialize(
-        _with_features(customers, transactions, products, channels).select(
-            *identity, "features", label.alias("label")
-        )
-    )
+    kinds = [F.col(name) == v for name, values in zip(WATCHED_VALUES, watched) for v in values]
+    described = _with_features(customers, transactions, kinds)
+    examples = materialize(described.select(*identity, "features", label.alias("label")))
     estimator = LogisticRegression(family="multinomial", regParam=0.001, tol=1e-4, maxIter=50)
     model = estimator.fit(examples.where("role = 'train' AND label >= 0"))
     predicted = F.get(F.lit(plans), F.col("prediction").cast("int"))
     return model.transform(examples).select(*identity, predicted.alias("predicted_plan"))
 
 
-def _commonest(df: DataFrame, name: str) -> list[str]:
-    ranked = top_k(df.groupBy(name).count(), [F.desc("count"), name], VOCABULARY_SIZE)
+def _commonest(df: DataFrame, name: str, k: int) -> list:
+    ranked = top_k(df.groupBy(name).count(), [F.desc("count"), name], k)
     return [row[name] for row in ranked.collect()]
 
 
-def _with_features(
-    customers: DataFrame, transactions: DataFrame, products: list[str], channels: list[str]
-) -> DataFrame:
+def _with_features(customers: DataFrame, transactions: DataFrame, kinds: list[Column]) -> DataFrame:
     size = F.log1p("amount")
     typical_size = round(transactions.agg(F.avg(size)).first()[0] or 0, 3)
-    kinds = [F.col("product_type") == product for product in products]
-    kinds += [F.col("channel") == channel for channel in channels]
     tallies = {f"kind_{index}": F.count_if(kind) for index, kind in enumerate(kinds)}
     tallies["excess_size"] = sum_or_zero(size - typical_size)
     mix = transactions.groupBy("customer_id").agg(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnsift.functions.dates import quarter_start
-from churnsift.functions.money import sum_or_zero
+from churnsift.functions.money import round_money, sum_or_zero
 from churnsift.models.features import engagement_features, feature_vector, with_buying_history
 from churnsift.sources.scratch import materialize
 
@@ -30,9 +30,8 @@ def predict_quarter_spend(customers: DataFrame, transactions: DataFrame, start:
     else:
         scored = LinearRegression(regParam=0.01, solver="normal").fit(training).transform(current)
     plausible = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(highest))
-    return scored.select(
-        "customer_id", "previous_spend", "actual_spend", F.expm1(plausible).alias("predicted_spend")
-    )
+    predicted = round_money(F.expm1(plausible)).alias("predicted_spend")
+    return scored.select("customer_id", "previous_spend", "actual_spend", predicted)
 
 
 def _snapshot(customers: DataFrame, transactions: DataFrame, start: date) -> DataFrame:

@@ -34,7 +34,7 @@ class CheckRules:
 
 
 def check_table(df: DataFrame, rules: CheckRules) -> DataFrame:
-    """Run all checks. Those that judge single rows share one scan."""
+    """Run all checks. Those that test single rows share one scan."""
     findings = _count_failures(
         df,
         [

@@ -58,7 +58,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
     share one scan and one shuffle of value counts.
     """
     values = F.array(*(_as_distinct_text(df, name) for name in df.columns))
-    counts = df.select(F.posexplode(values).alias("index", "value")).groupBy("index", "value").count()
+    cells = df.select(F.posexplode(values).alias("index", "value"))
+    counts = cells.groupBy("index", "value").count()
     present, count = F.col("value").isNotNull(), F.col("count")
     measured = counts.groupBy("index").agg(
         F.sum(count).alias("n_rows"),

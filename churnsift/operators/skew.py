@@ -62,9 +62,14 @@ def salted_join(
 def _hot_key_test(
     skewed: DataFrame, other: DataFrame, keys: list[str], hot_key_rows: int
 ) -> Column | None:
-    """A predicate, valid on both tables, for the hottest keys of ``skewed``; None without any."""
+    """A predicate, valid on both tables, for the hottest keys of ``skewed``.
+
+    None if there are none, or if Spark will broadcast ``other`` and so not shuffle by key at all.
+    """
     if any(skewed.schema[key].dataType != other.schema[key].dataType for key in keys):
         raise TypeError(f"the join keys {keys} must have the same types on both sides")
+    if _is_broadcast_by_spark(other):
+        return None
     fingerprint = F.xxhash64(*keys)
     hottest = (
         skewed.sample(SAMPLE_SHARE, seed=0)
@@ -75,3 +80,9 @@ def _hot_key_test(
         .take(MAX_HOT_KEYS)
     )
     return fingerprint.isin([row.fingerprint for row in hottest]) if hottest else None
+
+
+def _is_broadcast_by_spark(df: DataFrame) -> bool:
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(estimate)) <= limit

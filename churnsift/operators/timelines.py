@@ -138,7 +138,8 @@ def _slice_seams(starts: DataFrame, key: str) -> DataFrame:
         F.max_by("state", "start_no").alias("last_state"),
     )
     forward = Window.partitionBy(key).orderBy(SLICE)
-    later = Window.partitionBy(key).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+    backward = Window.partitionBy(key).orderBy(F.desc(SLICE))
+    later = backward.rowsBetween(Window.unboundedPreceding, -1)
     continues = F.col("first.state").eqNullSafe(F.lag("last_state").over(forward))
     carried_in, own_starts = F.col("carried_in"), F.col("starts")
     opens_at = F.when(carried_in == 1, F.col("first.next_start")).otherwise(

@@ -11,7 +11,7 @@ from churnsift.functions.money import exact_sum, zero_if_null
 
 
 def customer_totals(transactions: DataFrame) -> DataFrame:
-    """Per customer id: ``txn_count``, decimal ``total_spend`` and, given dates, ``last_purchase``."""
+    """Per customer: ``txn_count``, decimal ``total_spend`` and, given dates, ``last_purchase``."""
     totals = [F.count("*").alias("txn_count"), exact_sum("amount").alias("total_spend")]
     if "txn_date" in transactions.columns:
         totals.append(F.max("txn_date").alias("last_purchase"))

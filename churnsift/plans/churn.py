@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from churnsift.functions.dates import month_label, month_start
 from churnsift.functions.labels import band_start
-from churnsift.functions.money import exact_sum, rate_pct, ratio, sum_or_zero, zero_if_null
+from churnsift.functions.money import rate_pct, ratio, zero_if_null
 from churnsift.functions.parsing import parse_date, to_text
 from churnsift.operators.ordering import with_position
 from churnsift.operators.relational import join_null_safe, top_k, union_all
+from churnsift.operators.skew import lookup_join
 from churnsift.plans.activity import with_totals
 from churnsift.sources.scratch import materialize
 from churnsift.sources.tables import literal_table
@@ -72,10 +73,8 @@ def highest_churn_segments(
 
 def churn_by_activity_month(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """The share of each month's buyers who are flagged as churned; the flag itself has no date."""
-    months = transactions.groupBy("customer_id").agg(
-        F.collect_set(month_start(F.col("txn_date"))).alias("months")
-    )
-    active = customers.join(months, "customer_id").withColumn("txn_month", F.explode("months"))
+    months = transactions.select("customer_id", month_start(F.col("txn_date")).alias("txn_month"))
+    active = months.distinct().join(customers, "customer_id")
     rates = churn_rates(active, ["txn_month"], size="active_customers")
     return rates.withColumn("txn_month", month_label(F.col("txn_month")))
 
@@ -96,7 +95,7 @@ def churn_by_spend_decile(customers: DataFrame, transactions: DataFrame) -> Data
     ranked = with_position(spend, [F.desc("total_spend"), "customer_id"])
     tenths = F.call_function("div", (F.col("position") - 1) * 10, F.lit(spend.count()))
     deciles = churn_rates(
-        ranked, [(tenths + 1).cast("int").alias("decile")], exact_sum("total_spend").alias("revenue")
+        ranked, [(tenths + 1).cast("int").alias("decile")], F.sum("total_spend").alias("revenue")
     )
     # These windows see ten rows.
     so_far = F.sum("revenue").over(Window.orderBy("decile"))
@@ -115,14 +114,14 @@ def churn_cube(
     from the finest cells, so it multiplies those rather than the customers.
     """
     cells = churn_rates(
-        with_totals(customers, transactions), dimensions, exact_sum("total_spend").alias("spend")
+        with_totals(customers, transactions), dimensions, F.sum("total_spend").alias("spend")
     )
     cube = cells.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("customers").alias("customers"),
         F.sum("churned").alias("churned"),
         rate_pct(F.sum("churned"), F.sum("customers")).alias("churn_rate_pct"),
-        sum_or_zero("spend").alias("total_spend"),
+        F.sum("spend").cast("double").alias("total_spend"),
     )
     starred = {
         name: F.when(F.getbit("rolled_up", F.lit(bit)) == 1, "*").otherwise(F.col(name))
@@ -203,23 +202,20 @@ def churn_around_product_changes(
 
 def _daily_product_activity(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """``txns`` and ``churned`` per day and product type, where a null type stands for all."""
-    purchases = materialize(
-        transactions.groupBy("customer_id", "product_type", "txn_date")
-        .count()
-        .join(customers.select("customer_id", "is_churned"), "customer_id")
-    )
-    scoped = purchases.withColumn("product_type", F.explode(F.array("product_type", F.lit(None))))
-    bought = scoped.groupBy("product_type", F.col("txn_date").alias("day")).agg(
-        F.sum("count").alias("txns")
-    )
-    last_days = (
-        purchases.where("is_churned = 1").groupBy("customer_id").agg(F.max("txn_date").alias("day"))
-    )
+    bought = (
+        lookup_join(transactions, customers.select("customer_id"), ["customer_id"], "semi")
+        .groupBy("product_type", F.col("txn_date").alias("day"))
+        .agg(F.count("*").alias("txns"))
+        .withColumn("product_type", F.explode(F.array("product_type", F.lit(None))))
+    )
+    products_of_churned = materialize(
+        transactions.groupBy("customer_id", "product_type")
+        .agg(F.max("txn_date").alias("last_bought"))
+        .join(customers.where("is_churned = 1"), "customer_id", "semi")
+    )
+    last_days = products_of_churned.groupBy("customer_id").agg(F.max("last_bought").alias("day"))
     left = (
-        scoped.where("is_churned = 1")
-        .select("customer_id", "product_type")
-        .distinct()
-        .join(last_days, "customer_id")
+        union_all([products_of_churned.join(last_days, "customer_id"), last_days])
         .groupBy("product_type", "day")
         .agg(F.count("*").alias("churned"))
     )

@@ -73,7 +73,7 @@ def revenue_by_plan_at_purchase(
         .agg(
             F.sum("n").alias("transactions"),
             F.count_distinct("customer_id").alias("customers"),
-            exact_sum("spend").cast("double").alias("revenue"),
+            F.sum("spend").cast("double").alias("revenue"),
         )
     )
 

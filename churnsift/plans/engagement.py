@@ -200,7 +200,7 @@ def rolling_active_customers(transactions: DataFrame) -> DataFrame:
         .agg(exact_sum("amount").alias("spend"))
         .withColumn("latest_for", F.least(F.datediff(next_day, "txn_date"), F.lit(longest)))
         .groupBy("txn_date", "latest_for")
-        .agg(F.count("*").alias("buyers"), exact_sum("spend").alias("spend"))
+        .agg(F.count("*").alias("buyers"), F.sum("spend").alias("spend"))
     )
 
     def active(days: int) -> Column:
@@ -210,7 +210,7 @@ def rolling_active_customers(transactions: DataFrame) -> DataFrame:
     trailing = (
         repeat_forward(daily, "txn_date", longest - 1)
         .groupBy("txn_date")
-        .agg(*map(active, ROLLING_DAYS), sum_or_zero("spend").alias(f"revenue_{longest}d"))
+        .agg(*map(active, ROLLING_DAYS), F.sum("spend").cast("double").alias(f"revenue_{longest}d"))
     )
     return calendar_of(daily, "txn_date").join(trailing, "txn_date", "left").fillna(0)
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from churnsift.execution import concurrently
 from churnsift.operators.cleaning import Thresholds, coerce_numeric
 from churnsift.operators.duplicates import dedup_keep_first, flag_repeats
-from churnsift.operators.relational import unseen
+from churnsift.operators.ledger import KeyLedger
 from churnsift.plans.cleaning import FittedTransactions, fit_transactions
 from churnsift.settings import DEFAULTS, Settings
 from churnsift.sources.files import child
@@ -29,29 +29,21 @@ def accepted_feed(raw: DataFrame, feed: DataFrame, settings: Settings = DEFAULTS
     """The feed's clean rows in one go, without keeping any state."""
     history = fit_transactions(raw, settings, ["transaction_id"])
     firsts = dedup_keep_first(feed, ["transaction_id"], ["feed_seq"])
-    new = unseen(firsts, history.first_copies, ["transaction_id"])
+    new = firsts.join(history.first_copies, "transaction_id", "anti")
     return FittedTransactions(new, history.thresholds).clean()
 
 
-class IdLedger:
-    """Every transaction id delivered so far, with the batch that brought it first."""
+class IdLedger(KeyLedger):
+    """Every transaction id delivered so far."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "transaction_id string, feed_seq bigint"
-        self.ids = AppendTable(spark, child(folder, "seen_ids"), schema)
-
-    def seed(self, history_ids: DataFrame) -> None:
-        """Record the distinct ids of the history."""
-        self.ids.write(history_ids.select("transaction_id"), HISTORY_BATCH)
+        super().__init__(spark, child(folder, "seen_ids"), schema, ["transaction_id"])
 
     def register(self, delivery: DataFrame, batch: int) -> DataFrame:
-        """Record the delivery's new ids, and return its rows with ``is_repeat``.
-
-        Only earlier batches count as seen, so repeating a batch gives the same answer.
-        """
+        """Record the delivery's new ids, and return its rows with ``is_repeat``."""
         firsts = delivery.groupBy("transaction_id").agg(F.min("feed_seq").alias("feed_seq"))
-        new = self.ids.write(unseen(firsts, self.ids.read(before=batch), ["transaction_id"]), batch)
-        return coerce_numeric(flag_repeats(delivery, new, "feed_seq"), "amount")
+        return coerce_numeric(flag_repeats(delivery, self.add(firsts, batch), "feed_seq"), "amount")
 
 
 class FeedGate:
@@ -96,8 +88,8 @@ class TransactionStore:
         def store_history() -> None:
             history = fit_transactions(raw, settings)
             rows = history.clean().withColumn("origin", F.lit("history"))
-            writes = [lambda: self.gate.seed(history), lambda: self.table.write(rows, HISTORY_BATCH)]
-            concurrently(self.spark, writes)
+            steps = [lambda: self.gate.seed(history), lambda: self.table.write(rows, HISTORY_BATCH)]
+            concurrently(self.spark, steps)
 
         run_once(self.spark, self.folder, store_history)
 

@@ -46,9 +46,8 @@ def parse_transaction_lines(lines: DataFrame) -> DataFrame:
 def load_transaction_lines(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Replace the tables ``transactions`` and ``quarantine``, and return both as read back."""
     is_sound = F.col("status") == "ok"
-    parsed = materialize(
-        parse_transaction_lines(lines).withColumn("line_text", F.when(~is_sound, F.col("line_text")))
-    )
+    text_if_broken = F.when(~is_sound, F.col("line_text"))
+    parsed = materialize(parse_transaction_lines(lines).withColumn("line_text", text_if_broken))
     sound = parsed.where(is_sound).select("line_id", *TYPED_TRANSACTIONS.names)
     broken = parsed.where(~is_sound).select("line_id", "file_name", "line_text", "status")
     return write_tables({"transactions": sound, "quarantine": broken}, folder)

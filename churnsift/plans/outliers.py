@@ -107,7 +107,9 @@ def approx_monthly_fences(raw: DataFrame, k: float = 3) -> DataFrame:
         drop_nulls(raw, ["amount"])
         .withColumn("month", month_start(parse_date(F.col("txn_date"))))
         .rollup("month")
-        .agg(F.count("*").alias("n_values"), estimated_quartiles(F.col("amount")).alias("quartiles"))
+        .agg(
+            F.count("*").alias("n_values"), estimated_quartiles(F.col("amount")).alias("quartiles")
+        )
         .select(
             F.coalesce(month_label(F.col("month")), F.lit("all")).alias("period"),
             "n_values",

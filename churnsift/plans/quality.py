@@ -60,8 +60,9 @@ def quality_report(
 
     The checks see repeated rows too, so their quartiles are not those of the cleaning.
     """
-    fields = {"k": settings.iqr_multiplier, "oldest": settings.plausible_ages[1]}
-    templates = [t.format(table="%1$s", column="%2$s", n="%3$s", **fields) for t in MESSAGES.values()]
+    fields = {"table": "%1$s", "column": "%2$s", "n": "%3$s"}
+    fields |= {"k": settings.iqr_multiplier, "oldest": settings.plausible_ages[1]}
+    templates = [wording.format(**fields) for wording in MESSAGES.values()]
     finding = ["table_name", "column_name", "n_rows"]
     check_order = F.array_position(F.lit(list(MESSAGES)), F.col("check_name")).cast("int")
     message = F.elt(check_order, *(format_text(template, *finding) for template in templates))
@@ -173,19 +174,20 @@ def check_customer_links(
 def suspected_double_charges(raw: DataFrame) -> DataFrame:
     """Transactions that repeat the customer, day, amount and channel of one under another id.
 
-    Each is listed with the earliest of its group only, so a group of n gives n - 1 rows.
+    Each is listed with the earliest of its group only, so a group of n gives n - 1 rows. Nearly
+    all purchases are unique, so a count of their hashes first finds the few worth comparing.
     """
     purchase = ["customer_id", "txn_date", "amount", "channel"]
     charges = materialize(
         first_copies(raw).where("amount > 0").select("transaction_id", "ingest_seq", *purchase)
-    )
-    originals = materialize(
-        charges.groupBy(*purchase)
-        .agg(F.count("*").alias("n"), F.min_by("transaction_id", "ingest_seq").alias("original_id"))
-        .where("n > 1")
+    ).withColumn("hash", F.xxhash64(*purchase))
+    shared = materialize(charges.groupBy("hash").count().where("count > 1").select("hash"))
+    suspects = materialize(lookup_join(charges, shared, ["hash"], "semi"))
+    originals = suspects.groupBy(*purchase).agg(
+        F.min_by("transaction_id", "ingest_seq").alias("original_id")
     )
     return (
-        lookup_join(charges, originals, purchase)
+        lookup_join(suspects, originals, purchase)
         .where("transaction_id != original_id")
         .select("transaction_id", "original_id", *purchase)
         .withColumn("txn_date", parse_date(F.col("txn_date")))

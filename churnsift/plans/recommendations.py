@@ -1,9 +1,10 @@
 """Retention advice in plain words, computed from the clean tables.
 
-Every recommendation compares one group of customers with everyone else. Advice is given only where
-the gap in churn is too large to be chance; otherwise the reader is told not to act on it.
+Every recommendation compares the churn of one group of customers with that of others. Advice is
+given only where the gap is too large to be chance; otherwise the reader is told not to act on it.
 """
 
+from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
 
@@ -12,23 +13,27 @@ from pyspark.sql import functions as F
 
 from churnsift.functions.dates import days_until, month_label
 from churnsift.functions.labels import format_text
-from churnsift.functions.money import rate_pct, ratio, round_money, sum_or_zero
+from churnsift.functions.money import rate_pct, ratio, round_money, zero_if_null
 from churnsift.operators.duplicates import dedup_keep_first
 from churnsift.plans.activity import with_totals
 from churnsift.plans.churn import FREQUENCY_BAND_WIDTH, churn_rates
 from churnsift.plans.engagement import RECENT_DAYS
 from churnsift.settings import DEFAULTS
+from churnsift.sources.scratch import materialize
 
 # Standard errors by which a group must stand out. The worst of many groups is picked, so the usual
 # two would raise false alarms.
 CLEAR_EVIDENCE = 3.0
+# The test holds only if chance alone would give both sides this many leavers and stayers.
+MIN_EXPECTED = 5
 
 
 class Topic(NamedTuple):
-    """How to name a group (``%s`` is the segment), and what to do if it clearly churns more."""
+    """How to name a group (``%s`` is its segment) and the others, and what to do about it."""
 
     group: str
     action: str
+    others: str = "everyone else"
 
 
 TOPICS = {
@@ -44,6 +49,10 @@ TOPICS = {
         'Customers whose city is recorded as "%s"',
         "Look for local causes, such as service quality or a competitor.",
     ),
+    "spend": Topic(
+        "Customers who have spent %s",
+        "Size retention offers to what this group spends, so that they cost less than they keep.",
+    ),
     "frequency": Topic(
         "Customers with %s purchases",
         "Track how often each customer buys, and start retention offers with this group.",
@@ -55,9 +64,10 @@ TOPICS = {
     "last_month": Topic(
         "Customers whose last purchase was in %s",
         "Check which price, product or service changes were made around that month.",
+        others="those whose last purchase was the month before",
     ),
 }
-NO_ACTION = "The gap is small enough to be chance, so don't target this group because of it."
+NO_ACTION = "This gap may well be chance, so don't target the group because of it."
 
 
 def retention_recommendations(
@@ -66,66 +76,98 @@ def retention_recommendations(
     """For each topic, the group whose churn stands out most, with a finding and a recommendation.
 
     Clear findings come first, ordered by ``spend_at_stake``: what the group's remaining customers
-    have spent so far.
+    have spent so far. ``z_score`` is null where the groups are too small to test.
     """
-    n, churned = customers.agg(F.count("*"), F.count_if(F.col("is_churned") == 1)).first()
-    memberships = _with_topics(with_totals(customers, transactions), as_of).unpivot(
-        ["is_churned", "total_spend"], list(TOPICS), "topic", "segment"
-    )
-    at_stake = sum_or_zero(F.when(F.col("is_churned") == 0, F.col("total_spend")))
-    groups = churn_rates(
-        memberships.dropna(subset="segment"),
-        ["topic", "segment"],
-        rate_pct(churned - F.sum("is_churned"), n - F.count("*")).alias("others_rate_pct"),
-        round_money(at_stake).alias("spend_at_stake"),
-    ).where(F.col("customers") < n)
+    compared = _with_others(_groups(with_totals(customers, transactions), as_of))
     worst = dedup_keep_first(
-        groups.withColumn("z_score", _z_score(n, churned)), ["topic"], [F.desc("z_score"), "segment"]
-    )
-    is_clear = F.col("z_score") >= CLEAR_EVIDENCE
+        compared.where("others > 0").withColumn("z_score", _z_score()),
+        ["topic"],
+        [F.desc_nulls_last("z_score"), F.desc("churn_rate_pct"), "segment"],
+    ).withColumn("others_rate_pct", rate_pct(F.col("others_churned"), F.col("others")))
+    is_clear = zero_if_null("z_score") >= CLEAR_EVIDENCE
+    advice = _by_topic(lambda topic: F.when(is_clear, topic.action).otherwise(NO_ACTION))
     # This window sees one row per topic.
     urgency = Window.orderBy(is_clear.desc(), F.desc("spend_at_stake"), "topic")
-    action = F.coalesce(*(F.when(F.col("topic") == k, t.action) for k, t in TOPICS.items()))
     return worst.select(
         F.row_number().over(urgency).alias("priority"),
-        *worst.columns,
+        "topic",
+        "segment",
+        "customers",
+        "churned",
+        "churn_rate_pct",
+        "others_rate_pct",
+        "spend_at_stake",
+        "z_score",
         F.when(is_clear, "clear").otherwise("weak").alias("evidence"),
-        _finding().alias("finding"),
-        F.when(is_clear, action).otherwise(NO_ACTION).alias("recommendation"),
+        _by_topic(_finding).alias("finding"),
+        advice.alias("recommendation"),
     ).orderBy("priority")
 
 
-def _with_topics(customers: DataFrame, as_of: date) -> DataFrame:
+def _groups(totals: DataFrame, as_of: date) -> DataFrame:
+    """Size, churn and spend at stake of every segment of every topic."""
+    totals = materialize(totals)
+    spend, few = F.col("total_spend"), FREQUENCY_BAND_WIDTH
+    is_modest = spend < F.lit(totals.agg(F.avg(spend)).first()[0])
     silent_days = days_until(F.col("last_purchase"), as_of)
-    few = FREQUENCY_BAND_WIDTH
-    frequency = F.when(F.col("txn_count") < few, f"fewer than {few}").otherwise(f"{few} or more")
-    recency = (
-        F.when(silent_days.isNull(), "have never bought")
+    behaviour = {
+        "spend": F.when(is_modest, "less than the average").otherwise("the average or more"),
+        "frequency": F.when(F.col("txn_count") < few, f"under {few}").otherwise(f"{few} or more"),
+        "recency": F.when(silent_days.isNull(), "have never bought")
         .when(silent_days > RECENT_DAYS, f"have not bought for over {RECENT_DAYS} days")
-        .otherwise(f"bought in the last {RECENT_DAYS} days")
+        .otherwise(f"bought in the last {RECENT_DAYS} days"),
+        "last_month": month_label(F.col("last_purchase")),
+    }
+    memberships = (
+        totals.withColumns(behaviour)
+        .unpivot(["is_churned", "total_spend"], list(TOPICS), "topic", "segment")
+        .dropna(subset="segment")
     )
-    last_month = month_label(F.col("last_purchase"))
-    return customers.withColumns(
-        {"frequency": frequency, "recency": recency, "last_month": last_month}
+    at_stake = round_money(F.sum(F.when(F.col("is_churned") == 0, spend).otherwise(0)))
+    groups = churn_rates(memberships, ["topic", "segment"], at_stake.alias("spend_at_stake"))
+    return materialize(groups)
+
+
+def _with_others(groups: DataFrame) -> DataFrame:
+    """Add the size and churn of the customers that each group is compared with.
+
+    Anyone whose last purchase is old has probably left, so a month would always stand out against
+    everyone else. Against the month before, it stands out only if something happened in it.
+    """
+    n, churned = groups.where("topic = 'plan'").agg(F.sum("customers"), F.sum("churned")).first()
+    is_month = F.col("topic") == "last_month"
+    in_order = Window.partitionBy("topic").orderBy("segment")
+    months = groups.where(is_month).select(
+        "*",
+        F.lag("customers").over(in_order).alias("others"),
+        F.lag("churned").over(in_order).alias("others_churned"),
+    )
+    rest = groups.where(~is_month).select(
+        "*",
+        (F.lit(n) - F.col("customers")).alias("others"),
+        (F.lit(churned) - F.col("churned")).alias("others_churned"),
     )
+    return rest.unionByName(months)
 
 
-def _z_score(n: int, churned: int) -> Column:
-    """The two-proportion z statistic of a group against the rest of the ``n`` customers."""
-    size, lost = F.col("customers"), F.col("churned")
-    rate = churned / n if n else 0.0
-    gap = ratio(lost, size) - ratio(churned - lost, n - size)
-    variance = ratio(F.lit(rate * (1 - rate) * n), size.cast("double") * (n - size))
-    return F.coalesce(ratio(gap, F.sqrt(variance)), F.lit(0.0))
+def _z_score() -> Column:
+    """The two-proportion z statistic of a group against its others."""
+    size, others = F.col("customers"), F.col("others")
+    rate = ratio(F.col("churned") + F.col("others_churned"), size + others)
+    gap = ratio(F.col("churned"), size) - ratio(F.col("others_churned"), others)
+    is_testable = F.least(size, others) * F.least(rate, 1 - rate) >= MIN_EXPECTED
+    return F.when(is_testable, gap / F.sqrt(rate * (1 - rate) * (1 / size + 1 / others)))
 
 
-def _finding() -> Column:
-    group = F.coalesce(
-        *(F.when(F.col("topic") == k, format_text(t.group, "segment")) for k, t in TOPICS.items())
-    )
+def _by_topic(text: Callable[[Topic], Column]) -> Column:
+    return F.coalesce(*(F.when(F.col("topic") == name, text(t)) for name, t in TOPICS.items()))
+
+
+def _finding(topic: Topic) -> Column:
     return format_text(
-        "%s: %s%% have left, against %s%% of everyone else. The %s who remain have spent %s so far.",
-        group,
+        f"{topic.group}: %s%% have left, against %s%% of {topic.others}. "
+        "The %s who remain have spent %s so far.",
+        "segment",
         "churn_rate_pct",
         "others_rate_pct",
         F.format_number(F.col("customers") - F.col("churned"), 0),

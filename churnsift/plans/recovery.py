@@ -60,7 +60,7 @@ def _stored_figures(customers: DataFrame, transactions: DataFrame) -> DataFrame:
         .groupBy("txn_month")
         .agg(
             F.sum("n").alias("transactions"),
-            exact_sum("spend").cast("double").alias("revenue"),
+            F.sum("spend").cast("double").alias("revenue"),
             zero_if_null(F.sum(F.col("n") * F.col("copies"))).alias("matched_transactions"),
         )
     )

@@ -73,7 +73,10 @@ SECTIONS = (
 
 
 def report_tables(
-    findings: DataFrame, customers: DataFrame, transactions: DataFrame, settings: Settings = DEFAULTS
+    findings: DataFrame,
+    customers: DataFrame,
+    transactions: DataFrame,
+    settings: Settings = DEFAULTS,
 ) -> dict[str, DataFrame]:
     """The quality findings and the five analyses of the clean tables, by section name."""
     return {

@@ -1,19 +1,12 @@
 """Where revenue comes from. Refunds add to it like any purchase, except in ``net_revenue``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnsift.functions.columns import numeric_value
 from churnsift.functions.dates import month_label, month_start, quarter_label
 from churnsift.functions.labels import churn_status
-from churnsift.functions.money import (
-    exact_sum,
-    ratio,
-    round_money,
-    rounded_mean,
-    sum_or_zero,
-    zero_if_null,
-)
+from churnsift.functions.money import exact_sum, ratio, round_money, rounded_mean, zero_if_null
 from churnsift.functions.parsing import parse_date
 from churnsift.operators.relational import top_k, union_all
 from churnsift.operators.skew import lookup_join
@@ -66,7 +59,7 @@ def revenue_by_city(customers: DataFrame, transactions: DataFrame) -> DataFrame:
 
 
 def _spend_by(customers: DataFrame, transactions: DataFrame, attribute: str) -> DataFrame:
-    total = exact_sum("total_spend")
+    total = F.sum("total_spend")
     return (
         buyers(customers, transactions)
         .groupBy(attribute)
@@ -165,17 +158,20 @@ def revenue_reconciliation(
         *(exact_sum(part).alias(name) for name, part in steps.items()),
     )
     unmatched = (
-        lookup_join(fitted.first_copies, customers, ["customer_id"], "anti")
+        lookup_join(fitted.first_copies, customers.select("customer_id"), ["customer_id"], "anti")
         .groupBy(month)
         .agg(exact_sum(steps["clean_revenue"]).alias("unmatched_revenue"))
     )
-    repeated = zero_if_null(F.sum("raw_amount")) - zero_if_null(F.sum("first_amount"))
+
+    def total(name: str) -> Column:
+        return zero_if_null(F.sum(name))
+
     return (
         union_all([delivered, cleaned, unmatched])
         .groupBy(month_label(F.col("month")).alias("txn_month"))
         .agg(
-            sum_or_zero("raw_amount").alias("raw_amount"),
-            repeated.cast("double").alias("duplicate_amount"),
-            *(sum_or_zero(name).alias(name) for name in [*steps, "unmatched_revenue"]),
+            total("raw_amount").cast("double").alias("raw_amount"),
+            (total("raw_amount") - total("first_amount")).cast("double").alias("duplicate_amount"),
+            *(total(name).cast("double").alias(name) for name in [*steps, "unmatched_revenue"]),
         )
     )

@@ -28,7 +28,7 @@ from churnsift.plans.cleaning import clean_customers, cleaning_audit, fit_transa
 from churnsift.plans.quality import quality_report
 from churnsift.plans.report import publish_report, report_tables
 from churnsift.settings import DEFAULTS, Settings
-from churnsift.sources.files import child
+from churnsift.sources.files import child, exists
 from churnsift.sources.manifest import Manifest
 from churnsift.sources.tables import write_table
 
@@ -115,6 +115,11 @@ def run_manifest(spark: SparkSession, target: str) -> Manifest:
     return Manifest(spark, target, MANIFEST_SCHEMA)
 
 
+def is_run_folder(spark: SparkSession, folder: str) -> bool:
+    """Whether a run, complete or not, has stored clean tables in a folder."""
+    return exists(spark, child(folder, TABLES_FOLDER, "customers"))
+
+
 def open_run(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The clean tables of a completed run. Raises ``IncompleteOutputError`` for any other."""
     run_manifest(spark, target).read()

@@ -16,7 +16,7 @@ AMOUNT_DEFECTS = (
 def stand_in_tables(
     spark: SparkSession, n_customers: int = 2000, n_transactions: int = 50_000, seed: int = 42
 ) -> dict[str, DataFrame]:
-    """``raw_customers`` and ``raw_transactions`` on which each of the five checks finds something."""
+    """``raw_customers`` and ``raw_transactions`` on which every check finds something."""
     sound = synth_transactions(spark, n_transactions, n_customers, seed)
     damaged = inject_defects(sound, "ingest_seq", "amount", AMOUNT_DEFECTS, seed)
     repeated = inject_duplicates(damaged, "ingest_seq", seed=seed)

@@ -4,9 +4,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from churnsift.sources.files import size_in_bytes
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Compressed Parquet grows about eightfold in memory, so a task then sorts about a gigabyte.
+INPUT_BYTES_PER_SHUFFLE_PARTITION = 128 * 2**20
+MAX_SHUFFLE_PARTITIONS = 100_000
+
 SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A run compiles a few hundred stages, and repeats many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -23,3 +32,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, data_dir: str) -> None:
+    """Raise the number of shuffle partitions to suit a folder's size, unless the user has set it.
+
+    Adaptive execution merges partitions that turn out small, but never adds any to the default 200.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        suitable = size_in_bytes(spark, data_dir) // INPUT_BYTES_PER_SHUFFLE_PARTITION
+        if suitable > int(spark.conf.get(SHUFFLE_PARTITIONS)):
+            spark.conf.set(SHUFFLE_PARTITIONS, min(suitable, MAX_SHUFFLE_PARTITIONS))

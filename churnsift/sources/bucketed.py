@@ -1,0 +1,56 @@
+"""Bucketed Parquet folders, which join on their keys without being shuffled.
+
+Spark knows buckets only through its catalog. These functions borrow a uniquely named external
+table entry for the moment of writing or reading, so the folder stays the only lasting record.
+"""
+
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from churnsift.sources.files import child, matching, qualified, touch
+
+BUCKETS_MARKER = "_BUCKETS_"
+
+
+def write_bucketed(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Replace a folder with one file per bucket, and as many buckets as shuffle partitions."""
+    spark = df.sparkSession
+    buckets = min(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")),
+    )
+    writer = df.repartition(buckets, *keys).write.format("parquet").bucketBy(buckets, *keys)
+    with _borrowed_name(spark) as name:
+        writer.option("path", qualified(spark, path)).saveAsTable(name, mode="overwrite")
+    touch(spark, child(path, f"{BUCKETS_MARKER}{buckets}"))
+
+
+def read_bucketed(
+    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]
+) -> DataFrame:
+    """What `write_bucketed` stored with the same keys."""
+    markers = matching(spark, child(path, f"{BUCKETS_MARKER}*"))
+    if not markers:
+        raise FileNotFoundError(f"{path} holds no complete bucketed table")
+    buckets = int(markers[0].rpartition(BUCKETS_MARKER)[2])
+    location = qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    with _borrowed_name(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
+            f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS LOCATION '{location}'"
+        )
+        return spark.table(name)
+
+
+@contextmanager
+def _borrowed_name(spark: SparkSession) -> Iterator[str]:
+    name = f"churnsift_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        # The entry is external, so dropping it leaves the files alone.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -18,7 +18,7 @@ MAX_FILES = 100_000
 
 
 def write_ordered_csv(df: DataFrame, path: str, position: str) -> DataFrame:
-    """Replace a folder with files whose name order is that of ``position``; return them read back."""
+    """Replace a folder with files whose names sort like ``position``; return them read back."""
     spark = df.sparkSession
     if int(spark.conf.get("spark.sql.shuffle.partitions")) > MAX_FILES:
         ranges = df.repartitionByRange(MAX_FILES, position)

@@ -9,7 +9,9 @@ from churnsift.sources.incremental import AppendTable
 from churnsift.streaming.base import StreamJob, read_stream
 
 
-def backfill(job: StreamJob, logs: Mapping[str, DataFrame], deliveries: int = DELIVERIES) -> DataFrame:
+def backfill(
+    job: StreamJob, logs: Mapping[str, DataFrame], deliveries: int = DELIVERIES
+) -> DataFrame:
     """Feed ``{sequence column: log}`` to a job, one log per stream, and return its result.
 
     The job catches up and stops after each delivery and resumes from its checkpoint for the next,

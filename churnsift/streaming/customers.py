@@ -57,7 +57,9 @@ class PlanChurnStream(StreamJob):
 
     def _counted(self, versions: DataFrame, sign: int) -> DataFrame:
         return kept_customers(versions, self.settings).select(
-            "plan", F.lit(sign).alias("total_customers"), (F.col("is_churned") * sign).alias("churned")
+            "plan",
+            F.lit(sign).alias("total_customers"),
+            (F.col("is_churned") * sign).alias("churned"),
         )
 
 
@@ -91,7 +93,7 @@ class PurchaseAfterChurnStream(StreamJob):
         reports = rows.dropna(subset="update_id").select(self.reports.schema.names).distinct()
         writes = [
             lambda: self.purchases.write(new_first_copies(rows, "feed_seq"), batch),
-            lambda: self.reports.write(unseen(reports, old_reports, ["update_id"]), batch),
+            lambda: self.reports.write(unseen(reports, ["update_id"], old_reports), batch),
         ]
         new_purchases, new_reports = concurrently(self.spark, writes)
         searches = [

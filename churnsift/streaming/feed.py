@@ -12,8 +12,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from churnsift.execution import concurrently
 from churnsift.functions.money import MONEY, exact_sum, round_money
+from churnsift.operators.ledger import KeyLedger
 from churnsift.operators.quantiles import Fences, iqr_fences
-from churnsift.operators.relational import union_all, unseen
+from churnsift.operators.relational import union_all
 from churnsift.plans.cleaning import fit_transactions, kept_customers, rejection_reason, standardise
 from churnsift.plans.feed import FeedGate, IdLedger
 from churnsift.settings import DEFAULTS, Settings
@@ -113,40 +114,48 @@ class CleaningStream(StreamJob):
 
 
 class MonthlyTrendStream(StreamJob):
-    """Keeps transactions, revenue and the exact number of buyers current for every month."""
+    """Keeps transactions, revenue and the exact number of buyers current for every month.
 
-    SCHEMA = f"txn_month string, transactions bigint, total_revenue {MONEY}, active_customers bigint"
+    Distinct counts can't be added up, but the counts of each month's new buyers can.
+    """
+
+    BUYER = ("txn_month", "customer_id")
+    SCHEMA = (
+        f"txn_month string, transactions bigint, total_revenue {MONEY}, active_customers bigint"
+    )
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
+        buyer_schema = "txn_month string, customer_id string"
         self.gate = FeedGate(spark, target)
-        self.buyers = AppendTable(spark, self.path("buyers"), "txn_month string, customer_id string")
+        self.buyers = KeyLedger(spark, self.path("buyers"), buyer_schema, self.BUYER)
         self.months = RunningTotals(spark, self.path("months"), self.SCHEMA, ["txn_month"])
 
     def seed(self, raw: DataFrame, settings: Settings = DEFAULTS) -> None:
         """Freeze the history's ids and thresholds, and start from its clean rows."""
 
+        def start_from(clean: DataFrame) -> None:
+            self._add(clean, self.buyers.seed(clean.select(*self.BUYER).distinct()), SEED_BATCH)
+
         def store_history() -> None:
-            history = fit_transactions(raw, settings, ["transaction_id", "customer_id", "txn_month"])
-            steps = [lambda: self.gate.seed(history), lambda: self._add(history.clean(), SEED_BATCH)]
+            history = fit_transactions(raw, settings, ["transaction_id", *self.BUYER])
+            steps = [lambda: self.gate.seed(history), lambda: start_from(history.clean())]
             concurrently(self.spark, steps)
 
         run_once(self.spark, self.target, store_history)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self._add(self.gate.admit(rows, batch), batch)
+        accepted = self.gate.admit(rows, batch)
+        self._add(accepted, self.buyers.add(accepted.select(*self.BUYER).distinct(), batch), batch)
 
     def result(self) -> DataFrame:
         return self.months.read().withColumn("total_revenue", round_money(F.col("total_revenue")))
 
-    def _add(self, transactions: DataFrame, batch: int) -> None:
-        """Distinct counts can't be added, but the counts of each month's new buyers can."""
-        pair = ["txn_month", "customer_id"]
-        new = unseen(transactions.select(pair).distinct(), self.buyers.read(before=batch), pair)
-        buyers = self.buyers.write(new, batch).withColumn("active_customers", F.lit(1))
+    def _add(self, transactions: DataFrame, new_buyers: DataFrame, batch: int) -> None:
         sales = transactions.groupBy("txn_month").agg(
             F.count("*").alias("transactions"), exact_sum("amount").alias("total_revenue")
         )
+        buyers = new_buyers.withColumn("active_customers", F.lit(1))
         self.months.add(union_all([sales, buyers]), batch)
 
 
@@ -155,7 +164,8 @@ class CityRevenueStream(StreamJob):
 
     CITIES_SCHEMA = "customer_id string, city string"
     SCHEMA = (
-        f"txn_date date, city string, transactions bigint, revenue {MONEY}, late_transactions bigint"
+        f"txn_date date, city string, transactions bigint, revenue {MONEY}, "
+        "late_transactions bigint"
     )
 
     def __init__(self, spark: SparkSession, target: str, late_after_days: int = 7) -> None:

@@ -41,7 +41,9 @@ class DedupStream(StreamJob):
 class ActivitySpellStream(StreamJob):
     """Tracks each customer's spells of buying. A spell has ``ended`` after a long silence."""
 
-    SCHEMA = "customer_id string, first_date date, last_date date, transactions bigint, ended boolean"
+    SCHEMA = (
+        "customer_id string, first_date date, last_date date, transactions bigint, ended boolean"
+    )
 
     def __init__(self, spark: SparkSession, target: str, max_gap_days: int = 30) -> None:
         super().__init__(spark, target)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from churnsift import session
 from churnsift.cli import main
 from churnsift.jobs.catalog import all_jobs
 from churnsift.plans.report import SECTIONS
@@ -25,7 +26,8 @@ def test_generate_run_report_and_query(spark, tmp_path, capsys):
 
 
 def test_settings_and_options_reach_the_job(worked_dir, capsys):
-    main(["run", "longest_tenure", "--data", worked_dir, "--as-of", "2021-02-01", "--option", "k=1"])
+    changes = ["--as-of", "2021-02-01", "--option", "k=1"]
+    main(["run", "longest_tenure", "--data", worked_dir, *changes])
     printed = capsys.readouterr().out
     assert " 31|" in printed and "C8" not in printed
 
@@ -42,6 +44,7 @@ def test_every_job_is_listed(capsys):
         ("run nothing --data {}", "no job called nothing"),
         ("run churn_by_plan --data {} --target elsewhere", "takes no target"),
         ("run churn_by_plan --data {} --iqr-multiplier -1", "must not be negative"),
+        ("run churn_by_plan --data {}/nowhere", "does not exist"),
         ("generate --data {}", "already holds raw tables"),
         ("report --target {}", "no completed output"),
     ],
@@ -50,3 +53,17 @@ def test_mistakes_are_explained(worked_dir, capsys, command, complaint):
     with pytest.raises(SystemExit):
         main([word.format(worked_dir) for word in command.split()])
     assert complaint in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("size", "chosen", "expected"),
+    [(10**6, None, "200"), (2**40, None, "8192"), (10**14, None, "100000"), (2**40, "8", "8")],
+)
+def test_shuffles_are_sized_to_the_input(spark, monkeypatch, size, chosen, expected):
+    monkeypatch.setattr(session, "size_in_bytes", lambda *_: size)
+    fresh = spark.newSession()
+    fresh.conf.unset(session.SHUFFLE_PARTITIONS)
+    if chosen:
+        fresh.conf.set(session.SHUFFLE_PARTITIONS, chosen)
+    session.size_shuffles(fresh, "anywhere")
+    assert fresh.conf.get(session.SHUFFLE_PARTITIONS) == expected

@@ -78,8 +78,9 @@ def test_means_are_rounded_only_once(spark):
 
 def test_period_labels_follow_the_calendar_year(spark):
     days = date(2021, 1, 1), date(2022, 3, 31), date(2024, 12, 30)
-    assert_maps(spark, dates.month_label, "date", dict(zip(days, ["2021-01", "2022-03", "2024-12"])))
-    assert_maps(spark, dates.quarter_label, "date", dict(zip(days, ["2021Q1", "2022Q1", "2024Q4"])))
+    months, quarters = ["2021-01", "2022-03", "2024-12"], ["2021Q1", "2022Q1", "2024Q4"]
+    assert_maps(spark, dates.month_label, "date", dict(zip(days, months)))
+    assert_maps(spark, dates.quarter_label, "date", dict(zip(days, quarters)))
 
 
 def test_quarters_shift_across_years():

@@ -38,7 +38,9 @@ def test_one_delivery_gives_the_same_result_as_several(spark, awkward_dir, job):
 
 
 @pytest.mark.parametrize("job", INCREMENTAL_JOBS)
-def test_crashes_around_commits_lose_and_repeat_nothing(spark, awkward_dir, tmp_path, monkeypatch, job):
+def test_crashes_around_commits_lose_and_repeat_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, job
+):
     """Every table write crashes once, by turns just before and just after it is marked complete."""
     touch, crashed, turns = incremental.touch, set(), count()
 

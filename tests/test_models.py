@@ -6,7 +6,6 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from churnsift.jobs import inputs, predictions
@@ -64,7 +63,7 @@ def test_odds_ratios_are_those_of_newtons_method(spark, sample_dir, totals):
     assert ratios == pytest.approx(dict(zip(terms, np.exp(weights))), rel=1e-8)
 
 
-def test_risk_beats_recency_and_the_base_rate(spark, sample_dir, totals, clean, tmp_path):
+def test_risk_beats_recency_and_the_base_rate(spark, sample_dir, totals, tmp_path):
     scores = predictions.churn_risk_scores(spark, sample_dir, str(tmp_path)).collect()
     assert sorted(row.customer_id for row in scores) == sorted(totals)
     assert all(row.held_out == (row.customer_id[-1] in "05") for row in scores)
@@ -76,8 +75,9 @@ def test_risk_beats_recency_and_the_base_rate(spark, sample_dir, totals, clean,
     assert area_under_curve(risks, flags) > area_under_curve(silence, flags)
     assert np.mean((risks - flags) ** 2) < 0.9 * np.mean((base_rate - flags) ** 2)
 
-    saved = LogisticRegressionModel.load(str(tmp_path / "risk_model"))
-    assert set(churn.score_risk(churn.risk_examples(*clean), saved).collect()) == set(scores)
+    saved = str(tmp_path / "risk_model")
+    rescored = predictions.churn_risk_scores(spark, sample_dir, saved_model=saved).collect()
+    assert set(rescored) == set(scores)
 
 
 def test_held_out_flags_change_no_risk(clean):
@@ -144,7 +144,8 @@ def test_predicted_spend_ignores_the_future_and_the_churn_flag(clean):
 
 def test_clusters_are_tighter_than_spend_bands(spark, sample_dir, totals):
     rows = predictions.customer_clusters(spark, sample_dir).collect()
-    expected = {key: (row.txn_count, float(row.spend)) for key, row in totals.items() if row.txn_count}
+    buyers = [row for row in totals.values() if row.txn_count]
+    expected = {row.customer_id: (row.txn_count, float(row.spend)) for row in buyers}
     assert {row.customer_id: (row.txn_count, row.total_spend) for row in rows} == expected
     logs = np.log1p([(row.txn_count, row.total_spend, row.recency_days) for row in rows])
     points, clusters = (logs - logs.mean(0)) / logs.std(0), column(rows, "cluster").astype(int)
@@ -206,7 +207,8 @@ def test_the_same_amount_is_unusual_for_one_customer_only(spark):
     scored = anomalies.score_transactions(customers, transactions)
     assert scored.where("score IS NOT NULL").count() == len(rows)
     ranked = anomalies.rank_unusual(scored).orderBy("rank").collect()
-    assert {row.transaction_id: row.direction for row in ranked} == {"splurge": "high", "tiny": "low"}
+    directions = {row.transaction_id: row.direction for row in ranked}
+    assert directions == {"splurge": "high", "tiny": "low"}
     assert [row.rank for row in ranked] == [1, 2] and abs(ranked[0].score) > abs(ranked[1].score)
 
 

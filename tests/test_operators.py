@@ -121,13 +121,14 @@ def test_periods_of_a_key_that_spans_many_slices(spark, change_rate):
         expected += [(key, n, s[2], s[1], end) for n, (s, end) in enumerate(zip(starts, ends), 1)]
     rng.shuffle(records)
     table = literal_table(spark, records, "key string, time int, switch string")
-    assert_same_rows(rows_of(timelines.collapse_periods(table, "key", "time", ["switch"])), expected)
+    periods = timelines.collapse_periods(table, "key", "time", ["switch"])
+    assert_same_rows(rows_of(periods), expected)
 
 
 def test_a_late_day_joins_two_spells(spark):
     def spans(*days):
         start = date(2022, 1, 1)
-        return [("a", start + timedelta(first), start + timedelta(last), n) for first, last, n in days]
+        return [("a", start + timedelta(lo), start + timedelta(hi), n) for lo, hi, n in days]
 
     table = literal_table(
         spark,

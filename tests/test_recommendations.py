@@ -39,7 +39,8 @@ def test_random_churn_gives_no_clear_advice(spark):
 
 
 def test_figures_agree_with_the_analyses(spark, sample_dir):
-    advice = {row.topic: row for row in churn.retention_recommendations(spark, sample_dir).collect()}
+    rows = churn.retention_recommendations(spark, sample_dir).collect()
+    advice = {row.topic: row for row in rows}
     assert advice.keys() == TOPICS.keys()
     for topic, analysis in (("plan", "churn_by_plan"), ("age_group", "churn_by_age_group")):
         row = advice[topic]

@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
-from churnsift.jobs import cleaning, deliveries, engagement, publishing
+from churnsift.jobs import churn, cleaning, deliveries, engagement, publishing, revenue
 from churnsift.plans.report import SECTIONS, open_report, report_manifest
 from churnsift.plans.run import open_run
 from churnsift.sources.manifest import IncompleteOutputError
@@ -30,7 +30,9 @@ def test_the_manifest_describes_what_is_stored(spark, request, tmp_path, tables)
     assert sections == [(n, s.title, s.name, NOON) for n, s in enumerate(SECTIONS, 1)]
 
 
-def test_a_second_run_leaves_nothing_of_the_first(spark, awkward_dir, worked_dir, tmp_path, configure):
+def test_a_second_run_leaves_nothing_of_the_first(
+    spark, awkward_dir, worked_dir, tmp_path, configure
+):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     publishing.full_run(spark, awkward_dir, str(tmp_path))
     manifest = publishing.full_run(spark, worked_dir, str(tmp_path))
@@ -64,6 +66,12 @@ def test_a_failed_run_is_incomplete_until_repeated(spark, worked_dir, tmp_path):
         assert_matches_sql(stored, worked_dir, f"clean_{name}")
 
 
+def test_analyses_read_a_completed_run_instead_of_cleaning_again(spark, awkward_dir, tmp_path):
+    publishing.full_run(spark, awkward_dir, str(tmp_path))
+    for job in (churn.churn_cube, revenue.join_transactions, engagement.customer_features):
+        assert_matches_sql(job(spark, str(tmp_path)), awkward_dir, job.__name__)
+
+
 def test_sections_without_rows_are_still_published(spark, empty_dir, tmp_path):
     assert publishing.publish_report(spark, empty_dir, str(tmp_path)).isEmpty()
     report = open_report(spark, str(tmp_path))
@@ -92,8 +100,8 @@ def test_stored_outputs_replace_earlier_ones(spark, awkward_dir, worked_dir, tmp
 def test_sql_arguments_are_values_not_text(spark, worked_dir):
     def count(city):
         statement = "SELECT count(*) FROM customers WHERE city = :city"
-        result = publishing.run_sql(spark, worked_dir, statement=statement, arguments={"city": city})
-        return result.first()[0]
+        query = {"statement": statement, "arguments": {"city": city}}
+        return publishing.run_sql(spark, worked_dir, **query).first()[0]
 
     assert count("Alder") == 2
     # An injection attempt made up for the test.
@@ -116,7 +124,7 @@ def test_quarantined_rows_are_stored_whole(spark, worked_dir, tmp_path):
     cleaning.quarantine_rejected_rows(spark, worked_dir, str(tmp_path))
     stored = spark.read.parquet(str(tmp_path / "transactions"))
     reasons = {7: "negative_amount", 8: "above_fence"} | dict.fromkeys([10, 11, 12], "duplicate")
-    expected = [(*row, reasons[row[0]]) for row in datasets.WORKED_TRANSACTIONS if row[0] in reasons]
+    expected = [(*datasets.WORKED_TRANSACTIONS[seq - 1], reason) for seq, reason in reasons.items()]
     assert stored.columns == [*RAW_TRANSACTIONS.names, "reason"]
     assert_same_rows(rows_of(stored), expected)
 
@@ -146,7 +154,8 @@ def test_new_customers_are_stored_once_and_refused_rows_as_delivered(spark, tmp_
     result = deliveries.load_customer_imports(spark, data_dir, str(tmp_path))
     assert sorted(row.status for row in result.collect()) == sorted(imports.values())
 
-    new, refused = (spark.read.parquet(str(tmp_path / name)) for name in ("customers", "quarantine"))
+    new = spark.read.parquet(str(tmp_path / "customers"))
+    refused = spark.read.parquet(str(tmp_path / "quarantine"))
     assert new.schema == TYPED_CUSTOMERS
     assert rows_of(new) == [("N1", 30.0, None, "Alder", date(2022, 1, 5), "Pro", 0)]
     assert refused.columns == [*CUSTOMER_IMPORTS.names, "status"]

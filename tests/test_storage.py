@@ -81,7 +81,9 @@ def test_a_version_is_applied_once_and_survives_a_failed_successor(spark, tmp_pa
     assert len(list(tmp_path.iterdir())) == 2
 
 
-@pytest.mark.parametrize("thresholds", [Thresholds(0, 0.1 + 0.2, 1.015), Thresholds(0, math.inf, None)])
+@pytest.mark.parametrize(
+    "thresholds", [Thresholds(0, 0.1 + 0.2, 1.015), Thresholds(0, math.inf, None)]
+)
 def test_frozen_statistics_come_back_exactly(spark, tmp_path, thresholds):
     freeze(spark, thresholds, str(tmp_path))
     assert thaw(spark, Thresholds, str(tmp_path)) == thresholds
@@ -97,8 +99,8 @@ def test_deliveries_are_consecutive_and_whole(spark, count):
 
 def test_any_text_survives_csv(spark, like_a_cluster, tmp_path):
     # Deliberately troublesome text, made up for the test.
-    texts = [None, "", " ", " a ", '"', '""', 'a,"b"', "\\", '\\"', "\\N", "null", "#a", "é\U0001f332"]
-    texts += ["two\nlines", "two\r\nlines", "carriage\rreturn", "\t", "x" * 50_000]
+    texts = [None, "", " ", " a ", '"', '""', 'a,"b"', "\\", '\\"', "\\N", "null", "#a"]
+    texts += ["two\nlines", "two\r\nlines", "carriage\rreturn", "\t", "é\U0001f332", "x" * 50_000]
     amounts = [None, 1.015, 1e-7, 123456789012.34]
     rows = [(n, text, amounts[n % 4], text) for n, text in enumerate(texts)]
     table = literal_table(spark, rows, "position bigint, first string, amount double, last string")
