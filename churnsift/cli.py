@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from churnsift.jobs import catalog
 from churnsift.jobs.inputs import input_path
 from churnsift.plans.recommendations import retention_recommendations
-from churnsift.plans.report import SECTIONS, open_report, report_manifest
+from churnsift.plans.report import open_report, report_manifest
+from churnsift.plans.report_text import LINE_ORDER, report_lines
 from churnsift.plans.run import REPORT_FOLDER, open_run
 from churnsift.plans.stand_ins import stand_in_tables
 from churnsift.session import build_session, size_shuffles
@@ -82,14 +83,10 @@ def show_report(args: argparse.Namespace) -> None:
     clean = open_run(spark, args.target)
     folder = child(args.target, REPORT_FOLDER)
     generated_at = report_manifest(spark, folder).read().first().generated_at
-    print(f"Customer behaviour report, generated {generated_at:%Y-%m-%d %H:%M:%S}\n")
-    published = open_report(spark, folder)
-    for section in SECTIONS:
-        print(section.title)
-        published[section.name].orderBy(*section.order()).show(args.rows, CELL_WIDTH)
-    print("Recommendations")
-    for advice in retention_recommendations(**clean, as_of=args.as_of).collect():
-        print(f"{advice.priority}. {advice.finding}\n   {advice.recommendation}")
+    advice = retention_recommendations(**clean, as_of=args.as_of)
+    lines = report_lines(open_report(spark, folder), advice, generated_at)
+    for row in lines.orderBy(*LINE_ORDER).toLocalIterator():
+        print(row.line)
 
 
 def query(args: argparse.Namespace) -> None:
@@ -148,9 +145,8 @@ def _parser() -> argparse.ArgumentParser:
     data.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
     run = argparse.ArgumentParser(add_help=False)
     run.add_argument("--target", required=True, help="folder of a full run")
-    rows = argparse.ArgumentParser(add_help=False)
-    rows.add_argument("--rows", type=int, default=20, help="rows to print per table")
-    output = argparse.ArgumentParser(add_help=False, parents=[rows])
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--rows", type=int, default=20, help="rows of the result to print")
     output.add_argument("--output", help="new Parquet folder for the whole result")
     as_of = argparse.ArgumentParser(add_help=False)
     as_of.add_argument("--as-of", type=date.fromisoformat, default=DEFAULTS.as_of, metavar="DAY")
@@ -182,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--trend-months", type=int, default=DEFAULTS.trend_months)
     running.add_argument("--option", help="a parameter of the job, such as k=25", **pairs)
 
-    add("report", show_report, session, run, rows, as_of)
+    add("report", show_report, session, run, as_of)
 
     querying = add("sql", query, session, run, output)
     querying.add_argument("statement")

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnsift.jobs import inputs
+from churnsift.operators.deliveries import DELIVERIES, split_deliveries
 from churnsift.operators.relational import union_all
 from churnsift.plans import customer_versions, loading
 from churnsift.plans.feed import TransactionStore, accepted_feed
 from churnsift.plans.restatement import PublishedTrend, totals_before_and_after
 from churnsift.settings import DEFAULTS, Settings
-from churnsift.sources.deliveries import DELIVERIES, split_deliveries
 from churnsift.sources.files import child
 from churnsift.sources.schemas import TYPED_TRANSACTIONS
 from churnsift.sources.tables import write_table

@@ -8,25 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnsift.execution import concurrently
-from churnsift.functions.parsing import to_text
 from churnsift.jobs import inputs
-from churnsift.operators.ordering import with_position
 from churnsift.operators.profiling import profile_columns
-from churnsift.plans import quality, report, run, warehouse
+from churnsift.plans import export, quality, report, run, warehouse
+from churnsift.plans.recommendations import retention_recommendations
 from churnsift.plans.recovery import recovery_drill
+from churnsift.plans.report_text import LINE_ORDER, report_lines
 from churnsift.settings import DEFAULTS, Settings
 from churnsift.sources import tables
-from churnsift.sources.csv_files import write_ordered_csv
 from churnsift.sources.files import child
+from churnsift.sources.scratch import materialize
 
+# Totals per customer come before the join, so that a very busy account doesn't skew it.
 LARGE_PURCHASES_BY_PLAN_AND_CHANNEL = """
+    WITH per_customer AS (
+        SELECT customer_id,
+               channel,
+               count(*) AS n,
+               count_if(amount >= :large) AS n_large,
+               sum(CAST(amount AS DECIMAL(38, 3))) AS spend
+        FROM transactions
+        GROUP BY customer_id, channel
+    )
     SELECT plan,
            channel,
-           count(*) AS transactions,
-           count_if(amount >= :large) AS large_transactions,
-           count(DISTINCT customer_id) AS customers,
-           CAST(round(sum(CAST(amount AS DECIMAL(38, 3))), 2) AS DOUBLE) AS revenue
-    FROM transactions JOIN customers USING (customer_id)
+           sum(n) AS transactions,
+           sum(n_large) AS large_transactions,
+           count(*) AS customers,
+           CAST(round(sum(spend), 2) AS DOUBLE) AS revenue
+    FROM per_customer JOIN customers USING (customer_id)
     GROUP BY plan, channel
 """
 LARGE_PURCHASE_ARGUMENTS = {"large": 1000}
@@ -60,16 +70,25 @@ def publish_report(
     generated_at: datetime | None = None,
 ) -> DataFrame:
     """Publish the quality summary and the five analyses as titled tables; return their figures."""
-    findings, clean = concurrently(
-        spark,
-        [
-            lambda: quality.quality_report(*inputs.raw_tables(spark, data_dir), settings),
-            lambda: inputs.clean_tables(spark, data_dir, settings, *inputs.DATED_SPEND, ages=True),
-        ],
-    )
-    sections = report.report_tables(findings, *clean, settings)
     folder = inputs.output_folder(spark, target)
-    return report.report_figures(report.publish_report(sections, folder, generated_at or _now()))
+    published, _ = _publish(spark, data_dir, folder, settings, generated_at or _now())
+    return report.report_figures(published)
+
+
+def report_text(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    generated_at: datetime | None = None,
+) -> DataFrame:
+    """Publish the report, and write it with the recommendations as text for people to read."""
+    folder, generated_at = inputs.output_folder(spark, target), generated_at or _now()
+    published, clean = _publish(spark, data_dir, folder, settings, generated_at)
+    advice = retention_recommendations(*clean, settings.as_of)
+    lines = materialize(report_lines(published, advice, generated_at)).orderBy(*LINE_ORDER)
+    lines.select("line").write.mode("overwrite").text(child(folder, "text"))
+    return lines
 
 
 def store_clean_tables(
@@ -99,15 +118,23 @@ def export_sorted_ledger(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Export all clean transactions as CSV files in one total order, and read them back."""
-    columns = ["transaction_id", "customer_id", "txn_date", "amount", "product_type", "channel"]
-    order = ["txn_date", F.desc_nulls_last("amount"), "transaction_id"]
-    ledger = (
-        with_position(inputs.transactions(spark, data_dir, settings, *columns), order)
-        .withColumn("txn_date", to_text(F.col("txn_date")))
-        .select("position", *columns)
+    transactions = inputs.transactions(spark, data_dir, settings, *export.LEDGER_COLUMNS)
+    return export.export_ledger(transactions, child(inputs.output_folder(spark, target), "ledger"))
+
+
+def _publish(
+    spark: SparkSession, data_dir: str, folder: str, settings: Settings, generated_at: datetime
+) -> tuple[dict[str, DataFrame], tuple[DataFrame, DataFrame]]:
+    """The published sections, and the clean tables behind them."""
+    findings, clean = concurrently(
+        spark,
+        [
+            lambda: quality.quality_report(*inputs.raw_tables(spark, data_dir), settings),
+            lambda: inputs.clean_tables(spark, data_dir, settings, *inputs.DATED_SPEND, ages=True),
+        ],
     )
-    path = child(inputs.output_folder(spark, target), "ledger")
-    return write_ordered_csv(ledger, path, "position")
+    sections = report.report_tables(findings, *clean, settings)
+    return report.publish_report(sections, folder, generated_at), clean
 
 
 def _store(

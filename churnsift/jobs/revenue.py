@@ -26,6 +26,14 @@ def revenue_by_city(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return revenue.revenue_by_city(*inputs.clean_tables(spark, data_dir, settings, *inputs.SPEND))
 
 
+def revenue_by_canonical_city(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Rank the cities by revenue after uniting the variants and typos of their names."""
+    tables = inputs.clean_tables(spark, data_dir, settings, *inputs.SPEND)
+    return revenue.revenue_by_canonical_city(*tables)
+
+
 def revenue_by_product(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from churnsift.jobs import inputs
+from churnsift.operators.deliveries import DELIVERIES
 from churnsift.settings import DEFAULTS, Settings
-from churnsift.sources.deliveries import DELIVERIES
 from churnsift.streaming import customers, feed, transactions
 from churnsift.streaming.backfill import backfill
 from churnsift.streaming.base import StreamJob

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnsift.functions.columns import numeric_value
-from churnsift.operators.relational import join_null_safe
 from churnsift.operators.selection import log_bin
+from churnsift.operators.skew import lookup_join
 from churnsift.sources.scratch import materialize
 
 # The most values that one task sorts in memory for one group.
@@ -50,8 +50,11 @@ def group_quantiles(
     if large.isEmpty():
         picked = _pick_by_sorting(values, keys, ranks)
     else:
-        in_small = _pick_by_sorting(join_null_safe(values, large, keys, "anti"), keys, ranks)
-        in_large = _pick_by_histogram(join_null_safe(values, large, keys), ranks)
+        # Joining on a struct of the keys lets null keys match.
+        key = F.struct(*keys).alias("_key")
+        keyed, sizes = values.select("*", key), large.select(key, "_group", "n_values")
+        in_small = _pick_by_sorting(lookup_join(keyed, sizes, ["_key"], "anti"), keys, ranks)
+        in_large = _pick_by_histogram(lookup_join(keyed, sizes, ["_key"]), ranks)
         picked = in_small.unionByName(large.join(in_large, "_group").drop("_group"))
     quantiles = [_interpolate(label, at).alias(label) for label, at in positions.items()]
     return picked.select(*keys, "n_values", *quantiles)
@@ -89,7 +92,7 @@ def _pick_by_histogram(values: DataFrame, ranks: Mapping[str, Column]) -> DataFr
     )
     values_so_far = Window.partitionBy("_group", "_bin_start").orderBy("_value")
     return (
-        binned.join(wanted_bins, ["_group", "_bin"])
+        lookup_join(binned, wanted_bins, ["_group", "_bin"])
         .groupBy("_group", "n_values", "_bin_start", "_value")
         .count()
         .withColumn("_start", F.col("_bin_start") + F.sum(size).over(values_so_far) - size)

@@ -4,16 +4,20 @@ A window without partitions would move the table into one task. Here the table i
 slices of about equal size, and each slice starts from the totals of the slices before it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnsift.execution import cached
 from churnsift.operators.relational import SortKeys, sort_columns
 from churnsift.sources.scratch import materialize
 from churnsift.sources.tables import literal_table
 
 SLICE = "_slice"
+# Bounds the table of slice totals, and keeps the five-digit numbers of written files in order.
+MAX_SLICES = 100_000
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 ROW_IN_PARTITION_MASK = 2**33 - 1
 
@@ -28,11 +32,21 @@ def with_slices(df: DataFrame, order_by: SortKeys) -> DataFrame:
 
 def with_position(df: DataFrame, order_by: SortKeys, name: str = "position") -> DataFrame:
     """Number the rows from 1 without gaps. The order should leave no ties between unequal rows."""
-    in_slice = F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION_MASK) + 1
-    sliced = materialize(_sorted_slices(df, order_by).withColumn(name, in_slice))
+    sliced = materialize(_numbered_slices(df, order_by, name))
     return _carry_over(sliced, sliced, {name: F.lit(1)})
 
 
+@contextmanager
+def numbered_in_order(df: DataFrame, order_by: SortKeys, name: str) -> Iterator[DataFrame]:
+    """Like `with_position`, but the partitions stay in order, for writing them inside the block.
+
+    Reading a stored table back would lose that order, so the slices are cached instead. A lost one
+    is rebuilt from the same shuffle, and therefore between the same bounds.
+    """
+    with cached(_numbered_slices(df, order_by, name)) as sliced:
+        yield _carry_over(sliced, sliced, {name: F.lit(1)})
+
+
 def with_running_totals(df: DataFrame, order_by: SortKeys, counts: Mapping[str, str]) -> DataFrame:
     """Add, for each ``{name: column of counts}``, the total up to the row, its ties included."""
     sliced = with_slices(df, order_by)
@@ -44,11 +58,16 @@ def with_running_totals(df: DataFrame, order_by: SortKeys, counts: Mapping[str,
 
 def _sorted_slices(df: DataFrame, order_by: SortKeys) -> DataFrame:
     order = sort_columns(order_by)
-    return (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn(SLICE, F.spark_partition_id())
-    )
+    if int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_SLICES:
+        ranges = df.repartitionByRange(MAX_SLICES, *order)
+    else:
+        ranges = df.repartitionByRange(*order)
+    return ranges.sortWithinPartitions(*order).withColumn(SLICE, F.spark_partition_id())
+
+
+def _numbered_slices(df: DataFrame, order_by: SortKeys, name: str) -> DataFrame:
+    in_slice = F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION_MASK) + 1
+    return _sorted_slices(df, order_by).withColumn(name, in_slice)
 
 
 def _carry_over(in_slice: DataFrame, sliced: DataFrame, weights: Mapping[str, Column]) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1000
 SAMPLE_SHARE = 0.01
 SALTS = 64

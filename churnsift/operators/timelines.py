@@ -15,7 +15,7 @@ from churnsift.operators.relational import union_all
 from churnsift.operators.skew import salted_join
 
 # Matches multiply, so an interval join spreads a key earlier than a lookup does.
-HOT_INTERVAL_KEY_ROWS = 5000
+HOT_INTERVAL_KEY_ROWS = 1000
 
 
 def calendar_of(df: DataFrame, name: str, step: str = "1 day") -> DataFrame:

@@ -93,16 +93,15 @@ def churn_by_spend_decile(customers: DataFrame, transactions: DataFrame) -> Data
         with_totals(customers, transactions).select("customer_id", "is_churned", "total_spend")
     )
     ranked = with_position(spend, [F.desc("total_spend"), "customer_id"])
-    tenths = F.call_function("div", (F.col("position") - 1) * 10, F.lit(spend.count()))
-    deciles = churn_rates(
-        ranked, [(tenths + 1).cast("int").alias("decile")], F.sum("total_spend").alias("revenue")
-    )
-    # These windows see ten rows.
-    so_far = F.sum("revenue").over(Window.orderBy("decile"))
-    overall = F.sum("revenue").over(Window.partitionBy())
-    return deciles.withColumn("cumulative_share", ratio(so_far, overall)).withColumn(
-        "revenue", F.col("revenue").cast("double")
-    )
+    n, total = spend.agg(F.count("*"), F.sum("total_spend")).first()
+    decile = F.call_function("div", (F.col("position") - 1) * 10, F.lit(n)).cast("int") + 1
+    deciles = churn_rates(ranked, [decile.alias("decile")], F.sum("total_spend").alias("revenue"))
+    cumulative = (
+        deciles.withColumn("decile", F.explode(F.sequence("decile", F.lit(10))))
+        .groupBy("decile")
+        .agg(ratio(F.sum("revenue"), F.lit(total)).alias("cumulative_share"))
+    )
+    return deciles.withColumn("revenue", F.col("revenue").cast("double")).join(cumulative, "decile")
 
 
 def churn_cube(

@@ -86,10 +86,12 @@ def retention_recommendations(
     ).withColumn("others_rate_pct", rate_pct(F.col("others_churned"), F.col("others")))
     is_clear = zero_if_null("z_score") >= CLEAR_EVIDENCE
     advice = _by_topic(lambda topic: F.when(is_clear, topic.action).otherwise(NO_ACTION))
-    # This window sees one row per topic.
-    urgency = Window.orderBy(is_clear.desc(), F.desc("spend_at_stake"), "topic")
-    return worst.select(
-        F.row_number().over(urgency).alias("priority"),
+    urgency = F.struct(~is_clear, -F.col("spend_at_stake"), "topic", F.struct("*").alias("row"))
+    # The list holds one row per topic.
+    ranked = worst.agg(F.sort_array(F.collect_list(urgency))["row"].alias("rows"))
+    numbered = ranked.select(F.posexplode("rows").alias("index", "row")).select("index", "row.*")
+    return numbered.select(
+        (F.col("index") + 1).alias("priority"),
         "topic",
         "segment",
         "customers",
@@ -101,7 +103,7 @@ def retention_recommendations(
         F.when(is_clear, "clear").otherwise("weak").alias("evidence"),
         _by_topic(_finding).alias("finding"),
         advice.alias("recommendation"),
-    ).orderBy("priority")
+    )
 
 
 def _groups(totals: DataFrame, as_of: date) -> DataFrame:

@@ -112,19 +112,30 @@ def open_report(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {entry.name: scan_table(spark, child(folder, entry.name)) for entry in sorted(entries)}
 
 
-def report_figures(published: Mapping[str, DataFrame]) -> DataFrame:
-    """All figures of a report in one long table: a row per section, section row and measure."""
-
-    def figures(section_no: int, section: Section) -> DataFrame:
-        rows = with_position(published[section.name], section.order()).select(
-            F.lit(section_no).alias("section_no"),
-            F.lit(section.title).alias("title"),
-            F.col("position").cast("int").alias("row_no"),
-            F.col(section.label).alias("row_label"),
-            *(F.col(measure).cast("double") for measure in section.measures),
+def numbered_sections(published: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """The report's tables in order, each with ``section_no``, ``title`` and ``row_no`` added."""
+
+    def number(section_no: int, section: Section) -> DataFrame:
+        return with_position(published[section.name], section.order(), "row_no").withColumns(
+            {
+                "section_no": F.lit(section_no),
+                "title": F.lit(section.title),
+                "row_no": F.col("row_no").cast("int"),
+            }
         )
-        identity = ["section_no", "title", "row_no", "row_label"]
-        return rows.unpivot(identity, list(section.measures), "measure", "value")
 
     spark = published[SECTIONS[0].name].sparkSession
-    return union_all(concurrently(spark, (partial(figures, *s) for s in enumerate(SECTIONS, 1))))
+    return concurrently(spark, (partial(number, *entry) for entry in enumerate(SECTIONS, 1)))
+
+
+def report_figures(published: Mapping[str, DataFrame]) -> DataFrame:
+    """All figures of a report in one long table: a row per section, section row and measure."""
+    return union_all(
+        rows.unpivot(
+            ["section_no", "title", "row_no", F.col(section.label).alias("row_label")],
+            [F.col(measure).cast("double").alias(measure) for measure in section.measures],
+            "measure",
+            "value",
+        )
+        for section, rows in zip(SECTIONS, numbered_sections(published))
+    )

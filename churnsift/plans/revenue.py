@@ -10,9 +10,11 @@ from churnsift.functions.money import exact_sum, ratio, round_money, rounded_mea
 from churnsift.functions.parsing import parse_date
 from churnsift.operators.relational import top_k, union_all
 from churnsift.operators.skew import lookup_join
+from churnsift.operators.spelling import merge_spellings
 from churnsift.plans.activity import buyers
 from churnsift.plans.cleaning import fit_transactions
 from churnsift.settings import DEFAULTS, Settings
+from churnsift.sources.scratch import materialize
 
 REFUND = "Refund"
 
@@ -58,6 +60,15 @@ def revenue_by_city(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_canonical_city(customers: DataFrame, transactions: DataFrame) -> DataFrame:
+    """`revenue_by_city` with the variants and typos of a city united under its commonest name."""
+    recoding = materialize(
+        merge_spellings(customers, "city").select(F.col("spelling").alias("city"), "canonical")
+    )
+    recoded = lookup_join(customers, recoding, ["city"]).withColumn("city", F.col("canonical"))
+    return revenue_by_city(recoded, transactions)
+
+
 def _spend_by(customers: DataFrame, transactions: DataFrame, attribute: str) -> DataFrame:
     total = F.sum("total_spend")
     return (

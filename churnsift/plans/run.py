@@ -122,7 +122,7 @@ def is_run_folder(spark: SparkSession, folder: str) -> bool:
 
 def open_run(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The clean tables of a completed run. Raises ``IncompleteOutputError`` for any other."""
-    run_manifest(spark, target).read()
+    run_manifest(spark, target).require()
     return warehouse.open_tables(spark, child(target, TABLES_FOLDER))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from churnsift.sources.files import child, matching, qualified, touch
+from churnsift.sources.tables import as_schema
 
 BUCKETS_MARKER = "_BUCKETS_"
 
@@ -30,7 +31,7 @@ def write_bucketed(df: DataFrame, path: str, keys: Sequence[str]) -> None:
 
 
 def read_bucketed(
-    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]
+    spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
 ) -> DataFrame:
     """What `write_bucketed` stored with the same keys."""
     markers = matching(spark, child(path, f"{BUCKETS_MARKER}*"))
@@ -40,7 +41,7 @@ def read_bucketed(
     location = qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
     with _borrowed_name(spark) as name:
         spark.sql(
-            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
+            f"CREATE TABLE {name} ({as_schema(schema).toDDL()}) USING parquet "
             f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS LOCATION '{location}'"
         )
         return spark.table(name)

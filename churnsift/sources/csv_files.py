@@ -13,20 +13,15 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "lineSep": "\n",
 }
-# Spark pads file numbers to five digits, so more files would not sort by name.
-MAX_FILES = 100_000
-
-
-def write_ordered_csv(df: DataFrame, path: str, position: str) -> DataFrame:
-    """Replace a folder with files whose names sort like ``position``; return them read back."""
-    spark = df.sparkSession
-    if int(spark.conf.get("spark.sql.shuffle.partitions")) > MAX_FILES:
-        ranges = df.repartitionByRange(MAX_FILES, position)
-    else:
-        ranges = df.repartitionByRange(position)
-    writer = ranges.sortWithinPartitions(position).write.mode("overwrite")
-    writer.options(**DIALECT, maxRecordsPerFile=0).csv(path)
-    return read_csv(spark, path, df.schema)
+
+
+def write_csv(df: DataFrame, path: str) -> DataFrame:
+    """Replace a folder with one file per partition, and return the rows as read back.
+
+    The names sort in the order of the partitions, up to the 100,000 that Spark pads numbers for.
+    """
+    df.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=0).csv(path)
+    return read_csv(df.sparkSession, path, df.schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -35,10 +35,14 @@ class Manifest:
         """Whether the folder's outputs are complete and belong to one run."""
         return exists(self.spark, self.path) and not self._scan().isEmpty()
 
-    def read(self) -> DataFrame:
-        """The entries. Raises `IncompleteOutputError` unless the manifest is published."""
+    def require(self) -> None:
+        """Raise `IncompleteOutputError` unless the manifest is published."""
         if not self.is_published():
             raise IncompleteOutputError(f"{self.folder} holds no completed output")
+
+    def read(self) -> DataFrame:
+        """The entries of a published manifest."""
+        self.require()
         return self._scan()
 
     def _scan(self) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from churnsift.sources.deliveries import DELIVERIES, split_deliveries
+from churnsift.operators.deliveries import DELIVERIES, split_deliveries
 from churnsift.sources.incremental import AppendTable
 from churnsift.streaming.base import StreamJob, read_stream
 

@@ -18,10 +18,10 @@ from churnsift.operators.relational import union_all
 from churnsift.plans.cleaning import fit_transactions, kept_customers, rejection_reason, standardise
 from churnsift.plans.feed import FeedGate, IdLedger
 from churnsift.settings import DEFAULTS, Settings
+from churnsift.sources.bucketed import read_bucketed, write_bucketed
 from churnsift.sources.frozen import freeze, thaw
 from churnsift.sources.incremental import AppendTable, run_once
 from churnsift.sources.schemas import CLEAN_TRANSACTIONS, TRANSACTION_FEED
-from churnsift.sources.tables import scan_table, write_table
 from churnsift.streaming.base import SEED_BATCH, StreamJob
 from churnsift.streaming.totals import RunningTotals
 
@@ -178,7 +178,7 @@ class CityRevenueStream(StreamJob):
         """Freeze the clean customers' cities, and the history's ids and thresholds."""
         cities = kept_customers(raw_customers, settings).select("customer_id", "city")
         steps = [
-            lambda: write_table(cities, self.path("cities")),
+            lambda: write_bucketed(cities, self.path("cities"), ["customer_id"]),
             lambda: self.gate.seed(fit_transactions(raw, settings, ["transaction_id"])),
         ]
         run_once(self.spark, self.target, lambda: concurrently(self.spark, steps))
@@ -194,7 +194,7 @@ class CityRevenueStream(StreamJob):
                 F.count_if(delay > self.late_after_days).alias("late_transactions"),
             )
         )
-        cities = scan_table(self.spark, self.path("cities"), self.CITIES_SCHEMA)
+        cities = read_bucketed(self.spark, self.path("cities"), self.CITIES_SCHEMA, ["customer_id"])
         self.days.add(purchases.join(cities, "customer_id"), batch)
 
     def result(self) -> DataFrame:

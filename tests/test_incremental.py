@@ -6,11 +6,11 @@ import pytest
 
 from churnsift.jobs import deliveries, inputs, streams
 from churnsift.jobs.catalog import jobs_of
+from churnsift.operators.deliveries import split_deliveries
 from churnsift.plans.customer_versions import CustomerStore
 from churnsift.plans.feed import TransactionStore
 from churnsift.plans.restatement import PublishedTrend, totals_before_and_after
 from churnsift.sources import incremental
-from churnsift.sources.deliveries import split_deliveries
 from churnsift.streaming.base import STATE_STORE_DEFAULTS, read_stream
 from churnsift.streaming.customers import PlanChurnStream, PurchaseAfterChurnStream
 from churnsift.streaming.transactions import DedupStream

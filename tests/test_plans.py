@@ -12,10 +12,8 @@ from churnsift.plans.warehouse import open_tables
 
 NEVER = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "CollectLimit")
 UNPARTITIONED_WINDOW = re.compile(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition")
-# These number ten deciles and seven topics.
-WINDOWS_OVER_A_FEW_ROWS = {"churn_by_spend_decile", "retention_recommendations"}
 # Unicode normalisation of distinct names, and one small fit per channel.
-PYTHON_ON_EXECUTORS = {"merge_city_spellings", "forecast_daily_revenue"}
+USING_PYTHON = {"merge_city_spellings", "revenue_by_canonical_city", "forecast_daily_revenue"}
 
 
 def plan_of(df):
@@ -43,8 +41,8 @@ def test_no_job_pairs_all_rows_or_gathers_them(
     result = all_jobs()[name](spark, awkward_dir)
     plans = "\n".join([*written_plans, plan_of(result)])
     assert not [node for node in NEVER if node in plans]
-    assert bool(UNPARTITIONED_WINDOW.search(plans)) == (name in WINDOWS_OVER_A_FEW_ROWS)
-    assert bool(re.search("EvalPython|InPandas", plans)) == (name in PYTHON_ON_EXECUTORS)
+    assert not UNPARTITIONED_WINDOW.search(plans)
+    assert bool(re.search("EvalPython|InPandas", plans)) == (name in USING_PYTHON)
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 

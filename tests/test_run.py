@@ -72,6 +72,24 @@ def test_analyses_read_a_completed_run_instead_of_cleaning_again(spark, awkward_
         assert_matches_sql(job(spark, str(tmp_path)), awkward_dir, job.__name__)
 
 
+def test_the_text_report_reads_in_order(spark, worked_dir, like_a_cluster, tmp_path):
+    lines = publishing.report_text(spark, worked_dir, str(tmp_path), generated_at=NOON).collect()
+    text = "".join(path.read_text("utf-8") for path in sorted((tmp_path / "text").glob("*.txt")))
+    assert text.splitlines() == [row.line for row in lines]
+
+    opening, *tables, advice = (block.splitlines() for block in text.split("\n\n"))
+    assert opening[1] == "Generated 2024-01-02 12:00:00"
+    assert [table[0] for table in tables] == [section.title for section in SECTIONS]
+    assert tables[0][-1] == "NEGATIVE amounts: 1 rows"
+    assert [line.split() for line in tables[3][2:]] == [
+        ["status", "customers", "avg_txn_amount", "total_spend"],
+        ["Retained", "2", "18.33", "55.00"],
+        ["Churned", "2", "26.67", "80.01"],
+    ]
+    assert len({len(line) for table in tables[1:] for line in table[1:]}) == 1
+    assert advice[2].startswith("1. Customers")
+
+
 def test_sections_without_rows_are_still_published(spark, empty_dir, tmp_path):
     assert publishing.publish_report(spark, empty_dir, str(tmp_path)).isEmpty()
     report = open_report(spark, str(tmp_path))

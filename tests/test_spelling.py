@@ -5,11 +5,13 @@ import unicodedata
 from collections import Counter
 from itertools import combinations, pairwise
 
-from churnsift.jobs import cleaning, inputs
+import pytest
+
+from churnsift.jobs import cleaning, inputs, revenue
 from churnsift.operators.components import connected_components
 from churnsift.operators.spelling import merge_spellings
 from churnsift.sources.tables import literal_table
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, sql_records
 
 
 def linked(one, other):
@@ -49,6 +51,17 @@ def test_realistic_cities(spark, sample_dir):
     assert_same_rows(rows_of(merged), merged_pairwise(cities))
 
 
+def test_revenue_is_united_under_the_canonical_city(spark, sample_dir):
+    cities = [row.city for row in sql_records(sample_dir, "clean_customers")]
+    canonical = {city: united for city, _, united, _ in merged_pairwise(cities)}
+    expected = Counter()
+    for row in sql_records(sample_dir, "join_transactions"):
+        expected[canonical[row.city]] += row.amount
+    result = revenue.revenue_by_canonical_city(spark, sample_dir).collect()
+    assert len(result) == len(expected) < len(canonical)
+    assert {row.city: row.total_revenue for row in result} == pytest.approx(expected, abs=0.006)
+
+
 def test_variants_typos_and_near_misses(spark, like_a_cluster):
     long = "".join(random.Random(4).choices("abcdé", k=2000))
     variants = ["Port Elm", "port  elm\xa0", "ＰＯＲＴ ELM", "Bérchy", "Bérchy", "", " ", None]

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from churnsift.execution import concurrently
 from churnsift.operators.cleaning import Thresholds
+from churnsift.operators.deliveries import split_deliveries
 from churnsift.sources import scratch
-from churnsift.sources.csv_files import write_ordered_csv
-from churnsift.sources.deliveries import split_deliveries
+from churnsift.sources.csv_files import write_csv
 from churnsift.sources.files import child, exists, touch
 from churnsift.sources.frozen import freeze, thaw
 from churnsift.sources.incremental import AppendTable, SnapshotTable
@@ -97,14 +97,19 @@ def test_deliveries_are_consecutive_and_whole(spark, count):
     assert [number for part in parts for number in ids(part)] == ids(log)
 
 
-def test_any_text_survives_csv(spark, like_a_cluster, tmp_path):
+def test_deliveries_are_equally_large_despite_gaps(spark):
+    log = spark.range(300).selectExpr("id * id * id * id * id AS id")
+    assert [part.count() for part in split_deliveries(log, "id")] == [100, 100, 100]
+
+
+def test_any_text_survives_csv(spark, tmp_path):
     # Deliberately troublesome text, made up for the test.
     texts = [None, "", " ", " a ", '"', '""', 'a,"b"', "\\", '\\"', "\\N", "null", "#a"]
     texts += ["two\nlines", "two\r\nlines", "carriage\rreturn", "\t", "é\U0001f332", "x" * 50_000]
     amounts = [None, 1.015, 1e-7, 123456789012.34]
     rows = [(n, text, amounts[n % 4], text) for n, text in enumerate(texts)]
     table = literal_table(spark, rows, "position bigint, first string, amount double, last string")
-    assert_same_rows(rows_of(write_ordered_csv(table, str(tmp_path), "position")), rows)
+    assert_same_rows(rows_of(write_csv(table, str(tmp_path))), rows)
 
 
 def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
