@@ -1,4 +1,4 @@
-"""Helpers for jobs that run several Spark actions."""
+"""Helpers for running several Spark actions, and for asking Spark how it will run them."""
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -29,3 +29,19 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df.persist()
     finally:
         df.unpersist()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of a table's size, which starts from the sizes of its files."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_broadcast_automatically(df: DataFrame) -> bool:
+    """Whether a table is within the session's size limit for broadcast joins."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(df) <= limit

@@ -1,13 +1,11 @@
 """Remembering which keys a long history and the batches after it have brought."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from churnsift.operators.relational import unseen
-from churnsift.sources.bucketed import read_bucketed, write_bucketed
+from churnsift.sources.bucketed import BucketedTable
 from churnsift.sources.files import child
 from churnsift.sources.incremental import AppendTable
 
@@ -19,25 +17,20 @@ class KeyLedger:
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]) -> None:
-        self.spark = spark
         self.keys = list(keys)
-        self._history_path = child(folder, "history")
-        self._later = AppendTable(spark, child(folder, "later"), schema)
+        self.later = AppendTable(spark, child(folder, "later"), schema)
+        key_schema = StructType([self.later.schema[key] for key in keys])
+        self.history = BucketedTable(spark, child(folder, "history"), key_schema, keys)
 
-    def seed(self, history: DataFrame) -> DataFrame:
-        """Record and return the keys of a history that has one row per key."""
-        write_bucketed(history.select(self.keys), self._history_path, self.keys)
-        return self._history
+    def seed(self, history: DataFrame) -> None:
+        """Record the keys of a history that has one row per key."""
+        self.history.write(history)
 
     def add(self, candidates: DataFrame, batch: int) -> DataFrame:
         """Record and return the candidates, unique by key, whose key is new.
 
         Only earlier batches count as seen, so repeating a batch gives the same answer.
         """
-        new = unseen(candidates, self.keys, self._history, self._later.read(before=batch))
-        return self._later.write(new, batch)
-
-    @cached_property
-    def _history(self) -> DataFrame:
-        schema = StructType([self._later.schema[key] for key in self.keys])
-        return read_bucketed(self.spark, self._history_path, schema, self.keys)
+        since = self.later.read(before=batch).select(self.keys).join(candidates, self.keys, "semi")
+        known = self.history.lookup(candidates).unionByName(since)
+        return self.later.write(candidates.join(known, self.keys, "anti"), batch)

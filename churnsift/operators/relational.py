@@ -62,17 +62,6 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
-def unseen(candidates: DataFrame, keys: Sequence[str], *seen: DataFrame) -> DataFrame:
-    """The candidates, unique by key, whose key is in none of the much larger ``seen`` tables.
-
-    A plain anti join can broadcast only the seen side. Narrowing that to the candidates' keys
-    first lets Spark broadcast those instead when they are few.
-    """
-    keys = list(keys)
-    known = union_all(table.select(keys).join(candidates, keys, "semi") for table in seen)
-    return candidates.join(known, keys, "anti")
-
-
 def revise(
     stored: DataFrame,
     changes: DataFrame,

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnsift.execution import is_broadcast_automatically
+
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1000
 SAMPLE_SHARE = 0.01
@@ -68,7 +70,7 @@ def _hot_key_test(
     """
     if any(skewed.schema[key].dataType != other.schema[key].dataType for key in keys):
         raise TypeError(f"the join keys {keys} must have the same types on both sides")
-    if _is_broadcast_by_spark(other):
+    if is_broadcast_automatically(other):
         return None
     fingerprint = F.xxhash64(*keys)
     hottest = (
@@ -80,9 +82,3 @@ def _hot_key_test(
         .take(MAX_HOT_KEYS)
     )
     return fingerprint.isin([row.fingerprint for row in hottest]) if hottest else None
-
-
-def _is_broadcast_by_spark(df: DataFrame) -> bool:
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(estimate)) <= limit

@@ -1,6 +1,6 @@
 """Customers over time: a snapshot, followed by whole new versions that may come late or twice."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,8 +26,19 @@ def latest_versions(versions: DataFrame, *within: str) -> DataFrame:
 
     Ties in time go to the highest update id, so the order of arrival never matters.
     """
-    newest_first = [F.desc_nulls_last("updated_at"), F.desc_nulls_last("update_id")]
-    return dedup_keep_first(versions, ["customer_id", *within], newest_first)
+    return dedup_keep_first(versions, ["customer_id", *within], _newest_first())
+
+
+def version_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The arrived versions that become current (``sign`` 1) and those that they replace (-1)."""
+    sign = F.col("sign")
+    rivals = union_all(
+        latest_versions(versions).withColumn("sign", F.lit(value))
+        for versions, value in ((known, -1), (arrived, 1))
+    )
+    # A redelivered version ties with the known one, and loses.
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(*_newest_first(), sign))
+    return rivals.withColumn("wins", place == 1).where(F.col("wins") == (sign == 1)).drop("wins")
 
 
 class CustomerStore:
@@ -80,3 +91,7 @@ def revenue_by_plan_at_purchase(
 
 def _records(raw_customers: DataFrame, updates: DataFrame) -> DataFrame:
     return fill_constant(union_all([raw_customers, updates]), {"plan": CUSTOMER_FILLS["plan"]})
+
+
+def _newest_first() -> list[Column]:
+    return [F.desc_nulls_last("updated_at"), F.desc_nulls_last("update_id")]

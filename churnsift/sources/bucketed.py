@@ -1,8 +1,4 @@
-"""Bucketed Parquet folders, which join on their keys without being shuffled.
-
-Spark knows buckets only through its catalog. These functions borrow a uniquely named external
-table entry for the moment of writing or reading, so the folder stays the only lasting record.
-"""
+"""Bucketed Parquet folders, which join on their keys without being shuffled."""
 
 import uuid
 from collections.abc import Iterator, Sequence
@@ -11,47 +7,72 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from churnsift.execution import estimated_bytes
 from churnsift.sources.files import child, matching, qualified, touch
 from churnsift.sources.tables import as_schema
 
 BUCKETS_MARKER = "_BUCKETS_"
+BYTES_PER_BUCKET = 64 * 2**20
+# Spark's own limit.
+MAX_BUCKETS = 100_000
+
+
+class BucketedTable:
+    """A large table that is written once and then looked up by many small batches.
+
+    Spark knows buckets only through its catalog. A uniquely named external table entry is borrowed
+    for the moment of writing or reading, so the folder stays the only lasting record.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
+    ) -> None:
+        self.spark = spark
+        self.path = qualified(spark, path)
+        self.schema = as_schema(schema)
+        self.keys = keys
+
+    def write(self, rows: DataFrame) -> None:
+        """Replace the table, with one file per bucket and buckets to suit its size."""
+        rows = rows.to(self.schema)
+        by_size = min(estimated_bytes(rows) // BYTES_PER_BUCKET, MAX_BUCKETS)
+        buckets = max(by_size, self.spark.sparkContext.defaultParallelism)
+        writer = rows.repartition(buckets, *self.keys).write.bucketBy(buckets, *self.keys)
+        with self._borrowed_name() as name:
+            writer.saveAsTable(name, format="parquet", mode="overwrite", path=self.path)
+        touch(self.spark, child(self.path, f"{BUCKETS_MARKER}{buckets}"))
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        location = self.path.replace("\\", "\\\\").replace("'", "\\'")
+        with self._borrowed_name() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet "
+                f"CLUSTERED BY ({', '.join(self.keys)}) INTO {self._buckets()} BUCKETS "
+                f"LOCATION '{location}'"
+            )
+            return self.spark.table(name)
+
+    def lookup(self, batch: DataFrame) -> DataFrame:
+        """The rows whose key occurs in ``batch``.
+
+        Only the batch's distinct keys move: Spark broadcasts them if they are few, and otherwise
+        they are partitioned like the buckets.
+        """
+        wanted = batch.select(*self.keys).distinct().repartition(self._buckets(), *self.keys)
+        return self.read().join(wanted, list(self.keys), "semi")
 
+    def _buckets(self) -> int:
+        markers = matching(self.spark, child(self.path, f"{BUCKETS_MARKER}*"))
+        if not markers:
+            raise FileNotFoundError(f"{self.path} holds no complete table; seed the job first")
+        return int(markers[0].rpartition(BUCKETS_MARKER)[2])
 
-def write_bucketed(df: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Replace a folder with one file per bucket, and as many buckets as shuffle partitions."""
-    spark = df.sparkSession
-    buckets = min(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")),
-    )
-    writer = df.repartition(buckets, *keys).write.format("parquet").bucketBy(buckets, *keys)
-    with _borrowed_name(spark) as name:
-        writer.option("path", qualified(spark, path)).saveAsTable(name, mode="overwrite")
-    touch(spark, child(path, f"{BUCKETS_MARKER}{buckets}"))
-
-
-def read_bucketed(
-    spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
-) -> DataFrame:
-    """What `write_bucketed` stored with the same keys."""
-    markers = matching(spark, child(path, f"{BUCKETS_MARKER}*"))
-    if not markers:
-        raise FileNotFoundError(f"{path} holds no complete bucketed table")
-    buckets = int(markers[0].rpartition(BUCKETS_MARKER)[2])
-    location = qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
-    with _borrowed_name(spark) as name:
-        spark.sql(
-            f"CREATE TABLE {name} ({as_schema(schema).toDDL()}) USING parquet "
-            f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS LOCATION '{location}'"
-        )
-        return spark.table(name)
-
-
-@contextmanager
-def _borrowed_name(spark: SparkSession) -> Iterator[str]:
-    name = f"churnsift_{uuid.uuid4().hex}"
-    try:
-        yield name
-    finally:
-        # The entry is external, so dropping it leaves the files alone.
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    @contextmanager
+    def _borrowed_name(self) -> Iterator[str]:
+        name = f"churnsift_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            # The entry is external, so dropping it leaves the files alone.
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnsift.execution import is_local
 from churnsift.sources.files import child, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -63,6 +64,6 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")

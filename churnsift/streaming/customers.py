@@ -4,14 +4,16 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from churnsift.execution import cached, concurrently
+from churnsift.execution import concurrently
 from churnsift.functions.money import rate_pct
-from churnsift.operators.relational import union_all, unseen
+from churnsift.operators.relational import union_all
 from churnsift.operators.timelines import join_soon_after
 from churnsift.plans.cleaning import kept_customers
-from churnsift.plans.customer_versions import VERSION_SCHEMA, latest_versions
+from churnsift.plans.customer_versions import VERSION_SCHEMA, version_changes
 from churnsift.settings import DEFAULTS, Settings
+from churnsift.sources.bucketed import BucketedTable
 from churnsift.sources.incremental import AppendTable, run_once
 from churnsift.streaming.base import SEED_BATCH, StreamJob
 from churnsift.streaming.first_copies import new_first_copies, track_first_copies
@@ -21,46 +23,44 @@ from churnsift.streaming.totals import RunningTotals
 class PlanChurnStream(StreamJob):
     """Keeps churn per plan current as customers change plan, churn and come back.
 
-    A batch appends only its winning versions. The totals gain those and lose the ones they replace.
+    A batch logs the versions that it brings in and those that they replace, and moves the totals by
+    their difference. The customers that it doesn't mention are neither shuffled nor rewritten.
     """
 
     SCHEMA = "plan string, total_customers bigint, churned bigint"
+    CHANGES_SCHEMA = StructType([*VERSION_SCHEMA, StructField("sign", IntegerType())])
 
     def __init__(self, spark: SparkSession, target: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, target)
         self.settings = settings
-        self.versions = AppendTable(spark, self.path("versions"), VERSION_SCHEMA)
+        self.snapshot = BucketedTable(spark, self.path("snapshot"), VERSION_SCHEMA, ["customer_id"])
+        self.changes = AppendTable(spark, self.path("changes"), self.CHANGES_SCHEMA)
         self.plans = RunningTotals(spark, self.path("plans"), self.SCHEMA, ["plan"])
 
     def seed(self, raw_customers: DataFrame) -> None:
         """Start from the customer snapshot."""
         steps = [
-            lambda: self.versions.write(raw_customers, SEED_BATCH),
-            lambda: self.plans.add(self._counted(raw_customers, +1), SEED_BATCH),
+            lambda: self.snapshot.write(raw_customers),
+            lambda: self._count(raw_customers.withColumn("sign", F.lit(1)), SEED_BATCH),
         ]
         run_once(self.spark, self.target, lambda: concurrently(self.spark, steps))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        arrived = latest_versions(rows)
-        earlier = self.versions.read(before=batch)
-        previous = latest_versions(earlier.join(arrived, "customer_id", "semi"))
-        with cached(previous):
-            contest = union_all([previous, arrived.withColumn("is_new", F.lit(True))])
-            winners = self.versions.write(latest_versions(contest).where("is_new"), batch)
-            replaced = previous.join(winners, "customer_id", "semi")
-            changes = [self._counted(winners, +1), self._counted(replaced, -1)]
-            self.plans.add(union_all(changes), batch)
+        updated = self.changes.read(before=batch).where("sign = 1").drop("sign")
+        mentioned = rows.select("customer_id").distinct()
+        known = [self.snapshot.lookup(rows), updated.join(mentioned, "customer_id", "semi")]
+        self._count(self.changes.write(version_changes(union_all(known), rows), batch), batch)
 
     def result(self) -> DataFrame:
         rate = rate_pct(F.col("churned"), F.col("total_customers"))
         return self.plans.read().where("total_customers > 0").withColumn("churn_rate_pct", rate)
 
-    def _counted(self, versions: DataFrame, sign: int) -> DataFrame:
-        return kept_customers(versions, self.settings).select(
-            "plan",
-            F.lit(sign).alias("total_customers"),
-            (F.col("is_churned") * sign).alias("churned"),
+    def _count(self, changes: DataFrame, batch: int) -> None:
+        sign = F.col("sign")
+        counted = kept_customers(changes, self.settings).select(
+            "plan", sign.alias("total_customers"), (sign * F.col("is_churned")).alias("churned")
         )
+        self.plans.add(counted, batch)
 
 
 class PurchaseAfterChurnStream(StreamJob):
@@ -93,7 +93,7 @@ class PurchaseAfterChurnStream(StreamJob):
         reports = rows.dropna(subset="update_id").select(self.reports.schema.names).distinct()
         writes = [
             lambda: self.purchases.write(new_first_copies(rows, "feed_seq"), batch),
-            lambda: self.reports.write(unseen(reports, ["update_id"], old_reports), batch),
+            lambda: self.reports.write(reports.join(old_reports, "update_id", "anti"), batch),
         ]
         new_purchases, new_reports = concurrently(self.spark, writes)
         searches = [

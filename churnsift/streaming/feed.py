@@ -18,7 +18,7 @@ from churnsift.operators.relational import union_all
 from churnsift.plans.cleaning import fit_transactions, kept_customers, rejection_reason, standardise
 from churnsift.plans.feed import FeedGate, IdLedger
 from churnsift.settings import DEFAULTS, Settings
-from churnsift.sources.bucketed import read_bucketed, write_bucketed
+from churnsift.sources.bucketed import BucketedTable
 from churnsift.sources.frozen import freeze, thaw
 from churnsift.sources.incremental import AppendTable, run_once
 from churnsift.sources.schemas import CLEAN_TRANSACTIONS, TRANSACTION_FEED
@@ -135,7 +135,8 @@ class MonthlyTrendStream(StreamJob):
         """Freeze the history's ids and thresholds, and start from its clean rows."""
 
         def start_from(clean: DataFrame) -> None:
-            self._add(clean, self.buyers.seed(clean.select(*self.BUYER).distinct()), SEED_BATCH)
+            self.buyers.seed(clean.select(*self.BUYER).distinct())
+            self._add(clean, self.buyers.history.read(), SEED_BATCH)
 
         def store_history() -> None:
             history = fit_transactions(raw, settings, ["transaction_id", *self.BUYER])
@@ -172,13 +173,13 @@ class CityRevenueStream(StreamJob):
         super().__init__(spark, target)
         self.late_after_days = late_after_days
         self.gate = FeedGate(spark, target)
+        self.cities = BucketedTable(spark, self.path("cities"), self.CITIES_SCHEMA, ["customer_id"])
         self.days = RunningTotals(spark, self.path("days"), self.SCHEMA, ["txn_date", "city"])
 
     def seed(self, raw_customers: DataFrame, raw: DataFrame, settings: Settings = DEFAULTS) -> None:
         """Freeze the clean customers' cities, and the history's ids and thresholds."""
-        cities = kept_customers(raw_customers, settings).select("customer_id", "city")
         steps = [
-            lambda: write_bucketed(cities, self.path("cities"), ["customer_id"]),
+            lambda: self.cities.write(kept_customers(raw_customers, settings)),
             lambda: self.gate.seed(fit_transactions(raw, settings, ["transaction_id"])),
         ]
         run_once(self.spark, self.target, lambda: concurrently(self.spark, steps))
@@ -194,8 +195,7 @@ class CityRevenueStream(StreamJob):
                 F.count_if(delay > self.late_after_days).alias("late_transactions"),
             )
         )
-        cities = read_bucketed(self.spark, self.path("cities"), self.CITIES_SCHEMA, ["customer_id"])
-        self.days.add(purchases.join(cities, "customer_id"), batch)
+        self.days.add(purchases.join(self.cities.lookup(rows), "customer_id"), batch)
 
     def result(self) -> DataFrame:
         return self.days.read().withColumn("revenue", F.col("revenue").cast("double"))

@@ -75,10 +75,11 @@ def test_stored_transactions_are_pruned_by_month(spark, worked_dir, tmp_path, wr
 
 
 def test_a_delivery_never_shuffles_the_historys_keys(
-    spark, like_a_cluster, written_plans, tmp_path
+    spark, like_a_cluster, written_plans, configure, tmp_path
 ):
     ledger = KeyLedger(spark, str(tmp_path / "it's here"), "id bigint", ["id"])
     ledger.seed(spark.range(1000))
+    configure({"spark.sql.shuffle.partitions": "301"})
     new = ledger.add(spark.range(998, 1002), batch=1)
     assert sorted(row.id for row in new.collect()) == [1000, 1001]
     scan_straight_into_join = r"SortMergeJoin.*\n.*Sort .*\n(.*Filter.*\n)?.*Bucketed: true"
