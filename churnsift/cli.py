@@ -23,6 +23,8 @@ from churnsift.sources.files import child, exists
 from churnsift.sources.manifest import IncompleteOutputError
 from churnsift.sources.tables import run_sql
 
+logger = logging.getLogger("churnsift")
+
 CELL_WIDTH = 80
 
 
@@ -33,7 +35,7 @@ class UsageError(Exception):
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("churnsift").setLevel(logging.INFO)
+    logger.setLevel(logging.INFO)
     parser = _parser()
     args = parser.parse_args(argv)
     try:
@@ -72,8 +74,11 @@ def run_job(args: argparse.Namespace) -> None:
         options["target"] = args.target
     if (settings := _settings(args)) != DEFAULTS:
         options["settings"] = settings
-    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+    parameters = inspect.signature(job).parameters
+    if unknown := options.keys() - parameters.keys():
         raise UsageError(f"{args.job} takes no {', '.join(sorted(unknown))}")
+    if "target" in parameters and "target" not in options:
+        logger.warning("Without --target, the tables that %s stores are not kept.", args.job)
     _deliver(job(_session_for(args.data, args), args.data, **options), args)
 
 

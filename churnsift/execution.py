@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
@@ -36,6 +37,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate of a table's size, which starts from the sizes of its files."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -7,10 +7,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnsift.execution import concurrently
 from churnsift.jobs import inputs
 from churnsift.operators.profiling import profile_columns
-from churnsift.plans import export, quality, report, run, warehouse
+from churnsift.plans import cleaning, export, quality, report, run, warehouse
 from churnsift.plans.recommendations import retention_recommendations
 from churnsift.plans.recovery import recovery_drill
 from churnsift.plans.report_text import LINE_ORDER, report_lines
@@ -126,13 +125,10 @@ def _publish(
     spark: SparkSession, data_dir: str, folder: str, settings: Settings, generated_at: datetime
 ) -> tuple[dict[str, DataFrame], tuple[DataFrame, DataFrame]]:
     """The published sections, and the clean tables behind them."""
-    findings, clean = concurrently(
-        spark,
-        [
-            lambda: quality.quality_report(*inputs.raw_tables(spark, data_dir), settings),
-            lambda: inputs.clean_tables(spark, data_dir, settings, *inputs.DATED_SPEND, ages=True),
-        ],
-    )
+    raw_customers, raw_transactions = inputs.raw_tables(spark, data_dir)
+    fitted = cleaning.fit_transactions(raw_transactions, settings, inputs.DATED_SPEND)
+    findings = quality.quality_report(raw_customers, raw_transactions, settings, fitted.count_ids())
+    clean = cleaning.clean_customers(raw_customers, settings), fitted.clean()
     sections = report.report_tables(findings, *clean, settings)
     return report.publish_report(sections, folder, generated_at), clean
 

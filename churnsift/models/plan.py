@@ -1,9 +1,10 @@
 """Predicting a customer's plan from what, where and for how much they buy."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnsift.execution import concurrently
@@ -15,7 +16,7 @@ from churnsift.sources.scratch import materialize
 
 # The model's size: how many of the commonest plans it tells apart, and how many of the commonest
 # values of each transaction column it watches. The commonest amounts are the list prices.
-PLAN_CLASSES = 12
+PLAN_CLASSES = 20
 WATCHED_VALUES = {"product_type": 6, "channel": 4, "amount": 30}
 # A customer's shares are damped as if they had made this many more purchases of no kind.
 PRIOR_PURCHASES = 8
@@ -30,15 +31,14 @@ def predict_missing_plan(customers: DataFrame, transactions: DataFrame) -> DataF
     customers = customers.withColumn("role", role)
     searches = [partial(_commonest, customers.where("role = 'train'"), "given_plan", PLAN_CLASSES)]
     searches += [partial(_commonest, transactions, *watched) for watched in WATCHED_VALUES.items()]
-    plans, *watched = concurrently(customers.sparkSession, searches)
+    plans, *values = concurrently(customers.sparkSession, searches)
     identity = ["customer_id", "given_plan", "role"]
     if len(plans) < 2:
         only_plan = F.lit(plans[0] if plans else None).cast("string")
         return customers.select(*identity, only_plan.alias("predicted_plan"))
 
     label = F.array_position(F.lit(plans), F.col("given_plan")) - 1
-    kinds = [F.col(name) == v for name, values in zip(WATCHED_VALUES, watched) for v in values]
-    described = _with_features(customers, transactions, kinds)
+    described = _with_features(customers, transactions, dict(zip(WATCHED_VALUES, values)))
     examples = materialize(described.select(*identity, "features", label.alias("label")))
     estimator = LogisticRegression(family="multinomial", regParam=0.001, tol=1e-4, maxIter=50)
     model = estimator.fit(examples.where("role = 'train' AND label >= 0"))
@@ -47,20 +47,33 @@ def predict_missing_plan(customers: DataFrame, transactions: DataFrame) -> DataF
 
 
 def _commonest(df: DataFrame, name: str, k: int) -> list:
-    ranked = top_k(df.groupBy(name).count(), [F.desc("count"), name], k)
+    ranked = top_k(df.dropna(subset=name).groupBy(name).count(), [F.desc("count"), name], k)
     return [row[name] for row in ranked.collect()]
 
 
-def _with_features(customers: DataFrame, transactions: DataFrame, kinds: list[Column]) -> DataFrame:
+def _with_features(
+    customers: DataFrame, transactions: DataFrame, watched: Mapping[str, list]
+) -> DataFrame:
+    """Add the profile, the mix of products and channels, the usual size and the prices paid."""
     size = F.log1p("amount")
     typical_size = round(transactions.agg(F.avg(size)).first()[0] or 0, 3)
-    tallies = {f"kind_{index}": F.count_if(kind) for index, kind in enumerate(kinds)}
+    tallies = {
+        f"{name}_{index}": F.count_if(F.col(name) == value)
+        for name in ("product_type", "channel")
+        for index, value in enumerate(watched[name])
+    }
     tallies["excess_size"] = sum_or_zero(size - typical_size)
+    # One bit per list price, counted from 1; other amounts fall on bit 0.
+    prices = watched["amount"]
+    price_no = F.array_position(F.lit(prices).cast("array<double>"), F.col("amount")).cast("int")
     mix = transactions.groupBy("customer_id").agg(
-        F.count("*").alias("purchases"), *(tally.alias(name) for name, tally in tallies.items())
+        F.count("*").alias("purchases"),
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), price_no)).alias("prices"),
+        *(tally.alias(name) for name, tally in tallies.items()),
     )
-    features = {name: F.col(name) / (F.col("purchases") + PRIOR_PURCHASES) for name in tallies}
-    features |= {name: F.col(name) for name in ("age", "tenure_days", "is_churned")}
+    features = {name: F.col(name) for name in ("age", "tenure_days", "is_churned")}
     features["purchases"] = F.log1p("purchases")
+    features |= {name: F.col(name) / (F.col("purchases") + PRIOR_PURCHASES) for name in tallies}
+    features |= {f"paid_{p}": F.getbit("prices", F.lit(no)) for no, p in enumerate(prices, 1)}
     joined = customers.join(mix, "customer_id", "left").fillna(0)
     return joined.withColumn("features", feature_vector(features))

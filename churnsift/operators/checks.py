@@ -33,8 +33,11 @@ class CheckRules:
     non_negative: Sequence[str] = ()
 
 
-def check_table(df: DataFrame, rules: CheckRules) -> DataFrame:
-    """Run all checks. Those that test single rows share one scan."""
+def check_table(df: DataFrame, rules: CheckRules, distinct_keys: int | None = None) -> DataFrame:
+    """Run all checks. Those that test single rows share one scan.
+
+    ``distinct_keys`` is passed on to `check_duplicate_keys`.
+    """
     findings = _count_failures(
         df,
         [
@@ -44,7 +47,9 @@ def check_table(df: DataFrame, rules: CheckRules) -> DataFrame:
             *(_is_negative(df, name) for name in rules.non_negative),
         ],
     )
-    return findings.unionByName(check_duplicate_keys(df, rules.keys)) if rules.keys else findings
+    if not rules.keys:
+        return findings
+    return findings.unionByName(check_duplicate_keys(df, rules.keys, distinct_keys))
 
 
 def check_nulls(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
@@ -52,13 +57,22 @@ def check_nulls(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     return _count_failures(df, [_is_null(df, name) for name in names or df.columns])
 
 
-def check_duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count surplus rows: a key seen three times adds 2. Null keys equal each other."""
-    copies = df.groupBy(*(present_value(df, key) for key in keys)).agg(F.count("*").alias("_n"))
-    return copies.agg(
+def check_duplicate_keys(
+    df: DataFrame, keys: Sequence[str], distinct_keys: int | None = None
+) -> DataFrame:
+    """Count surplus rows: a key seen three times adds 2. Null keys equal each other.
+
+    If the number of ``distinct_keys`` is known already, the keys aren't shuffled to count them.
+    """
+    if distinct_keys is None:
+        groups = df.groupBy(*(present_value(df, key) for key in keys)).agg(F.count("*").alias("_n"))
+        surplus = groups.agg(zero_if_null(F.sum(F.col("_n") - 1)).alias("n_rows"))
+    else:
+        surplus = df.agg((F.count("*") - distinct_keys).alias("n_rows"))
+    return surplus.select(
         F.lit("duplicates").alias("check_name"),
         F.lit(",".join(keys)).alias("column_name"),
-        zero_if_null(F.sum(F.col("_n") - 1)).alias("n_rows"),
+        "n_rows",
     )
 
 

@@ -7,6 +7,7 @@ of passes grows with the logarithm of a chain's length, and the edges never mult
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnsift.operators.skew import lookup_join
 from churnsift.sources.scratch import materialize
 
 
@@ -27,7 +28,7 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the higher neighbours of every node to the lowest of it and its neighbours."""
     lowest = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(lowest, "root", "left").select(
+    return lookup_join(links, lowest, ["root"], "left").select(
         "node", F.coalesce("lowest", "root").alias("root")
     )
 

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnsift.execution import cached
+from churnsift.execution import cached, shuffle_partitions
 from churnsift.operators.relational import SortKeys, sort_columns
 from churnsift.sources.scratch import materialize
 from churnsift.sources.tables import literal_table
@@ -58,7 +58,7 @@ def with_running_totals(df: DataFrame, order_by: SortKeys, counts: Mapping[str,
 
 def _sorted_slices(df: DataFrame, order_by: SortKeys) -> DataFrame:
     order = sort_columns(order_by)
-    if int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_SLICES:
+    if shuffle_partitions(df.sparkSession) > MAX_SLICES:
         ranges = df.repartitionByRange(MAX_SLICES, *order)
     else:
         ranges = df.repartitionByRange(*order)

@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnsift.execution import shuffle_partitions
 from churnsift.operators.components import connected_components
 from churnsift.operators.skew import lookup_join
 from churnsift.sources.scratch import materialize
@@ -60,8 +61,11 @@ def _typo_links(forms: DataFrame) -> DataFrame:
     """
     form, cut = F.col("form"), F.col("cut")
     rest = F.concat(F.left(form, cut - 1), F.substr(form, cut + 1))
-    cuts = forms.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(form)))).select(
-        "node", "cut", _digest(rest).alias("rest")
+    # A few megabytes of names are much work, so adaptive execution must not merge their tasks.
+    cuts = (
+        forms.repartition(shuffle_partitions(forms.sparkSession), "node")
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(form))))
+        .select("node", "cut", _digest(rest).alias("rest"))
     )
     whole_form = F.min(F.when(cut == 0, F.col("node"))).over(Window.partitionBy("rest"))
     same_cut = F.min("node").over(Window.partitionBy("rest", "cut"))

@@ -96,6 +96,10 @@ class FittedTransactions:
         """Learn the thresholds of first copies that are cheap to scan again."""
         return cls(stored, fit_thresholds(stored, "amount", settings.iqr_multiplier))
 
+    def count_ids(self) -> int:
+        """The number of distinct transaction ids, kept or not."""
+        return self.first_copies.count()
+
     def clean(self) -> DataFrame:
         """The first copies without negatives and outliers, filled and standardised."""
         return standardise(self.thresholds.apply(self.first_copies, "amount"))

@@ -30,9 +30,15 @@ MESSAGES = {
 
 
 def run_checks(
-    customers: DataFrame, transactions: DataFrame, settings: Settings = DEFAULTS
+    customers: DataFrame,
+    transactions: DataFrame,
+    settings: Settings = DEFAULTS,
+    distinct_ids: int | None = None,
 ) -> DataFrame:
-    """The counts of all five checks on a pair of tables, raw or clean, zeros included."""
+    """The counts of all five checks on a pair of tables, raw or clean, zeros included.
+
+    A caller that has counted the ``distinct_ids`` of the transactions saves their shuffle.
+    """
     customer_rules = CheckRules(ranges={"age": settings.plausible_ages})
     transaction_rules = CheckRules(
         keys=["transaction_id"],
@@ -41,7 +47,7 @@ def run_checks(
     )
     findings = {
         "customers": check_table(customers, customer_rules),
-        "transactions": check_table(transactions, transaction_rules),
+        "transactions": check_table(transactions, transaction_rules, distinct_ids),
     }
     return per_table(findings).replace("invalid_range", "invalid_age", "check_name")
 
@@ -54,7 +60,10 @@ def per_table(results: dict[str, DataFrame]) -> DataFrame:
 
 
 def quality_report(
-    raw_customers: DataFrame, raw_transactions: DataFrame, settings: Settings = DEFAULTS
+    raw_customers: DataFrame,
+    raw_transactions: DataFrame,
+    settings: Settings = DEFAULTS,
+    distinct_ids: int | None = None,
 ) -> DataFrame:
     """One row per check and column that found something, with its count and a message.
 
@@ -67,7 +76,7 @@ def quality_report(
     check_order = F.array_position(F.lit(list(MESSAGES)), F.col("check_name")).cast("int")
     message = F.elt(check_order, *(format_text(template, *finding) for template in templates))
     return (
-        run_checks(raw_customers, raw_transactions, settings)
+        run_checks(raw_customers, raw_transactions, settings, distinct_ids)
         .where("n_rows > 0")
         .select(check_order.alias("check_order"), "check_name", *finding, message.alias("message"))
         .orderBy(*finding_order())

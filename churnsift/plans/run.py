@@ -85,15 +85,20 @@ def full_run(
         on_stored(name)
         return stored
 
-    findings, customers, fitted = concurrently(
+    customers, fitted = concurrently(
         spark,
         [
-            lambda: quality_report(raw_customers, raw_transactions, settings),
             lambda: store("customers", clean_customers(raw_customers, settings)),
             lambda: fit_transactions(raw_transactions, settings),
         ],
     )
-    transactions = store("transactions", fitted.clean())
+    findings, transactions = concurrently(
+        spark,
+        [
+            lambda: quality_report(raw_customers, raw_transactions, settings, fitted.count_ids()),
+            lambda: store("transactions", fitted.clean()),
+        ],
+    )
 
     sections = report_tables(findings, customers, transactions, settings)
     counts = cleaning_audit(raw_transactions, fitted, customers)

@@ -4,9 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from churnsift.execution import SHUFFLE_PARTITIONS, shuffle_partitions
 from churnsift.sources.files import size_in_bytes
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Compressed Parquet grows about eightfold in memory, so a task then sorts about a gigabyte.
 INPUT_BYTES_PER_SHUFFLE_PARTITION = 128 * 2**20
 MAX_SHUFFLE_PARTITIONS = 100_000
@@ -41,5 +41,5 @@ def size_shuffles(spark: SparkSession, data_dir: str) -> None:
     """
     if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
         suitable = size_in_bytes(spark, data_dir) // INPUT_BYTES_PER_SHUFFLE_PARTITION
-        if suitable > int(spark.conf.get(SHUFFLE_PARTITIONS)):
+        if suitable > shuffle_partitions(spark):
             spark.conf.set(SHUFFLE_PARTITIONS, min(suitable, MAX_SHUFFLE_PARTITIONS))

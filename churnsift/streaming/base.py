@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from churnsift.execution import cached, is_local
+from churnsift.execution import SHUFFLE_PARTITIONS, cached, is_local
 from churnsift.sources.files import child
 
 # The batch or version number of the rows that a job starts from. Stream batches follow it.
@@ -58,8 +58,7 @@ class StreamJob(ABC):
         defaults = dict(STATE_STORE_DEFAULTS)
         if is_local(self.spark):
             # State partitions are never merged, and Spark's 200 are too many for one machine.
-            cores = self.spark.sparkContext.defaultParallelism
-            defaults["spark.sql.shuffle.partitions"] = str(cores)
+            defaults[SHUFFLE_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
         with _session_defaults(self.spark, defaults):
             return writer.start()
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from churnsift.execution import concurrently
 from churnsift.functions.money import rate_pct
+from churnsift.functions.parsing import to_text
 from churnsift.operators.relational import union_all
 from churnsift.operators.timelines import join_soon_after
 from churnsift.plans.cleaning import kept_customers
@@ -89,7 +90,7 @@ class PurchaseAfterChurnStream(StreamJob):
         return union_all([track_first_copies(purchases, "feed_seq"), reports])
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        old_purchases, old_reports = self.purchases.read(batch), self.reports.read(batch)
+        old_purchases, old_reports = self._in_reach(rows, batch)
         reports = rows.dropna(subset="update_id").select(self.reports.schema.names).distinct()
         writes = [
             lambda: self.purchases.write(new_first_copies(rows, "feed_seq"), batch),
@@ -98,17 +99,29 @@ class PurchaseAfterChurnStream(StreamJob):
         new_purchases, new_reports = concurrently(self.spark, writes)
         searches = [
             lambda: self._match(new_purchases, union_all([old_reports, new_reports])),
-            lambda: self._match(self._in_reach(old_purchases, new_reports), new_reports),
+            lambda: self._match(old_purchases, new_reports),
         ]
         self.matches.write(union_all(concurrently(self.spark, searches)), batch)
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
-    def _in_reach(self, purchases: DataFrame, reports: DataFrame) -> DataFrame:
-        """The purchases from the earliest report on: a filter that skips older files unread."""
-        earliest = reports.agg(F.min("updated_at").cast("string")).first()[0]
-        return purchases.where(F.col("received_at") > F.lit(earliest).cast("timestamp_ntz"))
+    def _in_reach(self, rows: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+        """The stored purchases and reports recent enough to match or repeat a row of the batch.
+
+        The limits come from the batch itself, so nothing late is lost, yet old files go unread.
+        """
+        earliest_report = F.min("updated_at")
+        reach = F.make_dt_interval(secs=F.lit(self.within.total_seconds()))
+        limits = [earliest_report, F.least(earliest_report, F.min("received_at") - reach)]
+        # The limits travel as text, because a datetime literal would take on a time zone.
+        purchases_from, reports_from = (
+            F.lit(text).cast("timestamp_ntz") for text in rows.agg(*map(to_text, limits)).first()
+        )
+        return (
+            self.purchases.read(before=batch).where(F.col("received_at") >= purchases_from),
+            self.reports.read(before=batch).where(F.col("updated_at") >= reports_from),
+        )
 
     def _match(self, purchases: DataFrame, reports: DataFrame) -> DataFrame:
         return join_soon_after(
