@@ -86,6 +86,7 @@ def upsert_customers(
     parts = split_deliveries(updates, "update_id", deliveries)
     for delivery in [*parts, parts[0]]:
         store.upsert(delivery)
+    store.compact()
     return store.read()
 
 

@@ -11,6 +11,7 @@ from churnsift.operators.duplicates import dedup_keep_first
 from churnsift.operators.relational import revise, union_all
 from churnsift.operators.timelines import collapse_periods, join_as_of
 from churnsift.plans.cleaning import CUSTOMER_FILLS
+from churnsift.sources.files import child
 from churnsift.sources.incremental import SnapshotTable
 from churnsift.sources.schemas import CUSTOMER_UPDATES, RAW_CUSTOMERS
 
@@ -42,22 +43,32 @@ def version_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 class CustomerStore:
-    """A stored table of every customer's newest version, uncleaned."""
+    """A stored table of every customer's newest version, uncleaned.
+
+    A delivery rewrites only the small part ``recent``, which holds the customers updated since the
+    last `compact`. The rest of the table, ``settled``, is neither read nor written for it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = SnapshotTable(spark, folder, VERSION_SCHEMA)
+        self.settled = SnapshotTable(spark, child(folder, "settled"), VERSION_SCHEMA)
+        self.recent = SnapshotTable(spark, child(folder, "recent"), VERSION_SCHEMA)
 
     def seed(self, raw_customers: DataFrame) -> None:
         """Store the snapshot, unless the table exists."""
-        self.table.update(lambda _: raw_customers, version=0)
+        self.settled.update(lambda _: raw_customers, version=0)
 
     def upsert(self, updates: DataFrame) -> None:
         """Apply a delivery. Older and redelivered versions change nothing."""
-        self.table.update(lambda stored: revise(stored, updates, ["customer_id"], latest_versions))
+        self.recent.update(lambda recent: _newest_of(recent, updates))
+
+    def compact(self) -> None:
+        """Fold the recent part into the settled one. What `read` returns stays the same."""
+        self.settled.update(lambda settled: _newest_of(settled, self.recent.read()))
+        self.recent.update(lambda recent: recent.where(F.lit(False)))
 
     def read(self) -> DataFrame:
         """One row per customer, with the time and id of the update that it comes from."""
-        return self.table.read()
+        return _newest_of(self.settled.read(), self.recent.read())
 
 
 def plan_history(raw_customers: DataFrame, updates: DataFrame) -> DataFrame:
@@ -93,5 +104,9 @@ def _records(raw_customers: DataFrame, updates: DataFrame) -> DataFrame:
     return fill_constant(union_all([raw_customers, updates]), {"plan": CUSTOMER_FILLS["plan"]})
 
 
+def _newest_of(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    return revise(stored, updates, ["customer_id"], latest_versions)
+
+
 def _newest_first() -> list[Column]:
     return [F.desc_nulls_last("updated_at"), F.desc_nulls_last("update_id")]

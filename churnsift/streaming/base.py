@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from churnsift.execution import SHUFFLE_PARTITIONS, cached, is_local
-from churnsift.sources.files import child
+from churnsift.sources.files import child, exists, touch
 
 # The batch or version number of the rows that a job starts from. Stream batches follow it.
 SEED_BATCH = 0
+PROGRESS_MARKER = "_HAS_BATCHES"
 
 # State that outgrows memory spills to disk, and each batch checkpoints only what it changed.
 STATE_STORE_DEFAULTS = {
@@ -48,10 +49,13 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job. Without a trigger, it stops once it has caught up."""
+        checkpoint = self.path("checkpoint")
+        if exists(self.spark, self.path(PROGRESS_MARKER)) and not exists(self.spark, checkpoint):
+            raise RuntimeError(f"{self.target} has lost its checkpoint; start over in a new target")
         writer = (
             self.prepare(*streams)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", self.path("checkpoint"))
+            .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self._run_batch)
         )
@@ -79,6 +83,8 @@ class StreamJob(ABC):
         return child(self.target, name)
 
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            touch(self.spark, self.path(PROGRESS_MARKER))
         with cached(rows):
             # Counting updates the stream's state once, and shows joins the batch's real size.
             if rows.count():

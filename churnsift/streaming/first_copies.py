@@ -1,7 +1,7 @@
 """Keeping the first copy of each transaction in a stream that arrives in sequence order.
 
 ``dropDuplicates`` would keep an arbitrary one of the copies that share a batch, and send all copies
-of an id to one task. Instead, a streaming aggregation remembers each id's lowest sequence number.
+of an id to one task. Instead, a streaming aggregation remembers when and where each id came first.
 It reduces copies before the shuffle, and a batch touches only the state of its own ids.
 """
 
@@ -14,9 +14,20 @@ FIRST_SEQ = "_first_seq"
 
 
 def track_first_copies(stream: DataFrame, sequence: str) -> DataFrame:
-    """The stream, plus in each batch one marker row per id with its lowest number so far."""
-    earliest = stream.groupBy("transaction_id").agg(F.min(sequence).alias(FIRST_SEQ))
-    return union_all([stream, earliest.select(FIRST_SEQ)])
+    """The stream, plus one marker row per id, in its first batch, with its lowest number there.
+
+    In a stream, the current timestamp is that of the batch, and a retried batch keeps it.
+    """
+    markers = (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy("transaction_id")
+        .agg(
+            F.min(sequence).alias(FIRST_SEQ),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+        .where("is_new")
+    )
+    return union_all([stream, markers.select(FIRST_SEQ)])
 
 
 def new_first_copies(rows: DataFrame, sequence: str) -> DataFrame:

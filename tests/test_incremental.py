@@ -1,5 +1,6 @@
 """Streams and merges give the same result however input is cut, and whenever they fail."""
 
+import shutil
 from itertools import count
 
 import pytest
@@ -79,6 +80,22 @@ def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path):
     assert all(spark.conf.get(key, None) is None for key in STATE_STORE_DEFAULTS)
 
 
+def test_a_delivery_sent_again_adds_nothing(spark, awkward_dir, tmp_path):
+    job = DedupStream(spark, str(tmp_path / "job"))
+    for _ in range(2):
+        raw = inputs.read(spark, awkward_dir, "raw_transactions")
+        job.start(deliver(raw, tmp_path / "inbox")).awaitTermination()
+    assert_matches_sql(job.result(), awkward_dir, "stream_dedup_transactions")
+
+
+def test_tables_without_their_checkpoint_are_not_continued(spark, worked_dir, tmp_path):
+    streams.stream_dedup_transactions(spark, worked_dir, str(tmp_path / "job"), deliveries=1)
+    without_checkpoint = shutil.ignore_patterns("checkpoint")
+    shutil.copytree(tmp_path / "job", tmp_path / "copy", ignore=without_checkpoint)
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        streams.stream_dedup_transactions(spark, worked_dir, str(tmp_path / "copy"), deliveries=1)
+
+
 def test_updates_may_arrive_newest_first(spark, awkward_dir, tmp_path):
     raw_customers = inputs.read(spark, awkward_dir, "raw_customers")
     job = PlanChurnStream(spark, str(tmp_path / "job"))
