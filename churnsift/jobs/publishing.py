@@ -136,8 +136,10 @@ def _publish(
 def _store(
     spark: SparkSession, data_dir: str, target: str | None, settings: Settings
 ) -> dict[str, DataFrame]:
-    clean = inputs.clean_tables(spark, data_dir, settings, ages=True)
-    return warehouse.store_tables(*clean, inputs.output_folder(spark, target))
+    raw_customers, raw_transactions = inputs.raw_tables(spark, data_dir)
+    customers = cleaning.clean_customers(raw_customers, settings)
+    transactions = cleaning.clean_transactions(raw_transactions, settings)
+    return warehouse.store_tables(customers, transactions, inputs.output_folder(spark, target))
 
 
 def _now() -> datetime:

@@ -9,6 +9,7 @@ figures, so that it can't vouch for itself. Amounts of zero are scored but teach
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnsift.functions.labels import first_label
 from churnsift.functions.money import round_money, zero_if_null
 from churnsift.operators.ordering import with_position
 from churnsift.operators.skew import lookup_join
@@ -51,11 +52,13 @@ def score_transactions(customers: DataFrame, transactions: DataFrame) -> DataFra
 
 
 def rank_unusual(scored: DataFrame, min_score: float = 3) -> DataFrame:
-    """The transactions at least ``min_score`` deviations off, with ``rank`` 1 the furthest."""
+    """The transactions at least ``min_score`` deviations off, with ``rank`` 1 the furthest.
+
+    Their ``direction`` is ``high``, ``low``, or ``zero`` for what is usually a recording fault.
+    """
     distance = F.abs("score")
-    unusual = scored.where(distance >= min_score).withColumn(
-        "direction", F.when(F.col("score") > 0, "high").otherwise("low")
-    )
+    direction = first_label({"zero": F.col("amount") == 0, "high": F.col("score") > 0}, "low")
+    unusual = scored.where(distance >= min_score).withColumn("direction", direction)
     ranked = with_position(materialize(unusual), [distance.desc(), "transaction_id"], "rank")
     return ranked.select("rank", *unusual.columns)
 

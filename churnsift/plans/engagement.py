@@ -5,7 +5,7 @@ calendar bounds them however busy an account is.
 """
 
 import math
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -76,11 +76,11 @@ def engagement_early_warning(
 
     Customers with fewer than ``min_prior`` earlier purchases give too weak a signal to be listed.
     """
-    days_ago = days_until(F.col("txn_date"), as_of)
-    is_prior = days_ago > RECENT_DAYS
+    day, period = F.col("txn_date"), timedelta(days=RECENT_DAYS)
+    is_prior = day < as_of - period
     prior, recent = F.col("prior_txns"), F.col("recent_txns")
     fallen_off = (
-        transactions.where(days_ago.between(1, 2 * RECENT_DAYS))
+        transactions.where((day >= as_of - 2 * period) & (day < as_of))
         .groupBy("customer_id")
         .agg(
             F.count_if(is_prior).alias("prior_txns"),

@@ -96,9 +96,17 @@ def monthly_totals(transactions: DataFrame) -> DataFrame:
 
 
 def monthly_trend(transactions: DataFrame, months: int = DEFAULTS.trend_months) -> DataFrame:
-    """Transactions, revenue and active customers of the earliest ``months`` months."""
-    earliest = top_k(monthly_totals(transactions), ["txn_month"], months)
-    return earliest.withColumn("total_revenue", round_money(F.col("total_revenue")))
+    """Transactions, revenue and active customers of the earliest ``months`` months.
+
+    A scan of the dates finds those months first, so that the later ones aren't shuffled.
+    """
+    month_ends = transactions.select(F.last_day("txn_date").alias("day")).distinct()
+    last_day = top_k(month_ends, ["day"], months).agg(F.max("day")).first()[0]
+    return (
+        monthly_totals(transactions.where(F.col("txn_date") <= F.lit(last_day)))
+        .withColumn("total_revenue", round_money(F.col("total_revenue")))
+        .orderBy("txn_month")
+    )
 
 
 def revenue_by_product(transactions: DataFrame) -> DataFrame:

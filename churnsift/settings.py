@@ -11,7 +11,8 @@ class Settings:
     Attributes:
         as_of: The day to which tenure and recency are measured.
         iqr_multiplier: How many interquartile ranges beyond a quartile an outlier starts.
-        kept_ages: Customers whose age lies outside this inclusive range are removed.
+        kept_ages: Customers whose age lies outside this inclusive range are removed. The age
+            groups cover 18 to 90; other kept ages have no group.
         plausible_ages: Ages outside this inclusive range are reported as invalid. It is wider
             than ``kept_ages``: a customer of 17 is out of scope, but not a data error.
         trend_months: How many of the earliest months the monthly trend shows.

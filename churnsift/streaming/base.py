@@ -26,14 +26,9 @@ STATE_STORE_DEFAULTS = {
 }
 
 
-def read_stream(
-    spark: SparkSession, inbox: str, schema: StructType, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that appear anywhere under a folder, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(inbox)
+def read_stream(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
+    """The Parquet files that appear anywhere under a folder; a batch takes all that are new."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
 
 
 class StreamJob(ABC):

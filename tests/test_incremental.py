@@ -17,6 +17,8 @@ from churnsift.streaming.customers import PlanChurnStream, PurchaseAfterChurnStr
 from churnsift.streaming.transactions import DedupStream
 from tests.compare import assert_matches_sql
 
+pytestmark = pytest.mark.slow
+
 INCREMENTAL_JOBS = [
     *jobs_of(streams).values(),
     deliveries.merge_transaction_feed,

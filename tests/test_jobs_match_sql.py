@@ -6,6 +6,8 @@ from churnsift.jobs import sql
 from churnsift.jobs.catalog import all_jobs
 from tests.compare import assert_matches_sql
 
+pytestmark = pytest.mark.slow
+
 ORDERED = {
     "churn_by_age_group",
     "churn_by_plan",

@@ -34,6 +34,7 @@ def written_plans(monkeypatch, configure):
     return plans
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("name", all_jobs())
 def test_no_job_pairs_all_rows_or_gathers_them(
     spark, awkward_dir, like_a_cluster, written_plans, name
