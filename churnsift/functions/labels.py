@@ -28,6 +28,11 @@ def band_start(count: Column, width: int) -> Column:
     return count - F.pmod(count, F.lit(width))
 
 
+def single_bit(category: Column) -> Column:
+    """A category numbered 0 to 63 as one bit of a bigint; ``bit_or`` then gathers a set of them."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), category.cast("int"))
+
+
 def churn_status(is_churned: Column) -> Column:
     """``Churned`` for a flag of 1; ``Retained`` for anything else, null included."""
     return F.when(is_churned == 1, "Churned").otherwise("Retained")

@@ -14,7 +14,7 @@ ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 def nan_to_null(number: Column) -> Column:
     """Null in place of NaN, which Spark would count as a value above every number."""
-    return F.when(~F.isnan(number), number)
+    return F.nanvl(number, F.lit(None))
 
 
 def trim_to_null(text: Column) -> Column:

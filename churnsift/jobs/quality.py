@@ -72,8 +72,7 @@ def recheck_clean_tables(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Repeat the five checks after cleaning, to show what it fixed and what is left."""
-    clean = inputs.clean_tables(spark, data_dir, settings, ages=True)
-    return quality.recheck_clean_tables(inputs.raw_tables(spark, data_dir), clean, settings)
+    return quality.recheck_clean_tables(*inputs.raw_tables(spark, data_dir), settings)
 
 
 def check_customer_links(

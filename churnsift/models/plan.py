@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnsift.execution import concurrently
-from churnsift.functions.labels import first_label
+from churnsift.functions.labels import first_label, single_bit
 from churnsift.functions.money import sum_or_zero
 from churnsift.models.features import feature_vector, is_held_out
 from churnsift.operators.relational import top_k
@@ -65,10 +65,10 @@ def _with_features(
     tallies["excess_size"] = sum_or_zero(size - typical_size)
     # One bit per list price, counted from 1; other amounts fall on bit 0.
     prices = watched["amount"]
-    price_no = F.array_position(F.lit(prices).cast("array<double>"), F.col("amount")).cast("int")
+    price_no = F.array_position(F.lit(prices).cast("array<double>"), F.col("amount"))
     mix = transactions.groupBy("customer_id").agg(
         F.count("*").alias("purchases"),
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), price_no)).alias("prices"),
+        F.bit_or(single_bit(price_no)).alias("prices"),
         *(tally.alias(name) for name, tally in tallies.items()),
     )
     features = {name: F.col(name) for name in ("age", "tenure_days", "is_churned")}

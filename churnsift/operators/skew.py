@@ -68,7 +68,7 @@ def _hot_key_test(
 
     None if there are none, or if Spark will broadcast ``other`` and so not shuffle by key at all.
     """
-    if any(skewed.schema[key].dataType != other.schema[key].dataType for key in keys):
+    if skewed.select(keys).dtypes != other.select(keys).dtypes:
         raise TypeError(f"the join keys {keys} must have the same types on both sides")
     if is_broadcast_automatically(other):
         return None

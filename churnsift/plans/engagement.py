@@ -1,6 +1,6 @@
 """How often and how recently customers buy. All analyses take the clean tables.
 
-Windows and sets per customer hold one entry per day or month, never one per transaction, so the
+Windows per customer hold one row per day or month, never one per transaction, so the
 calendar bounds them however busy an account is.
 """
 
@@ -19,7 +19,8 @@ from churnsift.functions.dates import (
     months_apart,
     quarter_label,
 )
-from churnsift.functions.money import exact_sum, rate_pct, ratio, sum_or_zero
+from churnsift.functions.labels import single_bit
+from churnsift.functions.money import exact_sum, rate_pct, ratio
 from churnsift.operators.group_quantiles import group_quantiles
 from churnsift.operators.selection import RankedValues, order_statistics
 from churnsift.operators.skew import lookup_join
@@ -40,15 +41,6 @@ def customer_features(
     customers: DataFrame, transactions: DataFrame, as_of: date = DEFAULTS.as_of
 ) -> DataFrame:
     """One row per customer with profile, spend and engagement features."""
-    days_ago = days_until(F.col("txn_date"), as_of)
-    engagement = transactions.groupBy("customer_id").agg(
-        F.count("*").alias("txn_count"),
-        sum_or_zero("amount").alias("total_spend"),
-        F.size(F.collect_set(month_start(F.col("txn_date")))).cast("long").alias("active_months"),
-        F.min(days_ago).alias("recency_days"),
-        F.count_if(days_ago.between(1, RECENT_DAYS)).alias("txns_last_90d"),
-        F.count_if(F.col("product_type") == REFUND).alias("refunds"),
-    )
     top_channels = (
         transactions.groupBy("customer_id", "channel")
         .count()
@@ -57,7 +49,7 @@ def customer_features(
     )
     medians = group_quantiles(transactions, ["customer_id"], "amount", {"median": 0.5})
     return (
-        customers.join(engagement, "customer_id", "left")
+        customers.join(_engagement_totals(transactions, as_of), "customer_id", "left")
         .join(top_channels, "customer_id", "left")
         .join(medians, "customer_id", "left")
         .fillna(0, ["txn_count", "total_spend", "active_months", "txns_last_90d", "refunds"])
@@ -69,6 +61,32 @@ def customer_features(
     )
 
 
+def _engagement_totals(transactions: DataFrame, as_of: date) -> DataFrame:
+    """Counts and sums per customer.
+
+    Active months are bits in one number per 64 months. Unlike a set, that keeps the aggregation
+    in a hash table instead of sorting the transactions.
+    """
+    days_ago = days_until(F.col("txn_date"), as_of)
+    month_no = F.year("txn_date") * 12 + F.month("txn_date")
+    spans = transactions.groupBy("customer_id", F.floor(month_no / 64)).agg(
+        F.count("*").alias("n"),
+        exact_sum("amount").alias("spend"),
+        F.bit_or(single_bit(month_no % 64)).alias("months"),
+        F.min(days_ago).alias("recency"),
+        F.count_if(days_ago.between(1, RECENT_DAYS)).alias("recent"),
+        F.count_if(F.col("product_type") == REFUND).alias("refunds"),
+    )
+    return spans.groupBy("customer_id").agg(
+        F.sum("n").alias("txn_count"),
+        F.sum("spend").cast("double").alias("total_spend"),
+        F.sum(F.bit_count("months")).alias("active_months"),
+        F.min("recency").alias("recency_days"),
+        F.sum("recent").alias("txns_last_90d"),
+        F.sum("refunds").alias("refunds"),
+    )
+
+
 def engagement_early_warning(
     customers: DataFrame, transactions: DataFrame, as_of: date = DEFAULTS.as_of, min_prior: int = 3
 ) -> DataFrame:

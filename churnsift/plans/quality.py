@@ -1,7 +1,5 @@
 """What is wrong with the raw tables, and what cleaning leaves of it."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from churnsift.operators.checks import CheckRules, check_table
 from churnsift.operators.relational import union_all
 from churnsift.operators.skew import lookup_join
 from churnsift.operators.timelines import repeat_forward
-from churnsift.plans.cleaning import first_copies
+from churnsift.plans.cleaning import clean_customers, first_copies, fit_transactions
 from churnsift.settings import DEFAULTS, Settings
 from churnsift.sources.schemas import RAW_CUSTOMERS, RAW_TRANSACTIONS
 from churnsift.sources.scratch import materialize
@@ -93,16 +91,20 @@ def finding_order() -> list[Column]:
 
 
 def recheck_clean_tables(
-    raw: tuple[DataFrame, DataFrame],
-    clean: tuple[DataFrame, DataFrame],
-    settings: Settings = DEFAULTS,
+    raw_customers: DataFrame, raw_transactions: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each check's count on the raw and on the clean ``(customers, transactions)``.
+    """Each check's count on the raw tables, and on the same tables after cleaning.
 
     The fences are taken anew from the clean amounts, so outliers can turn up again.
     """
-    checks = [partial(run_checks, *tables, settings) for tables in (raw, clean)]
-    before, after = concurrently(raw[0].sparkSession, checks)
+    fitted = fit_transactions(raw_transactions, settings)
+    before, after = concurrently(
+        raw_customers.sparkSession,
+        [
+            lambda: run_checks(raw_customers, raw_transactions, settings, fitted.count_ids()),
+            lambda: run_checks(clean_customers(raw_customers, settings), fitted.clean(), settings),
+        ],
+    )
     counts = [
         before.withColumnRenamed("n_rows", "n_before"),
         after.withColumnRenamed("n_rows", "n_after"),

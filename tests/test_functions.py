@@ -1,5 +1,6 @@
 """Column expressions on boundary values."""
 
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -66,6 +67,16 @@ def test_rates_round_half_up(spark):
     assert_maps(spark, money.rate_pct, "bigint bigint", expected)
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_sums_are_exact_however_the_rows_are_split(spark, partitions):
+    rng = random.Random(0)
+    limits = [10**digits for digits in range(1, 16)] * 200
+    amounts = [Decimal(rng.randrange(-limit, limit)) / 1000 for limit in limits]
+    table = literal_table(spark, zip([*map(float, amounts), None]), "amount double")
+    total = table.repartition(partitions).agg(money.exact_sum("amount")).first()[0]
+    assert total == sum(amounts)
+
+
 def test_means_are_rounded_only_once(spark):
     expected = {
         (Decimal("10049996"), 10**7): 1.0,

@@ -12,6 +12,7 @@ from churnsift.jobs import inputs, predictions
 from churnsift.jobs.catalog import jobs_of
 from churnsift.models import anomalies, churn, forecast, plan, spend
 from churnsift.models.features import is_held_out
+from churnsift.models.logistic import fit_logistic
 from churnsift.settings import DEFAULTS
 from churnsift.sources.tables import literal_table
 from tests.compare import rows_of, sql_records
@@ -63,6 +64,16 @@ def test_odds_ratios_are_those_of_newtons_method(spark, sample_dir, totals):
     assert ratios == pytest.approx(dict(zip(terms, np.exp(weights))), rel=1e-8)
 
 
+def test_a_term_that_separates_the_flags_gets_a_finite_coefficient(spark):
+    rows = [(int(value > 0), float(value)) for value in (-300, -2, -1, 1, 2, 5000)]
+    table = literal_table(spark, rows, "flag int, term double")
+    weights = fit_logistic(table, "flag", ["term"], penalty=0.0005)
+    design = np.array([[1, term] for _, term in rows])
+    errors = (1 + np.tanh(design @ weights / 2)) / 2 - [flag for flag, _ in rows]
+    gradient = design.T @ errors / len(rows) + [0, 0.001 * weights[1]]
+    assert gradient == pytest.approx([0, 0], abs=1e-10)
+
+
 def test_risk_beats_recency_and_the_base_rate(spark, sample_dir, totals, tmp_path):
     scores = predictions.churn_risk_scores(spark, sample_dir, str(tmp_path)).collect()
     assert sorted(row.customer_id for row in scores) == sorted(totals)

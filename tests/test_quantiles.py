@@ -116,3 +116,9 @@ def test_group_quantiles_agree_for_small_and_large_groups(spark, like_a_cluster,
     for key, n_values, *quantiles in result:
         assert n_values == len(groups[key])
         assert quantiles == [sorted_quantile(groups[key], p) for p in wanted.values()]
+
+
+def test_large_groups_whose_keys_cannot_be_null(spark):
+    table = spark.range(10).selectExpr("id < 4 AS key", "id AS value")
+    medians = group_quantiles(table, ["key"], "value", {"median": 0.5}, small_group_rows=5)
+    assert sorted(medians.collect()) == [(False, 6, 6.5), (True, 4, 1.5)]

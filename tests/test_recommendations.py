@@ -30,6 +30,24 @@ def test_a_plan_with_high_churn_comes_first(spark, tmp_path):
     assert (age.topic, age.evidence, age.recommendation) == ("age_group", "weak", NO_ACTION)
 
 
+def test_a_month_stands_out_only_against_the_one_before(spark, tmp_path):
+    leavers = {"2023-01-10": 90, "2023-02-10": 85, "2023-03-10": 20, "2023-04-10": 70}
+    people = [(f"{day} {n}", day, int(n < k)) for day, k in leavers.items() for n in range(100)]
+    data_dir = datasets.write(
+        tmp_path,
+        raw_customers=[
+            (key, "30", "F", "Hamlet" if n < 3 else "Alder", "2022-01-01", "Pro", churned)
+            for n, (key, _, churned) in enumerate(people)
+        ],
+        raw_transactions=[
+            (n, key, key, day, 50.0, "Addon", "Web") for n, (key, day, _) in enumerate(people)
+        ],
+    )
+    month, city = churn.retention_recommendations(spark, data_dir).collect()
+    assert (month.segment, month.others_rate_pct, month.evidence) == ("2023-04", 20, "clear")
+    assert (city.segment, city.churn_rate_pct, city.evidence) == ("Hamlet", 100, "weak")
+
+
 def test_random_churn_gives_no_clear_advice(spark):
     raw_customers, raw_transactions = stand_in_tables(spark).values()
     advice = retention_recommendations(
