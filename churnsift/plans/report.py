@@ -79,13 +79,20 @@ def report_tables(
     settings: Settings = DEFAULTS,
 ) -> dict[str, DataFrame]:
     """The quality findings and the five analyses of the clean tables, by section name."""
+    spend, trend = concurrently(
+        findings.sparkSession,
+        [
+            lambda: revenue.BuyerSpend.of(customers, transactions).stored(),
+            lambda: revenue.monthly_trend(transactions, settings.trend_months),
+        ],
+    )
     return {
         "quality_report": findings,
         "churn_by_plan": churn.churn_by_plan(customers),
         "churn_by_age_group": churn.churn_by_age_group(customers),
-        "spend_by_churn_status": revenue.spend_by_churn_status(customers, transactions),
-        "monthly_trend": revenue.monthly_trend(transactions, settings.trend_months),
-        "revenue_by_city": revenue.revenue_by_city(customers, transactions),
+        "spend_by_churn_status": spend.by_churn_status(),
+        "monthly_trend": trend,
+        "revenue_by_city": spend.by_city(),
     }
 
 

@@ -1,5 +1,7 @@
 """Where revenue comes from. Refunds add to it like any purchase, except in ``net_revenue``."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,28 +38,58 @@ def join_transactions(customers: DataFrame, transactions: DataFrame) -> DataFram
     )
 
 
+@dataclass(frozen=True)
+class BuyerSpend:
+    """Buyers, transactions and spend per churn flag and city, from which two analyses follow."""
+
+    cells: DataFrame
+
+    @classmethod
+    def of(cls, customers: DataFrame, transactions: DataFrame) -> "BuyerSpend":
+        """Match the clean tables. Non-buyers, and transactions without a customer, drop out."""
+        totals = [F.sum(name).alias(name) for name in ("txn_count", "total_spend")]
+        groups = buyers(customers, transactions).groupBy("is_churned", "city")
+        return cls(groups.agg(F.count("*").alias("customers"), *totals))
+
+    def stored(self) -> "BuyerSpend":
+        """The same figures, computed once for both analyses."""
+        return BuyerSpend(materialize(self.cells))
+
+    def by_churn_status(self) -> DataFrame:
+        """See `spend_by_churn_status`."""
+        return (
+            self._by("is_churned")
+            .select(
+                "is_churned",
+                churn_status(F.col("is_churned")).alias("status"),
+                "customers",
+                F.col("avg_spend").alias("avg_txn_amount"),
+                F.col("total_revenue").alias("total_spend"),
+            )
+            .orderBy("is_churned")
+        )
+
+    def by_city(self) -> DataFrame:
+        """See `revenue_by_city`."""
+        return self._by("city").orderBy(F.desc("total_revenue"), "city")
+
+    def _by(self, attribute: str) -> DataFrame:
+        total = F.sum("total_spend")
+        return self.cells.groupBy(attribute).agg(
+            F.sum("customers").alias("customers"),
+            round_money(total).alias("total_revenue"),
+            rounded_mean(total, F.sum("txn_count")).alias("avg_spend"),
+        )
+
+
 def spend_by_churn_status(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """Buyers, mean transaction and total spend of retained and of churned customers."""
-    return (
-        _spend_by(customers, transactions, "is_churned")
-        .select(
-            "is_churned",
-            churn_status(F.col("is_churned")).alias("status"),
-            "customers",
-            F.col("mean").alias("avg_txn_amount"),
-            F.col("total").alias("total_spend"),
-        )
-        .orderBy("is_churned")
-    )
+    return BuyerSpend.of(customers, transactions).by_churn_status()
 
 
 def revenue_by_city(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """Buyers, revenue and mean transaction of every city, highest revenue first."""
-    return (
-        _spend_by(customers, transactions, "city")
-        .withColumnsRenamed({"total": "total_revenue", "mean": "avg_spend"})
-        .orderBy(F.desc("total_revenue"), "city")
-    )
+    return BuyerSpend.of(customers, transactions).by_city()
 
 
 def revenue_by_canonical_city(customers: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -69,19 +101,6 @@ def revenue_by_canonical_city(customers: DataFrame, transactions: DataFrame) ->
     return revenue_by_city(recoded, transactions)
 
 
-def _spend_by(customers: DataFrame, transactions: DataFrame, attribute: str) -> DataFrame:
-    total = F.sum("total_spend")
-    return (
-        buyers(customers, transactions)
-        .groupBy(attribute)
-        .agg(
-            F.count("*").alias("customers"),
-            round_money(total).alias("total"),
-            rounded_mean(total, F.sum("txn_count")).alias("mean"),
-        )
-    )
-
-
 def monthly_totals(transactions: DataFrame) -> DataFrame:
     """Per ``txn_month``: ``transactions``, decimal ``total_revenue`` and ``active_customers``."""
     return (

@@ -75,17 +75,21 @@ class QualityCheckStream(StreamJob):
 
 
 class CleaningStream(StreamJob):
-    """Routes each row to the clean table or to quarantine, with its ``outcome``."""
+    """Routes each row to the clean table or to quarantine.
 
-    OUTCOME = StructField("outcome", StringType())
+    The clean table has exactly the clean schema, so it can be read together with the history.
+    Where its rows came from, and whether their amount was filled, is kept in ``admissions``.
+    """
+
+    ADMISSIONS_SCHEMA = "transaction_id string, feed_seq bigint, outcome string"
+    QUARANTINE_SCHEMA = StructType([*TRANSACTION_FEED, StructField("outcome", StringType())])
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
-        clean_schema = StructType([*CLEAN_TRANSACTIONS, TRANSACTION_FEED["feed_seq"], self.OUTCOME])
-        quarantine_schema = StructType([*TRANSACTION_FEED, self.OUTCOME])
         self.gate = FeedGate(spark, target)
-        self.transactions = AppendTable(spark, self.path("transactions"), clean_schema)
-        self.quarantine = AppendTable(spark, self.path("quarantine"), quarantine_schema)
+        self.transactions = AppendTable(spark, self.path("transactions"), CLEAN_TRANSACTIONS)
+        self.admissions = AppendTable(spark, self.path("admissions"), self.ADMISSIONS_SCHEMA)
+        self.quarantine = AppendTable(spark, self.path("quarantine"), self.QUARANTINE_SCHEMA)
 
     def seed(self, raw: DataFrame, settings: Settings = DEFAULTS) -> None:
         """Freeze the history's ids and thresholds."""
@@ -103,12 +107,14 @@ class CleaningStream(StreamJob):
         )
         writes = [
             lambda: self.transactions.write(self.gate.clean(judged), batch),
+            lambda: self.admissions.write(judged.where(reason.isNull()), batch),
             lambda: self.quarantine.write(judged.where(reason.isNotNull()), batch),
         ]
         concurrently(self.spark, writes)
 
     def result(self) -> DataFrame:
-        return union_all([self.transactions.read(), standardise(self.quarantine.read())]).select(
+        admitted = self.transactions.read().join(self.admissions.read(), "transaction_id")
+        return union_all([admitted, standardise(self.quarantine.read())]).select(
             "feed_seq", "transaction_id", "outcome", "amount", "product_type", "txn_month"
         )
 
