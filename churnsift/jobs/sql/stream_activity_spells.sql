@@ -4,7 +4,7 @@ WITH gaps AS (
            txn_date - lag(txn_date) OVER (PARTITION BY customer_id ORDER BY txn_date) AS gap
     FROM stream_dedup_transactions
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap > 30) OVER (PARTITION BY customer_id ORDER BY txn_date) AS spell
+    SELECT *, sum(if(gap > 30, 1, 0)) OVER (PARTITION BY customer_id ORDER BY txn_date) AS spell
     FROM gaps
 )
 SELECT customer_id,
