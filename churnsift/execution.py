@@ -1,8 +1,9 @@
 """Helpers for running several Spark actions, and for asking Spark how it will run them."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,7 +20,10 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     raised once all have ended, so that no write is left running in the background.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]
 
 
@@ -32,6 +36,19 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, apply those of the given options that the user has not set."""
+    unset = [key for key in options if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, options[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in one process on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -37,7 +37,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and its lower neighbours, to the lowest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return (
-        links.join(_lowest_neighbours(links), "node")
+        lookup_join(links, _lowest_neighbours(links), ["node"])
         .select(moved.alias("node"), F.col("lowest").alias("root"))
         .distinct()
     )

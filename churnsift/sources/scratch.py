@@ -1,12 +1,17 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
-Each application makes one uniquely named folder of its own there. That folder is the only thing
-the library ever removes: when the application ends, or earlier through `release_scratch`.
+Each application makes one uniquely named folder of its own there. Nothing outside that folder is
+ever removed. Its tables go when their `intermediates` block ends, when `release_scratch` is
+called, or at the latest when the application ends.
 """
 
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +22,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_tables_of_block: ContextVar[list[str] | None] = ContextVar("tables_of_block", default=None)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -25,9 +31,25 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a cache, the table outlives lost executors. Later passes read only the columns they
     need, and joins see its real size when they decide whether to broadcast it.
     """
-    path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _store(_tables_of_block.get(), df)
+
+
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables that `materialize` writes inside the block as soon as the block ends.
+
+    Yields a variant of `materialize` for results, whose tables outlast the block.
+    """
+    keep = partial(_store, _tables_of_block.get())
+    made: list[str] = []
+    token = _tables_of_block.set(made)
+    try:
+        yield keep
+    finally:
+        _tables_of_block.reset(token)
+        for table in made:
+            file_system, location = locate(spark, table)
+            file_system.delete(location, True)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -47,6 +69,14 @@ def release_scratch(spark: SparkSession) -> None:
         file_system.delete(location, True)
 
 
+def _store(made: list[str] | None, df: DataFrame) -> DataFrame:
+    path = scratch_path(df.sparkSession, "table")
+    if made is not None:
+        made.append(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _own_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _lock:
