@@ -32,8 +32,8 @@ class Schedule:
     epochs: int = 3
     min_steps: int = 200
     batch_rows: int = 32
-    learning_rate: float = 0.5
-    factor_learning_rate: float = 0.1
+    learning_rate: float = 1.0
+    factor_learning_rate: float = 0.2
     seed: int = 0
 
 

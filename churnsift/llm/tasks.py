@@ -1,13 +1,8 @@
 """Running NumPy code inside Spark tasks, on Arrow batches of bounded size."""
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cache
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from churnsift.execution import estimated_bytes, session_options, shuffle_partitions
 from churnsift.llm.arrays import weighted_cuts
-from churnsift.sources.files import child, locate, qualified
-from churnsift.sources.scratch import intermediates, shared_folder
+from churnsift.shipping import ship_package
+from churnsift.sources.scratch import intermediates
 from churnsift.sources.tables import as_schema
 
 Batches = Iterable[pa.RecordBatch]
@@ -126,25 +121,3 @@ def _groups(batches: Batches, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
 
 def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return batches[0] if len(batches) == 1 else pa.concat_batches(batches)
-
-
-@cache
-def ship_package(spark: SparkSession) -> None:
-    """Let executors import this library, through an archive in the shared folder.
-
-    A library that was itself imported from an archive came with ``--py-files``, so they have it.
-    """
-    package = Path(__file__).parent.parent
-    if not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.write(source, source.relative_to(package.parent))
-    path = qualified(spark, child(shared_folder(spark), f"churnsift-{uuid.uuid4().hex}.zip"))
-    file_system, location = locate(spark, path)
-    stream = file_system.create(location)
-    stream.write(content.getvalue())
-    stream.close()
-    file_system.deleteOnExit(location)
-    spark.sparkContext.addPyFile(path)

@@ -18,16 +18,9 @@ from churnsift.functions.columns import column
 from churnsift.llm.arrays import from_lists, mix, row_numbers, row_sums, run_starts, to_lists
 from churnsift.llm.expressions import id_and_text
 from churnsift.llm.factorization import FactorizationMachine, Schedule, SparseRows
-from churnsift.llm.tasks import (
-    Batches,
-    Columns,
-    map_batches,
-    ship_package,
-    spread,
-    text_slices,
-    workspace,
-)
+from churnsift.llm.tasks import Batches, Columns, map_batches, spread, text_slices, workspace
 from churnsift.llm.words import ASCII_NON_ALPHANUMERIC, Words
+from churnsift.shipping import ship_package
 from churnsift.sources.scratch import materialize
 from churnsift.sources.tables import literal_table, write_table
 
@@ -35,9 +28,12 @@ THRESHOLD = 0.3
 # Beginnings of words are terms too, so that unseen inflections of a known word count.
 STEM_BYTES = (4, 6)
 TEXT_BYTES_AT_ONCE = 2**19
-# How many documents' worth of doubt a term's association with the label has to overcome.
-PRIOR_DOCUMENTS = 20
-LEAST_EMPHASIS = 0.02
+# A term's emphasis: the least, what being common adds, and what being always toxic adds.
+LEAST_EMPHASIS, COMMON_EMPHASIS, TOXIC_EMPHASIS = 0.02, 0.2, 6
+# The numbers of documents with a term at which those two additions count half.
+COMMON_DOCUMENTS, CONVINCING_DOCUMENTS = 200, 10
+# Standard deviations by which a term's number of toxic documents may exceed the expected by chance.
+CHANCE_DEVIATIONS = 3
 
 
 @dataclass(frozen=True)
@@ -186,15 +182,17 @@ def fit_terms(
 
 
 def _emphasis(terms: np.ndarray, is_toxic: np.ndarray, rate: float, width: int) -> np.ndarray:
-    """How far each term's share of toxic documents exceeds the overall rate, with doubt.
+    """How much to trust each term: more if it is common, most if it is mainly in toxic documents.
 
-    Most terms are rare, and unscaled they would let the machine learn its examples by heart. Every
-    term keeps a little emphasis, since it may matter only in a pair.
+    Most terms are rare, and unscaled they would let the machine learn its examples by heart. Common
+    ones count even if they say nothing alone, since they may matter in a pair.
     """
     documents = np.bincount(terms, minlength=width)
-    excess = np.bincount(terms[is_toxic], minlength=width) - rate * documents
-    beyond_chance = np.maximum(excess - 1 - 2 * np.sqrt(rate * (1 - rate) * documents), 0)
-    return (LEAST_EMPHASIS + 4 * beyond_chance / (documents + PRIOR_DOCUMENTS)).astype(np.float32)
+    by_chance = 1 + rate * documents + CHANCE_DEVIATIONS * np.sqrt(rate * (1 - rate) * documents)
+    excess = np.maximum(np.bincount(terms[is_toxic], minlength=width) - by_chance, 0)
+    common = COMMON_EMPHASIS * documents / (documents + COMMON_DOCUMENTS)
+    toxic = TOXIC_EMPHASIS * excess / (documents + CONVINCING_DOCUMENTS)
+    return (LEAST_EMPHASIS + common + toxic).astype(np.float32)
 
 
 def _features(terms: np.ndarray, offsets: np.ndarray, emphasis: np.ndarray) -> SparseRows:
