@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from churnsift.functions.money import sum_or_zero
 
 YEAR_DAYS = 365.25
-# With less history than this, a yearly rhythm can't be told from the trend.
-SEASONAL_HISTORY_DAYS = 450
 # A day's weight in the fit halves with every so many days of age.
 HALF_LIFE_DAYS = 365
 RIDGE_PENALTY = 0.01
+# In a short history a yearly rhythm looks like a trend. This penalty then lets the trend have it,
+# and fades against the evidence of a year or more.
+YEARLY_PENALTY = 1.0
 
 
 def forecast_daily_revenue(transactions: DataFrame, start: date, end: date) -> DataFrame:
@@ -41,14 +42,13 @@ def forecast_daily_revenue(transactions: DataFrame, start: date, end: date) -> D
         # The trend may bend, but is held at its last level instead of being extrapolated.
         elapsed = np.minimum(calendar, -1) / length
         terms = [elapsed, elapsed**2, *(calendar % 7 == weekday for weekday in range(7))]
-        if length >= SEASONAL_HISTORY_DAYS:
-            angle = 2 * np.pi * calendar / YEAR_DAYS
-            terms += [np.sin(angle), np.cos(angle)]
-        design = np.column_stack(terms)
+        angle = 2 * np.pi * calendar / YEAR_DAYS
+        design = np.column_stack([*terms, np.sin(angle), np.cos(angle)])
+        penalties = [RIDGE_PENALTY] * len(terms) + [YEARLY_PENALTY] * 2
         past, history = design[:length], revenue[:length]
         weighted = past.T * 0.5 ** (-calendar[:length] / HALF_LIFE_DAYS)
         coefficients = np.linalg.solve(
-            weighted @ past + RIDGE_PENALTY * np.eye(len(terms)),
+            weighted @ past + np.diag(penalties),
             weighted @ (history - history.mean()),
         )
         return pd.DataFrame(

@@ -1,79 +1,86 @@
 """Predicting a customer's plan from what, where and for how much they buy."""
 
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnsift.execution import concurrently
-from churnsift.functions.labels import first_label, single_bit
+from churnsift.functions.labels import first_label
 from churnsift.functions.money import sum_or_zero
 from churnsift.models.features import feature_vector, is_held_out
-from churnsift.operators.relational import top_k
+from churnsift.models.fitting import fit_to_convergence
 from churnsift.sources.scratch import materialize
 
-# The model's size: how many of the commonest plans it tells apart, and how many of the commonest
-# values of each transaction column it watches. The commonest amounts are the list prices.
-PLAN_CLASSES = 20
-WATCHED_VALUES = {"product_type": 6, "channel": 4, "amount": 30}
+# Every value of these columns is hashed to one of so many features. Recurring amounts are list
+# prices, which say a lot about the plan.
+HASHED_COLUMNS = ("product_type", "channel", "amount")
+HASHED_FEATURES = 2**13
+# A value's share of a customer's purchases counts in so many steps, and as one step at least.
+SHARE_STEPS = 8
 # A customer's shares are damped as if they had made this many more purchases of no kind.
 PRIOR_PURCHASES = 8
+RIDGE_PENALTY = 0.02
 
 
 def predict_missing_plan(customers: DataFrame, transactions: DataFrame) -> DataFrame:
-    """A ``predicted_plan`` for every customer, learnt from those whose ``role`` is ``train``.
+    """A ``predicted_plan`` for every customer, learnt from all whose ``role`` is ``train``.
 
     ``customers`` must carry ``given_plan``, the plan as it was before missing ones were filled.
     """
     role = first_label({"missing": F.isnull("given_plan"), "held_out": is_held_out()}, "train")
     customers = customers.withColumn("role", role)
-    searches = [partial(_commonest, customers.where("role = 'train'"), "given_plan", PLAN_CLASSES)]
-    searches += [partial(_commonest, transactions, *watched) for watched in WATCHED_VALUES.items()]
-    plans, *values = concurrently(customers.sparkSession, searches)
+    indexer = StringIndexer(inputCol="given_plan", outputCol="label", stringOrderType="alphabetAsc")
+    plans = indexer.fit(customers.where("role = 'train'"))
     identity = ["customer_id", "given_plan", "role"]
-    if len(plans) < 2:
-        only_plan = F.lit(plans[0] if plans else None).cast("string")
+    if len(plans.labels) < 2:
+        only_plan = F.lit(next(iter(plans.labels), None)).cast("string")
         return customers.select(*identity, only_plan.alias("predicted_plan"))
 
-    label = F.array_position(F.lit(plans), F.col("given_plan")) - 1
-    described = _with_features(customers, transactions, dict(zip(WATCHED_VALUES, values)))
-    examples = materialize(described.select(*identity, "features", label.alias("label")))
-    estimator = LogisticRegression(family="multinomial", regParam=0.001, tol=1e-4, maxIter=50)
-    model = estimator.fit(examples.where("role = 'train' AND label >= 0"))
-    predicted = F.get(F.lit(plans), F.col("prediction").cast("int"))
-    return model.transform(examples).select(*identity, predicted.alias("predicted_plan"))
-
-
-def _commonest(df: DataFrame, name: str, k: int) -> list:
-    ranked = top_k(df.dropna(subset=name).groupBy(name).count(), [F.desc("count"), name], k)
-    return [row[name] for row in ranked.collect()]
+    examples = materialize(_with_features(customers, transactions).select(*identity, "features"))
+    # Standardising would blow up the many features that hold nothing but chance amounts.
+    estimator = LogisticRegression(
+        family="multinomial", regParam=RIDGE_PENALTY, tol=1e-4, standardization=False
+    )
+    model = fit_to_convergence(estimator, plans.transform(examples.where("role = 'train'")))
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_plan", labels=plans.labels)
+    return naming.transform(model.transform(examples)).select(*identity, "predicted_plan")
 
 
-def _with_features(
-    customers: DataFrame, transactions: DataFrame, watched: Mapping[str, list]
-) -> DataFrame:
-    """Add the profile, the mix of products and channels, the usual size and the prices paid."""
+def _with_features(customers: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Add the profile, the usual size of purchases, and the shares of all their hashed values."""
     size = F.log1p("amount")
     typical_size = round(transactions.agg(F.avg(size)).first()[0] or 0, 3)
-    tallies = {
-        f"{name}_{index}": F.count_if(F.col(name) == value)
-        for name in ("product_type", "channel")
-        for index, value in enumerate(watched[name])
+    slots = [F.pmod(F.hash(F.lit(name), name), F.lit(HASHED_FEATURES)) for name in HASHED_COLUMNS]
+    # A customer's list has at most one entry per feature.
+    mix = (
+        transactions.select("customer_id", "amount", F.explode(F.array(*slots)).alias("slot"))
+        .groupBy("customer_id", "slot")
+        .agg(F.count("*").alias("uses"), sum_or_zero(size - typical_size).alias("excess"))
+        .groupBy("customer_id")
+        .agg(
+            (F.sum("uses") / len(slots)).alias("purchases"),
+            (sum_or_zero("excess") / len(slots)).alias("excess_size"),
+            F.collect_list(F.struct("slot", "uses")).alias("tallies"),
+        )
+    )
+    damped = F.col("purchases") + PRIOR_PURCHASES
+    profile = {
+        "age": F.col("age") / 10,
+        "tenure": F.col("tenure_days") / 365,
+        "is_churned": F.col("is_churned"),
+        "purchases": F.log1p("purchases"),
+        "excess_size": SHARE_STEPS * F.col("excess_size") / damped,
     }
-    tallies["excess_size"] = sum_or_zero(size - typical_size)
-    # One bit per list price, counted from 1; other amounts fall on bit 0.
-    prices = watched["amount"]
-    price_no = F.array_position(F.lit(prices).cast("array<double>"), F.col("amount"))
-    mix = transactions.groupBy("customer_id").agg(
-        F.count("*").alias("purchases"),
-        F.bit_or(single_bit(price_no)).alias("prices"),
-        *(tally.alias(name) for name, tally in tallies.items()),
+    steps = F.transform(
+        "tallies",
+        lambda t: F.array_repeat(t.slot, F.ceil(SHARE_STEPS * t.uses / damped).cast("int")),
+    )
+    described = (
+        customers.join(mix, "customer_id", "left")
+        .fillna(0)
+        .withColumn("profile", feature_vector(profile))
+        .withColumn("steps", F.coalesce(F.flatten(steps), F.array()))
     )
-    features = {name: F.col(name) for name in ("age", "tenure_days", "is_churned")}
-    features["purchases"] = F.log1p("purchases")
-    features |= {name: F.col(name) / (F.col("purchases") + PRIOR_PURCHASES) for name in tallies}
-    features |= {f"paid_{p}": F.getbit("prices", F.lit(no)) for no, p in enumerate(prices, 1)}
-    joined = customers.join(mix, "customer_id", "left").fillna(0)
-    return joined.withColumn("features", feature_vector(features))
+    shares = HashingTF(numFeatures=HASHED_FEATURES, inputCol="steps", outputCol="shares")
+    assembler = VectorAssembler(inputCols=["profile", "shares"], outputCol="features")
+    return assembler.transform(shares.transform(described)).withMetadata("features", {})

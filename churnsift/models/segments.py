@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from churnsift.functions.dates import days_until
 from churnsift.functions.money import zero_if_null
 from churnsift.models.features import feature_vector
+from churnsift.models.fitting import fit_to_convergence
 from churnsift.plans.activity import buyers
 from churnsift.settings import DEFAULTS
 from churnsift.sources.scratch import materialize
@@ -51,5 +52,5 @@ def _with_clusters(measured: DataFrame, k: int, seed: int) -> DataFrame:
     logs = measured.withColumn("logs", feature_vector({name: F.log1p(name) for name in MEASURES}))
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
     points = scaler.fit(logs).transform(logs)
-    kmeans = KMeans(k=k, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster")
-    return kmeans.fit(points).transform(points)
+    kmeans = KMeans(k=k, seed=seed, tol=0.01, predictionCol="cluster")
+    return fit_to_convergence(kmeans, points).transform(points)
