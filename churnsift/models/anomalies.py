@@ -55,11 +55,13 @@ def rank_unusual(scored: DataFrame, min_score: float = 3) -> DataFrame:
     """The transactions at least ``min_score`` deviations off, with ``rank`` 1 the furthest.
 
     Their ``direction`` is ``high``, ``low``, or ``zero`` for what is usually a recording fault.
+    Zeros are far from any expectation and need no model to be found, so they rank after the others.
     """
     distance = F.abs("score")
     direction = first_label({"zero": F.col("amount") == 0, "high": F.col("score") > 0}, "low")
     unusual = scored.where(distance >= min_score).withColumn("direction", direction)
-    ranked = with_position(materialize(unusual), [distance.desc(), "transaction_id"], "rank")
+    order = [F.col("amount") == 0, distance.desc(), "transaction_id"]
+    ranked = with_position(materialize(unusual), order, "rank")
     return ranked.select("rank", *unusual.columns)
 
 

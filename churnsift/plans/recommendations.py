@@ -135,14 +135,17 @@ def _with_others(groups: DataFrame) -> DataFrame:
 
     Anyone whose last purchase is old has probably left, so a month would always stand out against
     everyone else. Against the month before, it stands out only if something happened in it.
+    If nobody last bought in the calendar month before, there is no comparison.
     """
     n, churned = groups.where("topic = 'plan'").agg(F.sum("customers"), F.sum("churned")).first()
     is_month = F.col("topic") == "last_month"
-    in_order = Window.partitionBy("topic").orderBy("segment")
+    first_day = F.try_to_date("segment", "yyyy-MM")
+    month_no = F.year(first_day) * 12 + F.month(first_day)
+    month_before = Window.partitionBy("topic").orderBy(month_no).rangeBetween(-1, -1)
     months = groups.where(is_month).select(
         "*",
-        F.lag("customers").over(in_order).alias("others"),
-        F.lag("churned").over(in_order).alias("others_churned"),
+        F.max("customers").over(month_before).alias("others"),
+        F.max("churned").over(month_before).alias("others_churned"),
     )
     rest = groups.where(~is_month).select(
         "*",

@@ -68,3 +68,17 @@ def test_figures_agree_with_the_analyses(spark, sample_dir):
 
 def test_no_customers_no_advice(spark, empty_dir):
     assert churn.retention_recommendations(spark, empty_dir).isEmpty()
+
+
+def test_a_month_without_a_calendar_predecessor_is_not_compared(spark, tmp_path):
+    leavers = {"2022-01-10": 10, "2023-04-10": 70}
+    people = [(f"{day} {n}", day, int(n < k)) for day, k in leavers.items() for n in range(100)]
+    data_dir = datasets.write(
+        tmp_path,
+        raw_customers=[(key, "30", "F", "Alder", "2022-01-01", "Pro", c) for key, _, c in people],
+        raw_transactions=[
+            (n, key, key, day, 50.0, "Addon", "Web") for n, (key, day, _) in enumerate(people)
+        ],
+    )
+    topics = {row.topic for row in churn.retention_recommendations(spark, data_dir).collect()}
+    assert "last_month" not in topics
