@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnsift.execution import concurrently
 from churnsift.sources.files import child
 from churnsift.sources.schemas import CLEAN_CUSTOMERS, CLEAN_TRANSACTIONS
-from churnsift.sources.tables import scan_table, write_table
+from churnsift.sources.tables import reopen_table, write_table
 
 SCHEMAS = {"customers": CLEAN_CUSTOMERS, "transactions": CLEAN_TRANSACTIONS}
 # A query for a range of months reads only those months' files.
@@ -30,4 +30,4 @@ def store_tables(
 
 def open_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Both stored tables by name."""
-    return {name: scan_table(spark, child(folder, name), s) for name, s in SCHEMAS.items()}
+    return {name: reopen_table(spark, child(folder, name), s) for name, s in SCHEMAS.items()}

@@ -5,7 +5,7 @@ from typing import Any, TypeVar
 
 from pyspark.sql import SparkSession
 
-from churnsift.sources.tables import literal_table, scan_table, write_table
+from churnsift.sources.tables import literal_table, reopen_table, write_table
 
 Statistics = TypeVar("Statistics")
 
@@ -17,7 +17,7 @@ def freeze(spark: SparkSession, statistics: Any, path: str) -> None:
 
 def thaw(spark: SparkSession, kind: type[Statistics], path: str) -> Statistics:
     """Load what `freeze` stored."""
-    return kind(*scan_table(spark, path, _schema(kind)).first())
+    return kind(*reopen_table(spark, path, _schema(kind)).first())
 
 
 def _schema(kind: type) -> str:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from churnsift.sources.files import child, exists, matching, touch
-from churnsift.sources.tables import as_schema, literal_table, scan_table, write_table
+from churnsift.sources.scratch import intermediates
+from churnsift.sources.tables import as_schema, literal_table, reopen_table, write_table
 
 COMPLETE_MARKER = "_COMPLETE"
 VERSION_MARKER = "_VERSION_"
@@ -21,7 +22,8 @@ def run_once(spark: SparkSession, folder: str, seed: Callable[[], None]) -> None
     """Fill a folder with its initial tables, unless an earlier run has finished doing so."""
     marker = child(folder, SEEDED_MARKER)
     if not exists(spark, marker):
-        seed()
+        with intermediates(spark):
+            seed()
         touch(spark, marker)
 
 
@@ -54,10 +56,6 @@ class AppendTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(self.schema.names)
 
-    def has(self, batch: int) -> bool:
-        """Whether a batch is complete."""
-        return exists(self.spark, child(self._folder(batch), COMPLETE_MARKER))
-
     def batches(self) -> list[int]:
         """The numbers of the complete batches, in order."""
         markers = matching(self.spark, child(self.path, "batch=*", COMPLETE_MARKER))
@@ -111,4 +109,4 @@ class SnapshotTable:
     def _read(self, side: str | None) -> DataFrame:
         if side is None:
             return literal_table(self.spark, [], self.schema)
-        return scan_table(self.spark, child(self.path, side), self.schema)
+        return reopen_table(self.spark, child(self.path, side), self.schema)

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from churnsift.sources.files import child, exists
-from churnsift.sources.tables import literal_table, scan_table, write_table
+from churnsift.sources.tables import literal_table, reopen_table, write_table
 
 
 class IncompleteOutputError(RuntimeError):
@@ -46,4 +46,4 @@ class Manifest:
         return self._scan()
 
     def _scan(self) -> DataFrame:
-        return scan_table(self.spark, self.path, self.schema)
+        return reopen_table(self.spark, self.path, self.schema)

@@ -14,23 +14,35 @@ from churnsift.functions.columns import column
 from churnsift.sources.files import child
 
 
+class MissingColumnError(ValueError):
+    """An input table lacks a column that its declared schema has."""
+
+
 def scan_table(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read a table, with its declared schema if it has one, and only the given columns."""
-    reader = spark.read
-    if schema is not None:
-        schema = as_schema(schema)
-        reader = reader.schema(schema)
-        # Spark moves partition columns to the end; the projection restores the declared order.
-        columns = columns or schema.names
-    table = reader.parquet(path)
+    """Read a table, with its declared schema if it has one, and only the given columns.
+
+    Raises `MissingColumnError` if the files lack one of them; Parquet would supply nulls.
+    """
+    stored = spark.read.parquet(path)
+    table = stored if schema is None else reopen_table(spark, path, schema)
+    present = {name.lower() for name in stored.columns}
+    if absent := [name for name in columns or table.columns if name.lower() not in present]:
+        raise MissingColumnError(f"{path} has no column {', '.join(absent)}")
     return table.select(*map(column, columns)) if columns else table
 
 
+def reopen_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a table that this library wrote with the given schema. It may have no files."""
+    schema = as_schema(schema)
+    # Spark moves partition columns to the end; the projection restores the declared order.
+    return spark.read.schema(schema).parquet(path).select(*map(column, schema.names))
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store a table in place of any earlier version, and return it as read back.
 
@@ -44,7 +56,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
         .partitionBy(*partition_by)
         .parquet(path)
     )
-    return scan_table(df.sparkSession, path, df.schema)
+    return reopen_table(df.sparkSession, path, df.schema)
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
