@@ -5,18 +5,23 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnsift.execution import estimated_bytes
 from churnsift.operators.selection import RankedValues, order_statistics
 
 DELIVERIES = 3
+# A job caches one delivery at a time, so their size is tied to that of the cluster.
+DELIVERY_BYTES_PER_CORE = 256 * 2**20
 
 
 def split_deliveries(log: DataFrame, sequence: str, count: int = DELIVERIES) -> list[DataFrame]:
     """All rows, unchanged, in ``count`` about equally large ranges of a non-null ``sequence``.
 
-    The cuts are exact order statistics, so a restarted job finds the same ones.
+    A log too large for that gets more ranges. The cuts are exact order statistics.
     """
     if count < 1:
         raise ValueError(f"there must be at least one delivery: {count}")
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    count = max(count, -(-estimated_bytes(log) // (cores * DELIVERY_BYTES_PER_CORE)))
 
     def cuts(numbers: RankedValues) -> list[float]:
         ranks = [len(numbers) * step // count for step in range(1, count)]

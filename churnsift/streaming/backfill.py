@@ -1,8 +1,10 @@
 """Running a streaming job over stored logs, one delivery at a time."""
 
 from collections.abc import Mapping
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from churnsift.operators.deliveries import DELIVERIES, split_deliveries
 from churnsift.sources.incremental import AppendTable
@@ -15,17 +17,40 @@ def backfill(
     """Feed ``{sequence column: log}`` to a job, one log per stream, and return its result.
 
     The job catches up and stops after each delivery and resumes from its checkpoint for the next,
-    as it would under a scheduler. An interrupted backfill of the same logs continues where it was.
+    as it would under a scheduler. A later backfill delivers the rows above the highest sequence
+    number delivered so far, whether the earlier one was interrupted or the logs have grown since.
     """
-    parts = {name: split_deliveries(log, name, deliveries) for name, log in logs.items()}
-    inboxes = {
-        name: AppendTable(job.spark, job.path(f"inbox_by_{name}"), log.schema)
+    inboxes = [
+        AppendTable(job.spark, job.path(f"inbox_by_{name}"), log.schema)
         for name, log in logs.items()
-    }
-    for number in range(deliveries):
-        for name, inbox in inboxes.items():
-            if not inbox.has(number):
-                inbox.write(parts[name][number], number)
-        streams = [read_stream(job.spark, inbox.path, inbox.schema) for inbox in inboxes.values()]
+    ]
+    pending = [
+        _pending_deliveries(log, name, inbox, deliveries)
+        for (name, log), inbox in zip(logs.items(), inboxes)
+    ]
+    # With nothing left to deliver, the job may still have to finish the last delivery.
+    for parts in list(zip_longest(*pending)) or [()]:
+        for inbox, part in zip(inboxes, parts):
+            if part is not None:
+                inbox.write(part, len(inbox.batches()))
+        streams = [read_stream(job.spark, inbox.path, inbox.schema) for inbox in inboxes]
         job.start(*streams).awaitTermination()
     return job.result()
+
+
+def _pending_deliveries(
+    log: DataFrame, sequence: str, inbox: AppendTable, deliveries: int
+) -> list[DataFrame]:
+    delivered = inbox.read()
+    highest = delivered.agg(F.max(sequence)).first()[0] if inbox.batches() else None
+    if highest is None:
+        return split_deliveries(log, sequence, deliveries)
+    passed, new = log.where(F.col(sequence) <= highest), log.where(F.col(sequence) > highest)
+    if passed.count() != delivered.count():
+        if missed := passed.join(delivered, sequence, "anti").count():
+            raise ValueError(
+                f"{missed} rows were added below {sequence} {highest}, which has been delivered; "
+                "start over in a new target"
+            )
+    remaining = max(1, deliveries - len(inbox.batches()))
+    return split_deliveries(new, sequence, remaining) if new.count() else []

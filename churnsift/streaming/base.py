@@ -1,16 +1,15 @@
 """What all streaming jobs share: a checkpoint, numbered batches and state on disk."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from churnsift.execution import SHUFFLE_PARTITIONS, cached, is_local
+from churnsift.execution import SHUFFLE_PARTITIONS, cached, is_local, session_options
 from churnsift.sources.files import child, exists, touch
+from churnsift.sources.scratch import intermediates
 
 # The batch or version number of the rows that a job starts from. Stream batches follow it.
 SEED_BATCH = 0
@@ -58,7 +57,7 @@ class StreamJob(ABC):
         if is_local(self.spark):
             # State partitions are never merged, and Spark's 200 are too many for one machine.
             defaults[SHUFFLE_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
-        with _session_defaults(self.spark, defaults):
+        with session_options(self.spark, defaults):
             return writer.start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -80,20 +79,7 @@ class StreamJob(ABC):
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
             touch(self.spark, self.path(PROGRESS_MARKER))
-        with cached(rows):
+        with cached(rows), intermediates(self.spark):
             # Counting updates the stream's state once, and shows joins the batch's real size.
             if rows.count():
                 self.process(rows, SEED_BATCH + 1 + batch_id)
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Set the options that the user hasn't, for as long as a starting query needs to copy them."""
-    unset = [key for key in options if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, options[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
