@@ -3,34 +3,31 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from churnsift.sources.bucketed import BucketedTable
-from churnsift.sources.files import child
-from churnsift.sources.incremental import AppendTable
+from churnsift.sources.keyed import KeyedTable
+
+HISTORY_BATCH = 0
 
 
 class KeyLedger:
-    """Stored keys. Those of the history are bucketed, so no batch ever shuffles them.
+    """Stored keys, of which a batch reads only the ranges that its own keys fall in.
 
     ``schema`` has the keys, and any other columns worth keeping about a batch's new keys.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]) -> None:
-        self.keys = list(keys)
-        self.later = AppendTable(spark, child(folder, "later"), schema)
-        key_schema = StructType([self.later.schema[key] for key in keys])
-        self.history = BucketedTable(spark, child(folder, "history"), key_schema, keys)
+        self.table = KeyedTable(spark, folder, schema, keys)
 
     def seed(self, history: DataFrame) -> None:
         """Record the keys of a history that has one row per key."""
-        self.history.write(history)
+        self.table.write(history.select(self.table.keys), HISTORY_BATCH)
 
     def add(self, candidates: DataFrame, batch: int) -> DataFrame:
         """Record and return the candidates, unique by key, whose key is new.
 
         Only earlier batches count as seen, so repeating a batch gives the same answer.
         """
-        since = self.later.read(before=batch).select(self.keys).join(candidates, self.keys, "semi")
-        known = self.history.lookup(candidates).unionByName(since)
-        return self.later.write(candidates.join(known, self.keys, "anti"), batch)
+        if not self.table.is_started():
+            raise FileNotFoundError(f"{self.table.path} holds no history; seed the job first")
+        known = self.table.lookup(candidates, before=batch)
+        return self.table.write(candidates.join(known, self.table.keys, "anti"), batch)

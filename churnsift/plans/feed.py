@@ -13,21 +13,25 @@ from pyspark.sql.types import StringType, StructField, StructType
 from churnsift.execution import concurrently
 from churnsift.operators.cleaning import Thresholds, coerce_numeric
 from churnsift.operators.duplicates import dedup_keep_first, flag_repeats
-from churnsift.operators.ledger import KeyLedger
+from churnsift.operators.ledger import HISTORY_BATCH, KeyLedger
 from churnsift.plans.cleaning import FittedTransactions, fit_transactions
 from churnsift.settings import DEFAULTS, Settings
 from churnsift.sources.files import child
 from churnsift.sources.frozen import freeze, thaw
 from churnsift.sources.incremental import AppendTable, run_once
 from churnsift.sources.schemas import CLEAN_TRANSACTIONS
+from churnsift.sources.scratch import intermediates
 
-HISTORY_BATCH = 0
 STORE_SCHEMA = StructType([*CLEAN_TRANSACTIONS, StructField("origin", StringType())])
 
 
 def accepted_feed(raw: DataFrame, feed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The feed's clean rows in one go, without keeping any state."""
-    history = fit_transactions(raw, settings, ["transaction_id"])
+    return feed_after(fit_transactions(raw, settings, ["transaction_id"]), feed)
+
+
+def feed_after(history: FittedTransactions, feed: DataFrame) -> DataFrame:
+    """The clean rows that a feed adds to a history which has its transaction ids."""
     firsts = dedup_keep_first(feed, ["transaction_id"], ["feed_seq"])
     new = firsts.join(history.first_copies, "transaction_id", "anti")
     return FittedTransactions(new, history.thresholds).clean()
@@ -100,8 +104,9 @@ class TransactionStore:
             raise RuntimeError(f"seed the store in {self.folder} before merging into it")
         # The rows are written last, so an interrupted merge leaves its number to be used again.
         batch = batches[-1] + 1
-        accepted = self.gate.admit(delivery, batch)
-        self.table.write(accepted.withColumn("origin", F.lit("feed")), batch)
+        with intermediates(self.spark):
+            accepted = self.gate.admit(delivery, batch)
+            self.table.write(accepted.withColumn("origin", F.lit("feed")), batch)
 
     def read(self) -> DataFrame:
         """All clean transactions, each with its ``origin``: ``history`` or ``feed``."""

@@ -4,7 +4,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from churnsift.execution import concurrently
 from churnsift.functions.money import rate_pct
@@ -12,10 +11,11 @@ from churnsift.functions.parsing import to_text
 from churnsift.operators.relational import union_all
 from churnsift.operators.timelines import join_soon_after
 from churnsift.plans.cleaning import kept_customers
-from churnsift.plans.customer_versions import VERSION_SCHEMA, version_changes
+from churnsift.plans.customer_versions import VERSION_SCHEMA, latest_versions, version_changes
 from churnsift.settings import DEFAULTS, Settings
-from churnsift.sources.bucketed import BucketedTable
 from churnsift.sources.incremental import AppendTable, run_once
+from churnsift.sources.keyed import KeyedTable
+from churnsift.sources.scratch import materialize
 from churnsift.streaming.base import SEED_BATCH, StreamJob
 from churnsift.streaming.first_copies import new_first_copies, track_first_copies
 from churnsift.streaming.totals import RunningTotals
@@ -24,33 +24,37 @@ from churnsift.streaming.totals import RunningTotals
 class PlanChurnStream(StreamJob):
     """Keeps churn per plan current as customers change plan, churn and come back.
 
-    A batch logs the versions that it brings in and those that they replace, and moves the totals by
-    their difference. The customers that it doesn't mention are neither shuffled nor rewritten.
+    A batch looks up the versions of the customers that it mentions, stores those that replace
+    them, and moves the totals by the difference.
     """
 
     SCHEMA = "plan string, total_customers bigint, churned bigint"
-    CHANGES_SCHEMA = StructType([*VERSION_SCHEMA, StructField("sign", IntegerType())])
 
     def __init__(self, spark: SparkSession, target: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, target)
         self.settings = settings
-        self.snapshot = BucketedTable(spark, self.path("snapshot"), VERSION_SCHEMA, ["customer_id"])
-        self.changes = AppendTable(spark, self.path("changes"), self.CHANGES_SCHEMA)
+        self.versions = KeyedTable(
+            spark, self.path("versions"), VERSION_SCHEMA, ["customer_id"], latest_versions
+        )
         self.plans = RunningTotals(spark, self.path("plans"), self.SCHEMA, ["plan"])
 
     def seed(self, raw_customers: DataFrame) -> None:
         """Start from the customer snapshot."""
         steps = [
-            lambda: self.snapshot.write(raw_customers),
+            lambda: self.versions.write(raw_customers, SEED_BATCH),
             lambda: self._count(raw_customers.withColumn("sign", F.lit(1)), SEED_BATCH),
         ]
         run_once(self.spark, self.target, lambda: concurrently(self.spark, steps))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        updated = self.changes.read(before=batch).where("sign = 1").drop("sign")
-        mentioned = rows.select("customer_id").distinct()
-        known = [self.snapshot.lookup(rows), updated.join(mentioned, "customer_id", "semi")]
-        self._count(self.changes.write(version_changes(union_all(known), rows), batch), batch)
+        if not self.versions.is_started():
+            raise FileNotFoundError(f"{self.target} holds no customers; seed the job first")
+        changes = materialize(version_changes(self.versions.lookup(rows, before=batch), rows))
+        steps = [
+            lambda: self.versions.write(changes.where("sign = 1"), batch),
+            lambda: self._count(changes, batch),
+        ]
+        concurrently(self.spark, steps)
 
     def result(self) -> DataFrame:
         rate = rate_pct(F.col("churned"), F.col("total_customers"))

@@ -18,9 +18,9 @@ from churnsift.operators.relational import union_all
 from churnsift.plans.cleaning import fit_transactions, kept_customers, rejection_reason, standardise
 from churnsift.plans.feed import FeedGate, IdLedger
 from churnsift.settings import DEFAULTS, Settings
-from churnsift.sources.bucketed import BucketedTable
 from churnsift.sources.frozen import freeze, thaw
 from churnsift.sources.incremental import AppendTable, run_once
+from churnsift.sources.keyed import KeyedTable
 from churnsift.sources.schemas import CLEAN_TRANSACTIONS, TRANSACTION_FEED
 from churnsift.streaming.base import SEED_BATCH, StreamJob
 from churnsift.streaming.totals import RunningTotals
@@ -81,7 +81,10 @@ class CleaningStream(StreamJob):
     Where its rows came from, and whether their amount was filled, is kept in ``admissions``.
     """
 
-    ADMISSIONS_SCHEMA = "transaction_id string, feed_seq bigint, outcome string"
+    ADMISSIONS_SCHEMA = (
+        "feed_seq bigint, transaction_id string, outcome string, amount double, "
+        "product_type string, txn_month string"
+    )
     QUARANTINE_SCHEMA = StructType([*TRANSACTION_FEED, StructField("outcome", StringType())])
 
     def __init__(self, spark: SparkSession, target: str) -> None:
@@ -105,18 +108,17 @@ class CleaningStream(StreamJob):
         judged = self.gate.ledger.register(rows, batch).withColumn(
             "outcome", F.coalesce(reason, kept_as)
         )
+        admitted = self.gate.clean(judged)
         writes = [
-            lambda: self.transactions.write(self.gate.clean(judged), batch),
-            lambda: self.admissions.write(judged.where(reason.isNull()), batch),
+            lambda: self.transactions.write(admitted, batch),
+            lambda: self.admissions.write(admitted, batch),
             lambda: self.quarantine.write(judged.where(reason.isNotNull()), batch),
         ]
         concurrently(self.spark, writes)
 
     def result(self) -> DataFrame:
-        admitted = self.transactions.read().join(self.admissions.read(), "transaction_id")
-        return union_all([admitted, standardise(self.quarantine.read())]).select(
-            "feed_seq", "transaction_id", "outcome", "amount", "product_type", "txn_month"
-        )
+        refused = standardise(self.quarantine.read()).select(self.admissions.schema.names)
+        return self.admissions.read().unionByName(refused)
 
 
 class MonthlyTrendStream(StreamJob):
@@ -142,7 +144,7 @@ class MonthlyTrendStream(StreamJob):
 
         def start_from(clean: DataFrame) -> None:
             self.buyers.seed(clean.select(*self.BUYER).distinct())
-            self._add(clean, self.buyers.history.read(), SEED_BATCH)
+            self._add(clean, self.buyers.table.read(), SEED_BATCH)
 
         def store_history() -> None:
             history = fit_transactions(raw, settings, ["transaction_id", *self.BUYER])
@@ -179,13 +181,13 @@ class CityRevenueStream(StreamJob):
         super().__init__(spark, target)
         self.late_after_days = late_after_days
         self.gate = FeedGate(spark, target)
-        self.cities = BucketedTable(spark, self.path("cities"), self.CITIES_SCHEMA, ["customer_id"])
+        self.cities = KeyedTable(spark, self.path("cities"), self.CITIES_SCHEMA, ["customer_id"])
         self.days = RunningTotals(spark, self.path("days"), self.SCHEMA, ["txn_date", "city"])
 
     def seed(self, raw_customers: DataFrame, raw: DataFrame, settings: Settings = DEFAULTS) -> None:
         """Freeze the clean customers' cities, and the history's ids and thresholds."""
         steps = [
-            lambda: self.cities.write(kept_customers(raw_customers, settings)),
+            lambda: self.cities.write(kept_customers(raw_customers, settings), SEED_BATCH),
             lambda: self.gate.seed(fit_transactions(raw, settings, ["transaction_id"])),
         ]
         run_once(self.spark, self.target, lambda: concurrently(self.spark, steps))

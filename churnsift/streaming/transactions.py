@@ -1,16 +1,14 @@
 """Jobs over a stream of raw transactions that arrives in ``ingest_seq`` order."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnsift.execution import cached
 from churnsift.functions.parsing import parse_date
 from churnsift.operators.cleaning import coerce_numeric
-from churnsift.operators.relational import revise, union_all
 from churnsift.operators.timelines import merge_spells
-from churnsift.sources.incremental import AppendTable, SnapshotTable
+from churnsift.sources.incremental import AppendTable
+from churnsift.sources.keyed import KeyedTable
+from churnsift.sources.scratch import materialize
 from churnsift.streaming.base import StreamJob
 from churnsift.streaming.first_copies import new_first_copies, track_first_copies
 
@@ -39,16 +37,20 @@ class DedupStream(StreamJob):
 
 
 class ActivitySpellStream(StreamJob):
-    """Tracks each customer's spells of buying. A spell has ``ended`` after a long silence."""
+    """Tracks each customer's spells of buying. A spell has ``ended`` after a long silence.
+
+    A batch stores all spells of just its own customers, which supersede their earlier ones.
+    ``ended`` depends on the latest purchase of anyone, so it is derived on reading.
+    """
 
     SCHEMA = (
-        "customer_id string, first_date date, last_date date, transactions bigint, ended boolean"
+        "customer_id string, first_date date, last_date date, transactions bigint, batch bigint"
     )
 
     def __init__(self, spark: SparkSession, target: str, max_gap_days: int = 30) -> None:
         super().__init__(spark, target)
         self.max_gap_days = max_gap_days
-        self.spells = SnapshotTable(spark, self.path("spells"), self.SCHEMA)
+        self.spells = KeyedTable(spark, self.path("spells"), self.SCHEMA, ["customer_id"], _current)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         purchases = stream.select("ingest_seq", "transaction_id", "customer_id", "txn_date")
@@ -61,16 +63,21 @@ class ActivitySpellStream(StreamJob):
             .agg(F.count("*").alias("transactions"))
             .withColumn("last_date", F.col("first_date"))
         )
-        with cached(days):
-            self.spells.update(lambda spells: self._extend(spells.drop("ended"), days), batch)
+        days = materialize(days)
+        earlier = _current(self.spells.lookup(days, before=batch)).drop("batch")
+        spells = merge_spells(
+            earlier.unionByName(days), "customer_id", "transactions", self.max_gap_days
+        )
+        self.spells.write(spells.withColumn("batch", F.lit(batch)), batch)
 
     def result(self) -> DataFrame:
-        return self.spells.read()
-
-    def _extend(self, spells: DataFrame, days: DataFrame) -> DataFrame:
-        latest = union_all([days, spells]).agg(F.max("last_date")).first()[0]
-        merge = partial(
-            merge_spells, key="customer_id", count="transactions", max_gap_days=self.max_gap_days
-        )
+        spells = self.spells.read()
+        latest = spells.agg(F.max("last_date")).first()[0]
         ended = F.datediff(F.lit(latest), "last_date") > self.max_gap_days
-        return revise(spells, days, ["customer_id"], merge).withColumn("ended", ended)
+        return _current(spells).drop("batch").withColumn("ended", ended)
+
+
+def _current(spells: DataFrame) -> DataFrame:
+    """Each customer's spells as of the last batch that mentioned them."""
+    newest_first = Window.partitionBy("customer_id").orderBy(F.desc("batch"))
+    return spells.withColumn("rank", F.rank().over(newest_first)).where("rank = 1").drop("rank")

@@ -6,6 +6,7 @@ import pytest
 from churnsift import build_session
 from churnsift.sources.scratch import CHECKPOINT_SETTING
 from tests import datasets
+from tests.plans import record_plans
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +22,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables of 2,000 customers and 50,000 transactions."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -76,3 +79,10 @@ def like_a_cluster(configure):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture
+def plans(spark, monkeypatch, configure):
+    """The plans of all that the test runs, intermediate tables and eager actions included."""
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    return record_plans(spark, monkeypatch)

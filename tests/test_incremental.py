@@ -8,13 +8,17 @@ import pytest
 from churnsift.jobs import deliveries, inputs, streams
 from churnsift.jobs.catalog import jobs_of
 from churnsift.operators.deliveries import split_deliveries
+from churnsift.operators.relational import union_all
 from churnsift.plans.customer_versions import CustomerStore
 from churnsift.plans.feed import TransactionStore
 from churnsift.plans.restatement import PublishedTrend, totals_before_and_after
-from churnsift.sources import incremental
-from churnsift.streaming.base import STATE_STORE_DEFAULTS, read_stream
+from churnsift.sources import incremental, keyed
+from churnsift.sources.schemas import RAW_TRANSACTIONS
+from churnsift.sources.tables import literal_table
+from churnsift.streaming.base import STATE_STORE_DEFAULTS, StreamJob, read_stream
 from churnsift.streaming.customers import PlanChurnStream, PurchaseAfterChurnStream
-from churnsift.streaming.transactions import DedupStream
+from churnsift.streaming.transactions import ActivitySpellStream, DedupStream
+from tests import datasets
 from tests.compare import assert_matches_sql
 
 pytestmark = pytest.mark.slow
@@ -55,7 +59,8 @@ def test_crashes_around_commits_lose_and_repeat_nothing(
             touch(session, marker)
         raise OSError("simulated crash")
 
-    monkeypatch.setattr(incremental, "touch", crash_once)
+    for module in (incremental, keyed):
+        monkeypatch.setattr(module, "touch", crash_once)
     result = None
     while result is None:
         try:
@@ -68,6 +73,48 @@ def test_crashes_around_commits_lose_and_repeat_nothing(
     assert_matches_sql(result, awkward_dir, job.__name__)
 
 
+@pytest.mark.parametrize("job", jobs_of(streams).values())
+def test_rows_added_after_an_interrupted_or_a_finished_backfill_count(
+    spark, awkward_dir, tmp_path, monkeypatch, job
+):
+    backfill, start = streams.backfill, StreamJob.start
+
+    def over_the_first(thirds):
+        def shortened(stream_job, logs, deliveries):
+            logs = {n: union_all(split_deliveries(log, n)[:thirds]) for n, log in logs.items()}
+            return backfill(stream_job, logs, deliveries)
+
+        monkeypatch.setattr(streams, "backfill", shortened)
+
+    over_the_first(1)
+    monkeypatch.setattr(StreamJob, "start", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        job(spark, awkward_dir, str(tmp_path), deliveries=2)
+    monkeypatch.setattr(StreamJob, "start", start)
+    for thirds in (2, 3):
+        over_the_first(thirds)
+        result = job(spark, awkward_dir, str(tmp_path), deliveries=1)
+    assert_matches_sql(result, awkward_dir, job.__name__)
+
+
+def test_a_batch_stores_only_its_own_customers_spells_and_none_may_slip_in_behind(spark, tmp_path):
+    def spells(rows):
+        log = literal_table(spark, rows, RAW_TRANSACTIONS)
+        result = streams.backfill(job, {"ingest_seq": log}, deliveries=1)
+        return {(row.customer_id, str(row.first_date)): row.ended for row in result.collect()}
+
+    job, history = ActivitySpellStream(spark, str(tmp_path)), datasets.WORKED_TRANSACTIONS
+    assert not spells(history)["C5", "2023-12-31"]
+    before = set(job.spells.read().inputFiles())
+    ended = spells([*history, (20, "T20", "C4", "2024-03-01", 1.0, "Addon", "Web")])
+    assert [spell for spell in ended if not ended[spell]] == [("C4", "2024-03-01")]
+    after = set(job.spells.read().inputFiles())
+    assert before < after
+    assert {row.customer_id for row in spark.read.parquet(*after - before).collect()} == {"C4"}
+    with pytest.raises(ValueError, match="below ingest_seq 20"):
+        spells([(15, "T15", "C4", "2024-03-01", 1.0, "Addon", "Web")])
+
+
 def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path):
     first, *later = (part.coalesce(1) for part in parts_of(spark, awkward_dir, "raw_transactions"))
     job = DedupStream(spark, str(tmp_path / "job"))

@@ -58,6 +58,15 @@ def test_releasing_scratch_space_spares_other_applications(spark, monkeypatch):
     assert exists(spark, other) and not exists(spark, own)
 
 
+def test_a_block_frees_its_own_tables_but_not_its_results(spark):
+    earlier = scratch.materialize(spark.range(3))
+    with scratch.intermediates(spark) as keep:
+        [inner] = concurrently(spark, [lambda: scratch.materialize(earlier)])
+        result = keep(inner)
+    assert not any(exists(spark, path) for path in inner.inputFiles())
+    assert ids(result) == ids(earlier) == [0, 1, 2]
+
+
 def test_a_repeated_batch_replaces_itself_and_a_failed_one_is_invisible(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path / "with space"), "id bigint")
     assert table.read().isEmpty()
