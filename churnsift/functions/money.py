@@ -11,6 +11,19 @@ from pyspark.sql import functions as F
 
 # Three places, because a median filled in for a missing amount can be half a cent.
 MONEY = "decimal(38,3)"
+# The decimal places that operators for any table keep, unless told otherwise.
+DEFAULT_SCALE = 6
+# A few units in the last place of a double: the noise of computing, say, 0.1 + 0.2.
+_ROUNDING_NOISE = 2.0**-50
+
+
+def exact_decimal(number: Column, scale: int, precision: int = 38) -> Column:
+    """A double as a decimal of ``scale`` places. One that is finer, or too large, fails the job."""
+    decimal = number.try_cast(f"decimal({precision},{scale})")
+    fits = F.abs(decimal.cast("double") - number) <= F.abs(number) * _ROUNDING_NOISE
+    complaint = F.lit(f"Not a decimal of {precision} digits and scale {scale}: ")
+    failure = F.raise_error(F.concat(complaint, number.cast("string")))
+    return F.when(fits, decimal).when(number.isNotNull(), failure)
 
 
 def exact_sum(amount: Column | str) -> Column:
@@ -18,13 +31,15 @@ def exact_sum(amount: Column | str) -> Column:
 
     Each amount is split into whole thousands and a rest in thousandths. Whole numbers add up
     exactly and, split like this, without overflow over trillions of rows. That takes half the
-    time of converting every amount to a decimal.
+    time of converting every amount to a decimal. Finer values than money need `exact_decimal`.
     """
     amount = F.col(amount) if isinstance(amount, str) else amount
     thousands = F.rint(amount / 1000)
-    thousandths = F.rint((amount - thousands * 1000) * 1000).cast("long")
-    whole = F.sum(thousands).cast("decimal(30,0)") * 1000
-    return (whole + F.sum(thousandths) * F.lit(Decimal("0.001"))).cast(MONEY)
+    thousandths = F.rint((amount - thousands * 1000) * 1000).try_cast("long")
+    whole = F.sum(thousands).try_cast("decimal(30,0)") * 1000
+    total = (whole + F.sum(thousandths) * F.lit(Decimal("0.001"))).cast(MONEY)
+    failure = F.raise_error("An amount is infinite, or too large to add up exactly")
+    return F.when(F.sum(thousands).isNotNull(), F.coalesce(total, failure))
 
 
 def sum_or_zero(amount: Column | str) -> Column:

@@ -9,14 +9,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnsift.functions.columns import numeric_value
+from churnsift.functions.money import DEFAULT_SCALE, exact_decimal
 from churnsift.operators.selection import log_bin
 from churnsift.operators.skew import lookup_join
 from churnsift.sources.scratch import materialize
 
 # The most values that one task sorts in memory for one group.
 SMALL_GROUP_ROWS = 100_000
-# Quantiles are interpolated in this type, so that fences built on them are exact.
-QUANTILE_INPUT = "decimal(32,6)"
+# Quantiles are interpolated as decimals, so that fences built on them are exact. The digits that
+# remain of Spark's 38 are for the places that interpolating adds.
+QUANTILE_DIGITS = 28
+SPLITS_PER_BIN = 1024
 
 
 def group_quantiles(
@@ -25,21 +28,22 @@ def group_quantiles(
     name: str,
     probabilities: Mapping[str, float],
     small_group_rows: int = SMALL_GROUP_ROWS,
+    scale: int = DEFAULT_SCALE,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group with present values: its keys, ``n_values`` and decimal quantiles.
 
     ``probabilities`` maps output column names to probabilities. Quantiles are interpolated
-    linearly between values taken to six decimal places. Small groups are sorted in memory; large
-    ones are searched through a histogram, so that no task sees a whole large group. ``df`` is
-    scanned several times.
+    linearly between two values, and the job fails if one has more than ``scale`` decimal places.
+    Small groups are sorted in memory; large ones are searched through histograms, so that no task
+    sees a whole large group. A caller that has the ``n_values`` per group saves a scan of ``df`` by
+    passing them as ``sizes``.
     """
     values = df.select(*keys, numeric_value(df, name).alias("_value")).dropna(subset="_value")
-    large = materialize(
-        values.groupBy(*keys)
-        .agg(F.count("*").alias("n_values"))
-        .where(F.col("n_values") > small_group_rows)
-        .withColumn("_group", F.monotonically_increasing_id())
-    )
+    if sizes is None:
+        sizes = values.groupBy(*keys).agg(F.count("*").alias("n_values"))
+    large = sizes.where(F.col("n_values") > small_group_rows)
+    large = materialize(large.withColumn("_group", F.monotonically_increasing_id()))
     positions = {
         label: (F.col("n_values") - 1) * F.lit(Decimal(str(probability)))
         for label, probability in probabilities.items()
@@ -52,17 +56,17 @@ def group_quantiles(
     else:
         # Joining on a struct of the keys lets null keys match.
         key = F.struct(*keys).alias("_key")
-        keyed, sizes = values.select("*", key), large.select(key, "_group", "n_values")
-        in_small = _pick_by_sorting(lookup_join(keyed, sizes, ["_key"], "anti"), keys, ranks)
-        in_large = _pick_by_histogram(lookup_join(keyed, sizes, ["_key"]), ranks)
+        keyed, groups = values.select("*", key), large.select(key, "_group", "n_values")
+        in_small = _pick_by_sorting(lookup_join(keyed, groups, ["_key"], "anti"), keys, ranks)
+        in_large = _pick_by_histogram(lookup_join(keyed, groups, ["_key"]), ranks, small_group_rows)
         picked = in_small.unionByName(large.join(in_large, "_group").drop("_group"))
-    quantiles = [_interpolate(label, at).alias(label) for label, at in positions.items()]
+    quantiles = [_interpolate(label, at, scale).alias(label) for label, at in positions.items()]
     return picked.select(*keys, "n_values", *quantiles)
 
 
-def _interpolate(label: str, position: Column) -> Column:
-    below = F.col(f"_below_{label}").cast(QUANTILE_INPUT)
-    above = F.col(f"_above_{label}").cast(QUANTILE_INPUT)
+def _interpolate(label: str, position: Column, scale: int) -> Column:
+    below = exact_decimal(F.col(f"_below_{label}"), scale, QUANTILE_DIGITS)
+    above = exact_decimal(F.col(f"_above_{label}"), scale, QUANTILE_DIGITS)
     return below + (above - below) * (position % 1)
 
 
@@ -76,26 +80,35 @@ def _pick_by_sorting(
     return groups.select(*keys, "n_values", *picks)
 
 
-def _pick_by_histogram(values: DataFrame, ranks: Mapping[str, Column]) -> DataFrame:
-    """Find the bins that hold the wanted ranks, then rank the distinct values of those bins."""
+def _pick_by_histogram(values: DataFrame, ranks: Mapping[str, Column], bin_rows: int) -> DataFrame:
+    """Narrow the bins that hold the wanted ranks until they are small, then rank their values."""
+    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     start, size = F.col("_start"), F.col("count")
     holds = {label: (start <= rank) & (rank < start + size) for label, rank in ranks.items()}
-    binned = values.select("_group", "n_values", "_value", log_bin(F.col("_value")).alias("_bin"))
-
-    bins_so_far = Window.partitionBy("_group").orderBy("_bin")
-    wanted_bins = materialize(
-        binned.groupBy("_group", "n_values", "_bin")
-        .count()
-        .withColumn("_start", F.sum(size).over(bins_so_far) - size)
-        .where(reduce(or_, holds.values()))
-        .select("_group", "_bin", start.alias("_bin_start"))
-    )
-    values_so_far = Window.partitionBy("_group", "_bin_start").orderBy("_value")
-    return (
-        lookup_join(binned, wanted_bins, ["_group", "_bin"])
-        .groupBy("_group", "n_values", "_bin_start", "_value")
-        .count()
-        .withColumn("_start", F.col("_bin_start") + F.sum(size).over(values_so_far) - size)
-        .groupBy("_group")
-        .agg(*(F.max(F.when(hit, F.col("_value"))).alias(label) for label, hit in holds.items()))
-    )
+    values = values.select("_group", "n_values", "_value")
+
+    def wanted_parts(rows: DataFrame, part: Column) -> DataFrame:
+        """Split the bins that begin at rank ``_start``, and keep the parts with a wanted rank."""
+        so_far = Window.partitionBy("_group", "_start").orderBy("_low")
+        bounds = F.min(value).alias("_low"), F.max(value).alias("_high")
+        return materialize(
+            rows.groupBy("_group", "n_values", "_start", part.alias("_part"))
+            .agg(F.count("*").alias("count"), *bounds)
+            .withColumn("_start", start + F.sum(size).over(so_far) - size)
+            .where(reduce(or_, holds.values()))
+        )
+
+    def values_in(bins: DataFrame) -> DataFrame:
+        # A group has at most one bin per wanted rank.
+        described = F.struct(low, high, start)
+        listed = bins.groupBy("_group").agg(F.collect_list(described).alias("_bins"))
+        joined = lookup_join(values, materialize(listed), ["_group"])
+        return joined.select(*values.columns, F.inline("_bins")).where(value.between(low, high))
+
+    bins = wanted_parts(values.withColumn("_start", F.lit(0)), log_bin(value))
+    # The highest value gets a part of its own, so every pass makes progress.
+    equal_parts = F.when(value < high, F.floor((value - low) / (high - low) * SPLITS_PER_BIN))
+    while bins.where((size > bin_rows) & (low < high)).count():
+        bins = wanted_parts(values_in(bins), equal_parts)
+    picks = [F.max(F.when(hit, low)).alias(label) for label, hit in holds.items()]
+    return wanted_parts(values_in(bins), value).groupBy("_group").agg(*picks)

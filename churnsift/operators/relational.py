@@ -7,18 +7,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnsift.functions.columns import column, numeric_value, present_value
-from churnsift.functions.money import exact_sum, ratio
+from churnsift.functions.money import DEFAULT_SCALE, exact_decimal, ratio
 
 SortKeys = Sequence[Column | str]
 
 
-def group_aggregate(df: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    """Per group: ``n_rows``, and the exact ``total`` and ``mean`` of a column of amounts."""
+def group_aggregate(
+    df: DataFrame, by: Sequence[str], name: str, scale: int = DEFAULT_SCALE
+) -> DataFrame:
+    """Per group: ``n_rows``, and the exact ``total`` and ``mean`` of a column of numbers.
+
+    A number that is infinite or has more than ``scale`` decimal places fails the job.
+    """
     amount = numeric_value(df, name)
+    total = F.sum(exact_decimal(amount, scale))
     return df.groupBy(*map(column, by)).agg(
         F.count("*").alias("n_rows"),
-        exact_sum(amount).cast("double").alias("total"),
-        ratio(exact_sum(amount), F.count(amount)).alias("mean"),
+        total.cast("double").alias("total"),
+        ratio(total, F.count(amount)).alias("mean"),
     )
 
 

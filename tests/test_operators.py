@@ -9,6 +9,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from churnsift.functions.money import exact_sum
 from churnsift.operators import checks, cleaning, ordering, relational, sampling, skew, timelines
 from churnsift.operators.duplicates import dedup_keep_first
 from churnsift.operators.profiling import profile_columns
@@ -165,3 +166,18 @@ def test_heavy_hitters_include_a_value_exactly_at_the_share(spark):
     key = "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 200 = 1 AND id > 1 THEN -2 ELSE id END AS key"
     table = spark.range(100_000).selectExpr(key)
     assert rows_of(sampling.heavy_hitters(table, "key", 0.005)) == [(-1, 500, 0.005)]
+
+
+def test_group_totals_keep_fine_values_or_say_that_they_cannot(spark):
+    def totals(value, **options):
+        table = spark.range(1000).select(F.lit(0).alias("key"), F.lit(value).alias("value"))
+        return relational.group_aggregate(table, ["key"], "value", **options).first().total
+
+    assert totals(1.0004) == 1000.4
+    assert totals(0.1 + 0.2) == 300
+    assert totals(1e-12, scale=12) == 1e-9
+    for value, scale in ((1.0004, 3), (math.inf, 6)):
+        with pytest.raises(Exception, match=f"scale {scale}"):
+            totals(value, scale=scale)
+    with pytest.raises(Exception, match="infinite"):
+        spark.range(2).agg(exact_sum(F.lit(math.inf))).collect()

@@ -122,3 +122,14 @@ def test_large_groups_whose_keys_cannot_be_null(spark):
     table = spark.range(10).selectExpr("id < 4 AS key", "id AS value")
     medians = group_quantiles(table, ["key"], "value", {"median": 0.5}, small_group_rows=5)
     assert sorted(medians.collect()) == [(False, 6, 6.5), (True, 4, 1.5)]
+
+
+def test_tightly_packed_fine_values_are_refined_and_never_rounded(spark, plans):
+    table = spark.range(3001).selectExpr("0 AS key", "1 + id / 1e9 AS value")
+    wanted = {"q1": 0.25, "median": 0.5}
+    [row] = group_quantiles(table, ["key"], "value", wanted, small_group_rows=50, scale=9).collect()
+    assert (float(row.q1), float(row.median)) == (1.00000075, 1.0000015)
+    # One pass each for the coarse bins, the finer bins, and the few values left.
+    assert sum("Window" in plan for plan in plans) == 3
+    with pytest.raises(Exception, match="scale 6"):
+        group_quantiles(table, ["key"], "value", wanted).collect()
