@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 DECIMAL_NUMERAL = r"\A[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 WHOLE_NUMERAL = r"\A[+-]?+[0-9]++\z"
 ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+MALFORMED_DATE = "Malformed date, expected yyyy-MM-dd: "
 
 
 def nan_to_null(number: Column) -> Column:
@@ -40,7 +41,7 @@ def try_date(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """Like `try_date`, but a malformed date fails the job. Null stays null."""
-    failure = F.raise_error(F.concat(F.lit("Malformed date, expected yyyy-MM-dd: "), text))
+    failure = F.raise_error(F.concat(F.lit(MALFORMED_DATE), text))
     return F.when(text.isNotNull(), F.coalesce(try_date(text), failure))
 
 

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnsift.execution import concurrently
 from churnsift.functions.columns import numeric_value
 from churnsift.functions.dates import days_until
 from churnsift.functions.labels import bucketize, first_label
-from churnsift.functions.parsing import parse_date, truncate_int
+from churnsift.functions.parsing import MALFORMED_DATE, parse_date, truncate_int, try_date
 from churnsift.operators.cleaning import (
     Thresholds,
     add_periods,
@@ -78,10 +79,9 @@ def standardise(rows: DataFrame) -> DataFrame:
     """Fill the product type, parse the date and derive its periods, where the rows have them."""
     if "product_type" in rows.columns:
         rows = fill_constant(rows, TRANSACTION_FILLS)
-    if "txn_date" in rows.columns:
-        dated = rows.withColumn("txn_date", parse_date(F.col("txn_date")))
-        rows = add_periods(dated, "txn_date", "txn")
-    return rows
+    if ("txn_date", "string") in rows.dtypes:
+        rows = rows.withColumn("txn_date", parse_date(F.col("txn_date")))
+    return add_periods(rows, "txn_date", "txn") if "txn_date" in rows.columns else rows
 
 
 @dataclass(frozen=True)
@@ -111,18 +111,46 @@ class FittedTransactions:
 
 
 def fit_transactions(
-    raw: DataFrame, settings: Settings = DEFAULTS, columns: Sequence[str] = ALL_COLUMNS
+    raw: DataFrame,
+    settings: Settings = DEFAULTS,
+    columns: Sequence[str] = ALL_COLUMNS,
+    thresholds: Thresholds | None = None,
 ) -> FittedTransactions:
-    """Remove repeated ids in one shuffle, store the result, and learn its thresholds.
+    """Remove repeated ids in one shuffle, store the result, and learn its thresholds unless given.
 
-    Only the amount and what ``columns`` need is read, shuffled and stored.
+    Only the amount and what ``columns`` need is read, shuffled and stored. Dates are stored parsed,
+    so later filters reach the scan. A malformed one is an error if its row is kept, and else null.
     """
-    return FittedTransactions.of(_store_first_copies(raw, columns), settings)
+
+    def fit(rows: DataFrame) -> FittedTransactions:
+        if thresholds:
+            return FittedTransactions(rows, thresholds)
+        return FittedTransactions.of(rows, settings)
+
+    firsts = _needed_first_copies(raw, columns)
+    if "txn_date" not in firsts.columns:
+        return fit(materialize(firsts))
+    day = try_date(F.col("txn_date"))
+    stored = materialize(
+        firsts.withColumns({"txn_date": day, "malformed": F.when(day.isNull(), F.col("txn_date"))})
+    )
+    # If any of these rows is kept, then the one with a missing amount, or else the lowest, is.
+    doubtful = stored.where("malformed IS NOT NULL AND (amount IS NULL OR amount >= 0)")
+    fitted, (lowest,) = concurrently(
+        raw.sparkSession,
+        [
+            lambda: fit(stored.drop("malformed")),
+            doubtful.agg(F.min(F.struct("amount", "malformed"))).first,
+        ],
+    )
+    if lowest and (lowest.amount is None or lowest.amount <= fitted.thresholds.ceiling):
+        raise ValueError(MALFORMED_DATE + lowest.malformed)
+    return fitted
 
 
-def _store_first_copies(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _needed_first_copies(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     needed = {"amount", *(_DERIVED_FROM.get(name, name) for name in columns)}
-    return materialize(first_copies(raw).select([name for name in raw.columns if name in needed]))
+    return first_copies(raw).select([name for name in raw.columns if name in needed])
 
 
 def clean_transactions(
@@ -140,7 +168,7 @@ def approx_clean_transactions(
     raw: DataFrame, settings: Settings = DEFAULTS, columns: Sequence[str] = ALL_COLUMNS
 ) -> DataFrame:
     """Clean with sketched quantiles; every row shows the ``q1``, ``q3`` and ``fill_value`` used."""
-    stored = _store_first_copies(raw, columns)
+    stored = materialize(_needed_first_copies(raw, columns))
     fences, thresholds = estimate_thresholds(stored, "amount", settings.iqr_multiplier)
     estimates = {"q1": fences.q1, "q3": fences.q3, "fill_value": thresholds.fill}
     clean = FittedTransactions(stored, thresholds).clean().select(*columns)

@@ -19,8 +19,8 @@ from churnsift.functions.dates import (
     months_apart,
     quarter_label,
 )
-from churnsift.functions.labels import single_bit
-from churnsift.functions.money import exact_sum, rate_pct, ratio
+from churnsift.functions.labels import first_label, single_bit
+from churnsift.functions.money import exact_sum, rate_pct, ratio, zero_if_null
 from churnsift.operators.group_quantiles import group_quantiles
 from churnsift.operators.selection import RankedValues, order_statistics
 from churnsift.operators.skew import lookup_join
@@ -41,16 +41,11 @@ def customer_features(
     customers: DataFrame, transactions: DataFrame, as_of: date = DEFAULTS.as_of
 ) -> DataFrame:
     """One row per customer with profile, spend and engagement features."""
-    top_channels = (
-        transactions.groupBy("customer_id", "channel")
-        .count()
-        .groupBy("customer_id")
-        .agg(F.min(F.struct(-F.col("count"), "channel"))["channel"].alias("top_channel"))
-    )
-    medians = group_quantiles(transactions, ["customer_id"], "amount", {"median": 0.5})
+    totals = materialize(_engagement_totals(transactions, as_of))
+    sizes = totals.select("customer_id", F.col("amounts").alias("n_values"))
+    medians = group_quantiles(transactions, ["customer_id"], "amount", {"median": 0.5}, sizes=sizes)
     return (
-        customers.join(_engagement_totals(transactions, as_of), "customer_id", "left")
-        .join(top_channels, "customer_id", "left")
+        customers.join(totals, "customer_id", "left")
         .join(medians, "customer_id", "left")
         .fillna(0, ["txn_count", "total_spend", "active_months", "txns_last_90d", "refunds"])
         .select(
@@ -62,28 +57,40 @@ def customer_features(
 
 
 def _engagement_totals(transactions: DataFrame, as_of: date) -> DataFrame:
-    """Counts and sums per customer.
+    """Counts, sums and the top channel per customer, from one pass over the transactions.
 
     Active months are bits in one number per 64 months. Unlike a set, that keeps the aggregation
     in a hash table instead of sorting the transactions.
     """
     days_ago = days_until(F.col("txn_date"), as_of)
     month_no = F.year("txn_date") * 12 + F.month("txn_date")
-    spans = transactions.groupBy("customer_id", F.floor(month_no / 64)).agg(
+    span = F.floor(month_no / 64).alias("span")
+    cells = transactions.groupBy("customer_id", "channel", span).agg(
         F.count("*").alias("n"),
+        F.count("amount").alias("amounts"),
         exact_sum("amount").alias("spend"),
         F.bit_or(single_bit(month_no % 64)).alias("months"),
         F.min(days_ago).alias("recency"),
         F.count_if(days_ago.between(1, RECENT_DAYS)).alias("recent"),
         F.count_if(F.col("product_type") == REFUND).alias("refunds"),
     )
-    return spans.groupBy("customer_id").agg(
-        F.sum("n").alias("txn_count"),
-        F.sum("spend").cast("double").alias("total_spend"),
-        F.sum(F.bit_count("months")).alias("active_months"),
-        F.min("recency").alias("recency_days"),
-        F.sum("recent").alias("txns_last_90d"),
-        F.sum("refunds").alias("refunds"),
+    in_span = Window.partitionBy("customer_id", "span").orderBy("channel")
+    counted = F.bit_or("months").over(in_span.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        cells.repartition("customer_id")
+        .withColumn("new_months", F.col("months").bitwiseAND(F.bitwise_not(zero_if_null(counted))))
+        .withColumn("uses", F.sum("n").over(Window.partitionBy("customer_id", "channel")))
+        .groupBy("customer_id")
+        .agg(
+            F.sum("n").alias("txn_count"),
+            F.sum("amounts").alias("amounts"),
+            F.sum("spend").cast("double").alias("total_spend"),
+            F.sum(F.bit_count("new_months")).alias("active_months"),
+            F.min("recency").alias("recency_days"),
+            F.sum("recent").alias("txns_last_90d"),
+            F.sum("refunds").alias("refunds"),
+            F.min(F.struct(-F.col("uses"), "channel"))["channel"].alias("top_channel"),
+        )
     )
 
 
@@ -116,6 +123,52 @@ def engagement_early_warning(
     )
 
 
+def backtest_early_warning(
+    customers: DataFrame, transactions: DataFrame, min_prior: int = 3
+) -> DataFrame:
+    """Per past first of a month and warning: how many customers bought nothing in the next 90 days.
+
+    Only cutoffs whose three periods lie within the data count. Each customer's days are brought
+    together first, and then copied to the nine or so cutoffs that they matter for.
+    """
+    day, cutoff = F.col("txn_date"), F.col("cutoff")
+    first_day, last_day = map(F.lit, transactions.agg(F.min(day), F.max(day)).first())
+    nearby = F.sequence(
+        month_start(day - RECENT_DAYS), day + 2 * RECENT_DAYS, F.expr("INTERVAL 1 MONTH")
+    )
+    period = F.floor(F.datediff(day, cutoff) / RECENT_DAYS)
+    prior, recent, later = (F.sum(F.col("n") * (period == no).cast("int")) for no in (-2, -1, 0))
+    warning = first_label({"silent": recent == 0, "fading": recent * 2 < prior}, "none")
+    rated = (
+        transactions.groupBy("customer_id", day)
+        .agg(F.count("*").alias("n"), exact_sum("amount").alias("spend"))
+        .repartition("customer_id")
+        .withColumn("cutoff", F.explode(nearby))
+        .where((cutoff - 2 * RECENT_DAYS >= first_day) & (cutoff + (RECENT_DAYS - 1) <= last_day))
+        .groupBy("customer_id", cutoff)
+        .agg(
+            prior.alias("prior_txns"),
+            warning.alias("warning"),
+            (later == 0).alias("has_lapsed"),
+            F.sum(F.when(period == -2, F.col("spend"))).alias("prior_spend"),
+        )
+        .where(F.col("prior_txns") >= min_prior)
+    )
+    lapsed = F.count_if("has_lapsed")
+    return (
+        rated.join(customers, "customer_id")
+        .groupBy(cutoff, "warning")
+        .agg(
+            F.count("*").alias("customers"),
+            lapsed.alias("lapsed"),
+            F.sum("is_churned").alias("churned"),
+            ratio(lapsed, F.count("*")).alias("lapse_rate"),
+            ratio(lapsed, F.sum(lapsed).over(Window.partitionBy(cutoff))).alias("lapsed_share"),
+            zero_if_null(F.sum("prior_spend")).cast("double").alias("prior_spend"),
+        )
+    )
+
+
 def rfm_scores(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """Scores from 1 to 5 for each buyer's recency, frequency and spend; equal values score alike.
 

@@ -177,7 +177,7 @@ def revenue_reconciliation(
     Clean revenue is the raw amount less duplicates, negatives and outliers, plus filled amounts.
     """
     fitted = fit_transactions(raw_transactions, settings, ["customer_id", "txn_date"])
-    month = month_start(parse_date(F.col("txn_date"))).alias("month")
+    month = month_start(F.col("txn_date")).alias("month")
     amount, limits = F.col("amount"), fitted.thresholds
     filled = F.when(amount.isNull(), F.lit(limits.fill))
     steps = {
@@ -188,7 +188,8 @@ def revenue_reconciliation(
             filled
         ),
     }
-    delivered = raw_transactions.groupBy(month).agg(
+    dated = raw_transactions.withColumn("txn_date", parse_date(F.col("txn_date")))
+    delivered = dated.groupBy(month).agg(
         exact_sum(numeric_value(raw_transactions, "amount")).alias("raw_amount")
     )
     cleaned = fitted.first_copies.groupBy(month).agg(

@@ -5,6 +5,7 @@ import pytest
 from churnsift.jobs import sql
 from churnsift.jobs.catalog import all_jobs
 from tests.compare import assert_matches_sql
+from tests.plans import assert_scalable
 
 pytestmark = pytest.mark.slow
 
@@ -34,10 +35,11 @@ def test_on_realistic_tables(spark, sample_dir, name):
 
 
 @every_job
-def test_on_awkward_tables(spark, awkward_dir, like_a_cluster, configure, name):
+def test_on_awkward_tables(spark, awkward_dir, like_a_cluster, configure, plans, name):
     # The tables' timestamps span a change to daylight saving time in this zone.
     configure({"spark.sql.session.timeZone": "America/New_York"})
     check(spark, awkward_dir, name)
+    assert_scalable(spark, name, plans)
 
 
 @every_job

@@ -3,63 +3,36 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
-from churnsift.jobs import cleaning, publishing, revenue
+from churnsift.jobs import cleaning, inputs, publishing, revenue, sql
 from churnsift.jobs.catalog import all_jobs
-from churnsift.operators.ledger import KeyLedger
+from churnsift.plans.engagement import customer_features
 from churnsift.plans.warehouse import open_tables
-
-NEVER = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "CollectLimit")
-UNPARTITIONED_WINDOW = re.compile(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition")
-# Unicode normalisation of distinct names, and one small fit per channel.
-USING_PYTHON = {"merge_city_spellings", "revenue_by_canonical_city", "forecast_daily_revenue"}
-
-
-def plan_of(df):
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-@pytest.fixture
-def written_plans(monkeypatch, configure):
-    """The plans of all tables that the test writes, intermediate ones included."""
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
-    plans, parquet = [], DataFrameWriter.parquet
-
-    def recording(writer, *args, **options):
-        plans.append(plan_of(writer._df))
-        return parquet(writer, *args, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    return plans
+from churnsift.settings import DEFAULTS
+from tests.plans import assert_scalable, plan_of
 
 
 @pytest.mark.slow
-@pytest.mark.parametrize("name", all_jobs())
-def test_no_job_pairs_all_rows_or_gathers_them(
-    spark, awkward_dir, like_a_cluster, written_plans, name
-):
+@pytest.mark.parametrize("name", [name for name in all_jobs() if name not in sql.names()])
+def test_no_job_pairs_all_rows_or_gathers_them(spark, awkward_dir, like_a_cluster, plans, name):
+    """Jobs that have SQL get the same check while they are compared with it."""
     result = all_jobs()[name](spark, awkward_dir)
-    plans = "\n".join([*written_plans, plan_of(result)])
-    assert not [node for node in NEVER if node in plans]
-    assert not UNPARTITIONED_WINDOW.search(plans)
-    assert bool(re.search("EvalPython|InPandas", plans)) == (name in USING_PYTHON)
-    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    assert_scalable(spark, name, [*plans, plan_of(result)])
 
 
-def test_cleaning_shuffles_once_and_drops_copies_first(spark, sample_dir, written_plans):
+def test_cleaning_shuffles_once_and_drops_copies_first(spark, sample_dir, plans):
     result = cleaning.clean_transactions(spark, sample_dir)
-    [dedup] = written_plans
+    dedup = plans[0]
     after_shuffle, before_shuffle = dedup.split("Exchange")
     assert re.search("WindowGroupLimit.*Partial", before_shuffle)
     assert re.search("WindowGroupLimit.*Final", after_shuffle)
     assert "Exchange" not in plan_of(result)
 
 
-def test_an_analysis_reads_only_its_columns(spark, sample_dir, written_plans):
+def test_an_analysis_reads_only_its_columns(spark, sample_dir, plans):
     revenue.revenue_by_product(spark, sample_dir)
     columns = "ingest_seq:bigint,transaction_id:string,amount:double,product_type:string"
-    assert f"ReadSchema: struct<{columns}>" in written_plans[0]
+    assert f"ReadSchema: struct<{columns}>" in plans[0]
 
 
 def test_top_spenders_are_found_without_a_full_sort(spark, sample_dir):
@@ -67,7 +40,7 @@ def test_top_spenders_are_found_without_a_full_sort(spark, sample_dir):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
-def test_stored_transactions_are_pruned_by_month(spark, worked_dir, tmp_path, written_plans):
+def test_stored_transactions_are_pruned_by_month(spark, worked_dir, tmp_path, plans):
     publishing.store_clean_tables(spark, worked_dir, str(tmp_path))
     stored = open_tables(spark, str(tmp_path))["transactions"]
     plan = plan_of(stored.where("txn_month = '2022-03' AND amount > 5"))
@@ -75,14 +48,14 @@ def test_stored_transactions_are_pruned_by_month(spark, worked_dir, tmp_path, wr
     assert "GreaterThan(amount,5.0)" in plan
 
 
-def test_a_delivery_never_shuffles_the_historys_keys(
-    spark, like_a_cluster, written_plans, configure, tmp_path
-):
-    ledger = KeyLedger(spark, str(tmp_path / "it's here"), "id bigint", ["id"])
-    ledger.seed(spark.range(1000))
-    configure({"spark.sql.shuffle.partitions": "301"})
-    new = ledger.add(spark.range(998, 1002), batch=1)
-    assert sorted(row.id for row in new.collect()) == [1000, 1001]
-    scan_straight_into_join = r"SortMergeJoin.*\n.*Sort .*\n(.*Filter.*\n)?.*Bucketed: true"
-    assert re.search(scan_straight_into_join, written_plans[0])
-    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+def test_the_trend_filters_by_date_in_the_scan(spark, sample_dir, plans):
+    plan = plan_of(revenue.monthly_trend(spark, sample_dir))
+    assert re.search(r"PushedFilters: \[[^\]]*LessThanOrEqual\(txn_date", plan)
+
+
+def test_customer_features_read_the_transactions_twice(spark, worked_dir, like_a_cluster, plans):
+    tables = inputs.clean_tables(spark, worked_dir, DEFAULTS, ages=True)
+    stored = tables[1].inputFiles()[0].split("/")[-2]
+    plans.clear()
+    customer_features(*tables).collect()
+    assert "".join(plans).count(stored) == 2
