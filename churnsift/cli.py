@@ -5,23 +5,23 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import fields, replace
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from churnsift.jobs import catalog
-from churnsift.jobs.inputs import input_path
-from churnsift.plans.recommendations import retention_recommendations
-from churnsift.plans.report import open_report, report_manifest
-from churnsift.plans.report_text import LINE_ORDER, report_lines
-from churnsift.plans.run import REPORT_FOLDER, open_run
+from churnsift.jobs.inputs import SettingsConflictError, input_path, settings_for
+from churnsift.jobs.publishing import report_text
+from churnsift.plans.comparison import compare_runs
+from churnsift.plans.run import completed_run, open_run
 from churnsift.plans.stand_ins import stand_in_tables
 from churnsift.session import build_session, size_shuffles
-from churnsift.settings import DEFAULTS, Settings
-from churnsift.sources.files import child, exists
+from churnsift.settings import Settings
+from churnsift.sources.files import exists
 from churnsift.sources.manifest import IncompleteOutputError
-from churnsift.sources.tables import run_sql
+from churnsift.sources.tables import MissingColumnError, run_sql
 
 logger = logging.getLogger("churnsift")
 
@@ -40,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.command(args)
-    except (UsageError, IncompleteOutputError) as error:
+    except (UsageError, IncompleteOutputError, MissingColumnError, SettingsConflictError) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
 
@@ -72,28 +72,30 @@ def run_job(args: argparse.Namespace) -> None:
     options = dict(args.option)
     if args.target:
         options["target"] = args.target
-    if (settings := _settings(args)) != DEFAULTS:
-        options["settings"] = settings
+    spark = _session_for(args.data, args)
+    if chosen := {f.name: v for f in fields(Settings) if (v := getattr(args, f.name)) is not None}:
+        options["settings"] = _changed(settings_for(spark, args.data), chosen)
     parameters = inspect.signature(job).parameters
     if unknown := options.keys() - parameters.keys():
         raise UsageError(f"{args.job} takes no {', '.join(sorted(unknown))}")
     if "target" in parameters and "target" not in options:
         logger.warning("Without --target, the tables that %s stores are not kept.", args.job)
-    _deliver(job(_session_for(args.data, args), args.data, **options), args)
+    _deliver(job(spark, args.data, **options), args)
 
 
 def show_report(args: argparse.Namespace) -> None:
-    """Print the report of a completed full run, followed by recommendations."""
+    """Print the report of a completed full run, followed by recommendations, and store both."""
     spark = _session_for(args.target, args)
-    clean = open_run(spark, args.target)
-    folder = child(args.target, REPORT_FOLDER)
-    generated_at = report_manifest(spark, folder).read().first().generated_at
-    advice = retention_recommendations(**clean, as_of=args.as_of)
-    lines = report_lines(open_report(spark, folder), advice, generated_at)
-    for row in lines.orderBy(*LINE_ORDER).toLocalIterator():
+    completed_run(spark, args.target)
+    for row in report_text(spark, args.target).toLocalIterator():
         print(row.line)
 
 
+def compare(args: argparse.Namespace) -> None:
+    """List the clean rows that differ between two completed full runs."""
+    _deliver(compare_runs(_session_for(args.new, args), args.old, args.new), args)
+
+
 def query(args: argparse.Namespace) -> None:
     """Run SQL over the customers and transactions of a completed full run."""
     spark = _session_for(args.target, args)
@@ -115,15 +117,10 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(args.rows, CELL_WIDTH)
 
 
-def _settings(args: argparse.Namespace) -> Settings:
+def _changed(settings: Settings, chosen: dict[str, Any]) -> Settings:
+    values = {name: tuple(v) if isinstance(v, list) else v for name, v in chosen.items()}
     try:
-        return Settings(
-            as_of=args.as_of,
-            iqr_multiplier=args.iqr_multiplier,
-            kept_ages=tuple(args.kept_ages),
-            plausible_ages=tuple(args.plausible_ages),
-            trend_months=args.trend_months,
-        )
+        return replace(settings, **values)
     except ValueError as error:
         raise UsageError(error) from error
 
@@ -153,8 +150,6 @@ def _parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--rows", type=int, default=20, help="rows of the result to print")
     output.add_argument("--output", help="new Parquet folder for the whole result")
-    as_of = argparse.ArgumentParser(add_help=False)
-    as_of.add_argument("--as-of", type=date.fromisoformat, default=DEFAULTS.as_of, metavar="DAY")
     pairs = {"type": _named_value, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     age_range = {"type": int, "nargs": 2, "metavar": ("LOW", "HIGH")}
 
@@ -174,16 +169,21 @@ def _parser() -> argparse.ArgumentParser:
     generating.add_argument("--transactions", type=int, default=50_000)
     generating.add_argument("--seed", type=int, default=42)
 
-    running = add("run", run_job, session, data, output, as_of)
+    running = add("run", run_job, session, data, output)
     running.add_argument("job", help="a name from the list command")
     running.add_argument("--target", help="folder for the tables that the job stores")
-    running.add_argument("--iqr-multiplier", type=float, default=DEFAULTS.iqr_multiplier)
-    running.add_argument("--kept-ages", default=DEFAULTS.kept_ages, **age_range)
-    running.add_argument("--plausible-ages", default=DEFAULTS.plausible_ages, **age_range)
-    running.add_argument("--trend-months", type=int, default=DEFAULTS.trend_months)
+    running.add_argument("--as-of", type=date.fromisoformat, metavar="DAY")
+    running.add_argument("--iqr-multiplier", type=float)
+    running.add_argument("--kept-ages", **age_range)
+    running.add_argument("--plausible-ages", **age_range)
+    running.add_argument("--trend-months", type=int)
     running.add_argument("--option", help="a parameter of the job, such as k=25", **pairs)
 
-    add("report", show_report, session, run, as_of)
+    add("report", show_report, session, run)
+
+    comparing = add("compare", compare, session, output)
+    comparing.add_argument("old", help="folder of a full run")
+    comparing.add_argument("new", help="folder of another")
 
     querying = add("sql", query, session, run, output)
     querying.add_argument("statement")

@@ -1,15 +1,15 @@
 """The tables of a data folder, raw or cleaned, and the default place for a job's output.
 
 The target of a completed full run is a data folder too. It has no raw tables, but jobs that need
-only the clean ones read them from there instead of cleaning again.
+only the clean ones read them from there instead of cleaning again, and follow its settings.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from churnsift.execution import concurrently
 from churnsift.plans.cleaning import clean_customers, clean_transactions, kept_customers
-from churnsift.plans.run import is_run_folder, open_run
-from churnsift.settings import Settings
+from churnsift.plans.run import completed_run, is_run_folder, open_run
+from churnsift.settings import DEFAULTS, Settings
 from churnsift.sources.files import child, exists
 from churnsift.sources.schemas import CLEAN_TRANSACTIONS, INPUT_SCHEMAS
 from churnsift.sources.scratch import scratch_path
@@ -18,6 +18,12 @@ from churnsift.sources.tables import scan_table
 # The transaction columns that per-customer analyses need, without and with dates.
 SPEND = ("customer_id", "amount")
 DATED_SPEND = ("customer_id", "txn_date", "amount")
+# The settings that have shaped a run's stored outputs, and so cannot be changed afterwards.
+FIXED_BY_RUN = ("as_of", "iqr_multiplier", "kept_ages", "plausible_ages")
+
+
+class SettingsConflictError(ValueError):
+    """A job over a completed run was asked for other settings than those that made the run."""
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -37,8 +43,8 @@ def raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def customers(spark: SparkSession, data_dir: str, settings: Settings, ages: bool) -> DataFrame:
     """The clean customers. A job that needs no ``ages`` saves the scan for their median."""
-    if _is_cleaned_already(spark, data_dir):
-        return open_run(spark, data_dir)["customers"]
+    if is_cleaned_already(spark, data_dir):
+        return _stored(spark, data_dir, settings)["customers"]
     clean = clean_customers if ages else kept_customers
     return clean(read(spark, data_dir, "raw_customers"), settings)
 
@@ -48,8 +54,8 @@ def transactions(
 ) -> DataFrame:
     """The clean transactions, with the given columns or all."""
     columns = columns or CLEAN_TRANSACTIONS.names
-    if _is_cleaned_already(spark, data_dir):
-        return open_run(spark, data_dir)["transactions"].select(*columns)
+    if is_cleaned_already(spark, data_dir):
+        return _stored(spark, data_dir, settings)["transactions"].select(*columns)
     return clean_transactions(read(spark, data_dir, "raw_transactions"), settings, columns)
 
 
@@ -64,12 +70,33 @@ def clean_tables(
     return tuple(concurrently(spark, steps))
 
 
+def settings_for(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Settings:
+    """The settings in force for a data folder.
+
+    For a completed run these are its own, unless the caller chose some, which must then agree.
+    """
+    if not is_cleaned_already(spark, data_dir):
+        return settings
+    stored = completed_run(spark, data_dir).settings
+    if settings is DEFAULTS:
+        return stored
+    for name in FIXED_BY_RUN:
+        if (used := getattr(stored, name)) != (wanted := getattr(settings, name)):
+            raise SettingsConflictError(f"{data_dir} was made with {name} {used}, not {wanted}")
+    return settings
+
+
 def output_folder(spark: SparkSession, target: str | None) -> str:
     """The caller's target, or else a fresh folder in scratch space."""
     return target or scratch_path(spark, "output")
 
 
-def _is_cleaned_already(spark: SparkSession, data_dir: str) -> bool:
-    """Raw tables win if a folder holds both, as they may be newer than the run."""
+def is_cleaned_already(spark: SparkSession, data_dir: str) -> bool:
+    """Whether a folder is read as a run. Raw tables beside one win, as they may be newer."""
     raw = input_path(data_dir, "raw_transactions")
     return is_run_folder(spark, data_dir) and not exists(spark, raw)
+
+
+def _stored(spark: SparkSession, data_dir: str, settings: Settings) -> dict[str, DataFrame]:
+    settings_for(spark, data_dir, settings)
+    return open_run(spark, data_dir)

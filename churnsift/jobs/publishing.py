@@ -1,22 +1,25 @@
 """The whole run, and storing, querying, exporting and reporting the clean tables."""
 
 from collections.abc import Mapping
+from dataclasses import fields, replace
 from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnsift.execution import concurrently
 from churnsift.jobs import inputs
 from churnsift.operators.profiling import profile_columns
-from churnsift.plans import cleaning, export, quality, report, run, warehouse
+from churnsift.plans import cleaning, comparison, export, quality, refresh, report, run, warehouse
 from churnsift.plans.recommendations import retention_recommendations
 from churnsift.plans.recovery import recovery_drill
-from churnsift.plans.report_text import LINE_ORDER, report_lines
+from churnsift.plans.report_text import report_lines, write_lines
+from churnsift.plans.targets import retention_targets
 from churnsift.settings import DEFAULTS, Settings
 from churnsift.sources import tables
 from churnsift.sources.files import child
-from churnsift.sources.scratch import materialize
+from churnsift.sources.scratch import intermediates
 
 # Totals per customer come before the join, so that a very busy account doesn't skew it.
 LARGE_PURCHASES_BY_PLAN_AND_CHANNEL = """
@@ -70,7 +73,8 @@ def publish_report(
 ) -> DataFrame:
     """Publish the quality summary and the five analyses as titled tables; return their figures."""
     folder = inputs.output_folder(spark, target)
-    published, _ = _publish(spark, data_dir, folder, settings, generated_at or _now())
+    with intermediates(spark):
+        published, _ = _publish(spark, data_dir, folder, settings, generated_at or _now())
     return report.report_figures(published)
 
 
@@ -81,13 +85,93 @@ def report_text(
     settings: Settings = DEFAULTS,
     generated_at: datetime | None = None,
 ) -> DataFrame:
-    """Publish the report, and write it with the recommendations as text for people to read."""
-    folder, generated_at = inputs.output_folder(spark, target), generated_at or _now()
-    published, clean = _publish(spark, data_dir, folder, settings, generated_at)
-    advice = retention_recommendations(*clean, settings.as_of)
-    lines = materialize(report_lines(published, advice, generated_at)).orderBy(*LINE_ORDER)
-    lines.select("line").write.mode("overwrite").text(child(folder, "text"))
-    return lines
+    """Publish the report, and store it with the tested recommendations as text for people to read.
+
+    Given a completed run, this uses the run's own report and tables and by default adds to them.
+    """
+    settings = inputs.settings_for(spark, data_dir, settings)
+    if inputs.is_cleaned_already(spark, data_dir):
+        folder = target or run.completed_run(spark, data_dir).folder
+        clean = run.open_run(spark, data_dir)
+        published, generated_at = _stored_report(spark, data_dir)
+    else:
+        folder, generated_at = inputs.output_folder(spark, target), generated_at or _now()
+        published, clean = _publish(spark, data_dir, folder, settings, generated_at)
+    findings = retention_recommendations(**clean, as_of=settings.as_of)
+    advice = tables.write_table(findings, child(folder, run.FINDINGS_FOLDER)).select(
+        F.col("priority").alias("position"),
+        F.concat_ws(" ", "finding", "recommendation").alias("advice"),
+    )
+    lines = report_lines(published, advice, generated_at)
+    return write_lines(lines, child(folder, run.TEXT_FOLDER))
+
+
+def recommend_from_run(
+    spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Leave the four retention targets and the readable report with a completed run.
+
+    ``data_dir`` is that run, or holds raw tables from which it is first made in ``target``.
+    """
+    settings = inputs.settings_for(spark, data_dir, settings)
+    if not inputs.is_cleaned_already(spark, data_dir):
+        target = inputs.output_folder(spark, target)
+        full_run(spark, data_dir, target, settings)
+        data_dir = target
+    folder = run.completed_run(spark, data_dir).folder
+    published, generated_at = _stored_report(spark, data_dir)
+    with intermediates(spark):
+        advice = retention_targets(**run.open_run(spark, data_dir))
+        advice = tables.write_table(advice, child(folder, run.TARGETS_FOLDER))
+        write_lines(report_lines(published, advice, generated_at), child(folder, run.TEXT_FOLDER))
+    return advice
+
+
+def refresh_run(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    generated_at: datetime | None = None,
+) -> DataFrame:
+    """Bring the target's run up to date from all later deliveries; return its report's figures.
+
+    If the target has no run yet, one is first made from the raw tables.
+    """
+    raw, target = inputs.raw_tables(spark, data_dir), inputs.output_folder(spark, target)
+    later = [inputs.read(spark, data_dir, table.name) for table in fields(refresh.LaterDeliveries)]
+    generated_at = generated_at or _now()
+    if not run.is_run_folder(spark, target):
+        run.full_run(*raw, target, generated_at)
+    refresh.refresh_run(*raw, refresh.LaterDeliveries(*later), target, generated_at)
+    return report.report_figures(_stored_report(spark, target)[0])
+
+
+def compare_runs(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    new_iqr_multiplier: float = 1.5,
+) -> DataFrame:
+    """Show row by row what the feed, the updates and a tighter fence would change in a run.
+
+    The two runs are kept as ``old`` and ``new`` in the target.
+    """
+    old, new = (child(inputs.output_folder(spark, target), name) for name in ("old", "new"))
+    customers, transactions = inputs.raw_tables(spark, data_dir)
+    feed = inputs.read(spark, data_dir, "transaction_feed")
+    updates = inputs.read(spark, data_dir, "customer_updates")
+    tighter = replace(settings, iqr_multiplier=new_iqr_multiplier)
+    newer = (
+        refresh.updated_customers(customers, updates),
+        refresh.one_after_another(ingest_seq=transactions, feed_seq=feed),
+    )
+    runs = [
+        lambda: run.full_run(customers, transactions, old, _now(), settings),
+        lambda: run.full_run(*newer, new, _now(), tighter),
+    ]
+    concurrently(spark, runs)
+    return comparison.compare_runs(spark, old, new)
 
 
 def store_clean_tables(
@@ -117,29 +201,40 @@ def export_sorted_ledger(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Export all clean transactions as CSV files in one total order, and read them back."""
-    transactions = inputs.transactions(spark, data_dir, settings, *export.LEDGER_COLUMNS)
-    return export.export_ledger(transactions, child(inputs.output_folder(spark, target), "ledger"))
+    folder = child(inputs.output_folder(spark, target), "ledger")
+    with intermediates(spark):
+        transactions = inputs.transactions(spark, data_dir, settings, *export.LEDGER_COLUMNS)
+        return export.export_ledger(transactions, folder)
 
 
 def _publish(
     spark: SparkSession, data_dir: str, folder: str, settings: Settings, generated_at: datetime
-) -> tuple[dict[str, DataFrame], tuple[DataFrame, DataFrame]]:
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """The published sections, and the clean tables behind them."""
     raw_customers, raw_transactions = inputs.raw_tables(spark, data_dir)
     fitted = cleaning.fit_transactions(raw_transactions, settings, inputs.DATED_SPEND)
     findings = quality.quality_report(raw_customers, raw_transactions, settings, fitted.count_ids())
-    clean = cleaning.clean_customers(raw_customers, settings), fitted.clean()
-    sections = report.report_tables(findings, *clean, settings)
+    customers = cleaning.clean_customers(raw_customers, settings)
+    clean = {"customers": customers, "transactions": fitted.clean()}
+    sections = report.report_tables(findings, **clean, settings=settings)
     return report.publish_report(sections, folder, generated_at), clean
 
 
+def _stored_report(spark: SparkSession, target: str) -> tuple[dict[str, DataFrame], datetime]:
+    """The sections of a completed run's report, and when they were generated."""
+    folder = child(run.completed_run(spark, target).folder, run.REPORT_FOLDER)
+    generated_at = report.report_manifest(spark, folder).read().first().generated_at
+    return report.open_report(spark, folder), generated_at
+
+
 def _store(
     spark: SparkSession, data_dir: str, target: str | None, settings: Settings
 ) -> dict[str, DataFrame]:
     raw_customers, raw_transactions = inputs.raw_tables(spark, data_dir)
     customers = cleaning.clean_customers(raw_customers, settings)
-    transactions = cleaning.clean_transactions(raw_transactions, settings)
-    return warehouse.store_tables(customers, transactions, inputs.output_folder(spark, target))
+    with intermediates(spark):
+        transactions = cleaning.clean_transactions(raw_transactions, settings)
+        return warehouse.store_tables(customers, transactions, inputs.output_folder(spark, target))
 
 
 def _now() -> datetime:

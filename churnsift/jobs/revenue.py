@@ -17,6 +17,7 @@ def spend_by_churn_status(
 
 def monthly_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Transactions, revenue and active customers of the earliest months."""
+    settings = inputs.settings_for(spark, data_dir, settings)
     transactions = inputs.transactions(spark, data_dir, settings, *inputs.DATED_SPEND)
     return revenue.monthly_trend(transactions, settings.trend_months)
 

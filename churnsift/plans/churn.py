@@ -56,13 +56,16 @@ def longest_tenure(customers: DataFrame, k: int = 10) -> DataFrame:
     return top_k(profiles, [F.desc("tenure_days"), "customer_id"], k)
 
 
+def exact_churn_share() -> Column:
+    """``churned / customers`` to 25 places, which tell apart any groups below a trillion."""
+    return F.col("churned").cast("decimal(37,25)") / F.col("customers").cast("decimal(12,0)")
+
+
 def highest_churn_segments(
     customers: DataFrame, dimensions: Sequence[str] = ("plan", "age_group")
 ) -> DataFrame:
     """The segment of each dimension with the highest unrounded churn, ties included."""
-    # 25 decimal places tell apart any two fractions with denominators below a trillion.
-    share = F.col("churned").cast("decimal(37,25)") / F.col("customers").cast("decimal(12,0)")
-    worst_first = Window.partitionBy("dimension").orderBy(share.desc())
+    worst_first = Window.partitionBy("dimension").orderBy(exact_churn_share().desc())
     return (
         churn_by_segment(customers, dimensions)
         .withColumn("rank", F.rank().over(worst_first))

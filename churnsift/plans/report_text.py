@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from churnsift.operators.relational import union_all
 from churnsift.plans.report import SECTIONS, Section, numbered_sections
+from churnsift.sources.scratch import materialize
 from churnsift.sources.tables import literal_table
 
 LINE_ORDER = ("section_no", "row_no")
@@ -21,7 +22,8 @@ def report_lines(
 ) -> DataFrame:
     """One ``line`` per heading, table row and recommendation, to be read in `LINE_ORDER`.
 
-    Headings have row numbers below 1. No row is left out, and long labels are never cut.
+    ``recommendations`` has ``position`` and ``advice``. Headings are numbered below 1. No row is
+    left out, and long labels are never cut.
     """
     advice_no = len(SECTIONS) + 1
     headings = {0: ["Customer behaviour report", f"Generated {generated_at:%Y-%m-%d %H:%M:%S}"]}
@@ -38,13 +40,20 @@ def report_lines(
     ]
     advice_lines = recommendations.select(
         F.lit(advice_no).alias("section_no"),
-        F.col("priority").alias("row_no"),
-        F.format_string("%s. %s %s", "priority", "finding", "recommendation").alias("line"),
+        F.col("position").alias("row_no"),
+        F.format_string("%s. %s", "position", "advice").alias("line"),
     )
     lines = union_all([heading_lines, *table_lines, advice_lines])
     return lines.withColumn("line", F.regexp_replace("line", r"\R", " "))
 
 
+def write_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Replace a folder of text files whose names sort in reading order, and return the lines."""
+    lines = materialize(lines).orderBy(*LINE_ORDER)
+    lines.select("line").write.mode("overwrite").text(folder)
+    return lines
+
+
 def _heading(section: Section) -> list[str]:
     names = section.label.ljust(LABEL_WIDTH)
     names += "".join(measure.rjust(FIGURE_WIDTH) for measure in section.measures)

@@ -5,15 +5,22 @@ A run lays out its target folder like this::
     tables/customers, tables/transactions    the clean tables
     cleaning_audit                           what cleaning removed and kept
     report/<section>, report/manifest        findings and analyses, with the run's timestamp
+    _run.json                                the settings used and the thresholds learnt
     manifest                                 every output with its row count and control total
 
 The manifest is withdrawn first and published last. After an interruption the target therefore
 counts as incomplete, and running again replaces every output without any cleanup.
+
+Later jobs may add advice and a text. A refresh lays out the same structure in one of the
+`REFRESH_FOLDERS`, by turns; `completed_run` finds the current one.
 """
 
+import json
 import logging
+import uuid
 from collections.abc import Callable, Mapping
-from datetime import datetime
+from dataclasses import asdict, dataclass, replace
+from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -22,15 +29,17 @@ from pyspark.sql import functions as F
 
 from churnsift.execution import concurrently
 from churnsift.functions.money import sum_or_zero
+from churnsift.operators.cleaning import Thresholds
 from churnsift.operators.relational import union_all
 from churnsift.plans import warehouse
 from churnsift.plans.cleaning import clean_customers, cleaning_audit, fit_transactions
 from churnsift.plans.quality import quality_report
 from churnsift.plans.report import publish_report, report_tables
 from churnsift.settings import DEFAULTS, Settings
-from churnsift.sources.files import child, exists
+from churnsift.sources.files import child, exists, read_text, write_text
 from churnsift.sources.manifest import Manifest
-from churnsift.sources.tables import write_table
+from churnsift.sources.scratch import intermediates
+from churnsift.sources.tables import literal_table, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -40,6 +49,11 @@ MANIFEST_SCHEMA = (
 TABLES_FOLDER = "tables"
 REPORT_FOLDER = "report"
 AUDIT_FOLDER = "cleaning_audit"
+RECORD_FILE = "_run.json"
+TEXT_FOLDER, TARGETS_FOLDER, FINDINGS_FOLDER = "text", "recommendations", "tested_recommendations"
+REFRESH_FOLDERS = ("refresh_a", "refresh_b")
+# More than the calendar has.
+ALL_MONTHS = 120_000
 
 
 class Output(NamedTuple):
@@ -63,6 +77,20 @@ OUTPUTS = (
 )
 
 
+@dataclass(frozen=True)
+class Run:
+    """Where a completed run's outputs are, and the rules that made them.
+
+    A full run and all its ``refreshes`` share a ``lineage``.
+    """
+
+    folder: str
+    settings: Settings
+    thresholds: Thresholds
+    lineage: str
+    refreshes: int
+
+
 def full_run(
     raw_customers: DataFrame,
     raw_transactions: DataFrame,
@@ -70,47 +98,57 @@ def full_run(
     generated_at: datetime,
     settings: Settings = DEFAULTS,
     on_stored: Callable[[str], None] = partial(logger.info, "Stored %s"),
+    refreshing: Run | None = None,
 ) -> DataFrame:
     """Run the whole job into ``target`` and return its manifest.
 
     Findings neither stop the run nor steer the cleaning; a malformed date fails it. ``on_stored``
-    is told when the ``customers``, the ``transactions`` and the ``report`` are written.
+    is told when the ``customers``, the ``transactions`` and the ``report`` are written. A run
+    that is ``refreshing`` another keeps that one's thresholds, and its trend shows all months.
     """
-    spark = raw_transactions.sparkSession
+    spark, raw = raw_transactions.sparkSession, (raw_customers, raw_transactions)
     manifest = run_manifest(spark, target)
     manifest.withdraw()
+    _withdraw_advice(spark, target)
+    frozen = refreshing and refreshing.thresholds
+    shown = replace(settings, trend_months=ALL_MONTHS) if refreshing else settings
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         stored = warehouse.store_table(name, rows, child(target, TABLES_FOLDER))
         on_stored(name)
         return stored
 
-    customers, fitted = concurrently(
-        spark,
-        [
-            lambda: store("customers", clean_customers(raw_customers, settings)),
-            lambda: fit_transactions(raw_transactions, settings),
-        ],
-    )
-    findings, transactions = concurrently(
-        spark,
-        [
-            lambda: quality_report(raw_customers, raw_transactions, settings, fitted.count_ids()),
-            lambda: store("transactions", fitted.clean()),
-        ],
-    )
+    with intermediates(spark):
+        customers, fitted = concurrently(
+            spark,
+            [
+                lambda: store("customers", clean_customers(raw_customers, settings)),
+                lambda: fit_transactions(raw_transactions, settings, thresholds=frozen),
+            ],
+        )
+        findings, transactions = concurrently(
+            spark,
+            [
+                lambda: quality_report(*raw, settings, fitted.count_ids()),
+                lambda: store("transactions", fitted.clean()),
+            ],
+        )
 
-    sections = report_tables(findings, customers, transactions, settings)
-    counts = cleaning_audit(raw_transactions, fitted, customers)
-    report, audit = concurrently(
-        spark,
-        [
-            lambda: publish_report(sections, child(target, REPORT_FOLDER), generated_at),
-            lambda: write_table(counts, child(target, AUDIT_FOLDER)),
-        ],
-    )
+        sections = report_tables(findings, customers, transactions, shown)
+        counts = cleaning_audit(raw_transactions, fitted, customers)
+        report, audit = concurrently(
+            spark,
+            [
+                lambda: publish_report(sections, child(target, REPORT_FOLDER), generated_at),
+                lambda: write_table(counts, child(target, AUDIT_FOLDER)),
+            ],
+        )
     on_stored("report")
 
+    run = Run(target, settings, fitted.thresholds, uuid.uuid4().hex, 0)
+    if refreshing:
+        run = replace(refreshing, folder=target, refreshes=refreshing.refreshes + 1)
+    write_text(spark, child(target, RECORD_FILE), json.dumps(asdict(run), default=str, indent=2))
     tables = {"clean_customers": customers, "clean_transactions": transactions}
     return manifest.publish(_measure({**report, **tables, "cleaning_audit": audit}, target))
 
@@ -125,10 +163,35 @@ def is_run_folder(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child(folder, TABLES_FOLDER, "customers"))
 
 
-def open_run(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    """The clean tables of a completed run. Raises ``IncompleteOutputError`` for any other."""
+def completed_run(spark: SparkSession, target: str) -> Run:
+    """A run as of its last completed refresh. Raises ``IncompleteOutputError`` if unfinished."""
     run_manifest(spark, target).require()
-    return warehouse.open_tables(spark, child(target, TABLES_FOLDER))
+    original = _read_record(spark, target)
+    folders = [child(target, name) for name in REFRESH_FOLDERS]
+    later = [_read_record(spark, f) for f in folders if run_manifest(spark, f).is_published()]
+    own = [run for run in (original, *later) if run.lineage == original.lineage]
+    return max(own, key=lambda run: run.refreshes)
+
+
+def open_run(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The clean tables of the `completed_run` in a target."""
+    return warehouse.open_tables(spark, child(completed_run(spark, target).folder, TABLES_FOLDER))
+
+
+def _read_record(spark: SparkSession, folder: str) -> Run:
+    record = json.loads(read_text(spark, child(folder, RECORD_FILE)))
+    values = {k: tuple(v) if isinstance(v, list) else v for k, v in record["settings"].items()}
+    settings = Settings(**values | {"as_of": date.fromisoformat(values["as_of"])})
+    thresholds = Thresholds(**record["thresholds"])
+    return Run(folder, settings, thresholds, record["lineage"], record["refreshes"])
+
+
+def _withdraw_advice(spark: SparkSession, target: str) -> None:
+    """Empty the advice that was drawn from an earlier run in the same folder."""
+    for name in (TEXT_FOLDER, TARGETS_FOLDER, FINDINGS_FOLDER):
+        if exists(spark, child(target, name)):
+            nothing = literal_table(spark, [], "line string")
+            nothing.write.mode("overwrite").text(child(target, name))
 
 
 def _measure(stored: Mapping[str, DataFrame], target: str) -> list[tuple]:
