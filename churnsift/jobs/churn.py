@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from churnsift.jobs import inputs
-from churnsift.plans import churn, recommendations
+from churnsift.plans import churn, intervals, recommendations
 from churnsift.settings import DEFAULTS, Settings
 
 
@@ -88,9 +88,18 @@ def churn_around_product_changes(
     return churn.churn_around_product_changes(*tables, changes)
 
 
+def report_intervals(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, seed: int = 42
+) -> DataFrame:
+    """Put 95% intervals on the report's churn rates and mean spend, to show what is noise."""
+    tables = inputs.clean_tables(spark, data_dir, settings, *inputs.SPEND, ages=True)
+    return intervals.report_intervals(*tables, seed=seed)
+
+
 def retention_recommendations(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Turn the churn and spend findings into written advice for non-technical readers."""
+    settings = inputs.settings_for(spark, data_dir, settings)
     tables = inputs.clean_tables(spark, data_dir, settings, *inputs.DATED_SPEND, ages=True)
     return recommendations.retention_recommendations(*tables, settings.as_of)

@@ -10,6 +10,7 @@ from churnsift.plans import engagement
 from churnsift.plans.activity import with_totals
 from churnsift.settings import DEFAULTS, Settings
 from churnsift.sources.files import child
+from churnsift.sources.scratch import intermediates
 from churnsift.sources.tables import write_table
 
 
@@ -17,20 +18,31 @@ def customer_features(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the per-customer table of profile, spend and engagement features."""
+    settings = inputs.settings_for(spark, data_dir, settings)
     columns = [*inputs.DATED_SPEND, "product_type", "channel"]
-    tables = inputs.clean_tables(spark, data_dir, settings, *columns, ages=True)
-    features = engagement.customer_features(*tables, settings.as_of)
-    return write_table(features, child(inputs.output_folder(spark, target), "customer_features"))
+    folder = child(inputs.output_folder(spark, target), "customer_features")
+    with intermediates(spark):
+        tables = inputs.clean_tables(spark, data_dir, settings, *columns, ages=True)
+        return write_table(engagement.customer_features(*tables, settings.as_of), folder)
 
 
 def engagement_early_warning(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List retained customers whose buying has fallen off sharply."""
+    settings = inputs.settings_for(spark, data_dir, settings)
     tables = inputs.clean_tables(spark, data_dir, settings, *inputs.DATED_SPEND)
     return engagement.engagement_early_warning(*tables, settings.as_of)
 
 
+def backtest_early_warning(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Replay the early warning at each past month's start, and count who then lapsed or churned."""
+    tables = inputs.clean_tables(spark, data_dir, settings, *inputs.DATED_SPEND)
+    return engagement.backtest_early_warning(*tables)
+
+
 def rfm_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and spend."""
     tables = inputs.clean_tables(spark, data_dir, settings, *inputs.DATED_SPEND)

@@ -1,13 +1,18 @@
 """Training and applying the models."""
 
+from dataclasses import replace
+
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnsift.functions.dates import quarter_start
 from churnsift.jobs import inputs
-from churnsift.models import anomalies, churn, forecast, plan, segments, spend
+from churnsift.models import anomalies, churn, forecast, offers, plan, segments, spend
+from churnsift.operators.relational import union_all
 from churnsift.plans import cleaning
+from churnsift.plans.feed import feed_after
+from churnsift.plans.refresh import updated_customers
 from churnsift.settings import DEFAULTS, Settings
 from churnsift.sources.files import child
 from churnsift.sources.scratch import materialize
@@ -32,6 +37,7 @@ def churn_risk_scores(
 
     Given ``saved_model``, the ``risk_model`` folder of an earlier run, nothing is trained.
     """
+    settings = inputs.settings_for(spark, data_dir, settings)
     tables = inputs.clean_tables(spark, data_dir, settings, *inputs.DATED_SPEND, ages=True)
     examples = churn.risk_examples(*tables, settings.as_of)
     if saved_model:
@@ -43,6 +49,38 @@ def churn_risk_scores(
     return churn.score_risk(examples, model)
 
 
+def churn_risk_drift(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    saved_model: str | None = None,
+    threshold: float = 0.1,
+) -> DataFrame:
+    """Score the history and the next quarter with one saved model, to tell when to retrain it.
+
+    Without ``saved_model``, one is first trained on the history and saved in the target.
+    """
+    raw_customers, raw = inputs.raw_tables(spark, data_dir)
+    feed = inputs.read(spark, data_dir, "transaction_feed")
+    updates = inputs.read(spark, data_dir, "customer_updates")
+    history = cleaning.fit_transactions(raw, settings, ["transaction_id", *inputs.DATED_SPEND])
+    before = cleaning.clean_customers(raw_customers, settings), history.clean(), settings.as_of
+    later = replace(settings, as_of=quarter_start(settings.as_of, 1))
+    after = (
+        cleaning.clean_customers(materialize(updated_customers(raw_customers, updates)), later),
+        union_all([history.clean(), materialize(feed_after(history, feed))]),
+        later.as_of,
+    )
+    examples = churn.risk_examples(*before)
+    if not saved_model and (trained := churn.train_risk_model(materialize(examples))):
+        saved_model = child(inputs.output_folder(spark, target), "risk_model")
+        trained.write().overwrite().save(saved_model)
+    model = LogisticRegressionModel.load(saved_model) if saved_model else None
+    sides = [churn.risks_with_counts(*side, model) for side in (before, after)]
+    return churn.risk_drift(*sides, threshold)
+
+
 def predict_missing_plan(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -57,6 +95,7 @@ def predict_quarter_spend(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Predict each customer's spend in the last full quarter from what was known before it."""
+    settings = inputs.settings_for(spark, data_dir, settings)
     tables = inputs.clean_tables(spark, data_dir, settings, *inputs.DATED_SPEND, ages=True)
     return spend.predict_quarter_spend(*tables, quarter_start(settings.as_of, -1))
 
@@ -65,14 +104,23 @@ def customer_clusters(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Discover five behavioural customer segments and report the churn of each."""
+    settings = inputs.settings_for(spark, data_dir, settings)
     tables = inputs.clean_tables(spark, data_dir, settings, *inputs.DATED_SPEND)
     return segments.customer_clusters(*tables, settings.as_of)
 
 
+def upgrade_offers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Offer each retained Free customer the plan that most of the five payers nearest them have."""
+    columns = [*inputs.SPEND, "product_type"]
+    tables = inputs.clean_tables(spark, data_dir, settings, *columns, ages=True)
+    return offers.upgrade_offers(*tables)
+
+
 def forecast_daily_revenue(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Forecast the last full quarter's daily revenue per channel, beside what really happened."""
+    settings = inputs.settings_for(spark, data_dir, settings)
     transactions = inputs.transactions(spark, data_dir, settings, "txn_date", "channel", "amount")
     start, end = quarter_start(settings.as_of, -1), quarter_start(settings.as_of)
     return forecast.forecast_daily_revenue(transactions, start, end)

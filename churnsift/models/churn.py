@@ -15,7 +15,9 @@ from churnsift.models.features import (
     plan_features,
     with_buying_history,
 )
+from churnsift.models.fitting import fit_to_convergence
 from churnsift.models.logistic import fit_logistic
+from churnsift.operators.profiling import measure_drift
 from churnsift.plans.activity import with_totals
 from churnsift.settings import DEFAULTS
 from churnsift.sources.scratch import materialize
@@ -68,7 +70,7 @@ def train_risk_model(examples: DataFrame) -> LogisticRegressionModel | None:
     if training.isEmpty():
         return None
     estimator = LogisticRegression(labelCol="is_churned", regParam=RISK_PENALTY, tol=1e-4)
-    return estimator.fit(training)
+    return fit_to_convergence(estimator, training)
 
 
 def score_risk(examples: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
@@ -80,3 +82,33 @@ def score_risk(examples: DataFrame, model: LogisticRegressionModel | None) -> Da
         risk = F.round(vector_to_array(F.col("probability"))[1], 6)
         scored = model.transform(examples).withColumn("risk", risk)
     return scored.select("customer_id", "is_churned", "held_out", "risk")
+
+
+def risks_with_counts(
+    customers: DataFrame,
+    transactions: DataFrame,
+    as_of: date,
+    model: LogisticRegressionModel | None,
+) -> DataFrame:
+    """Every customer's number of transactions, ``txns``, and ``risk`` as of a day."""
+    totals = with_totals(customers, transactions)
+    counts = totals.select("customer_id", F.col("txn_count").alias("txns"))
+    risks = score_risk(risk_examples(customers, transactions, as_of), model)
+    return materialize(counts.join(risks.select("customer_id", "risk"), "customer_id"))
+
+
+def risk_drift(before: DataFrame, after: DataFrame, threshold: float) -> DataFrame:
+    """Two `risks_with_counts` side by side, with the distance between their distributions.
+
+    ``drift`` is the exact Kolmogorov-Smirnov statistic; beyond ``threshold`` it is time to retrain.
+    """
+    drift = F.lit(measure_drift(before, after, ["risk"]).first().distance).cast("double")
+    before, after = (
+        side.toDF("customer_id", f"txns_{name}", f"risk_{name}")
+        for name, side in (("before", before), ("after", after))
+    )
+    return before.join(after, "customer_id", "full").select(
+        *("customer_id", "txns_before", "txns_after", "risk_before", "risk_after"),
+        drift.alias("drift"),
+        (drift > threshold).alias("retrain"),
+    )

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from churnsift.jobs import inputs, predictions
 from churnsift.jobs.catalog import jobs_of
-from churnsift.models import anomalies, churn, forecast, plan, spend
+from churnsift.models import anomalies, churn, fitting, forecast, plan, segments, spend
 from churnsift.models.features import is_held_out
 from churnsift.models.logistic import fit_logistic
 from churnsift.settings import DEFAULTS
@@ -127,6 +127,42 @@ def test_held_out_plans_change_no_prediction(clean):
     assert predicted(renamed) == predicted(F.col("plan"))
 
 
+def test_every_plan_can_be_predicted_even_from_a_rare_product(spark):
+    people = [(f"C{n}{end}", f"plan {n}") for n in range(25) for end in range(10)]
+    customers = literal_table(spark, people, "customer_id string, given_plan string").withColumns(
+        dict.fromkeys(("age", "tenure_days", "is_churned"), F.lit(1))
+    )
+    bought = [(key, product) for key, own in people for product in (*"AABBCCDDEEFFGG", own)]
+    transactions = literal_table(spark, bought, "customer_id string, product_type string")
+    transactions = transactions.withColumns({"channel": F.lit("Web"), "amount": F.lit(9.0)})
+    rows = plan.predict_missing_plan(customers, transactions).collect()
+    assert {row.customer_id: row.predicted_plan for row in rows} == dict(people)
+
+
+def test_an_unconverged_fit_fails(clean, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_ITERATIONS", 2)
+    customers = clean[0].withColumn("given_plan", F.col("plan"))
+    for model in (plan.predict_missing_plan, segments.customer_clusters):
+        with pytest.raises(ArithmeticError, match="did not converge"):
+            model(customers, clean[1])
+
+
+def test_risk_drift_compares_both_sides_with_one_model(spark, sample_dir, totals):
+    rows = predictions.churn_risk_drift(spark, sample_dir).collect()
+    known = {row.customer_id: row.txns_before for row in rows if row.risk_before is not None}
+    assert known == {key: row.txn_count for key, row in totals.items()}
+    merged = Counter(row.customer_id for row in sql_records(sample_dir, "merge_transaction_feed"))
+    assert all(row.txns_after in (None, merged[row.customer_id]) for row in rows)
+
+    before, after = column(rows, "risk_before"), column(rows, "risk_after")
+    sides = [np.sort(side[~np.isnan(side)]) for side in (before, after)]
+    shares = [np.searchsorted(side, np.concatenate(sides), "right") / len(side) for side in sides]
+    [(drift, retrain)] = {(row.drift, row.retrain) for row in rows}
+    assert drift == pytest.approx(np.abs(shares[0] - shares[1]).max()) and retrain == (drift > 0.1)
+    gained = column(rows, "txns_after") > column(rows, "txns_before")
+    assert np.nanmean((after - before)[gained]) < np.nanmean((after - before)[~gained])
+
+
 def test_predicted_spend_beats_repeating_the_previous_quarter(spark, sample_dir, totals):
     quarters = defaultdict(float)
     for row in sql_records(sample_dir, "clean_transactions"):
@@ -200,6 +236,23 @@ def test_the_forecast_ignores_the_future(clean):
     assert forecasts(with_other_future(clean[1])) == forecasts(clean[1])
 
 
+def test_one_forecast_model_serves_every_length_of_history(spark):
+    def revenue(day):
+        return round(1000 + 300 * math.sin(2 * math.pi * day / 365.25), 2)
+
+    rows = [
+        (str(length), QUARTER + timedelta(day), revenue(day))
+        for length in (10, 449, 450)
+        for day in range(-length, 92)
+    ]
+    transactions = literal_table(spark, rows, "channel string, txn_date date, amount double")
+    forecasts = forecast.forecast_daily_revenue(transactions, QUARTER, DEFAULTS.as_of)
+    error = F.avg(F.abs(F.col("forecast_revenue") - F.col("actual_revenue")))
+    errors = dict(rows_of(forecasts.groupBy("channel").agg(error)))
+    assert errors["449"] == pytest.approx(errors["450"], abs=1) and errors["450"] < 10
+    assert errors["10"] < 200
+
+
 def test_the_same_amount_is_unusual_for_one_customer_only(spark):
     usual = {"thrifty": 20.0, "lavish": 2000.0} | {f"C{n}": 200.0 for n in range(40)}
     rows = [
@@ -208,6 +261,7 @@ def test_the_same_amount_is_unusual_for_one_customer_only(spark):
         for n in range(30)
     ]
     rows += [("splurge", "thrifty", 2000.0, "Addon", "Web"), ("tiny", "C1", 5.0, "Addon", "Web")]
+    rows += [(f"zero {n}", "lavish", 0.0, "Addon", "Web") for n in range(300)]
     transactions = literal_table(
         spark,
         rows,
@@ -218,15 +272,18 @@ def test_the_same_amount_is_unusual_for_one_customer_only(spark):
     scored = anomalies.score_transactions(customers, transactions)
     assert scored.where("score IS NOT NULL").count() == len(rows)
     ranked = anomalies.rank_unusual(scored).orderBy("rank").collect()
-    directions = {row.transaction_id: row.direction for row in ranked}
+    directions = {row.transaction_id: row.direction for row in ranked[:2]}
     assert directions == {"splurge": "high", "tiny": "low"}
-    assert [row.rank for row in ranked] == [1, 2] and abs(ranked[0].score) > abs(ranked[1].score)
+    assert abs(ranked[0].score) > abs(ranked[1].score)
+    assert [(row.rank, row.direction) for row in ranked[2:]] == [(n, "zero") for n in range(3, 303)]
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "worked_dir", "valueless_dir", "empty_dir"])
 @pytest.mark.parametrize("name", jobs_of(predictions))
 def test_models_cope_with_little_to_learn_from(spark, request, name, tables):
     result = jobs_of(predictions)[name](spark, request.getfixturevalue(tables))
+    if name == "churn_risk_drift":
+        result = result.dropna(subset=["txns_before", "txns_after"])
     values = [value for row in result.drop("given_plan").collect() for value in row]
     if name == "churn_odds_ratios" and tables in ("valueless_dir", "empty_dir"):
         assert values[1::2] == [None] * 7
