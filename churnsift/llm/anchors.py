@@ -57,7 +57,7 @@ def _changes(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
     for base in range(0, len(data) - window + 1, WINDOWS_AT_ONCE):
         hashes = _gram_hashes(data[base : base + WINDOWS_AT_ONCE + window - 1], gram, window)
-        # With the position in the low bits, a minimum also tells where it is, the leftmost on a tie.
+        # With the position in the low bits, a minimum also tells where it is; ties go left.
         ranked = hashes & ~position_mask | np.arange(len(hashes), dtype=np.uint64)
         lowest = _sliding_minimum(ranked, window - gram + 1)
         starts = run_starts(lowest)

@@ -1,6 +1,6 @@
 """Ragged arrays and hashing in NumPy.
 
-A ragged array is a flat array of values plus offsets: row ``i`` is ``values[offsets[i]:offsets[i+1]]``.
+A ragged array is flat values plus offsets: row ``i`` is ``values[offsets[i] : offsets[i + 1]]``.
 """
 
 import numpy as np

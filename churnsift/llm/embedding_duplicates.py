@@ -101,7 +101,8 @@ def embedding_groups(
             )
         )
         found = materialize(_search(distinct, min_cosine, index))
-        own = distinct.select(*DIGEST, F.col("id").alias("node"), (F.col("copies") - 1).alias("links"))
+        with_copies = (F.col("copies") - 1).alias("links")
+        own = distinct.select(*DIGEST, F.col("id").alias("node"), with_copies)
         totals = (
             own.unionByName(found.drop("root"))
             .groupBy(*DIGEST)
@@ -121,7 +122,8 @@ def embedding_groups(
 
 def _search(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> DataFrame:
     """Per vector and tile with links: their number, and an id that the vector is connected with."""
-    count = min(max(distinct.count() // index.vectors_per_pivot, 4 * index.prefix), index.max_pivots)
+    wanted = max(distinct.count() // index.vectors_per_pivot, 4 * index.prefix)
+    count = min(wanted, index.max_pivots)
     sample = distinct.orderBy(*DIGEST).limit(SAMPLE_PER_PIVOT * count).select("vector").toArrow()
     # Pivots lie at least twice as far apart as linked vectors may.
     apart = math.cos(min(2 * math.acos(min_cosine), math.pi / 3))
@@ -137,7 +139,8 @@ def _search(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> DataFr
     )
     postings = (
         described.withColumn("pivot", F.explode(F.slice("nearest", 1, index.lists)))
-        .withColumns({"group": F.xxhash64("space", "pivot"), "probe": F.lit(True), "weight": F.lit(1)})
+        .withColumn("group", F.xxhash64("space", "pivot"))
+        .withColumns({"probe": F.lit(True), "weight": F.lit(1)})
         .drop("space")
     )
     return compare_in_tiles(
@@ -166,7 +169,7 @@ def _link_list(
     # A pair may meet in several lists. It counts in the one with the lowest number.
     earlier = np.where(nearest[:, :lists] < tile["pivot"][0].as_py(), nearest[:, :lists], -1)
     is_candidate &= shared_counts(earlier[:probes], earlier[start:]) == 0
-    ones, others = np.flatnonzero(is_candidate.any(axis=1)), np.flatnonzero(is_candidate.any(axis=0))
+    ones, others = (np.flatnonzero(is_candidate.any(axis)) for axis in (1, 0))
     if not len(ones):
         return
 

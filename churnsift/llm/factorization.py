@@ -66,7 +66,8 @@ class FactorizationMachine:
         batches = -(-len(rows) // schedule.batch_rows)
         for _ in range(max(schedule.epochs, -(-schedule.min_steps // batches))):
             for chosen in np.array_split(random.permutation(len(rows)), batches):
-                features, bias, weights, factors = machine.gradient(rows.take(chosen), labels[chosen])
+                batch = rows.take(chosen)
+                features, bias, weights, factors = machine.gradient(batch, labels[chosen])
                 machine.bias -= float(bias_steps.step([0], bias)[0])
                 machine.weights[features] -= weight_steps.step(features, weights)
                 machine.factors[features] -= factor_steps.step(features, factors)

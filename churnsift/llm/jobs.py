@@ -87,7 +87,8 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each document is text of benchmark items."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents = read_table(spark, data_dir, "documents")
+    benchmark = read_table(spark, data_dir, "benchmark")
     return benchmark_overlap(documents, benchmark).select(
         "doc_id",
         "n_words",
@@ -99,7 +100,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every string of 400 bytes that occurs twice, and describe what is left of each text."""
+    """Remove every string of 400 bytes that occurs twice, and describe the rest of each text."""
     data, spans = F.coalesce(F.col("document.text").cast("binary"), F.lit(b"")), F.col("spans")
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return repeated_spans(documents).select(
@@ -118,20 +119,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def vocabulary(end_id: int, tokenizer: str | None = None) -> Vocabulary:
     """The given tokenizer file, or `TOKENIZER_FILE` in the folder that ``TOKENIZER_DIR`` names."""
-    return Vocabulary.from_file(tokenizer or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), end_id)
+    path = tokenizer or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return Vocabulary.from_file(path, end_id)
 
 
-def piece_report(sequences: DataFrame) -> DataFrame:
+def piece_report(sequences: DataFrame, *further: str) -> DataFrame:
     """Where each piece of packed sequences comes from and lies, with the checksum of its ids."""
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return packing.sequence_pieces(sequences).select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", *further
     )
 
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
     """A model fitted to the folder's labels of ``docs``, without those that are held out."""
-    return toxicity.train_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    labels = read_table(spark, data_dir, "labels")
+    return toxicity.train_toxicity(docs, labels.where(~is_held_out()))
 
 
 def is_held_out() -> Column:

@@ -68,7 +68,8 @@ _CREATIVE_COMMONS_LICENSES = {
 
 
 def _notices(name: str) -> list[str]:
-    return [f"{opening} under {name}." for opening in ("Licensed", "Released", "This work is licensed")]
+    openings = "Licensed", "Released", "This work is licensed"
+    return [f"{opening} under {name}." for opening in openings]
 
 
 def _gnu(name: str, version: str) -> list[str]:
@@ -93,7 +94,11 @@ TEMPLATES: dict[str, list[str]] = {
         f"{_BSD_CLAUSES} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}",
         *_notices("the BSD 3-Clause License"),
     ],
-    "Apache-2.0": [_APACHE, f"{_APACHE} {_APACHE_REST}", *_notices("the Apache License, Version 2.0")],
+    "Apache-2.0": [
+        _APACHE,
+        f"{_APACHE} {_APACHE_REST}",
+        *_notices("the Apache License, Version 2.0"),
+    ],
     "MPL-2.0": [_MPL, *_notices("the Mozilla Public License, Version 2.0")],
     **{spdx: _gnu(*named) for spdx, named in _GNU_LICENSES.items()},
     **{

@@ -52,7 +52,9 @@ def license_matches(
     text = F.col("text")
     pieces = [F.split(text, gap) for gap in (_PARAGRAPH_BREAK, r"\n", _SENTENCE_BREAK)]
     wanted = F.filter(F.array_distinct(F.concat(F.array(text), *pieces)), has_keyword)
-    described = F.transform(wanted, lambda p: F.struct(p.alias("passage"), _bigrams(p).alias("bigrams")))
+    described = F.transform(
+        wanted, lambda piece: F.struct(piece.alias("passage"), _bigrams(piece).alias("bigrams"))
+    )
     size, template_size = F.size("bigrams"), F.size("template")
     passages = (
         spread(id_and_text(docs, id_col, text_col))
@@ -102,7 +104,7 @@ def scan_licenses(
 def _template_bigrams(spark: SparkSession, templates: Templates) -> DataFrame:
     rows = [(name, text) for name, texts in templates.items() for text in texts]
     if sum(len(text) for _, text in rows) > MAX_TEMPLATE_CHARACTERS:
-        raise ValueError(f"the templates exceed {MAX_TEMPLATE_CHARACTERS} characters; scan in parts")
+        raise ValueError(f"over {MAX_TEMPLATE_CHARACTERS} characters of templates; scan in parts")
     return (
         literal_table(spark, rows, "license string, text string")
         .select("license", _bigrams(F.col("text")).alias("template"))

@@ -197,7 +197,8 @@ def _verify(min_percent: int, tile: pa.RecordBatch, probes: int, start: int) ->
     sets, in_probe = DisjointSets(len(sizes)), np.zeros(len(distinct), bool)
     for probe in np.flatnonzero(sizes[:probes]):
         size, others = sizes[probe], np.arange(max(start, probe + 1), len(sizes))
-        fits = 100 * np.minimum(sizes[others], size) >= min_percent * np.maximum(sizes[others], size)
+        smaller, larger = np.minimum(sizes[others], size), np.maximum(sizes[others], size)
+        fits = 100 * smaller >= min_percent * larger
         others = others[fits & (sets.roots[others] != sets.roots[probe])]
         if not len(others):
             continue

@@ -62,7 +62,7 @@ def pack_documents(
 
     Nothing is shuffled: each task packs its own documents, in sorted order so that a repeated task
     repeats its result. A null or empty text is just the end id. Every row is packed, also if it
-    repeats another or its id is null, and a text of any length runs over as many sequences as needed.
+    repeats another or its id is null, and a long text runs over as many sequences as it needs.
     """
     texts = id_and_text(docs, id_col, text_col)
     # Each task may waste part of a sequence, so tiny partitions are joined.
@@ -100,7 +100,8 @@ def plan_windows(lengths: list[int], packing: Packing) -> list[list[Piece]]:
     balanced = [[rests[item] for item in sorted(items)] for _, items in subsets]
 
     tokens, count = sum(lengths), len(whole) + len(balanced)
-    while (count - 1) * capacity >= tokens and 1 - tokens / (count * capacity) > packing.max_padding:
+    least_fill = capacity * (1 - packing.max_padding)
+    while tokens < count * least_fill and tokens <= (count - 1) * capacity:
         count -= 1
     kept, surplus = balanced[: count - len(whole)], balanced[count - len(whole) :]
     _fill_gaps(kept, [piece for window in surplus for piece in window], capacity)
@@ -119,7 +120,9 @@ def _fill_gaps(windows: list[list[Piece]], pieces: list[Piece], capacity: int) -
             room -= window[-1].length
 
 
-def _pack_partition(vocabulary: Vocabulary, packing: Packing, batches: Batches) -> Iterator[Columns]:
+def _pack_partition(
+    vocabulary: Vocabulary, packing: Packing, batches: Batches
+) -> Iterator[Columns]:
     pool, size = [], 0
     for doc_ids, tokens, lengths in vocabulary.encode(batches):
         # A small part balances badly by itself, so it may overfill the pool by half.

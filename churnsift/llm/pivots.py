@@ -61,7 +61,7 @@ def nearest_pivots(column: pa.Array, pivots: np.ndarray, count: int) -> np.ndarr
 
 
 def shared_counts(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For two matrices of pivot numbers, how many each pair of rows shares. Negatives don't count."""
+    """How many pivot numbers each pair of rows of two matrices shares. Negatives don't count."""
     numbers, columns = np.unique(np.concatenate([ones, others]), return_inverse=True)
     has_pivot = np.zeros((len(ones) + len(others), len(numbers)), np.float32)
     np.put_along_axis(has_pivot, columns.reshape(len(has_pivot), -1), 1, axis=1)

@@ -15,7 +15,9 @@ TEXT_BYTES_AT_ONCE = 2**22
 # A home is this much of the first text that has an anchor, and no passage has more windows.
 HOME_BYTES = 2**12
 
-ANCHORS = "id_hash long, text_hash long, start int, stop int, anchor long, recurs boolean, place long"
+ANCHORS = (
+    "id_hash long, text_hash long, start int, stop int, anchor long, recurs boolean, place long"
+)
 PASSAGES = "id_hash long, text_hash long, offset int, home long, passage binary, content binary"
 # Either a repeated range of a passage, or windows that the other parts of a shard may have too.
 FINDINGS = (
@@ -36,7 +38,7 @@ def find_anchors(window: int, batches: Batches) -> Iterator[Columns]:
 
 
 def cut_passages(window: int, batches: Batches) -> Iterator[Columns]:
-    """`PASSAGES`: the bytes under the ``routes`` of each text, joined where their home is the same."""
+    """`PASSAGES`: the bytes under each text's ``routes``, joined where their home is the same."""
     for batch in text_slices(batches, "text", TEXT_BYTES_AT_ONCE):
         texts = batch["text"].cast(pa.binary()).to_pylist()
         start, stop, home = (field.to_numpy() for field in batch["routes"].flatten().flatten())
@@ -103,7 +105,7 @@ def _equal_to_previous(text: bytes, suffixes: np.ndarray, window: int) -> np.nda
 def _offer_windows(
     shard: pa.RecordBatch, text: bytes, offsets: np.ndarray, starts: np.ndarray, window: int
 ) -> Columns:
-    """Deal the 128-bit digests of a part's distinct windows to as many buckets as there are parts."""
+    """Deal the digests of a part's distinct windows to as many buckets as there are parts."""
     starts = np.sort(starts)
     digests = b"".join([xxhash.xxh3_128_digest(text[at : at + window]) for at in starts.tolist()])
     high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T

@@ -87,7 +87,10 @@ def remove_repeats(
         ~F.exists(spans, lambda span: span.stop - span.start == F.octet_length(document[text_col]))
     )
     return cut.select(
-        *((rest.cast("string") if name == text_col else document[name]).alias(name) for name in docs.columns)
+        *(
+            (rest.cast("string") if name == text_col else document[name]).alias(name)
+            for name in docs.columns
+        )
     )
 
 
@@ -109,9 +112,10 @@ def without_spans(data: Column, spans: Column) -> Column:
 def _routes(texts: DataFrame, min_bytes: int) -> DataFrame:
     """Per text, in order, the runs of windows whose anchor repeats, each with its home."""
     runs = materialize(map_batches(texts, partial(shards.find_anchors, min_bytes), shards.ANCHORS))
+    repeats = (F.count("*") > 1) | F.bool_or("recurs")
     homes = materialize(
         runs.groupBy("anchor")
-        .agg(F.min("place").alias("home"), ((F.count("*") > 1) | F.bool_or("recurs")).alias("repeats"))
+        .agg(F.min("place").alias("home"), repeats.alias("repeats"))
         .where("repeats")
         .drop("repeats")
     )

@@ -9,7 +9,7 @@ SPANS = "array<struct<start: int, stop: int>>"
 
 
 def merge_spans(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per document, ``spans``: the maximal runs that its ``[start, stop)`` ranges cover, in order."""
+    """Per document, ``spans``: the maximal runs under its ``[start, stop)`` ranges, in order."""
     in_order = Window.partitionBy(*keys).orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(reached.isNull() | (F.col("start") > reached), F.col("start"))

@@ -46,7 +46,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
     A rule fits its host and all subdomains, for paths that start with its own. The longest rule
     wins, and of equally long ones an allowing one. ``redirects`` may add the ``source`` and
-    ``target`` URLs of HTTP redirects to the links in the pages. Targets need not be among the pages.
+    ``target`` URLs of HTTP redirects to the links in the pages. Targets need not be pages.
 
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, and ``blocked_alias``, which
     names a blocked alias where that decided the verdict. With neither, a page is allowed. A URL

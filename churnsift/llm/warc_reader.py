@@ -45,7 +45,9 @@ def listed_archives(spark: SparkSession, pattern: str) -> DataFrame:
     return files.select(location.alias("file"), F.col("length").alias("size"))
 
 
-def read_warc(archives: DataFrame, split_bytes: int = SPLIT_BYTES, strict: bool = True) -> DataFrame:
+def read_warc(
+    archives: DataFrame, split_bytes: int = SPLIT_BYTES, strict: bool = True
+) -> DataFrame:
     """One row of `RECORD_SCHEMA` for each record of the given plain or gzipped archives.
 
     The payload of an HTTP message is its body as stored. Its length and hexadecimal SHA-1 are

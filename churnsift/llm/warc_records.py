@@ -22,7 +22,7 @@ class Record:
 
 
 def format_record(fields: Mapping[str, object], block: bytes, gzip_level: int | None) -> bytes:
-    """A record's bytes. Fields that are None are left out, and line breaks in values are escaped."""
+    """A record's bytes. Fields that are None are left out; line breaks in values are escaped."""
     values = {**fields, "Content-Length": len(block)}
     lines = [
         f"{name}: {value}".replace("\r", "%0D").replace("\n", "%0A")

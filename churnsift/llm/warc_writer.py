@@ -27,7 +27,7 @@ PAYLOAD_BYTES_AT_ONCE = 2**22
 
 @dataclass(frozen=True)
 class Archiving:
-    """Equal payloads are stored once from ``min_revisit_bytes`` up. ``gzip_level`` None is plain."""
+    """Payloads of ``min_revisit_bytes`` or more are stored once. ``gzip_level`` None is plain."""
 
     min_revisit_bytes: int = 1000
     gzip_level: int | None = 3

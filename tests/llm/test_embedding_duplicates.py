@@ -26,7 +26,8 @@ def test_crowded_pivots_are_thinned_and_the_nearest_comes_first():
     sample = pa.array([[1.0, 0.0], [1.0, 0.01], [0.0, 2.0], [-1.0]])
     pivots = choose_pivots(sample, 10, 0.9)
     assert pivots.tolist() == [[1, 0], [0, 1], [-1, 0]]
-    assert nearest_pivots(pa.array([[-3.0, 1.0], [1.0, 2.0, 9.0]]), pivots, 2).tolist() == [[2, 1], [1, 0]]
+    nearest = nearest_pivots(pa.array([[-3.0, 1.0], [1.0, 2.0, 9.0]]), pivots, 2)
+    assert nearest.tolist() == [[2, 1], [1, 0]]
 
 
 def test_recall_near_the_threshold_and_exact_counts_in_a_tiled_group(spark, like_a_cluster):
@@ -61,7 +62,7 @@ def test_odd_vectors_link_with_nothing(spark):
         (23, [1.0, 1.0, 0.0], 0),
         (None, [1.0, 1.0], 0),
     ]
-    linked = [(30, [1.0, 1.0], 0), (30, [1.0, 1.0], 0), (31, [1e200, 1e200], 0), (32, [2.0, 1.9], 0)]
+    linked = [*[(30, [1.0, 1.0], 0)] * 2, (31, [1e200, 1e200], 0), (32, [2.0, 1.9], 0)]
     expected = Counter((n, 0, n, True) for n, _, _ in alone)
     expected.update((n, 3, 30, n == 30) for n, _, _ in linked)
     assert bag(embedding_groups(table(spark, alone + linked, EMBEDDINGS))) == expected

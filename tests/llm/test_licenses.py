@@ -7,6 +7,7 @@ from churnsift.llm import jobs
 from churnsift.llm.license_templates import TEMPLATES
 from churnsift.llm.licenses import license_matches, scan_licenses
 from tests.llm.corpus import ODD_DOCUMENTS, bag, edited, prose, table
+from tests.plans import plan_of
 
 
 def dice(one, other):
@@ -35,13 +36,14 @@ def test_pruning_by_size_and_keyword_loses_no_match(spark):
 
 def test_licences_are_found_in_any_layout(spark):
     commented = textwrap.indent(textwrap.fill(TEMPLATES["Apache-2.0"][1].upper(), 50), " * ")
+    two_lines = "Licensed under the ISC License\nLicensed under CC BY-NC 4.0"
     cases = [
         (f"Copyright (c) 2020 A. N. Other\n\n{TEMPLATES['MIT'][1]}", "MIT", "MIT"),
         (f"/*\n{commented}\n */\n\n{prose(0, 500)}", "Apache-2.0", "Apache-2.0"),
         (TEMPLATES["BSD-2-Clause"][0], "BSD-2-Clause", "BSD-2-Clause"),
         (TEMPLATES["BSD-3-Clause"][0], "BSD-3-Clause", "BSD-3-Clause"),
         (f"{prose(1, 50_000)}. Released under the MIT licence! Then more.", "MIT", "MIT"),
-        ("Licensed under the ISC License\nLicensed under CC BY-NC 4.0", "CC-BY-NC-4.0", "CC-BY-NC-4.0,ISC"),
+        (two_lines, "CC-BY-NC-4.0", "CC-BY-NC-4.0,ISC"),
         ("© 2021 Some Firm. All rights reserved.", *["LicenseRef-All-Rights-Reserved"] * 2),
         ("My driving license was released under protest.", None, ""),
     ]
@@ -60,7 +62,7 @@ def test_sample_documents_are_scanned_without_python(spark, sample_dir):
     marks = {"MIT License": "MIT", "Apache License": "Apache-2.0", "CC BY-NC": "CC-BY-NC-4.0"}
     marks |= {"GNU General": "GPL-3.0", "All rights": "LicenseRef-All-Rights-Reserved"}
     scan = jobs.license_scan(spark, sample_dir)
-    assert not re.search("Python|Arrow|NestedLoop", scan._jdf.queryExecution().executedPlan().toString())
+    assert not re.search("Python|Arrow|NestedLoop", plan_of(scan))
     assert {row.doc_id: row.licenses for row in scan.collect()} == {
         row.doc_id: ",".join(sorted(name for mark, name in marks.items() if mark in row.text))
         for row in jobs.read_table(spark, sample_dir, "documents").collect()

@@ -22,6 +22,8 @@ from tests.llm.corpus import (
     table,
 )
 
+FRAGMENTS = [*"aAé É\t\x00\u00a0", "abcdefgh"]
+
 
 def shingles(text, size):
     words = (text or "").encode().lower().split()
@@ -40,7 +42,7 @@ def brute_force(rows, size):
 
 @settings(deadline=None)
 @given(
-    st.lists(st.none() | st.lists(st.sampled_from([*"aAé É\t\x00\u00a0", "abcdefgh"])).map("".join)),
+    st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)),
     st.integers(1, 5),
 )
 def test_shingle_hashes_stand_for_the_shingles(texts, size):
@@ -91,13 +93,15 @@ def test_groups_match_brute_force_when_buckets_are_tiled(spark, monkeypatch, lik
     copies = [edited(base, n, n % 7) for n in range(80)]
     on_the_threshold = ["a b c d e", "a b c d e f", "A\tB  c d", "ONE", "one", "é", "É"]
     long = [prose(2, 40_000), edited(prose(2, 40_000), 0, 500)]
-    rows = [*enumerate([base, *twins, *copies, *chain[::-1], *on_the_threshold, *long]), *ODD_DOCUMENTS]
+    texts = [base, *twins, *copies, *chain[::-1], *on_the_threshold, *long]
+    rows = [*enumerate(texts), *ODD_DOCUMENTS]
     groups = near_duplicate_groups(table(spark, rows), Similarity(shingle_words=2))
     assert bag(groups) == brute_force(rows, 2)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    rows = [(3, prose(0, 200)), (1, edited(prose(0, 200), 0, 2)), (2, prose(1, 200)), *ODD_DOCUMENTS]
+    text = prose(0, 200)
+    rows = [(3, text), (1, edited(text, 0, 2)), (2, prose(1, 200)), *ODD_DOCUMENTS]
     kept = drop_near_duplicates(table(spark, rows))
     assert bag(kept) == bag(table(spark, list(set(rows[1:]))))
     assert drop_near_duplicates(table(spark, [])).isEmpty()

@@ -10,6 +10,7 @@ from churnsift.llm import jobs
 from churnsift.llm.differencing import partition, partition_within
 from churnsift.llm.packing import Packing, pack_documents, plan_windows, sequence_pieces
 from tests.llm.corpus import ODD_DOCUMENTS, prose, table
+from tests.plans import plan_of
 
 
 def test_differencing_gives_the_textbook_splits():
@@ -62,7 +63,7 @@ def test_sample_documents_pack_tightly_without_a_shuffle(spark, sample_dir, plai
     documents = jobs.read_table(spark, sample_dir, "documents").collect()
     ids = {row.doc_id: np.array([*plain_ids(row.text), 2], "<u4") for row in documents}
     report = jobs.pack_sequences(spark, sample_dir)
-    assert "Exchange" not in report._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan_of(report)
 
     pieces, filled, used = report.collect(), defaultdict(int), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.offset):

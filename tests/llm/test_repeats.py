@@ -60,7 +60,7 @@ def test_runs_cover_each_window_once_and_equal_windows_share_anchors(texts, size
         assert all(anchors.setdefault(window, anchor) == anchor for window in windows)
         assert recurs or len(set(windows)) == len(windows)
         covered += [(row, n) for n in range(start, stop)]
-    assert covered == [(row, n) for row, text in enumerate(texts) for n in range(len(text) - size + 1)]
+    assert covered == [(row, n) for row, t in enumerate(texts) for n in range(len(t) - size + 1)]
 
 
 @pytest.mark.parametrize(("size", "shard_bytes"), [(12, 300), (100, 2000), (400, 2**16)])

@@ -62,7 +62,8 @@ def test_an_id_that_is_too_wide_is_refused():
 
 
 def test_shards_round_trip_in_id_order_and_allow_random_access(spark, tmp_path, plain_ids):
-    rows = [*((7 * n % 50, prose(n, 40)) for n in range(50)), (99, prose(0, 30_000)), *ODD_DOCUMENTS]
+    rows = [(7 * n % 50, prose(n, 40)) for n in range(50)]
+    rows += [(99, prose(0, 30_000)), *ODD_DOCUMENTS]
     folder, end = str(tmp_path / "with space"), 70_000
     manifest = write_token_files(table(spark, rows), folder, jobs.vocabulary(end), block_tokens=100)
     # What a lost task attempt would leave behind.
@@ -71,7 +72,8 @@ def test_shards_round_trip_in_id_order_and_allow_random_access(spark, tmp_path,
     read = sorted(read_token_files(spark, folder).collect(), key=lambda row: row.start)
     documents = [(row.doc_id, *np.frombuffer(row.token_ids, "<u4").tolist()) for row in read]
     assert Counter(documents) == Counter((doc_id, *plain_ids(text), end) for doc_id, text in rows)
-    assert [row.doc_id for row in read] == [None, None, *sorted(i for i, _ in rows if i is not None)]
+    ascending = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in read] == [None, None, *ascending]
     assert [row.start for row in read] == np.cumsum([0, *(r.n_tokens for r in read)])[:-1].tolist()
 
     stream = [token for _, *tokens in documents for token in tokens]

@@ -46,7 +46,8 @@ def test_the_machine_sums_over_all_pairs_and_its_gradient_is_right():
     features, values = np.array([0, 2, 5, 3]), np.array([0.5, 1.0, -0.7, 0.2])
     rows = SparseRows(features, values, np.array([0, 4, 4]))
     scaled = machine.factors[features] * values[:, None]
-    margin = 0.3 + machine.weights[features] @ values + sum(a @ b for a, b in combinations(scaled, 2))
+    pairs = sum(one @ other for one, other in combinations(scaled, 2))
+    margin = 0.3 + machine.weights[features] @ values + pairs
     before = machine.probabilities(rows)
     assert before == pytest.approx(1 / (1 + np.exp([-margin, -0.3])))
 
@@ -77,7 +78,8 @@ def test_odd_rows_are_scored_and_the_model_can_be_stored(spark, tmp_path):
 def test_the_sample_keeps_its_bounds(spark, monkeypatch):
     fitted = []
     monkeypatch.setattr(toxicity, "fit_terms", lambda *sample: fitted.append(sample))
-    docs = table(spark, [(n, prose(n, 20), n % 2) for n in range(400)], "doc_id long, text string, toxic int")
+    rows = [(n, prose(n, 20), n % 2) for n in range(400)]
+    docs = table(spark, rows, "doc_id long, text string, toxic int")
     toxicity.train_toxicity(docs, docs, Training(max_rows=50))
     toxicity.train_toxicity(docs, docs, Training(max_terms=4000))
     assert len(fitted[0][2]) == 50
@@ -93,7 +95,8 @@ def test_without_examples_nothing_is_toxic(spark):
 
 def test_held_out_sample_documents_are_told_apart(spark, sample_dir):
     labels = jobs.read_table(spark, sample_dir, "labels")
-    rows = jobs.toxicity_scores(spark, sample_dir).where("held_out").join(labels, "doc_id").collect()
+    held_out = jobs.toxicity_scores(spark, sample_dir).where("held_out")
+    rows = held_out.join(labels, "doc_id").collect()
     flagged = [row.toxic for row in rows if row.predicted]
     assert np.mean(flagged) >= 0.9
     assert sum(flagged) >= 0.6 * sum(row.toxic for row in rows)

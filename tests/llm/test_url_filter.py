@@ -42,7 +42,7 @@ def test_links_are_resolved_and_quoted_or_broken_tags_ignored(spark):
     cases = {
         canonical("../up?a=1&amp;b=2"): ["http://h.test/up?a=1&b=2"],
         '<base href="//cdn.test/x/">' + refresh("y"): ["http://cdn.test/x/y"],
-        "<link href=/root rel='alternate CANONICAL'/>" + canonical("/second"): ["http://h.test/root"],
+        "<link href=/top rel='x CANONICAL'/>" + canonical("/second"): ["http://h.test/top"],
         f"<!-- {canonical('/no')} --><script>{refresh('/no')}</script>": [],
         '<meta http-equiv="refresh" content="30"><link rel=style href=canonical.css>': [],
         canonical("http://[broken"): [],

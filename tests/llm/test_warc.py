@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from churnsift.llm import jobs
+from churnsift.llm.__main__ import main
 from churnsift.llm.warc_reader import (
     chain_exits,
     chain_from,
@@ -28,7 +28,8 @@ def resource(block, gzip_level=None):
 def nested_blocks(gzip_level):
     """Made-up payloads that quote whole archives, and bare magic, to mislead a reader."""
     inner = b"".join(resource(b"quoted %d" % n, gzip_level) for n in range(8))
-    return [b"first", inner, b"", b"WARC/1.1\r\n\x1f\x8b\x08" * 40, resource(inner, gzip_level), b"end"]
+    magic = b"WARC/1.1\r\n\x1f\x8b\x08" * 40
+    return [b"first", inner, b"", magic, resource(inner, gzip_level), b"end"]
 
 
 def test_jumps_within_a_split_follow_each_chain():
@@ -81,7 +82,8 @@ def test_odd_pages_round_trip_with_revisits(spark, tmp_path, gzip_level):
     records = read_warc(written_archives(spark, str(tmp_path)), split_bytes=50_000)
 
     payloads = [(html or "").encode() for _, _, html, _ in rows]
-    assert bag(records.select("page_id", "refers_to", "payload", "payload_bytes", "payload_digest")) == Counter(
+    content = records.select("page_id", "refers_to", "payload", "payload_bytes", "payload_digest")
+    assert bag(content) == Counter(
         (page_id, original, None if original else data, len(data), hashlib.sha1(data).hexdigest())
         for (page_id, _, _, original), data in zip(rows, payloads)
     )
@@ -97,5 +99,8 @@ def test_no_pages_give_no_archives(spark, tmp_path):
     assert read_warc(written_archives(spark, str(tmp_path))).isEmpty()
 
 
-def test_sample_pages_match_the_sql(spark, sample_dir):
-    assert_matches_sql(jobs.warc_round_trip(spark, sample_dir), sample_dir, "warc_round_trip")
+def test_sample_pages_archived_from_the_command_line_match_the_sql(spark, sample_dir, tmp_path):
+    target, output = str(tmp_path / "archives"), str(tmp_path / "output")
+    main(["warc_round_trip", "--data", sample_dir, "--target", target, "--output", output])
+    assert not written_archives(spark, target).isEmpty()
+    assert_matches_sql(spark.read.parquet(output), sample_dir, "warc_round_trip")
