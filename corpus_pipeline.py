@@ -14,7 +14,6 @@ from churnsift.llm.packing import pack_documents
 from churnsift.llm.repeats import remove_repeats
 from churnsift.llm.tasks import workspace
 from churnsift.llm.toxicity import drop_toxic
-from churnsift.sources.scratch import materialize
 
 # Fifty short words with their spaces, so that any repeated passage of prose beyond that goes.
 REPEAT_BYTES = 200
@@ -31,7 +30,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occur more than once, and drop documents of which nothing is left."""
+    """Cut out the passages that occur more than once, and drop documents with nothing left."""
     cut = remove_repeats(docs, REPEAT_BYTES)
     if "n_chars" not in docs.columns:
         return cut
@@ -44,8 +43,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 4,096 tokens, and list where each piece lies."""
-    return jobs.piece_report(pack_documents(docs, jobs.vocabulary(jobs.PACKED_END_ID)))
+    """Pack the documents into sequences of 4,096 tokens: each piece's place and token ids."""
+    sequences = pack_documents(docs, jobs.vocabulary(jobs.PACKED_END_ID))
+    return jobs.piece_report(sequences, "token_ids")
 
 
 STAGES = [
@@ -59,9 +59,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each one reads the stored result of the last."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
-    *filters, (_, last) = STAGES
+    return _after_stages(spark, sf_dir, len(STAGES))
+
+
+def _after_stages(spark: SparkSession, sf_dir: str, count: int) -> DataFrame:
+    """The Parquet table that so many stages leave. A stage's input is freed once it is done."""
+    if count == 0:
+        return jobs.read_table(spark, sf_dir, "documents")
+    _, stage = STAGES[count - 1]
     with workspace(spark) as keep:
-        for _, stage in filters:
-            docs = materialize(stage(spark, docs, sf_dir))
-        return keep(last(spark, docs, sf_dir))
+        return keep(stage(spark, _after_stages(spark, sf_dir, count - 1), sf_dir))
