@@ -6,22 +6,24 @@ windows that could surround it, and those are compared word for word. So nothing
 collisions add nothing.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnsift.llm.expressions import TEXT_KEY, ascii_lower, keyed_texts
+from churnsift.llm.expressions import TEXT_KEY, ascii_lower, keyed_texts, let
 from churnsift.llm.spans import covered, merge_spans, no_spans
 from churnsift.llm.tasks import spread, workspace
 from churnsift.llm.winnowing import Winnowing
+from churnsift.operators.relational import union_all
 from churnsift.operators.skew import lookup_join
 from churnsift.sources.scratch import materialize
 
 # Everything in ASCII but digits and letters.
 WORD_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 MAX_BROADCAST_FINGERPRINTS = 4_000_000
+# Texts are searched in overlapping pieces, so that no row grows with the length of its text.
+PIECE_WORDS = 1024
 
 
 @dataclass(frozen=True)
@@ -92,48 +94,45 @@ def drop_contaminated(
         texts = keyed_texts(spread(docs), id_col, text_col)
         overlaps = _overlaps(texts, benchmark, rule.window_words)
         contaminated = keep(overlaps.where(rule.verdict()).select(TEXT_KEY))
-    return keyed_texts(docs, id_col, text_col).join(contaminated, TEXT_KEY, "anti").select("document.*")
+    clean = keyed_texts(docs, id_col, text_col).join(contaminated, TEXT_KEY, "anti")
+    return clean.select("document.*")
 
 
 def _overlaps(texts: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
     """``n_words``, ``spans``, ``n_hit`` and ``item_ids`` of the texts in which a window occurs."""
-    windows = materialize(_benchmark_windows(benchmark, window_words))
+    items = materialize(_benchmark_items(benchmark, window_words))
+    spans = [row.span for row in items.select("span").distinct().collect()] or [window_words]
+    schemes = [Winnowing(span) for span in spans]
+    windows = materialize(union_all(_windows(items, scheme) for scheme in schemes).distinct())
     # A fingerprint has at most one shape for each lead and length, however many items share it.
-    shapes = materialize(
-        windows.groupBy("fingerprint").agg(F.collect_set(F.struct("lead", "length")).alias("shapes"))
-    )
-    spans = [row.span for row in windows.select("span").distinct().collect()] or [window_words]
-    fingerprints = _fingerprints(texts, spans)
+    shape = F.struct("lead", "length")
+    shapes = materialize(windows.groupBy("fingerprint").agg(F.collect_set(shape).alias("shapes")))
+    pieces = _pieces(texts, window_words)
+    fingerprints = [_fingerprints(pieces, scheme) for scheme in schemes]
     if shapes.count() <= MAX_BROADCAST_FINGERPRINTS:
-        fingerprints = fingerprints.join(F.broadcast(shapes.select("fingerprint")), "fingerprint", "semi")
+        wanted = F.broadcast(shapes.select("fingerprint"))
+        matching = (rows.join(wanted, "fingerprint", "semi") for rows in fingerprints)
+        in_context = materialize(union_all(_in_context(rows, window_words) for rows in matching))
+    else:
+        in_context = union_all(_in_context(rows, window_words) for rows in fingerprints)
 
-    # Only the words around a fingerprint go further, in case the joins below have to shuffle.
-    first = F.greatest(F.col("position") - window_words, F.lit(1))
-    in_context = fingerprints.select(
-        *TEXT_KEY,
-        "fingerprint",
-        "position",
-        F.size("words").cast("long").alias("n_words"),
-        first.alias("first"),
-        F.slice("words", first, 2 * window_words).alias("context"),
-    )
-    start = F.col("position") - F.col("lead")
+    first = F.col("position") - F.col("lead")
     extended = materialize(
         in_context.join(shapes, "fingerprint")
         .select("*", F.inline("shapes"))
-        .where(start >= 1)
+        .where(first >= 1)
         .select(
             *TEXT_KEY,
             "n_words",
-            (start - 1).alias("start"),
+            (F.col("skipped") + first - 1).alias("start"),
             "length",
-            _joined(F.col("context"), start - F.col("first") + 1).alias("window"),
+            _window_at(first).alias("window"),
         )
     )
     known = materialize(windows.select("window", "length").distinct())
     hits = lookup_join(extended, known, ["window", "length"], "semi")
     ranges = hits.withColumn("stop", F.col("start") + F.col("length"))
-    items = (
+    sources = (
         hits.select(*TEXT_KEY, "window")
         .distinct()
         .join(windows.select("window", "item_id"), "window")
@@ -143,64 +142,85 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, window_words: int) -> Data
     return (
         merge_spans(ranges, [*TEXT_KEY, "n_words"])
         .withColumn("n_hit", covered(F.col("spans")))
-        .join(items, TEXT_KEY)
+        .join(sources, TEXT_KEY)
     )
 
 
-def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each window with its fingerprint, and ``lead``, the number of its words before that.
+def _benchmark_items(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Each item's ``words``, the ``length`` of its windows, and the ``span`` to winnow them over.
 
-    A short item is winnowed over the largest power of two that it fills, so that documents need a
-    few kinds of fingerprints at most, and only one if no item is short.
+    A short item takes the largest power of two that it fills, so that documents need a few kinds of
+    fingerprints at most, and only one if no item is short.
     """
     spans = sorted({window_words, *(2**power for power in range(window_words.bit_length()))})
-    words, length = F.col("words"), F.col("length")
-    items = (
-        benchmark.select(F.col("item_id").cast("string"), _with_words(F.col("text")))
-        .withColumn("length", F.least(F.size(words), F.lit(window_words)))
-        .withColumn("span", F.array_max(F.filter(F.lit(spans), lambda span: span <= length)))
+    words = _split(ascii_lower(F.col("text"))).alias("words")
+    return (
+        benchmark.select(F.col("item_id").cast("string"), words)
+        .withColumn("length", F.least(F.size("words"), F.lit(window_words)))
+        .withColumn("span", F.array_max(F.filter(F.lit(spans), lambda s: s <= F.col("length"))))
+        .where(F.col("length") > 0)
     )
-    positions = _for_span(spans, lambda scheme: scheme.positions(words))
-    skipped, position = F.col("skipped"), F.col("position")
+
+
+def _windows(items: DataFrame, scheme: Winnowing) -> DataFrame:
+    """Each window with its fingerprint, and ``lead``, the number of its words before that."""
+    first = F.col("block") + F.col("step")
+    # For an inner explode, the optimizer would add a filter and copy all the hashing into it.
     return (
-        items.select("*", F.posexplode(positions).alias("skipped", "position"))
-        .where(skipped + length <= F.size(words))
+        scheme.with_minima(items.where(F.col("span") == scheme.span))
+        .select("*", F.posexplode_outer("minima").alias("step", "minimum"))
+        .where(first + F.col("length") - 1 <= F.size("words"))
         .select(
             "item_id",
-            "span",
             "length",
-            _joined(words, skipped + 1).alias("window"),
-            (position - skipped - 1).alias("lead"),
-            _for_span(spans, lambda scheme: scheme.fingerprint(words, position)).alias("fingerprint"),
+            _window_at(first).alias("window"),
+            (F.col("minimum") - F.col("step")).alias("lead"),
+            scheme.fingerprint(F.col("block") + F.col("minimum")).alias("fingerprint"),
         )
-        .distinct()
     )
 
 
-def _fingerprints(texts: DataFrame, spans: list[int]) -> DataFrame:
-    words, position = F.col("words"), F.col("position")
-    positions = F.array_distinct(_for_span(spans, lambda scheme: scheme.positions(words)))
-    return (
-        texts.select(*TEXT_KEY, _with_words(F.col("text")))
-        .withColumn("span", F.explode(F.lit(spans)))
-        .withColumn("position", F.explode(positions))
-        .withColumn("fingerprint", _for_span(spans, lambda scheme: scheme.fingerprint(words, position)))
-    )
+def _pieces(texts: DataFrame, window_words: int) -> DataFrame:
+    """Runs of ``words`` after so many ``skipped`` ones, such that each window lies whole in one."""
+
+    def cut(words: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.size(words), F.lit(PIECE_WORDS)),
+            lambda skipped: F.struct(
+                F.size(words).cast("long").alias("n_words"),
+                skipped.alias("skipped"),
+                F.slice(words, skipped + 1, PIECE_WORDS + window_words - 1).alias("words"),
+            ),
+        )
 
+    return texts.select(*TEXT_KEY, F.inline(let(_split(ascii_lower(F.col("text"))), cut)))
 
-def _for_span(spans: list[int], expression: Callable[[Winnowing], Column]) -> Column:
-    """The expression for the scheme that the column ``span`` names."""
-    return F.coalesce(*(F.when(F.col("span") == span, expression(Winnowing(span))) for span in spans))
 
+def _fingerprints(pieces: DataFrame, scheme: Winnowing) -> DataFrame:
+    return (
+        scheme.with_minima(pieces)
+        .withColumn("minimum", F.explode(F.array_distinct("minima")))
+        .withColumn("position", F.col("block") + F.col("minimum"))
+        .withColumn("fingerprint", scheme.fingerprint(F.col("position")))
+    )
 
-def _with_words(text: Column) -> Column:
-    """The column ``words``, as a generator: the optimizer never copies one into its users."""
-    return F.explode(F.array(_split(ascii_lower(text)))).alias("words")
+
+def _in_context(fingerprints: DataFrame, window_words: int) -> DataFrame:
+    """Keep only the words that a window around the fingerprint could cover."""
+    dropped = F.greatest(F.col("position") - window_words, F.lit(0))
+    return fingerprints.select(
+        *TEXT_KEY,
+        "n_words",
+        "fingerprint",
+        (F.col("skipped") + dropped).alias("skipped"),
+        (F.col("position") - dropped).alias("position"),
+        F.slice("words", dropped + 1, 2 * window_words).alias("words"),
+    )
 
 
 def _split(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_GAP), "")
 
 
-def _joined(words: Column, start: Column) -> Column:
-    return F.array_join(F.slice(words, start, F.col("length")), " ")
+def _window_at(first: Column) -> Column:
+    return F.array_join(F.slice("words", first, F.col("length")), " ")

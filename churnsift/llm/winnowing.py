@@ -1,50 +1,75 @@
-"""Winnowing (Schleimer, Wilkerson and Aiken, 2003) over arrays of words, as column expressions."""
+"""Winnowing (Schleimer, Wilkerson and Aiken, 2003) over arrays of words."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnsift.llm.expressions import let, one_to
-
+# Longer k-grams would be rarer still, but leave fewer to a window and so select more of them.
+LONGEST_GRAM = 5
 # The low bits of a hash give way to its position, so that a plain minimum finds both, and prefers
-# the leftmost of equal k-grams. No string has more words than this.
-POSITION_MASK = 2**30 - 1
+# the leftmost of equal k-grams.
+POSITION_MASK = 2**16 - 1
 
 
 @dataclass(frozen=True)
 class Winnowing:
-    """Fingerprints such that texts with ``span`` consecutive words in common share one inside them."""
+    """Fingerprints such that texts with ``span`` words in a row in common share one inside them."""
 
     span: int
 
     @property
     def gram(self) -> int:
         """How many words are hashed together."""
-        return (self.span + 1) // 2
+        return min(self.span, LONGEST_GRAM)
 
     @property
     def window(self) -> int:
         """How many consecutive k-grams compete; they cover ``span`` words."""
         return self.span - self.gram + 1
 
-    def positions(self, words: Column) -> Column:
-        """For each run of ``span`` words, where its k-gram of minimum hash starts, from 1."""
-        ranked = F.transform(
-            one_to(F.size(words) - self.gram + 1),
-            lambda i: self.fingerprint(words, i).bitwiseAND(~POSITION_MASK) + i,
+    def with_minima(self, texts: DataFrame) -> DataFrame:
+        """Slide the window over the column ``words``, giving one row per block of windows.
+
+        A block starts at word ``block``, counted from 1. ``minima`` tells for each of its windows
+        how many words further on the k-gram of minimum hash starts. The last windows of the last
+        block may run over the end.
+
+        A block's work has a fixed size and so compiles to plain code, which is several times faster
+        than the interpreted lambdas of ``transform``.
+        """
+        last = F.size("words") - self.span + 1
+        blocks = F.when(last >= 1, F.sequence(F.lit(1), last, F.lit(self.window)))
+        grams = 2 * self.window - 1
+        word_hashes = self._word_hashes(F.col("block"), grams + self.gram - 1)
+        hashes = {f"hash_{step}": value for step, value in enumerate(word_hashes)}
+        ranks = {}
+        for step in range(grams):
+            gram = self._gram_hash(map(F.col, list(hashes)[step : step + self.gram]))
+            ranks[f"rank_{step}"] = gram.bitwiseAND(~POSITION_MASK).bitwiseOR(step)
+        # Every window holds the middle k-gram, so its minimum is that of two runs out from there.
+        middle, ranked = self.window - 1, list(map(F.col, ranks))
+        leftwards, rightwards = (list(accumulate(ranked[middle::way], F.least)) for way in (-1, 1))
+        minima = [
+            F.least(*halves).bitwiseAND(POSITION_MASK).cast("int")
+            for halves in zip(reversed(leftwards), rightwards)
+        ]
+        return (
+            texts.withColumn("block", F.explode(blocks))
+            .withColumns(hashes)
+            .withColumns(ranks)
+            .select(*texts.columns, "block", F.array(*minima).alias("minima"))
         )
 
-        def minima(hashes: Column) -> Column:
-            return F.transform(
-                one_to(F.size(hashes) - self.window + 1),
-                lambda i: F.array_min(F.slice(hashes, i, self.window))
-                .bitwiseAND(POSITION_MASK)
-                .cast("int"),
-            )
+    def fingerprint(self, position: Column) -> Column:
+        """The hash of the k-gram of ``words`` at a position. Those of different spans differ."""
+        return self._gram_hash(self._word_hashes(position, self.gram))
 
-        return let(ranked, minima)
+    def _gram_hash(self, word_hashes: Iterable[Column]) -> Column:
+        return F.xxhash64(F.lit(self.span), *word_hashes)
 
-    def fingerprint(self, words: Column, position: Column) -> Column:
-        """The hash of the k-gram at a position. Fingerprints of different spans differ."""
-        return F.xxhash64(F.lit(self.span), F.slice(words, position, self.gram))
+    @staticmethod
+    def _word_hashes(position: Column, count: int) -> list[Column]:
+        return [F.xxhash64(F.get("words", position + (n - 1))) for n in range(count)]

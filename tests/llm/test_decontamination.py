@@ -30,15 +30,18 @@ def brute_force(text, items):
 @pytest.mark.parametrize("max_broadcast", [0, 10**6])
 def test_every_shared_window_is_found(spark, monkeypatch, like_a_cluster, max_broadcast):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_FINGERPRINTS", max_broadcast)
+    monkeypatch.setattr(decontamination, "PIECE_WORDS", 100)
     draw = random.Random(0)
     items = [(size, prose(size, size)) for size in (*range(1, 16), 40, 100)]
     # Two letters make equal k-grams, and so ties for the minimum, common.
     items += [(200 + n, " ".join(draw.choices("ab", k=20))) for n in range(20)]
-    items += [(300, "a " * 15), (301, prose(40, 40)), items[5], (None, "no id"), (302, None), (303, "?")]
+    items += [(300, "a " * 15), (301, prose(40, 40)), items[5]]
+    items += [(None, "no id"), (302, None), (303, "?")]
     texts = [" ".join(draw.choices("ab", k=300)) for _ in range(20)] + ["A! " * 40, "No ID", "GÉ"]
     for n in range(150):
         quoted = draw.choice(items[:17])[1].split()[draw.choice([0, 0, 1]) : draw.randint(11, 45)]
-        texts.append(f"{prose(-n, n % 4 * 90)} {',_ '.join(quoted).title()} {prose(n + 500, n % 3)}")
+        disguised = ",_ ".join(quoted).title()
+        texts.append(f"{prose(n + 900, n % 4 * 90)} {disguised} {prose(n + 500, n % 3)}")
     rows = [*enumerate(texts), (0, prose(14, 14)), (999, f"{prose(0, 30_000)} {prose(13, 13)}")]
     rows += [rows[30], *ODD_DOCUMENTS]
 
