@@ -10,7 +10,7 @@ from churnsift.execution import concurrently
 from churnsift.functions.columns import numeric_value
 from churnsift.functions.dates import days_until
 from churnsift.functions.labels import bucketize, first_label
-from churnsift.functions.parsing import MALFORMED_DATE, parse_date, truncate_int, try_date
+from churnsift.functions.parsing import parse_date, truncate_int, try_date
 from churnsift.operators.cleaning import (
     Thresholds,
     add_periods,
@@ -134,17 +134,12 @@ def fit_transactions(
     stored = materialize(
         firsts.withColumns({"txn_date": day, "malformed": F.when(day.isNull(), F.col("txn_date"))})
     )
-    # If any of these rows is kept, then the one with a missing amount, or else the lowest, is.
-    doubtful = stored.where("malformed IS NOT NULL AND (amount IS NULL OR amount >= 0)")
-    fitted, (lowest,) = concurrently(
-        raw.sparkSession,
-        [
-            lambda: fit(stored.drop("malformed")),
-            doubtful.agg(F.min(F.struct("amount", "malformed"))).first,
-        ],
-    )
-    if lowest and (lowest.amount is None or lowest.amount <= fitted.thresholds.ceiling):
-        raise ValueError(MALFORMED_DATE + lowest.malformed)
+    broken = stored.dropna(subset="malformed")
+    steps = [lambda: fit(stored.drop("malformed")), broken.count]
+    fitted, n_broken = concurrently(raw.sparkSession, steps)
+    if n_broken:
+        # Fails on the first of these rows that cleaning keeps, if there is one.
+        fitted.thresholds.apply(broken, "amount").select(parse_date(F.col("malformed"))).first()
     return fitted
 
 
