@@ -5,12 +5,11 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnsift.execution import estimated_bytes
 from churnsift.operators.selection import RankedValues, order_statistics
 
 DELIVERIES = 3
 # A job caches one delivery at a time, so their size is tied to that of the cluster.
-DELIVERY_BYTES_PER_CORE = 256 * 2**20
+DELIVERY_ROWS_PER_CORE = 10_000_000
 
 
 def split_deliveries(log: DataFrame, sequence: str, count: int = DELIVERIES) -> list[DataFrame]:
@@ -20,11 +19,11 @@ def split_deliveries(log: DataFrame, sequence: str, count: int = DELIVERIES) ->
     """
     if count < 1:
         raise ValueError(f"there must be at least one delivery: {count}")
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    count = max(count, -(-estimated_bytes(log) // (cores * DELIVERY_BYTES_PER_CORE)))
+    most_rows = log.sparkSession.sparkContext.defaultParallelism * DELIVERY_ROWS_PER_CORE
 
     def cuts(numbers: RankedValues) -> list[float]:
-        ranks = [len(numbers) * step // count for step in range(1, count)]
+        parts = max(count, -(-len(numbers) // most_rows))
+        ranks = [len(numbers) * step // parts for step in range(1, parts)]
         return [numbers.value_at(rank) if numbers else 0 for rank in ranks]
 
     reached = [F.col(sequence) >= int(cut) for cut in order_statistics(log, sequence, cuts)]

@@ -18,7 +18,8 @@ from churnsift.sources.tables import as_schema, literal_table, write_table
 BYTES_PER_FILE = 32 * 2**20
 MAX_FILES_PER_FOLDER = 100_000
 MAX_BROADCAST_BYTES = 128 * 2**20
-HASH_ENTRY_BYTES = 64
+# Roughly what a row takes in a file, or beyond its key in a hash table.
+ROW_BYTES = 64
 BOUNDS_FILE = "_bounds.json"
 BATCHES_MARKER = "_BATCHES_"
 
@@ -98,7 +99,7 @@ class KeyedTable:
             return self._scan([])
         cuts = sorted({bound for _, *bounds in files for bound in bounds})
         keys = wanted.select(self.keys).where(key.between(cuts[0], cuts[-1]))
-        size = F.sum(F.octet_length(F.concat_ws("", *self.keys)) + HASH_ENTRY_BYTES)
+        size = F.sum(F.octet_length(F.concat_ws("", *self.keys)) + ROW_BYTES)
         # At most one row per cut.
         found = sorted(keys.groupBy(self._cuts_reached(cuts)).agg(F.min(key), size).collect())
         lowest = [low for _, low, _ in found]
@@ -114,6 +115,9 @@ class KeyedTable:
 
     def _write_ranges(self, rows: DataFrame, folder: str) -> None:
         size, cores = estimated_bytes(rows), self.spark.sparkContext.defaultParallelism
+        if size > MAX_FILES_PER_FOLDER * BYTES_PER_FILE:
+            # Spark's estimates for joins and for tables of unknown size can be far too high.
+            size = rows.count() * ROW_BYTES
         for_speed = min(cores, 1 + size * cores**2 // BYTES_PER_FILE)
         files = min(max(size // BYTES_PER_FILE, for_speed), MAX_FILES_PER_FOLDER)
         ranges = rows.repartitionByRange(files, *self.keys).sortWithinPartitions(*self.keys)
