@@ -5,7 +5,6 @@ smaller set has at least ``t / (2 - t)`` of the larger one's size, so a passage
 with the templates of about its own size.
 """
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +24,8 @@ _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_BREAK = r"(?<=[.!?])\s++[^\p{L}\p{N}]*+(?=\p{Lu})"
 # From a dated copyright sign up to the end of its sentence or line.
 _COPYRIGHT_HOLDER = r"(?:copyright|\(c\)|©)(?:\s|\(c\)|©){0,9}\d{4}.*?(?=\.\s|all rights|\r|\n|$)"
+# Stands in for that text, and forms no bigrams. No word is in capitals once case is folded.
+_GAP = "GAP"
 
 
 def license_matches(
@@ -44,21 +45,29 @@ def license_matches(
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
     known = _template_bigrams(docs.sparkSession, templates)
-    keywords = _keywords([row.template for row in known.collect()], min_percent)
+    keys = _key_bigrams([row.template for row in known.collect()], min_percent)
+    first_words = sorted({bigram.partition(" ")[0] for bigram in keys})
 
-    def has_keyword(text: Column) -> Column:
-        return F.exists(_words(_folded(text)), lambda word: word.isin(keywords))
+    def has_key(text: Column) -> Column:
+        def key_starts(words: Column) -> Column:
+            return F.filter(
+                words,
+                lambda word, i: word.isin(first_words)
+                & F.concat_ws(" ", word, F.get(words, i + 1)).isin(keys),
+            )
+
+        return F.size(let(_words(_folded(text)), key_starts)) > 0
 
     text = F.col("text")
     pieces = [F.split(text, gap) for gap in (_PARAGRAPH_BREAK, r"\n", _SENTENCE_BREAK)]
-    wanted = F.filter(F.array_distinct(F.concat(F.array(text), *pieces)), has_keyword)
+    wanted = F.filter(F.array_distinct(F.concat(F.array(text), *pieces)), has_key)
     described = F.transform(
         wanted, lambda piece: F.struct(piece.alias("passage"), _bigrams(piece).alias("bigrams"))
     )
     size, template_size = F.size("bigrams"), F.size("template")
     passages = (
         spread(id_and_text(docs, id_col, text_col))
-        .where(has_keyword(text))
+        .where(has_key(text))
         .select("doc_id", F.inline(described))
         .withColumn("size_class", _size_class(size))
     )
@@ -112,22 +121,17 @@ def _template_bigrams(spark: SparkSession, templates: Templates) -> DataFrame:
     )
 
 
-def _keywords(templates: list[list[str]], min_percent: int) -> list[str]:
-    """Words of which every matching passage holds one, so that other texts can be passed over.
+def _key_bigrams(templates: list[list[str]], min_percent: int) -> list[str]:
+    """Bigrams of which every matching passage holds one, so that other texts can be passed over.
 
-    A match shares at least ``t / (2 - t)`` of a template's bigrams. Keywords are added, long and
-    hence rare ones first, until fewer bigrams than that are free of them.
+    A match shares at least ``t / (2 - t)`` of a template's bigrams, so it cannot do with fewer than
+    that. Those left out are the shortest, which tend to be the most common.
     """
-    keywords: set[str] = set()
-    for bigrams in sorted(templates, key=len):
-        free = [set(bigram.split(" ")) for bigram in bigrams]
-        while True:
-            free = [words for words in free if not words & keywords]
-            if len(free) * (200 - min_percent) < len(bigrams) * min_percent:
-                break
-            uses = Counter(word for words in free for word in words)
-            keywords.add(max(uses, key=lambda word: (len(word), uses[word], word)))
-    return sorted(keywords)
+    keys = set()
+    for bigrams in templates:
+        least_shared = -(-len(bigrams) * min_percent // (200 - min_percent))
+        keys.update(sorted(sorted(bigrams), key=len)[least_shared - 1 :])
+    return sorted(keys)
 
 
 def _folded(text: Column) -> Column:
@@ -144,8 +148,9 @@ def _bigrams(text: Column) -> Column:
             one_to(F.size(words) - 1), lambda i: F.concat_ws(" ", words[i - 1], words[i])
         )
 
-    anonymous = F.regexp_replace(_folded(text), rf"(?<![\p{{L}}\p{{N}}]){_COPYRIGHT_HOLDER}", " ")
-    return F.array_distinct(let(F.array_remove(_words(anonymous), ""), pairs))
+    holder = rf"(?<![\p{{L}}\p{{N}}]){_COPYRIGHT_HOLDER}"
+    anonymous = F.array_remove(_words(F.regexp_replace(_folded(text), holder, f" {_GAP} ")), "")
+    return F.filter(F.array_distinct(let(anonymous, pairs)), lambda pair: ~pair.contains(_GAP))
 
 
 def _size_class(size: Column) -> Column:
