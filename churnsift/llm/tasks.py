@@ -19,6 +19,7 @@ from churnsift.sources.tables import as_schema
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
 
+INPUT_BATCH_SETTING, INPUT_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
 OUTPUT_BATCH_BYTES = 2**20
 OUTPUT_BATCH_PARTS = 1000
 # Spark does not split files into tasks of less than this.
@@ -42,8 +43,19 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
         yield keep
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Give executors the library, and unless the user has chosen otherwise, small Arrow batches.
+
+    Each batch is held several times over, outside the heap. The setting lasts, because results are
+    lazy and Spark reads it when they run.
+    """
+    ship_package(spark)
+    if spark.conf.get(INPUT_BATCH_SETTING, None) is None:
+        spark.conf.set(INPUT_BATCH_SETTING, INPUT_BATCH_BYTES)
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Deal a table that is too small to be read by all cores out to them. Others stay as they are."""
+    """Deal out a table that is too small to be read by all cores. Others stay as they are."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(df)
     if SMALLEST_SPLIT_BYTES / 4 < size < cores * SMALLEST_SPLIT_BYTES:
@@ -55,10 +67,12 @@ def map_batches(
     df: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Call ``function`` with the batches of each partition; it yields columns in schema order."""
-    ship_package(df.sparkSession)
+    prepare_session(df.sparkSession)
     arrow_schema = to_arrow_schema(as_schema(schema))
 
     def run(batches: Batches) -> Batches:
+        # With one allocator, NumPy and Arrow reuse what the other has freed.
+        pa.set_memory_pool(pa.system_memory_pool())
         waiting, size = [], 0
         for columns in function(batch for batch in batches if batch.num_rows):
             waiting.append(pa.record_batch(list(columns), schema=arrow_schema))
@@ -68,7 +82,6 @@ def map_batches(
                 waiting, size = [], 0
         if waiting:
             yield _joined(waiting)
-        pa.default_memory_pool().release_unused()
 
     run.__name__ = getattr(function, "func", function).__name__
     return df.mapInArrow(run, schema)

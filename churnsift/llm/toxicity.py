@@ -18,9 +18,16 @@ from churnsift.functions.columns import column
 from churnsift.llm.arrays import from_lists, mix, row_numbers, row_sums, run_starts, to_lists
 from churnsift.llm.expressions import id_and_text
 from churnsift.llm.factorization import FactorizationMachine, Schedule, SparseRows
-from churnsift.llm.tasks import Batches, Columns, map_batches, spread, text_slices, workspace
+from churnsift.llm.tasks import (
+    Batches,
+    Columns,
+    map_batches,
+    prepare_session,
+    spread,
+    text_slices,
+    workspace,
+)
 from churnsift.llm.words import ASCII_NON_ALPHANUMERIC, Words
-from churnsift.shipping import ship_package
 from churnsift.sources.scratch import materialize
 from churnsift.sources.tables import literal_table, write_table
 
@@ -121,7 +128,7 @@ def train_toxicity(
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     """The score of a whole text, from 0 to 1. Null and empty texts get the score of no terms."""
-    ship_package(spark)
+    prepare_session(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
@@ -140,7 +147,7 @@ def score_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """For every row, repeated or not: ``doc_id``, ``score``, and ``predicted``, 1 from ``threshold`` up."""
+    """For every row, repeated or not: ``doc_id``, ``score``, and ``predicted``, which is 0 or 1."""
     score = toxicity_score(docs.sparkSession, model, F.col("text"))
     scored = spread(id_and_text(docs, id_col, text_col)).select("doc_id", score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -150,11 +157,12 @@ def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_col: str = "text"
 ) -> DataFrame:
     """The rows, with all their columns, whose text scores below ``threshold``."""
-    return spread(docs).where(toxicity_score(docs.sparkSession, model, column(text_col)) < threshold)
+    score = toxicity_score(docs.sparkSession, model, column(text_col))
+    return spread(docs).where(score < threshold)
 
 
 def hashed_terms(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashed words and stems of each text, as a ragged array of numbers below ``width``."""
+    """The distinct words and stems of each text, as a ragged array of hashes below ``width``."""
     words = Words.split(pc.utf8_lower(texts), ASCII_NON_ALPHANUMERIC)
     base = row_numbers(np.diff(words.offsets)) * width
     keys = [base + (words.hashes() & (width - 1)).view(np.int64)]
