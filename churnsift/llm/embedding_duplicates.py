@@ -4,6 +4,10 @@ Close vectors see the pivots in nearly the same order. Each vector is posted to
 of its nearest pivots. Two vectors in one list are candidates if they share enough of a longer
 prefix of that order, and are linked if their exact cosine confirms it. Links are counted and
 grouped where they are found, so a group of n copies yields about n rows and not n².
+
+The vectors within half the linking angle of their nearest pivot are its core. By the triangle
+inequality any two of them are linked, so a core is verified with one cosine per member. A large
+group of close copies nearly always supplies a pivot, and then takes linear work as well.
 """
 
 import math
@@ -19,7 +23,13 @@ from pyspark.sql import functions as F
 
 from churnsift.functions.columns import column
 from churnsift.llm.arrays import from_lists, matrix_to_lists
-from churnsift.llm.pivots import choose_pivots, nearest_pivots, shared_counts, unit_vectors
+from churnsift.llm.pivots import (
+    choose_pivots,
+    nearest_pivots,
+    pivot_cosines,
+    shared_counts,
+    unit_vectors,
+)
 from churnsift.llm.tasks import Batches, Columns, map_batches, spread, workspace
 from churnsift.llm.tiles import compare_in_tiles
 from churnsift.llm.union_find import DisjointSets, group_links, relabel
@@ -27,6 +37,8 @@ from churnsift.operators.skew import lookup_join
 from churnsift.sources.scratch import materialize
 
 SAMPLE_PER_PIVOT = 2
+# Narrows cores by far more than the rounding error of a cosine.
+CORE_MARGIN = 1e-9
 # Two hashes tell distinct (label, vector) pairs apart.
 DIGEST = ["digest", "second_digest"]
 
@@ -121,7 +133,21 @@ def embedding_groups(
 
 
 def _search(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> DataFrame:
-    """Per vector and tile with links: their number, and an id that the vector is connected with."""
+    """Per vector and core or tile with links: their number, and an id that it is connected with."""
+    described, prefix = _describe_all(distinct, min_cosine, index)
+    in_lists = compare_in_tiles(
+        _postings(described, index),
+        index.block_vectors,
+        partial(_link_list, min_cosine, index.lists, min(index.min_shared, prefix)),
+        "digest long, second_digest long, node long, root long, links long",
+    )
+    return in_lists.unionByName(_link_cores(described))
+
+
+def _describe_all(
+    distinct: DataFrame, min_cosine: float, index: PivotIndex
+) -> tuple[DataFrame, int]:
+    """The vectors with their ``nearest`` pivots and ``core``, if any; and the prefix length."""
     wanted = max(distinct.count() // index.vectors_per_pivot, 4 * index.prefix)
     count = min(wanted, index.max_pivots)
     sample = distinct.orderBy(*DIGEST).limit(SAMPLE_PER_PIVOT * count).select("vector").toArrow()
@@ -130,31 +156,60 @@ def _search(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> DataFr
     pivots = choose_pivots(sample["vector"].combine_chunks(), count, apart)
     shared_pivots = distinct.sparkSession.sparkContext.broadcast(pivots)
     prefix = min(index.prefix, len(pivots))
-    described = materialize(
-        map_batches(
-            distinct,
-            partial(_describe, shared_pivots, prefix),
-            f"{distinct.schema.toDDL()}, nearest array<int>",
-        )
+    core_cosine = math.cos(math.acos(min_cosine) / 2) + CORE_MARGIN
+    described = map_batches(
+        distinct,
+        partial(_describe, shared_pivots, prefix, core_cosine),
+        f"{distinct.schema.toDDL()}, nearest array<int>, in_core boolean",
     )
+    core = F.when(F.col("in_core"), F.xxhash64("space", F.get("nearest", 0)))
+    return materialize(described.withColumn("core", core).drop("in_core")), prefix
+
+
+def _postings(described: DataFrame, index: PivotIndex) -> DataFrame:
+    """The inverted lists. Where cores fill blocks of a list, the largest is left unprobed."""
     postings = (
         described.withColumn("pivot", F.explode(F.slice("nearest", 1, index.lists)))
         .withColumn("group", F.xxhash64("space", "pivot"))
-        .withColumns({"probe": F.lit(True), "weight": F.lit(1)})
         .drop("space")
     )
-    return compare_in_tiles(
-        postings,
-        index.block_vectors,
-        partial(_link_list, min_cosine, index.lists, min(index.min_shared, prefix)),
-        "digest long, second_digest long, node long, root long, links long",
+    crowds = materialize(
+        postings.where(F.col("core").isNotNull())
+        .groupBy("group", "core")
+        .count()
+        .where(F.col("count") > index.block_vectors)
+        .groupBy("group")
+        .agg(F.max(F.struct("count", "core"))["core"].alias("crowd"))
+    )
+    return (
+        lookup_join(postings, crowds, ["group"], "left")
+        # A vector outside all cores is one of its own.
+        .withColumn("core", F.coalesce("core", "digest"))
+        .withColumns({"probe": ~F.col("core").eqNullSafe(F.col("crowd")), "weight": F.lit(1)})
+        .drop("crowd")
     )
 
 
-def _describe(pivots: Broadcast, prefix: int, batches: Batches) -> Iterator[Columns]:
+def _link_cores(described: DataFrame) -> DataFrame:
+    """Link each member of a core with all rows of its other members."""
+    members = described.where(F.col("core").isNotNull()).select(*DIGEST, "id", "copies", "core")
+    cores = materialize(
+        members.groupBy("core")
+        .agg(F.min("id").alias("root"), F.sum("copies").alias("rows"), F.count("*").alias("size"))
+        .where(F.col("size") > 1)
+    )
+    return lookup_join(members, cores, ["core"]).select(
+        *DIGEST, F.col("id").alias("node"), "root", (F.col("rows") - F.col("copies")).alias("links")
+    )
+
+
+def _describe(
+    pivots: Broadcast, prefix: int, core_cosine: float, batches: Batches
+) -> Iterator[Columns]:
     for batch in batches:
         nearest = nearest_pivots(batch["vector"], pivots.value, prefix)
-        yield *batch.columns, matrix_to_lists(nearest)
+        in_core = pivot_cosines(batch["vector"], pivots.value[nearest[:, 0]]) >= core_cosine
+        yield *batch.columns, matrix_to_lists(nearest), in_core
 
 
 def _link_list(
@@ -166,6 +221,8 @@ def _link_list(
     nearest = from_lists(tile["nearest"])[0].reshape(size, -1)
     is_candidate = shared_counts(nearest[:probes], nearest[start:]) >= min_shared
     is_candidate &= np.arange(probes)[:, None] < np.arange(start, size)
+    cores = tile["core"].to_numpy()
+    is_candidate &= cores[:probes, None] != cores[start:]
     # A pair may meet in several lists. It counts in the one with the lowest number.
     earlier = np.where(nearest[:, :lists] < tile["pivot"][0].as_py(), nearest[:, :lists], -1)
     is_candidate &= shared_counts(earlier[:probes], earlier[start:]) == 0

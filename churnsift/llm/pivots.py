@@ -60,6 +60,17 @@ def nearest_pivots(column: pa.Array, pivots: np.ndarray, count: int) -> np.ndarr
     return nearest
 
 
+def pivot_cosines(column: pa.Array, pivots: np.ndarray) -> np.ndarray:
+    """The cosine, in double precision, of each vector with the pivot in the same row."""
+    cosines = np.empty(len(column))
+    for rows, vectors in unit_vectors(column):
+        own = pivots[rows].astype(np.float64)
+        width = min(vectors.shape[1], own.shape[1])
+        products = np.einsum("ij,ij->i", vectors[:, :width], own[:, :width])
+        cosines[rows] = products / np.linalg.norm(own, axis=1)
+    return cosines
+
+
 def shared_counts(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     """How many pivot numbers each pair of rows of two matrices shares. Negatives don't count."""
     numbers, columns = np.unique(np.concatenate([ones, others]), return_inverse=True)

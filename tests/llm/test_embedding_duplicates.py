@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
+from churnsift.llm import tiles
 from churnsift.llm.embedding_duplicates import PivotIndex, embedding_groups
 from churnsift.llm.pivots import choose_pivots, nearest_pivots
 from tests.llm.corpus import bag, lowest_reachable, table
@@ -52,6 +53,30 @@ def test_recall_near_the_threshold_and_exact_counts_in_a_tiled_group(spark, like
     assert np.mean([row.component_id == lowest[row.vec_id] for row in found]) >= 0.995
 
 
+def test_a_crowd_is_counted_exactly_without_comparing_its_members(spark, monkeypatch):
+    draw, map_groups, tiled = np.random.default_rng(1), tiles.map_groups, []
+
+    def counting(rows, *arguments):
+        tiled.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(tiles, "map_groups", counting)
+    others = unit(draw.normal(size=(200, 64)))
+    # The last of these are linked with only a part of the crowd, or with none of it.
+    cosines = np.concatenate([draw.uniform(0.997, 1, 3000), draw.uniform(0.91, 0.99, 40)])
+    crowd = at_cosine(draw, np.tile(others[0], (len(cosines), 1)), cosines)
+    vectors = np.concatenate([others, crowd, crowd[:50]])
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    index = PivotIndex(block_vectors=150)
+    found = sorted(embedding_groups(table(spark, rows, EMBEDDINGS), index=index).collect())
+
+    is_linked = vectors @ vectors.T >= 0.93
+    assert [row.n_links for row in found] == (is_linked.sum(axis=1) - 1).tolist()
+    assert all(row.component_id == (0 if row.n_links else row.vec_id) for row in found)
+    # Tiling the crowd against itself would copy each of its postings twenty times.
+    assert sum(tiled) < 3 * index.lists * len(rows)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     alone = [
