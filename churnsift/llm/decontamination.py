@@ -3,7 +3,7 @@
 A window is a run of consecutive words of a benchmark item. Wherever it occurs in a document, both
 select the same k-gram in it as a fingerprint. Fingerprints are joined, each hit is extended to the
 windows that could surround it, and those are compared word for word. So nothing is missed, and hash
-collisions add nothing.
+collisions add nothing. A Bloom filter of bounded size spares most fingerprints the join.
 """
 
 from dataclasses import dataclass
@@ -11,17 +11,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnsift.llm.bloom import BloomFilter
 from churnsift.llm.expressions import TEXT_KEY, ascii_lower, keyed_texts, let
 from churnsift.llm.spans import covered, merge_spans, no_spans
 from churnsift.llm.tasks import spread, workspace
 from churnsift.llm.winnowing import Winnowing
 from churnsift.operators.relational import union_all
-from churnsift.operators.skew import lookup_join
+from churnsift.operators.skew import lookup_join, salted_join
 from churnsift.sources.scratch import materialize
 
 # Everything in ASCII but digits and letters.
 WORD_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-MAX_BROADCAST_FINGERPRINTS = 4_000_000
+FILTER_CELL_BITS = 22
 # Texts are searched in overlapping pieces, so that no row grows with the length of its text.
 PIECE_WORDS = 1024
 
@@ -108,17 +109,13 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, window_words: int) -> Data
     shape = F.struct("lead", "length")
     shapes = materialize(windows.groupBy("fingerprint").agg(F.collect_set(shape).alias("shapes")))
     pieces = _pieces(texts, window_words)
-    fingerprints = [_fingerprints(pieces, scheme) for scheme in schemes]
-    if shapes.count() <= MAX_BROADCAST_FINGERPRINTS:
-        wanted = F.broadcast(shapes.select("fingerprint"))
-        matching = (rows.join(wanted, "fingerprint", "semi") for rows in fingerprints)
-        in_context = materialize(union_all(_in_context(rows, window_words) for rows in matching))
-    else:
-        in_context = union_all(_in_context(rows, window_words) for rows in fingerprints)
+    wanted = BloomFilter(shapes, "fingerprint", FILTER_CELL_BITS)
+    likely = (wanted.sift(_fingerprints(pieces, scheme)) for scheme in schemes)
+    in_context = materialize(union_all(_in_context(rows, window_words) for rows in likely))
 
     first = F.col("position") - F.col("lead")
     extended = materialize(
-        in_context.join(shapes, "fingerprint")
+        lookup_join(in_context, shapes, ["fingerprint"])
         .select("*", F.inline("shapes"))
         .where(first >= 1)
         .select(
@@ -132,10 +129,9 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, window_words: int) -> Data
     known = materialize(windows.select("window", "length").distinct())
     hits = lookup_join(extended, known, ["window", "length"], "semi")
     ranges = hits.withColumn("stop", F.col("start") + F.col("length"))
+    quoted = hits.select(*TEXT_KEY, "window").distinct()
     sources = (
-        hits.select(*TEXT_KEY, "window")
-        .distinct()
-        .join(windows.select("window", "item_id"), "window")
+        salted_join(quoted, windows.select("window", "item_id"), ["window"], spread_by="id_hash")
         .groupBy(TEXT_KEY)
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )

@@ -3,8 +3,10 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnsift.llm import decontamination, jobs
+from churnsift.llm.bloom import BloomFilter
 from churnsift.llm.decontamination import benchmark_overlap, drop_contaminated
 from tests.llm.corpus import ODD_DOCUMENTS, assert_matches_sql, bag, prose, table
 
@@ -27,9 +29,17 @@ def brute_force(text, items):
     return len(own), len(hit), ids, bool(hit) and 20 * len(hit) >= len(own)
 
 
-@pytest.mark.parametrize("max_broadcast", [0, 10**6])
-def test_every_shared_window_is_found(spark, monkeypatch, like_a_cluster, max_broadcast):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_FINGERPRINTS", max_broadcast)
+def test_the_filter_is_bounded_and_passes_all_members_but_few_others(spark):
+    hashes = spark.range(100_000).withColumn("hash", F.xxhash64("id"))
+    bloom = BloomFilter(hashes.where("id < 4096"), "hash", cell_bits=10)
+    passed = Counter(row.id < 4096 for row in bloom.sift(hashes).collect())
+    assert bloom.cells.count() <= 1024
+    assert passed[True] == 4096 and passed[False] < 800
+
+
+@pytest.mark.parametrize("cell_bits", [0, 22], ids=["full filter", "sparse filter"])
+def test_every_shared_window_is_found(spark, monkeypatch, like_a_cluster, cell_bits):
+    monkeypatch.setattr(decontamination, "FILTER_CELL_BITS", cell_bits)
     monkeypatch.setattr(decontamination, "PIECE_WORDS", 100)
     draw = random.Random(0)
     items = [(size, prose(size, size)) for size in (*range(1, 16), 40, 100)]
@@ -58,6 +68,19 @@ def test_a_twentieth_is_contaminated_and_less_is_not(spark):
     assert bag(kept) == bag(table(spark, rows[1:]))
 
 
+def test_a_passage_in_a_third_of_all_documents_is_not_joined_in_one_task(
+    spark, like_a_cluster, plans
+):
+    item = prose(0, 13)
+    text = F.concat_ws(" ", "doc_id", F.when(F.col("doc_id") % 3 == 0, item))
+    docs = spark.range(60_000).toDF("doc_id").withColumn("text", text)
+    overlap = benchmark_overlap(docs, table(spark, [(1, item), (2, item)], BENCHMARK))
+    counts = overlap.groupBy("n_hit", F.array_join("item_ids", ",")).count()
+    assert set(bag(counts)) == {(13, "1,2", 20_000), (0, "", 40_000)}
+    assert re.search(r"BroadcastHashJoin \[fingerprint", "".join(plans))
+    assert re.search(r"hashpartitioning\(window#\d+, _salt", "".join(plans))
+
+
 def test_empty_tables(spark):
     docs, benchmark = table(spark, [(1, "some words")]), table(spark, [(1, "words")], BENCHMARK)
     assert benchmark_overlap(table(spark, []), benchmark).isEmpty()
