@@ -2,12 +2,13 @@
 
 For sets of word bigrams A and B, Dice is ``2 |A ∩ B| / (|A| + |B|)``. It can reach t only if the
 smaller set has at least ``t / (2 - t)`` of the larger one's size, so a passage is compared only
-with the templates of about its own size.
+with the templates of about its own size. Statements that are not a passage of their own are found by
+sliding a window of each template's length over the text.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnsift.llm.expressions import id_and_text, let, one_to
@@ -42,22 +43,8 @@ def license_matches(
     ``min_percent``. A passage gets its best licence, on a tie the first in the alphabet. Null and
     empty texts have no matches, and a passage that one id repeats is listed once.
     """
-    if not 0 < min_percent <= 100:
-        raise ValueError("min_percent must be from 1 to 100")
     known = _template_bigrams(docs.sparkSession, templates)
-    keys = _key_bigrams([row.template for row in known.collect()], min_percent)
-    first_words = sorted({bigram.partition(" ")[0] for bigram in keys})
-
-    def has_key(text: Column) -> Column:
-        def key_starts(words: Column) -> Column:
-            return F.filter(
-                words,
-                lambda word, i: word.isin(first_words)
-                & F.concat_ws(" ", word, F.get(words, i + 1)).isin(keys),
-            )
-
-        return F.size(let(_words(_folded(text)), key_starts)) > 0
-
+    has_key = _key_test([row.template for row in known.collect()], min_percent)
     text = F.col("text")
     pieces = [F.split(text, gap) for gap in (_PARAGRAPH_BREAK, r"\n", _SENTENCE_BREAK)]
     wanted = F.filter(F.array_distinct(F.concat(F.array(text), *pieces)), has_key)
@@ -87,6 +74,57 @@ def license_matches(
     )
 
 
+def license_windows(
+    docs: DataFrame,
+    templates: Templates = TEMPLATES,
+    min_percent: int = 80,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """``doc_id``, ``license`` and ``dice`` for each statement, wherever it begins and ends.
+
+    A template is compared with every run of as many bigrams, across sentences and paragraphs, or
+    with the whole of a shorter text. Of the windows on one statement only the best counts, on a tie
+    the one that matches more, then the first in the alphabet. A text with copyright holders is read
+    with and without them, since a notice may share their sentence. Equal rows are listed once.
+    """
+    known = _template_bigrams(docs.sparkSession, templates)
+    wordings = [row.template for row in known.collect()]
+    has_key = _key_test(wordings, min_percent)
+    vocabulary = sorted({bigram for bigrams in wordings for bigram in bigrams})
+
+    def described(pairs: Column) -> Column:
+        def with_places(places: Column) -> Column:
+            return F.struct(
+                F.xxhash64(pairs).alias("reading"),
+                pairs.alias("pairs"),
+                places.alias("places"),
+                F.array_distinct(F.transform(places, lambda at: pairs[at - 1])).alias("familiar"),
+            )
+
+        places = F.filter(one_to(F.size(pairs)), lambda at: pairs[at - 1].isin(vocabulary))
+        return let(places, with_places)
+
+    text = F.col("text")
+    readings = F.array_distinct(F.array(_folded(text), _anonymous(text)))
+    texts = (
+        spread(id_and_text(docs, id_col, text_col))
+        .where(has_key(text))
+        .select("doc_id", F.inline(F.transform(readings, lambda one: let(_pairs(one), described))))
+        .withColumn("size_class", _size_class(F.size("familiar")))
+    )
+    least = F.ceil(F.size("template") * min_percent / (200 - min_percent)).cast("int")
+    by_size = known.withColumn("least", least).withColumn(
+        "size_class", F.explode(F.sequence(_size_class(least), _size_class(F.lit(len(vocabulary)))))
+    )
+    windows = (
+        texts.join(F.broadcast(by_size), "size_class")
+        .where(F.size(F.array_intersect("familiar", "template")) >= F.col("least"))
+        .select("doc_id", "reading", "license", F.inline(_matching_windows(min_percent)))
+    )
+    return _best_windows(windows).distinct()
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Templates = TEMPLATES,
@@ -96,11 +134,15 @@ def scan_licenses(
 ) -> DataFrame:
     """For every row: ``doc_id``, its best ``license`` and ``dice``, and all its ``licenses``.
 
+    Both `license_matches` and `license_windows` count.
+
     ``licenses`` is sorted and joined by commas. Without a match, as for null and empty texts, it is
     empty and the other two are null. Rows that share an id, or have none, pool their matches.
     """
     found = (
         license_matches(docs, templates, min_percent, id_col, text_col)
+        .drop("passage")
+        .unionByName(license_windows(docs, templates, min_percent, id_col, text_col))
         .groupBy(F.col("doc_id").alias("matched_id"))
         .agg(*_best_license(), F.sort_array(F.collect_set("license")).alias("licenses"))
     )
@@ -110,17 +152,97 @@ def scan_licenses(
     )
 
 
+def _matching_windows(min_percent: int) -> Column:
+    """The ``dice`` and the ``matched`` places of each window of ``pairs`` that fits ``template``.
+
+    A match needs ``least`` of the template's bigrams, so windows with fewer hits are not scored.
+    """
+    pairs, template, length = F.col("pairs"), F.col("template"), F.col("length")
+    last_start = F.greatest(F.size(pairs) - length + 1, F.lit(1))
+
+    def starts(hits: Column) -> Column:
+        def with_first_hit(hit: Column, i: Column) -> Column:
+            enough_at = F.get(hits, i + F.col("least") - 1)
+            before = F.greatest(F.get(hits, i - 1), enough_at - length, F.lit(0))
+            count = F.when(enough_at.isNotNull(), F.least(hit, last_start) - before)
+            return F.transform(one_to(count), lambda step: before + step)
+
+        return F.flatten(F.transform(hits, with_first_hit))
+
+    def scored(start: Column) -> Column:
+        # Unlike ``slice``, this does not copy the whole text for each window.
+        places = F.sequence(start, F.least(start + length - 1, F.size(pairs)))
+        dice = let(
+            F.array_distinct(F.transform(places, lambda at: pairs[at - 1])),
+            lambda own: 2 * F.size(F.array_intersect(own, template))
+            / (F.size(own) + F.size(template)),
+        )
+        return F.struct(dice.alias("dice"), places.alias("places"))
+
+    def in_template(at: Column) -> Column:
+        return F.array_contains(template, pairs[at - 1])
+
+    windows = F.transform(let(F.filter("places", in_template), starts), scored)
+    return F.transform(
+        F.filter(windows, lambda window: window.dice >= min_percent / 100),
+        lambda w: F.struct(w.dice.alias("dice"), F.filter(w.places, in_template).alias("matched")),
+    )
+
+
+def _best_windows(windows: DataFrame) -> DataFrame:
+    """From the best down, the windows whose matches are not mostly those of windows already taken.
+
+    Related licences share most of their wording, so one statement tends to match them all.
+    """
+    first, last = F.array_min("matched"), F.array_max("matched")
+    in_order = Window.partitionBy("doc_id", "reading").orderBy(first, last)
+    reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    ranked = F.struct(-F.col("dice"), -F.size("matched"), "license", "dice", "matched")
+
+    def take(taken: Column, window: Column) -> Column:
+        fresh = F.array_except(window.matched, F.flatten(taken["matched"]))
+        is_new = 2 * F.size(fresh) > F.size(window.matched)
+        return F.when(is_new, F.concat(taken, F.array(window))).otherwise(taken)
+
+    return (
+        windows.withColumn("opening", F.when(reached.isNull() | (first > reached), first))
+        .withColumn("stretch", F.max("opening").over(in_order))
+        .groupBy("doc_id", "reading", "stretch")
+        .agg(F.sort_array(F.collect_set(ranked)).alias("rivals"))
+        .select("doc_id", F.inline(F.aggregate("rivals", F.slice("rivals", 1, 1), take)))
+        .select("doc_id", "license", "dice")
+    )
+
+
 def _template_bigrams(spark: SparkSession, templates: Templates) -> DataFrame:
     rows = [(name, text) for name, texts in templates.items() for text in texts]
     if sum(len(text) for _, text in rows) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"over {MAX_TEMPLATE_CHARACTERS} characters of templates; scan in parts")
+    length = F.size(_pairs(_anonymous(F.col("text"))))
     return (
         literal_table(spark, rows, "license string, text string")
-        .select("license", _bigrams(F.col("text")).alias("template"))
+        .select("license", _bigrams(F.col("text")).alias("template"), length.alias("length"))
         .where(F.size("template") > 0)
     )
 
 
+def _key_test(templates: list[list[str]], min_percent: int) -> Callable[[Column], Column]:
+    """The test of whether a text holds any of the `_key_bigrams`."""
+    if not 0 < min_percent <= 100:
+        raise ValueError("min_percent must be from 1 to 100")
+    keys = _key_bigrams(templates, min_percent)
+    first_words = sorted({bigram.partition(" ")[0] for bigram in keys})
+
+    def key_starts(words: Column) -> Column:
+        return F.filter(
+            words,
+            lambda word, i: word.isin(first_words)
+            & F.concat_ws(" ", word, F.get(words, i + 1)).isin(keys),
+        )
+
+    return lambda text: F.size(let(_words(_folded(text)), key_starts)) > 0
+
+
 def _key_bigrams(templates: list[list[str]], min_percent: int) -> list[str]:
     """Bigrams of which every matching passage holds one, so that other texts can be passed over.
 
@@ -142,15 +264,23 @@ def _words(text: Column) -> Column:
     return F.split(text, _NON_WORD)
 
 
-def _bigrams(text: Column) -> Column:
+def _anonymous(text: Column) -> Column:
+    holder = rf"(?<![\p{{L}}\p{{N}}]){_COPYRIGHT_HOLDER}"
+    return F.regexp_replace(_folded(text), holder, f" {_GAP} ")
+
+
+def _pairs(folded: Column) -> Column:
     def pairs(words: Column) -> Column:
         return F.transform(
             one_to(F.size(words) - 1), lambda i: F.concat_ws(" ", words[i - 1], words[i])
         )
 
-    holder = rf"(?<![\p{{L}}\p{{N}}]){_COPYRIGHT_HOLDER}"
-    anonymous = F.array_remove(_words(F.regexp_replace(_folded(text), holder, f" {_GAP} ")), "")
-    return F.filter(F.array_distinct(let(anonymous, pairs)), lambda pair: ~pair.contains(_GAP))
+    words = F.array_remove(_words(folded), "")
+    return F.filter(let(words, pairs), lambda pair: ~pair.contains(_GAP))
+
+
+def _bigrams(text: Column) -> Column:
+    return F.array_distinct(_pairs(_anonymous(text)))
 
 
 def _size_class(size: Column) -> Column:

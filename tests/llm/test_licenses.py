@@ -53,9 +53,62 @@ def test_licences_are_found_in_any_layout(spark):
     assert bag(scan_licenses(table(spark, rows)).drop("dice")) == expected
 
 
+def test_statements_are_found_across_paragraphs_and_inside_sentences(spark):
+    def header(name):
+        clauses = re.sub(r"\s(?=\d\. |THIS SOFTWARE IS)", "\n\n", TEMPLATES[name][0])
+        return textwrap.indent(clauses, "# ")
+
+    # The copyright holders and projects are made up for the test.
+    two, three, body = header("BSD-2-Clause"), header("BSD-3-Clause"), prose(0, 500)
+    holder, reserved = "(c) 2020 Some Firm. All rights reserved.", "LicenseRef-All-Rights-Reserved"
+    bulleted = re.sub(r"\d\. ", "* ", three)
+    gnu = "licensed under the GNU General Public License, version 3"
+    cases = [
+        (f"{two}\n\n{body}", "BSD-2-Clause"),
+        (f"{three}\n\n{body}", "BSD-3-Clause"),
+        (f"{holder}\n\n{three}\n\n{body}", f"BSD-3-Clause,{reserved}"),
+        (f"{body}\n\n{holder}\n\n{bulleted}", f"BSD-3-Clause,{reserved}"),
+        (f"{body}\n\n{three}\n\n{two}\n\n{body}", "BSD-2-Clause,BSD-3-Clause"),
+        ("This project is licensed under the MIT License.", "MIT"),
+        ("Copyright 2020 Some Firm, released under the MIT License.", "MIT"),
+        (f"{body} this work is {gnu} {body}", "GPL-3.0"),
+        (f"The tool is {gnu} and its manual is released under CC BY 4.0 too.", "CC-BY-4.0,GPL-3.0"),
+    ]
+    scan = scan_licenses(table(spark, [(n, text) for n, (text, _) in enumerate(cases)]))
+    assert bag(scan.drop("license")) == Counter((n, 1, every) for n, (_, every) in enumerate(cases))
+
+
+def test_pruning_of_windows_loses_no_match(spark):
+    templates = {f"T{size}": [prose(size, size)] for size in (3, 6, 9, 17, 33, 70)}
+    templates["repetitive"] = [f"{prose(1, 8)} {prose(2, 5)} {prose(1, 8)}"]
+    texts = [
+        f"{prose(100, before)} {edited(text, before + after, edits)} {'la ' * after}"
+        for [text] in templates.values()
+        for edits in range(4)
+        for before in (0, 1, 5, 90)
+        for after in (0, 2, 7, 80)
+    ]
+
+    def best(text):
+        words = text.split()
+        return max(
+            (dice(passage, template), name)
+            for name, [template] in templates.items()
+            for size in [len(template.split())]
+            for at in range(max(len(words) - size, 0) + 1)
+            for passage in (" ".join(words[at : at + size]), *[text] * (at == 0))
+        )
+
+    expected = Counter((n, *top) for n, top in enumerate(map(best, texts)) if top[0] >= 0.8)
+    scan = scan_licenses(table(spark, list(enumerate(texts))), templates)
+    assert 100 < len(expected) < len(texts)
+    assert bag(scan.dropna().select("doc_id", "dice", "licenses")) == expected
+
+
 def test_no_documents_or_no_templates(spark):
     assert scan_licenses(table(spark, [])).isEmpty()
     assert license_matches(table(spark, [(1, "All rights reserved.")]), {}).isEmpty()
+    assert scan_licenses(table(spark, [(1, "All rights reserved.")]), {}).first().licenses == ""
 
 
 def test_sample_documents_are_scanned_without_python(spark, sample_dir):
