@@ -10,8 +10,10 @@ from churnsift.llm.anchors import anchor_runs
 from churnsift.llm.arrays import from_bytes, mix, row_numbers, run_starts, to_lists
 from churnsift.llm.suffix_array import suffix_array
 from churnsift.llm.tasks import Batches, Columns, text_slices
+from churnsift.llm.words import WHITESPACE, Words
 
 TEXT_BYTES_AT_ONCE = 2**22
+WORD_BYTES_AT_ONCE = 2**18
 # A home is this much of the first text that has an anchor, and no passage has more windows.
 HOME_BYTES = 2**12
 
@@ -25,6 +27,7 @@ FINDINGS = (
     "windows array<struct<high: long, low: long, passage: binary, start: int>>"
 )
 RANGES = "passage binary, start int, stop int"
+WORD_RUNS = "id_hash long, text_hash long, start int, stop int, digest binary"
 
 
 def find_anchors(window: int, batches: Batches) -> Iterator[Columns]:
@@ -37,6 +40,23 @@ def find_anchors(window: int, batches: Batches) -> Iterator[Columns]:
         yield ids, texts, *bounds, runs.anchor, runs.recurs, place
 
 
+def find_word_runs(count: int, window: int, batches: Batches) -> Iterator[Columns]:
+    """`WORD_RUNS`: each run of ``count`` words that is too short to fill a window."""
+    for batch in text_slices(batches, "text", WORD_BYTES_AT_ONCE):
+        data, offsets = from_bytes(batch["text"])
+        words = Words.split(batch["text"], WHITESPACE)
+        owner = row_numbers(np.diff(words.offsets))
+        stop = (words.starts + words.lengths)[count - 1 :]
+        row, start = owner[: len(stop)], words.starts[: len(stop)]
+        is_short = (stop - start < window) & (row == owner[count - 1 :])
+        row, start, stop = row[is_short], start[is_short], stop[is_short]
+        if len(row):
+            text, runs = data.tobytes(), zip(start.tolist(), stop.tolist())
+            digests = [xxhash.xxh3_128_digest(text[at:end]) for at, end in runs]
+            bounds = ((end - offsets[row]).astype(np.int32) for end in (start, stop))
+            yield batch["id_hash"].take(row), batch["text_hash"].take(row), *bounds, digests
+
+
 def cut_passages(window: int, batches: Batches) -> Iterator[Columns]:
     """`PASSAGES`: the bytes under each text's ``routes``, joined where their home is the same."""
     for batch in text_slices(batches, "text", TEXT_BYTES_AT_ONCE):

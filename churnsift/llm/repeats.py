@@ -32,25 +32,35 @@ def repeated_spans(
     id_col: str = "doc_id",
     text_col: str = "text",
     shard_bytes: int = SHARD_BYTES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """For every row: the row itself as the struct ``document``, and ``spans`` of its UTF-8 bytes.
 
     The spans, ``start`` to ``stop`` from 0, are the maximal runs covered by strings of
     ``min_bytes`` that also start anywhere else, in the same text or another. Occurrences may
-    overlap, never cross texts, and all count, the first one too.
+    overlap, never cross texts, and all count, the first one too. With ``min_words``, repeated runs
+    of so many words between whitespace count as well, however few bytes they have.
 
     Null, empty and short texts have no spans. Every row is a text of its own whatever its id, so
     repeated rows cover each other. ``shard_bytes`` bounds the work of a task, not the result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be positive")
     texts = keyed_texts(spread(docs), id_col, text_col)
+    may_repeat = has_routes = F.col("routes").isNotNull()
     with workspace(docs.sparkSession) as keep:
-        with workspace(docs.sparkSession):
-            routes = materialize(_routes(texts.select(*TEXT_KEY, "text"), min_bytes))
+        with workspace(docs.sparkSession) as keep_for_search:
+            routes = _routes(texts.select(*TEXT_KEY, "text"), min_bytes)
+            if min_words:
+                word_runs = keep_for_search(_repeated_word_runs(texts, min_words, min_bytes))
+                marked = word_runs.groupBy(TEXT_KEY).agg(F.count("*").alias("word_runs"))
+                routes = routes.join(marked, TEXT_KEY, "full")
+                may_repeat = has_routes | F.col("word_runs").isNotNull()
+            routes = materialize(routes)
             # The one shuffle of all texts. Afterwards, only those with routes move again.
             routed = keep(texts.drop("text").join(routes, TEXT_KEY, "left"))
-        has_routes = F.col("routes").isNotNull()
         text = F.col("document")[text_col].cast("string").alias("text")
         passages = materialize(
             map_batches(
@@ -65,15 +75,21 @@ def repeated_spans(
             .select(*TEXT_KEY, "offset", F.inline("spans"))
             .withColumns({end: F.col(end) + F.col("offset") for end in ("start", "stop")})
         )
+        if min_words:
+            in_texts = in_texts.drop("offset").unionByName(word_runs)
         spans = keep(merge_spans(in_texts, TEXT_KEY))
-    searched = routed.where(has_routes).join(spans, TEXT_KEY, "left")
-    return searched.unionByName(routed.where(~has_routes), allowMissingColumns=True).select(
+    searched = routed.where(may_repeat).join(spans, TEXT_KEY, "left")
+    return searched.unionByName(routed.where(~may_repeat), allowMissingColumns=True).select(
         "document", F.coalesce("spans", no_spans()).alias("spans")
     )
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_words: int | None = None,
 ) -> DataFrame:
     """The rows, with all their columns, without the `repeated_spans` of their texts.
 
@@ -83,7 +99,7 @@ def remove_repeats(
     document, spans = F.col("document"), F.col("spans")
     data = document[text_col].cast("binary")
     rest = let(data, lambda bound: without_spans(bound, _whole_characters(bound, spans)))
-    cut = repeated_spans(docs, min_bytes, id_col, text_col).where(
+    cut = repeated_spans(docs, min_bytes, id_col, text_col, min_words=min_words).where(
         ~F.exists(spans, lambda span: span.stop - span.start == F.octet_length(document[text_col]))
     )
     return cut.select(
@@ -126,6 +142,14 @@ def _routes(texts: DataFrame, min_bytes: int) -> DataFrame:
     )
 
 
+def _repeated_word_runs(texts: DataFrame, min_words: int, min_bytes: int) -> DataFrame:
+    """The ranges of repeated runs of words under ``min_bytes``. Suffix arrays find longer ones."""
+    find = partial(shards.find_word_runs, min_words, min_bytes)
+    runs = materialize(map_batches(texts.select(*TEXT_KEY, "text"), find, shards.WORD_RUNS))
+    repeated = materialize(runs.groupBy("digest").count().where(F.col("count") > 1).drop("count"))
+    return lookup_join(runs, repeated, ["digest"], "semi").drop("digest")
+
+
 def _repeats_in_passages(passages: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
     """The repeated ``spans`` of each distinct ``passage``."""
     distinct = materialize(

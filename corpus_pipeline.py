@@ -15,8 +15,9 @@ from churnsift.llm.repeats import remove_repeats
 from churnsift.llm.tasks import workspace
 from churnsift.llm.toxicity import drop_toxic
 
-# Fifty short words with their spaces, so that any repeated passage of prose beyond that goes.
+# A repeated passage goes if it reaches either size.
 REPEAT_BYTES = 200
+REPEAT_WORDS = 51
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that occur more than once, and drop documents with nothing left."""
-    cut = remove_repeats(docs, REPEAT_BYTES)
+    cut = remove_repeats(docs, REPEAT_BYTES, min_words=REPEAT_WORDS)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))

@@ -1,9 +1,11 @@
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_DOCUMENTS, edited, prose, table
+from tests.llm.corpus import ODD_DOCUMENTS, bag, edited, prose, table
 
 
 def write_folder(spark, folder, documents, labels, items):
@@ -41,6 +43,23 @@ def test_each_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, plain
     }
 
 
+def test_passages_of_over_fifty_words_are_cut_however_short(spark):
+    # The runs of numbers and letters are junk made up for the test.
+    over, fifty = " ".join(map(str, range(51))), " ".join(map(str, range(50, 100)))
+    lone, long = " ".join(map(str, range(99, 40, -1))), prose(0, 60)
+    cases = [
+        (f"zö {over} one", "zö  one"),
+        (f"two {over} three <{long}>", "two  three <>"),
+        (f"[{long}]", "[]"),
+        (f"four {'a ' * 52}five", "four  five"),
+        *((text, text) for text in (f"b {fifty} c", f"d {fifty} e", lone)),
+    ]
+    rows = [*((n, text) for n, (text, _) in enumerate(cases)), (99, over), *ODD_DOCUMENTS]
+    cut = corpus_pipeline.deduplicate_passages(spark, table(spark, rows), "")
+    expected = [*((n, rest) for n, (_, rest) in enumerate(cases)), *ODD_DOCUMENTS]
+    assert bag(cut.select("doc_id", "text")) == Counter(expected)
+
+
 @pytest.mark.slow
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], {}, [])).isEmpty()
