@@ -1,17 +1,19 @@
 """Describing any table: its schema against an expected one, its columns, its drift."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructType
+from pyspark.sql.types import IntegralType, NumericType, StringType, StructType
 
+from churnsift.execution import concurrently
 from churnsift.functions.columns import column, is_floating, present_value
-from churnsift.functions.money import ratio
+from churnsift.functions.money import ratio, zero_if_null
 from churnsift.functions.parsing import to_text, try_date, try_int, try_number
 from churnsift.operators.ordering import with_running_totals
 from churnsift.operators.relational import union_all
-from churnsift.sources.tables import literal_table
+from churnsift.operators.skew import KEYS_PER_TASK, count_many_keys
 
 STRICT_PARSERS = {"double": try_number, "int": try_int, "date": try_date}
 
@@ -51,42 +53,48 @@ def _judge_column(name: str, expected: str | None, actual: str | None) -> Column
     )
 
 
-def profile_columns(df: DataFrame) -> DataFrame:
+def profile_columns(df: DataFrame, values_per_task: int = KEYS_PER_TASK) -> DataFrame:
     """Per column: rows, missing values, exact cardinality and the commonest value's count.
 
-    Text columns also show that value (the lowest on a tie) and their greatest length. All columns
-    share one scan and one shuffle of value counts.
+    Text columns also show that value (the lowest on a tie) and their greatest length. Each column
+    is scanned by itself, so ``df`` should be a stored table. An estimate of its cardinality decides
+    only how it is counted: ``values_per_task`` bounds the memory of a task, not the result.
     """
-    values = F.array(*(_as_distinct_text(df, name) for name in df.columns))
-    cells = df.select(F.posexplode(values).alias("index", "value"))
-    counts = cells.groupBy("index", "value").count()
-    present, count = F.col("value").isNotNull(), F.col("count")
-    measured = counts.groupBy("index").agg(
-        F.sum(count).alias("n_rows"),
-        F.sum(F.when(~present, count)).alias("n_missing"),
-        F.count("value").alias("n_distinct"),
-        F.max(F.when(present, count)).alias("top_count"),
-        F.min(F.when(present, F.struct(-count, "value")))["value"].alias("top_value"),
-        F.max(F.length("value")).alias("max_length"),
-    )
-    columns = literal_table(
-        df.sparkSession,
-        [(i, f.name, isinstance(f.dataType, StringType)) for i, f in enumerate(df.schema)],
-        "index int, column_name string, is_text boolean",
-    )
-    tallies = ["n_rows", "n_missing", "n_distinct", "top_count"]
-    of_text = [F.when(F.col("is_text"), F.col(n)).alias(n) for n in ("top_value", "max_length")]
-    return (
-        columns.join(measured, "index", "left")
-        .fillna(0, tallies)
-        .select("column_name", *tallies, *of_text)
-    )
+    values = {name: _comparable_value(df, name) for name in df.columns}
+    estimates = df.agg(*map(F.approx_count_distinct, values.values())).first()
+
+    def profile(name: str, estimate: int) -> DataFrame:
+        cells = df.select(values[name].alias("value"))
+        if estimate > values_per_task:
+            counts = count_many_keys(cells, ["value"], values_per_task)
+        else:
+            counts = cells.groupBy("value").count()
+        return _summarise_counts(counts, name, isinstance(df.schema[name].dataType, StringType))
+
+    profiles = [partial(profile, *entry) for entry in zip(values, estimates)]
+    return union_all(concurrently(df.sparkSession, profiles))
 
 
-def _as_distinct_text(df: DataFrame, name: str) -> Column:
+def _comparable_value(df: DataFrame, name: str) -> Column:
     value = present_value(df, name)
-    # Adding zero turns -0.0 into 0.0, which is equal to it but prints differently.
-    return to_text(value + 0.0 if is_floating(df, name) else value)
+    if is_floating(df, name):
+        # Adding zero turns -0.0 into 0.0, which is equal to it but prints differently.
+        return to_text(value + 0.0)
+    return value if isinstance(df.schema[name].dataType, IntegralType) else to_text(value)
+
+
+def _summarise_counts(counts: DataFrame, name: str, is_text: bool) -> DataFrame:
+    present, count = F.col("value").isNotNull(), F.col("count")
+    top_value = F.min(F.when(present, F.struct(-count, "value")))["value"]
+    return counts.agg(
+        F.lit(name).alias("column_name"),
+        zero_if_null(F.sum(count)).alias("n_rows"),
+        zero_if_null(F.sum(F.when(~present, count))).alias("n_missing"),
+        F.count("value").alias("n_distinct"),
+        zero_if_null(F.max(F.when(present, count))).alias("top_count"),
+        (top_value if is_text else F.lit(None)).cast("string").alias("top_value"),
+        (F.max(F.length("value")) if is_text else F.lit(None)).cast("int").alias("max_length"),
+    )
 
 
 def measure_drift(history: DataFrame, feed: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Joins that stay balanced when a few keys hold a large share of the rows.
+"""Joins and counts that stay balanced when a few keys hold a large share of the rows.
 
 A sample decides only which route a key takes; every row is joined either way. Keys that are busy
 but not among the hottest are left to Spark's adaptive skew handling.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1000
 SAMPLE_SHARE = 0.01
 SALTS = 64
+KEYS_PER_TASK = 1_000_000
 
 
 def lookup_join(
@@ -61,6 +63,26 @@ def salted_join(
     return spread.join(copied, [*keys, "_salt"]).drop("_salt")
 
 
+def count_many_keys(
+    df: DataFrame, keys: Sequence[str], keys_per_task: int = KEYS_PER_TASK
+) -> DataFrame:
+    """The ``count`` of rows per key, where most keys are rare. ``df`` should be cheap to scan.
+
+    A plain grouping holds every key that a task reads, and then a fixed share of all keys. Here
+    rows are first dealt to as many tasks as their number calls for, so that each holds about
+    ``keys_per_task`` at most. Only hot keys are counted before the shuffle.
+    """
+    keys = list(keys)
+    rows = df.select(keys)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(rows.count() / keys_per_task))
+    is_hot = _hottest_keys(rows, keys, HOT_KEY_ROWS)
+    if is_hot is None:
+        return rows.repartition(tasks, *keys).groupBy(keys).count()
+    hot = rows.where(is_hot).groupBy(keys).count()
+    return rows.where(~is_hot).repartition(tasks, *keys).groupBy(keys).count().unionByName(hot)
+
+
 def _hot_key_test(
     skewed: DataFrame, other: DataFrame, keys: list[str], hot_key_rows: int
 ) -> Column | None:
@@ -72,6 +94,10 @@ def _hot_key_test(
         raise TypeError(f"the join keys {keys} must have the same types on both sides")
     if is_broadcast_automatically(other):
         return None
+    return _hottest_keys(skewed, keys, hot_key_rows)
+
+
+def _hottest_keys(skewed: DataFrame, keys: list[str], hot_key_rows: int) -> Column | None:
     fingerprint = F.xxhash64(*keys)
     hottest = (
         skewed.sample(SAMPLE_SHARE, seed=0)
