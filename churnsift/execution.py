@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SMALL_TABLE_BYTES = 16 * 2**20
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
@@ -64,6 +65,11 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether shuffling a whole table costs less than the extra passes that would avoid it."""
+    return estimated_bytes(df) <= SMALL_TABLE_BYTES
+
+
 def is_broadcast_automatically(df: DataFrame) -> bool:
     """Whether a table is within the session's size limit for broadcast joins."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

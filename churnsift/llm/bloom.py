@@ -1,35 +1,5 @@
-"""A blocked Bloom filter (Putze, Sanders and Singler, 2007) as a table, in Spark SQL alone."""
+"""The Bloom filter that the corpus operators share with the table operators."""
 
-from functools import reduce
+from churnsift.operators.bloom import BloomFilter
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from churnsift.functions.labels import single_bit
-from churnsift.sources.scratch import materialize
-
-# A hash picks its cell by its lowest bits, and sets one bit there for each of these groups of six.
-BIT_SHIFTS = (40, 46, 52, 58)
-
-
-class BloomFilter:
-    """The 64-bit hashes of a column, as at most ``2 ** cell_bits`` rows of 64 bits each.
-
-    That bound holds for any number of hashes, so the filter can always be broadcast. Of other
-    hashes it lets about one in 10,000 pass at one hash per cell, and one in 200 at four.
-    """
-
-    def __init__(self, hashes: DataFrame, name: str, cell_bits: int) -> None:
-        value = F.col(name)
-        chosen = (single_bit(F.shiftrightunsigned(value, shift) % 64) for shift in BIT_SHIFTS)
-        self.cell = value.bitwiseAND(2**cell_bits - 1)
-        self.bits = reduce(lambda bits, bit: bits.bitwiseOR(bit), chosen)
-        self.cells = materialize(
-            hashes.groupBy(self.cell.alias("_cell")).agg(F.bit_or(self.bits).alias("_bits"))
-        )
-
-    def sift(self, rows: DataFrame) -> DataFrame:
-        """Without a shuffle: all rows whose hash is in the filter, and few others. Nulls go."""
-        fits = (self.cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(self.bits) == self.bits)
-        # A semi join would be pushed below the hashing, and repeat it at each mention of the hash.
-        return rows.join(F.broadcast(self.cells), fits).drop("_cell", "_bits")
+__all__ = ["BloomFilter"]

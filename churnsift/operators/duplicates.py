@@ -5,11 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnsift.execution import is_small
 from churnsift.functions.columns import column, present_value
+from churnsift.operators.bloom import BloomFilter
 from churnsift.operators.relational import SortKeys, sort_columns
-from churnsift.operators.skew import lookup_join
+from churnsift.operators.skew import count_many_keys, lookup_join
 from churnsift.sources.scratch import materialize
 
+# At up to eight repeated keys per cell, about 3% of the other rows pass the filter.
+KEYS_PER_CELL = 8
+MAX_CELL_BITS = 22
+
 
 def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: SortKeys) -> DataFrame:
     """Keep the first row of each key in the given order. Null keys equal each other.
@@ -21,6 +27,23 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: SortKeys) ->
     return df.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
 
 
+def dedup_rare_copies(df: DataFrame, keys: Sequence[str], order_by: SortKeys) -> DataFrame:
+    """The rows of `dedup_keep_first`, for a stored table in which most keys occur once.
+
+    Hashes of the keys are counted first, and a Bloom filter of the repeated ones picks the rows
+    that are shuffled whole, compared by key and stored. The others stay where they are, so the
+    result is scanned without a shuffle. A small table is simply left to `dedup_keep_first`.
+    """
+    if is_small(df):
+        return dedup_keep_first(df, keys, order_by)
+    hashed = df.withColumn("_hash", F.xxhash64(*map(column, keys)))
+    repeated = materialize(count_many_keys(hashed, ["_hash"]).where("count > 1").drop("count"))
+    cell_bits = min((repeated.count() // KEYS_PER_CELL).bit_length(), MAX_CELL_BITS)
+    suspects = BloomFilter(repeated, "_hash", cell_bits)
+    firsts = materialize(dedup_keep_first(suspects.sift(hashed).drop("_hash"), keys, order_by))
+    return suspects.rest(hashed).drop("_hash").unionByName(firsts)
+
+
 def flag_repeats(df: DataFrame, first_copies: DataFrame, sequence: str) -> DataFrame:
     """Add ``is_repeat``: whether a row is missing from ``first_copies``.
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnsift.execution import concurrently
+from churnsift.execution import concurrently, is_small
 from churnsift.functions.columns import numeric_value
 from churnsift.functions.dates import days_until
 from churnsift.functions.labels import bucketize, first_label
@@ -22,7 +22,7 @@ from churnsift.operators.cleaning import (
     impute_median,
     replace_values,
 )
-from churnsift.operators.duplicates import dedup_keep_first, flag_repeats
+from churnsift.operators.duplicates import dedup_keep_first, dedup_rare_copies, flag_repeats
 from churnsift.operators.relational import count_where, union_all
 from churnsift.settings import DEFAULTS, Settings
 from churnsift.sources.schemas import CLEAN_TRANSACTIONS
@@ -115,11 +115,15 @@ def fit_transactions(
     settings: Settings = DEFAULTS,
     columns: Sequence[str] = ALL_COLUMNS,
     thresholds: Thresholds | None = None,
+    in_place: bool = False,
 ) -> FittedTransactions:
-    """Remove repeated ids in one shuffle, store the result, and learn its thresholds unless given.
+    """Remove repeated ids, store the result, and learn its thresholds unless given.
 
     Only the amount and what ``columns`` need is read, shuffled and stored. Dates are stored parsed,
     so later filters reach the scan. A malformed one is an error if its row is kept, and else null.
+
+    A caller that stores the clean rows itself can leave the unique rows of a large table
+    ``in_place``. They are then read from ``raw`` at each pass instead of being written twice.
     """
 
     def fit(rows: DataFrame) -> FittedTransactions:
@@ -131,9 +135,9 @@ def fit_transactions(
     if "txn_date" not in firsts.columns:
         return fit(materialize(firsts))
     day = try_date(F.col("txn_date"))
-    stored = materialize(
-        firsts.withColumns({"txn_date": day, "malformed": F.when(day.isNull(), F.col("txn_date"))})
-    )
+    malformed = F.when(day.isNull(), F.col("txn_date"))
+    dated = firsts.withColumns({"txn_date": day, "malformed": malformed})
+    stored = dated if in_place and not is_small(_needed(raw, columns)) else materialize(dated)
     broken = stored.dropna(subset="malformed")
     steps = [lambda: fit(stored.drop("malformed")), broken.count]
     fitted, n_broken = concurrently(raw.sparkSession, steps)
@@ -143,9 +147,18 @@ def fit_transactions(
     return fitted
 
 
+def _needed(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return _sources_of(raw, [*columns, "transaction_id", "ingest_seq"])
+
+
 def _needed_first_copies(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    firsts = dedup_rare_copies(_needed(raw, columns), ["transaction_id"], ["ingest_seq"])
+    return _sources_of(coerce_numeric(firsts, "amount"), columns)
+
+
+def _sources_of(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     needed = {"amount", *(_DERIVED_FROM.get(name, name) for name in columns)}
-    return first_copies(raw).select([name for name in raw.columns if name in needed])
+    return rows.select([name for name in rows.columns if name in needed])
 
 
 def clean_transactions(

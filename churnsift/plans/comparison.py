@@ -1,6 +1,6 @@
 """What new data or other settings changed between two stored runs, row by row."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnsift.functions.labels import first_label
@@ -20,25 +20,25 @@ def compare_runs(spark: SparkSession, old_target: str, new_target: str) -> DataF
 
 
 def _differences(old_rows: DataFrame, new_rows: DataFrame, key: str) -> DataFrame:
+    # Plain columns take less room in the shuffle than a struct beside a second copy of the key.
     before, after = (
-        rows.select(F.col(key).alias("row_key"), F.struct("*").alias(side))
+        rows.withColumn("_is_there", F.lit(True)).alias(side)
         for side, rows in (("old", old_rows), ("new", new_rows))
     )
-    old, new = F.col("old"), F.col("new")
-    unequal = [F.when(~old[name].eqNullSafe(new[name]), name) for name in old_rows.columns]
-    change = first_label({"added": old.isNull(), "removed": new.isNull()}, "changed")
-
-    def amount(side: Column) -> Column:
-        return side["amount"] if "amount" in old_rows.columns else F.lit(None).cast("double")
-
+    is_added, is_removed = (F.col(f"{side}._is_there").isNull() for side in ("old", "new"))
+    pairs = {name: (F.col(f"old.{name}"), F.col(f"new.{name}")) for name in old_rows.columns}
+    unequal = F.concat_ws(",", *(F.when(~a.eqNullSafe(b), name) for name, (a, b) in pairs.items()))
+    change = first_label({"added": is_added, "removed": is_removed}, "changed")
+    old_key, new_key = pairs[key]
+    old_amount, new_amount = pairs.get("amount", [F.lit(None).cast("double")] * 2)
     return (
-        before.join(after, "row_key", "full")
-        .where(~old.eqNullSafe(new))
+        before.join(after, old_key == new_key, "full")
+        .where(is_added | is_removed | (unequal != ""))
         .select(
-            "row_key",
+            F.coalesce(old_key, new_key).alias("row_key"),
             change.alias("change"),
-            F.when(change == "changed", F.concat_ws(",", *unequal)).alias("differing_columns"),
-            amount(old).alias("old_amount"),
-            amount(new).alias("new_amount"),
+            F.when(change == "changed", unequal).alias("differing_columns"),
+            old_amount.alias("old_amount"),
+            new_amount.alias("new_amount"),
         )
     )

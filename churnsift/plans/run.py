@@ -123,7 +123,9 @@ def full_run(
             spark,
             [
                 lambda: store("customers", clean_customers(raw_customers, settings)),
-                lambda: fit_transactions(raw_transactions, settings, thresholds=frozen),
+                lambda: fit_transactions(
+                    raw_transactions, settings, thresholds=frozen, in_place=True
+                ),
             ],
         )
         findings, transactions = concurrently(

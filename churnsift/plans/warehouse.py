@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnsift.execution import concurrently
 from churnsift.sources.files import child
 from churnsift.sources.schemas import CLEAN_CUSTOMERS, CLEAN_TRANSACTIONS
-from churnsift.sources.tables import reopen_table, write_table
+from churnsift.sources.tables import reopen_table, write_partitioned, write_table
 
 SCHEMAS = {"customers": CLEAN_CUSTOMERS, "transactions": CLEAN_TRANSACTIONS}
 # A query for a range of months reads only those months' files.
@@ -16,7 +16,8 @@ PARTITION_COLUMNS = {"customers": (), "transactions": ("txn_month",)}
 
 def store_table(name: str, rows: DataFrame, folder: str) -> DataFrame:
     """Replace the table ``customers`` or ``transactions``, and return it as read back."""
-    return write_table(rows.to(SCHEMAS[name]), child(folder, name), PARTITION_COLUMNS[name])
+    rows, path, partition_by = rows.to(SCHEMAS[name]), child(folder, name), PARTITION_COLUMNS[name]
+    return write_partitioned(rows, path, partition_by) if partition_by else write_table(rows, path)
 
 
 def store_tables(

@@ -1,18 +1,27 @@
 """Reading, writing and querying Parquet tables."""
 
+import threading
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from churnsift.execution import concurrently
+from churnsift.execution import concurrently, is_small, session_options
 from churnsift.functions.columns import column
 from churnsift.sources.files import child
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+MAX_OPEN_FILES = 64
+MIN_ROWS_PER_FILE = 10_000
+
+# The setting belongs to the session, and must not change between planning a write and running it.
+_open_files_lock = threading.Lock()
+
 
 class MissingColumnError(ValueError):
     """An input table lacks a column that its declared schema has."""
@@ -50,8 +59,33 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     task, and large ones are still written by many tasks.
     """
     rows = df.hint("rebalance", *partition_by) if partition_by else df
+    return _overwrite(rows, path, partition_by)
+
+
+def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    """Like `write_table`, but rebalance only if needed. ``df`` should be cheap to scan twice.
+
+    If the rows as they lie make files of a fair size, each task writes its own with one open file
+    per partition, and so neither shuffles nor sorts them.
+    """
+    as_they_lie = not is_small(df) and _fills_files(df, partition_by)
+    with _open_files_lock:
+        if not as_they_lie:
+            return write_table(df, path, partition_by)
+        with session_options(df.sparkSession, {OPEN_FILES_SETTING: str(MAX_OPEN_FILES)}):
+            return _overwrite(df, path, partition_by)
+
+
+def _fills_files(df: DataFrame, partition_by: Sequence[str]) -> bool:
+    files = df.groupBy(F.spark_partition_id().alias("_task"), *partition_by).count()
+    tasks = files.groupBy("_task").agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
+    are_filled = F.sum("rows") >= F.sum("files") * MIN_ROWS_PER_FILE
+    return bool(tasks.agg(are_filled & (F.max("files") < MAX_OPEN_FILES)).first()[0])
+
+
+def _overwrite(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     (
-        rows.write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*partition_by)
         .parquet(path)

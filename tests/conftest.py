@@ -81,6 +81,12 @@ def like_a_cluster(configure):
     )
 
 
+@pytest.fixture
+def like_large_tables(monkeypatch):
+    """Send tables of any size along the routes that spare large ones a shuffle."""
+    monkeypatch.setattr("churnsift.execution.SMALL_TABLE_BYTES", -1)
+
+
 @pytest.fixture
 def plans(spark, monkeypatch, configure):
     """The plans of all that the test runs, intermediate tables and eager actions included."""

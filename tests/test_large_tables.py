@@ -2,8 +2,13 @@
 
 import re
 
+import pytest
+
+from churnsift.jobs import cleaning
+from churnsift.operators import duplicates
 from churnsift.operators.profiling import profile_columns
-from tests.compare import assert_same_rows, rows_of
+from churnsift.sources.tables import OPEN_FILES_SETTING, write_partitioned
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.plans import plan_of
 
 
@@ -27,3 +32,35 @@ def test_a_profile_deals_many_values_to_tasks_before_it_counts_them(spark):
             ("channel", 60_000, 0, 2, 30_000, "API", 3),
         ],
     )
+
+
+@pytest.mark.parametrize("cell_bits", [0, duplicates.MAX_CELL_BITS])
+def test_only_suspected_copies_are_shuffled(
+    spark, like_large_tables, monkeypatch, plans, cell_bits
+):
+    monkeypatch.setattr(duplicates, "MAX_CELL_BITS", cell_bits)
+    key = "CASE WHEN id < 5200 THEN concat('T', id % 5000) WHEN id >= 5210 THEN 'busy' END AS key"
+    table = spark.range(30_000).selectExpr("id", key)
+    firsts = duplicates.dedup_rare_copies(table, ["key"], ["id"])
+    assert "BroadcastHashJoin" in plans[-1].split("Exchange hashpartitioning")[1]
+    assert "Exchange hashpartitioning" not in plan_of(firsts)
+    expected = {n: f"T{n}" for n in range(5000)} | {5200: None, 5210: "busy"}
+    assert sorted(rows_of(firsts)) == list(expected.items())
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_large_tables_are_cleaned_like_small_ones(spark, request, like_large_tables, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(cleaning.clean_transactions(spark, data_dir), data_dir, "clean_transactions")
+
+
+@pytest.mark.parametrize(("parts", "is_shuffled"), [(2, False), (20, True)])
+def test_partitions_are_shuffled_only_to_avoid_small_files(
+    spark, like_large_tables, plans, tmp_path, parts, is_shuffled
+):
+    table = spark.range(50_000, numPartitions=2).selectExpr("id", f"id % {parts} AS part")
+    stored = write_partitioned(table, str(tmp_path), ["part"])
+    assert ("Exchange" in plans[-1]) == is_shuffled
+    assert sorted(rows_of(stored)) == [(n, n % parts) for n in range(50_000)]
+    assert len(stored.inputFiles()) == (parts if is_shuffled else 2 * parts)
+    assert spark.conf.get(OPEN_FILES_SETTING) == "0"
