@@ -119,15 +119,9 @@ def full_run(
         return stored
 
     with intermediates(spark):
-        customers, fitted = concurrently(
-            spark,
-            [
-                lambda: store("customers", clean_customers(raw_customers, settings)),
-                lambda: fit_transactions(
-                    raw_transactions, settings, thresholds=frozen, in_place=True
-                ),
-            ],
-        )
+        # The small table goes first, so a run that stops there has not yet moved the large one.
+        customers = store("customers", clean_customers(raw_customers, settings))
+        fitted = fit_transactions(raw_transactions, settings, thresholds=frozen, in_place=True)
         findings, transactions = concurrently(
             spark,
             [

@@ -6,9 +6,9 @@ from datetime import date, datetime
 
 import pytest
 
-from churnsift.jobs import churn, cleaning, deliveries, engagement, publishing, revenue
+from churnsift.jobs import churn, cleaning, deliveries, engagement, inputs, publishing, revenue
 from churnsift.plans.report import SECTIONS, open_report, report_manifest
-from churnsift.plans.run import open_run
+from churnsift.plans.run import full_run, open_run
 from churnsift.sources.manifest import IncompleteOutputError
 from churnsift.sources.schemas import CUSTOMER_IMPORTS, RAW_TRANSACTIONS, TYPED_CUSTOMERS
 from tests import datasets
@@ -66,6 +66,15 @@ def test_a_failed_run_is_incomplete_until_repeated(spark, worked_dir, tmp_path):
         assert_matches_sql(stored, worked_dir, f"clean_{name}")
 
 
+def test_a_run_stopped_at_the_customers_reads_no_transactions(spark, worked_dir, tmp_path, plans):
+    def stop(stored):
+        raise InterruptedError(stored)
+
+    with pytest.raises(InterruptedError, match="customers"):
+        full_run(*inputs.raw_tables(spark, worked_dir), str(tmp_path), NOON, on_stored=stop)
+    assert plans and not [plan for plan in plans if "transaction_id" in plan]
+
+
 def test_analyses_read_a_completed_run_instead_of_cleaning_again(spark, awkward_dir, tmp_path):
     publishing.full_run(spark, awkward_dir, str(tmp_path))
     for job in (churn.churn_cube, revenue.join_transactions, engagement.customer_features):
