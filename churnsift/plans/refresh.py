@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,8 @@ def refresh_run(
     """Load, check, clean, store and publish again, by the run's own settings and thresholds.
 
     The new outputs are written beside the current ones and take over with their manifest, so a
-    failed or stopped refresh leaves the earlier state whole. Returns that manifest.
+    failed or stopped refresh leaves the earlier state whole. Returns that manifest. A value that
+    cleaning refuses, such as a malformed date, raises ``ValueError``.
     """
     spark = raw_transactions.sparkSession
     current = completed_run(spark, target)
@@ -64,7 +66,12 @@ def refresh_run(
 
     with intermediates(spark):
         tables = concurrently(spark, [all_customers, all_transactions])
-        return full_run(*tables, folder, generated_at, current.settings, refreshing=current)
+        try:
+            return full_run(*tables, folder, generated_at, current.settings, refreshing=current)
+        except SparkRuntimeException as error:
+            if error.getCondition() != "USER_RAISED_EXCEPTION":
+                raise
+            raise ValueError(f"{target} was not refreshed: {error}") from error
 
 
 def updated_customers(raw_customers: DataFrame, updates: DataFrame) -> DataFrame:

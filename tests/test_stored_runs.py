@@ -136,6 +136,20 @@ def test_a_refresh_takes_over_only_when_complete(spark, run_dir, worked_dir, tmp
     assert completed_run(spark, run_dir).folder == run_dir
 
 
+def test_a_large_refresh_leaves_unique_transactions_where_they_are(
+    spark, run_dir, tmp_path, like_large_tables, monkeypatch, plans
+):
+    monkeypatch.setattr("churnsift.sources.tables.MIN_ROWS_PER_FILE", 1)
+    publishing.refresh_run(spark, datasets.write(tmp_path / "data", **HISTORY, **LATER), run_dir)
+    by_id = "Exchange hashpartitioning(transaction_id"
+    [dedup] = [plan for plan in plans if by_id in plan]
+    assert "BroadcastHashJoin" in dedup.split(by_id)[1]
+    assert not [plan for plan in plans if "REBALANCE" in plan]
+    stored = open_run(spark, run_dir)["transactions"]
+    later = stored.where("txn_month > '2024'").select("transaction_id", "amount")
+    assert (stored.count(), dict(rows_of(later))) == (9, {"T20": 25.0, "T30": 7.5})
+
+
 def test_runs_are_compared_row_by_row(spark, run_dir, tmp_path):
     data_dir = datasets.write(tmp_path / "data", **HISTORY, **LATER)
     # The median age moves from 24.95 to 21.45. The fence moves too, but keeps the same amounts.
