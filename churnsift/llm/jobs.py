@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from churnsift.llm import licenses, packing, token_files, toxicity, url_filter, warc_reader
 from churnsift.llm.decontamination import benchmark_overlap
 from churnsift.llm.embedding_duplicates import embedding_groups
+from churnsift.llm.expressions import TEXT_KEY, keyed_texts
 from churnsift.llm.near_duplicates import Similarity, near_duplicate_groups
 from churnsift.llm.repeats import repeated_spans, without_spans
+from churnsift.llm.shared_passages import shared_passages
 from churnsift.llm.spans import covered
 from churnsift.llm.tokenization import Vocabulary
 from churnsift.llm.warc_writer import write_warc
@@ -100,16 +102,30 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every string of 400 bytes that occurs twice, and describe the rest of each text."""
-    data, spans = F.coalesce(F.col("document.text").cast("binary"), F.lit(b"")), F.col("spans")
+    """Remove every string of 400 bytes that occurs twice, and describe the rest of each text.
+
+    A passage of over 50 words may be too short to be removed. ``n_shared_words`` counts the input's
+    words in such passages, removed or not, that another document has too, and ``shares_passage``
+    tells whether there are any.
+    """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return repeated_spans(documents).select(
+    shared = shared_passages(documents).select(*TEXT_KEY, covered(F.col("spans")).alias("words"))
+    searched = repeated_spans(documents).select("document.*", "spans")
+    data, spans = F.coalesce(F.col("text").cast("binary"), F.lit(b"")), F.col("document.spans")
+    removals = keyed_texts(searched, "doc_id", "text").select(
+        *TEXT_KEY,
         "document.doc_id",
         F.length(data).cast("long").alias("n_bytes"),
         covered(spans).alias("n_removed"),
         F.size(spans).cast("long").alias("n_spans"),
         F.sha2(without_spans(data, spans), 256).alias("kept_sha256"),
     )
+    words = F.coalesce("words", F.lit(0))
+    return (
+        removals.join(shared, TEXT_KEY, "left")
+        .withColumns({"n_shared_words": words, "shares_passage": words > 0})
+        .drop(*TEXT_KEY, "words")
+    )
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -11,7 +11,9 @@ from hypothesis import strategies as st
 from churnsift.llm import jobs
 from churnsift.llm.anchors import anchor_runs
 from churnsift.llm.arrays import from_bytes
+from churnsift.llm.expressions import TEXT_KEY, keyed_texts
 from churnsift.llm.repeats import remove_repeats, repeated_spans
+from churnsift.llm.shared_passages import shared_passages
 from churnsift.llm.suffix_array import lyndon_groups, suffix_array
 from tests.llm.corpus import ODD_DOCUMENTS, bag, edited, prose, table
 
@@ -30,6 +32,19 @@ def brute_force(texts, size):
         yield marks
 
 
+def shared_words(texts, size):
+    """For each text, a byte per word of it: 1 where a passage of another text covers it."""
+    texts = [(text or "").encode().lower().split() for text in texts]
+    windows = [[b" ".join(t[n : n + size]) for n in range(len(t) - size + 1)] for t in texts]
+    holders = Counter(window for own in windows for window in set(own))
+    for words, own in zip(texts, windows):
+        marks = bytearray(len(words))
+        for start, window in enumerate(own):
+            if holders[window] > 1:
+                marks[start : start + size] = b"\x01" * size
+        yield marks
+
+
 @given(FEW_BYTES)
 def test_suffixes_are_sorted(text):
     assert suffix_array(text).tolist() == sorted(range(len(text)), key=lambda n: text[n:])
@@ -93,8 +108,51 @@ def test_removal_keeps_characters_whole_and_drops_emptied_rows(spark):
 def test_sample_documents_match_brute_force(spark, sample_dir):
     rows = jobs.read_table(spark, sample_dir, "documents").collect()
     expected = Counter()
-    for row, marks in zip(rows, brute_force([row.text for row in rows], 400)):
+    texts = [row.text for row in rows]
+    for row, marks, words in zip(rows, brute_force(texts, 400), shared_words(texts, 51)):
         kept = bytes(byte for byte, mark in zip(row.text.encode(), marks) if not mark)
         spans = len(re.findall(b"\x01+", marks))
-        expected[row.doc_id, len(marks), sum(marks), spans, hashlib.sha256(kept).hexdigest()] += 1
+        removal = len(marks), sum(marks), spans, hashlib.sha256(kept).hexdigest()
+        expected[(row.doc_id, *removal, sum(words), any(words))] += 1
     assert bag(jobs.repeated_strings(spark, sample_dir)) == expected
+
+
+def test_shared_passages_of_few_bytes_are_reported_but_not_cut(spark, tmp_path):
+    def passage(letter, words):
+        return " ".join(f"{letter}{n}" for n in range(words))
+
+    bodies = [passage("a", 51)] * 2 + [passage("b", 50)] * 2
+    bodies += [f"{passage('c', 60)} and {passage('c', 60)}"]
+    rows = [(n, f"{prose(n, 80)} <{n}> {body} <{n}>") for n, body in enumerate(bodies)]
+    table(spark, [*rows, (5, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    result = jobs.repeated_strings(spark, str(tmp_path))
+    assert bag(result.select("doc_id", "n_removed", "n_shared_words", "shares_passage")) == Counter(
+        [(0, 0, 51, True), (1, 0, 51, True), *((n, 0, 0, False) for n in range(2, 6))]
+    )
+
+
+@pytest.mark.parametrize(("size", "bucket_runs"), [(1, 2**10), (6, 2**10), (51, 8)])
+def test_shared_passages_match_brute_force(spark, like_a_cluster, size, bucket_runs):
+    draw, common, long = random.Random(size), prose(0, 70).split(), prose(1, 40_000)
+    texts = [" ".join([prose(n + 10, 20), *common[n:], prose(n + 100, 20)]) for n in range(40)]
+    texts += [edited(prose(2, 300), n, n % 4) for n in range(30)]
+    texts += [" ".join(draw.choices("abc", k=80)) for _ in range(10)]
+    texts += ["z " * 500, "y x " * 3000, "y x " * size, long, long[270_000:300_000]]
+    texts += [f"{prose(3, 100)} {prose(3, 100)}", prose(6, 60).replace("a", "A")]
+    texts += [prose(6, 60).replace(" ", " \n")]
+    rows = [*enumerate(texts), (0, prose(4, 100)), *[(None, prose(5, 100))] * 2, *ODD_DOCUMENTS]
+
+    docs = table(spark, rows)
+    shared = shared_passages(docs, size, bucket_runs=bucket_runs)
+    found = keyed_texts(docs, "doc_id", "text").join(shared, TEXT_KEY, "left")
+    assert Counter(
+        (row.document.doc_id, *map(tuple, row.spans or ())) for row in found.collect()
+    ) == Counter(
+        (doc_id, *(run.span() for run in re.finditer(b"\x01+", marks)))
+        for (doc_id, _), marks in zip(rows, shared_words([text for _, text in rows], size))
+    )
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, "few words"), (4, "few words")]])
+def test_nothing_is_shared_without_long_texts(spark, rows):
+    assert shared_passages(table(spark, rows)).isEmpty()
